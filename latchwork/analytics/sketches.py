@@ -12,9 +12,7 @@ from latchwork.operators.joins import stack
 # HyperLogLog sketches have 2^15 registers: at most 32 KB each, with a standard error of 0.6%.
 REGISTER_BITS = 15
 
-# Frequent-item sketches of this many counters miss a count by less than 0.05% of all rows.
-TRACKED_ADDRESSES = 6000
-# Their partial results are merged in this many groups first, so that no task receives one from every other.
+# Frequent-item sketches are merged in this many groups, so that no task receives one from every other.
 MERGE_GROUPS = 128
 
 
@@ -83,20 +81,21 @@ def audience_overlap(sends: DataFrame) -> DataFrame:
 
 
 def heavy_addresses(clicks: DataFrame, share: float = 0.005) -> DataFrame:
-    """The addresses behind at least `share` of the clicks that have one, and perhaps some slightly below it."""
-    reported_from = 0.9 * share
-    most = ceil(1 / reported_from)
-    tracked = max(TRACKED_ADDRESSES, 25 * most)
-    groups = (
+    """The addresses behind at least `share` of the clicks that have one, and perhaps some slightly below it.
+
+    Each group of input partitions lists its most frequent addresses from a sketch. The lists are long enough that what
+    they leave out or overstate comes to less than a tenth of `share`.
+    """
+    listed = ceil(20 / share)
+    lists = (
         clicks.where(F.col("ip_address").isNotNull())
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(ip_address, {tracked})").alias("sketch"), F.count("*").alias("clicks"))
-    )
-    merged = groups.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("clicks").alias("all_clicks")
+        .agg(F.expr(f"approx_top_k(ip_address, {listed}, {3 * listed})").alias("top"), F.count("*").alias("clicks"))
+        .withColumn("all_clicks", F.sum("clicks").over(Window.partitionBy()))
     )
     return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "all_clicks")
-        .toDF("ip_address", "estimated_clicks", "all_clicks")
-        .where(F.col("estimated_clicks") >= reported_from * F.col("all_clicks"))
+        lists.select(F.inline("top"), "all_clicks")
+        .groupBy(F.col("item").alias("ip_address"))
+        .agg(F.sum("count").alias("estimated_clicks"), F.max("all_clicks").alias("all_clicks"))
+        .where(F.col("estimated_clicks") >= 0.9 * share * F.col("all_clicks"))
     )

@@ -11,7 +11,7 @@ from latchwork.delivery.dispatch import Clock, Pace, send_outbox
 from latchwork.delivery.senders import rehearsal_sender
 from latchwork.plans.campaign import Campaign, fill_outbox
 from latchwork.sources.ids import last_id
-from latchwork.sources.store import read_table, read_tables, stored_copy, trial_store
+from latchwork.sources.store import read_table, read_tables, save_table, trial_store
 from latchwork.sources.tables import (
     CAMPAIGNS,
     LOCKS,
@@ -73,9 +73,9 @@ def prune_dead_tokens(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     return store.read(PRUNED_TOKENS)
 
 
-def token_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Store and show the period in which each token served each user and lock."""
-    return stored_copy(TOKEN_HISTORY, tokens.token_history(read_table(spark, folder, SENDS)))
+def token_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The period in which each token served each user and lock, saved in the store at `output` or in scratch space."""
+    return save_table(TOKEN_HISTORY, tokens.token_history(read_table(spark, folder, SENDS)), output)
 
 
 def send_throughput(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,7 +67,7 @@ def erase_users(spark: SparkSession, folder: str) -> DataFrame:
     """Carry out the queued requests for erasure, and describe the personal data that remains."""
     personal = (USERS, MAPPINGS, *EVENT_TABLES, RECEIPTS)
     store = trial_store(spark, folder, *personal)
-    store.apply(retention.erase_users, changes.queued(read_table(spark, folder, WRITES), USERS, "delete"))
+    store.apply(retention.erase_queued_users, read_table(spark, folder, WRITES))
     return retention.describe_personal_data(store.snapshot(), personal)
 
 

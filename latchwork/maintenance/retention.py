@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from latchwork.delivery.campaigns import COMPLETED, FAILED
 from latchwork.functions.instants import instant
 from latchwork.maintenance.audits import with_signup_email
+from latchwork.maintenance.changes import queued
 from latchwork.operators.joins import flag_matches, lacking, matching, stack
 from latchwork.session import run_together
 from latchwork.sources import tables
@@ -50,7 +51,7 @@ def erase_users(change: Transaction, users: DataFrame) -> None:
         return
     naming_users = [table for table in change.tables() if "user_id" in table.columns]
     affected = naming_users + [table for table in _RAW_REQUESTS if table in change.tables()]
-    run_together(change.spark, [partial(last_id, change, table) for table in naming_users if table.id_column])
+    run_together(change.spark, [partial(last_id, change, table) for table in tables.NUMBERED_TABLES])
 
     cleaned = {table: _without_users(table, change.read(table), erased) for table in affected}
     if tables.REJECTED_SIGNUPS in change.tables():
@@ -64,6 +65,11 @@ def erase_users(change: Transaction, users: DataFrame) -> None:
         raise VerificationError(f"{left} rows still name an erased user")
 
 
+def erase_queued_users(change: Transaction, writes: DataFrame) -> None:
+    """`erase_users` for everyone whose deletion is among the queued `writes`."""
+    erase_users(change, queued(writes, tables.USERS, "delete"))
+
+
 def describe_personal_data(state: Snapshot, described: Sequence[Table]) -> DataFrame:
     """Per table and campaign: its rows, their users, the rows without a user and those that describe a device."""
     rows = stack(state.read(table).withColumn("table_name", F.lit(table.name)) for table in described)

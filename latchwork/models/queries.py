@@ -1,6 +1,6 @@
 """Named queries that fit a model and show its results.
 
-A saved model and its quality report go into the new folder `output`, or into scratch space if none is given.
+Saved models, quality reports and tables go under `output`, or into scratch space if none is given.
 """
 
 from datetime import datetime
@@ -23,7 +23,7 @@ from latchwork.models import (
 from latchwork.models.training import Events
 from latchwork.sources import tables
 from latchwork.sources.scratch import materialize, new_folder
-from latchwork.sources.store import read_table, read_tables, stored_copy
+from latchwork.sources.store import read_table, read_tables, save_table
 from latchwork.sources.tables import CAMPAIGNS, CHECKS, CLICKS, EVENT_TABLES, SENDS
 
 
@@ -50,18 +50,20 @@ def response_delay_model(
     return delay.backtest(read_table(spark, folder, CHECKS), split, output or new_folder(spark, "model"))
 
 
-def engagement_segments(spark: SparkSession, folder: str) -> DataFrame:
+def engagement_segments(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each notified user's segment, of four, by how often they click and check. Centres and sizes are stored."""
     shares = materialize(segments.response_shares(user_engagement(*read_tables(spark, folder, *EVENT_TABLES))))
     members = segments.assign_segments(shares, segments.find_centres(shares))
-    stored_copy(tables.SEGMENTS, segments.segment_sizes(members))
+    save_table(tables.SEGMENTS, segments.segment_sizes(members), output)
     return members
 
 
-def best_send_hour(spark: SparkSession, folder: str, split: datetime = TRAINING_END) -> DataFrame:
+def best_send_hour(
+    spark: SparkSession, folder: str, split: datetime = TRAINING_END, output: str | None = None
+) -> DataFrame:
     """Store each user's best hour, learned before `split`, and show how many of their later clicks fell near it."""
     clicks = read_table(spark, folder, CLICKS)
-    hours = stored_copy(tables.SEND_HOURS, send_hour.learn_send_hours(clicks, split))
+    hours = save_table(tables.SEND_HOURS, send_hour.learn_send_hours(clicks, split), output)
     return send_hour.with_later_hits(hours, clicks, split)
 
 
@@ -80,10 +82,10 @@ def click_automation_scores(spark: SparkSession, folder: str) -> DataFrame:
     return automation.score_clicks(*read_tables(spark, folder, CLICKS, SENDS))
 
 
-def detect_automated_clicks(spark: SparkSession, folder: str) -> DataFrame:
+def detect_automated_clicks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a score for every click, and show each campaign's click-through with and without automated clicks."""
     campaigns, clicks, sends = read_tables(spark, folder, CAMPAIGNS, CLICKS, SENDS)
-    scores = stored_copy(tables.CLICK_SCORES, automation.score_clicks(clicks, sends))
+    scores = save_table(tables.CLICK_SCORES, automation.score_clicks(clicks, sends), output)
     return automation.human_click_through(campaigns, scores)
 
 

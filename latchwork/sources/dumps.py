@@ -20,6 +20,8 @@ from latchwork.sources.tables import ARCHIVES, RELATIONAL_TABLES, Table
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    # Left at its default, this would swallow a NUL character in text that also holds a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

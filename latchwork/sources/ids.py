@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from latchwork.operators.numbering import number_rows
 from latchwork.sources.store import Transaction, read_history
-from latchwork.sources.tables import Table
+from latchwork.sources.tables import ARCHIVES, Table
 
 
 def _mark(table: Table) -> str:
@@ -21,7 +21,7 @@ def last_id(change: Transaction, table: Table) -> int:
     this before deleting rows keeps their ids from being handed out again.
     """
     known = change.marks.get(_mark(table))
-    if table in change.tables():
+    if {table, ARCHIVES.get(table)} & set(change.tables()):
         rows = read_history(change, table)
         newer = rows if known is None else rows.where(F.col(table.id_column) > known)
         if (greatest := newer.agg(F.max(table.id_column)).first()[0]) is not None:

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from copy import deepcopy
-from functools import partial
+from functools import partial, reduce
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,19 +82,21 @@ class Snapshot:
 
     def read(self, table: Table, campaigns: Sequence[str] | None = None) -> DataFrame:
         """The table's current rows, or only those of `campaigns`. A table that was never written is empty."""
-        loads, attached = self.loads(table), self._entry(table).get("attached")
-        outside = self.spark.read.schema(table.schema).parquet(attached) if attached else None
-        if not loads:
-            return _of_campaigns(outside, campaigns) if attached else empty(self.spark, table)
-
+        attached = self._entry(table).get("attached")
+        parts = [read_history(open_tables(self.spark, attached), table, campaigns)] if attached else []
+        if self.loads(table):
+            parts.append(self._read_loads(table, campaigns))
+        return reduce(DataFrame.unionByName, parts) if parts else empty(self.spark, table)
+
+    def _read_loads(self, table: Table, campaigns: Sequence[str] | None) -> DataFrame:
+        loads = self.loads(table)
         rows = self._scan(table, loads)
         if campaigns is not None and table.by_campaign:
             folders = {one.lower() if re.fullmatch(UUID, one) else _OTHER_CAMPAIGNS for one in campaigns}
             rows = rows.where(F.col(_CAMPAIGN_FOLDER).isin(sorted(folders)))
         if table.upsert_key:
             rows = (_newest(table, rows) if len(loads) > 1 else rows).where(~F.col(REMOVED))
-        rows = rows.select(*table.columns)
-        return _of_campaigns(rows.unionByName(outside) if attached else rows, campaigns)
+        return _of_campaigns(rows.select(*table.columns), campaigns)
 
     def _entry(self, table: Table) -> dict:
         return self.manifest["tables"].get(table.name, {})
@@ -133,10 +135,11 @@ class Transaction(Snapshot):
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.write(replace={table: rows})
 
-    def attach(self, folder: TableFolder, *tables: Table) -> None:
-        """Start `tables` from their files in `folder`, which are read where they lie and never changed."""
+    def attach(self, path: str, *tables: Table) -> None:
+        """Start `tables` from those at `path`, which are read where they lie and never changed."""
+        uri = Location(self.spark, path).uri()
         for table in tables:
-            self.manifest["tables"][table.name] = {"attached": Location(self.spark, folder.path_of(table)).uri()}
+            self.manifest["tables"][table.name] = {"attached": uri}
 
     def compact(self, table: Table, keep: int) -> None:
         """Merge all of the table's folders but the `keep` largest, so that frequent small appends stay cheap to read."""
@@ -301,16 +304,16 @@ def campaigns_named(rows: DataFrame) -> list[str] | None:
 
 
 def trial_store(spark: SparkSession, path: str, *tables: Table) -> Store:
-    """A store in scratch space that starts from `tables` in the plain folder at `path`, to try a job on them."""
+    """A store in scratch space that starts from the `tables` at `path`, to try a job without changing them."""
     store = Store(spark, new_folder(spark, "store"))
     with store.transaction() as change:
-        change.attach(TableFolder(spark, path), *tables)
+        change.attach(path, *tables)
     return store
 
 
-def stored_copy(table: Table, rows: DataFrame) -> DataFrame:
-    """Write `rows` as `table` in a trial store of their own, and read them back."""
-    store = Store(rows.sparkSession, new_folder(rows.sparkSession, "store"))
+def save_table(table: Table, rows: DataFrame, root: str | None = None) -> DataFrame:
+    """Make `rows` the whole of `table` in the store at `root`, or else in a trial store, and read them back."""
+    store = Store(rows.sparkSession, root or new_folder(rows.sparkSession, "store"))
     store.apply(Transaction.replace, table, rows)
     return store.read(table)
 

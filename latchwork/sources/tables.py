@@ -96,6 +96,7 @@ LOCKS = _define("smart_locks", "lock_id bigint, battery_check_timestamp string,
 
 EVENT_TABLES = (SENDS, CLICKS, CHECKS)
 RELATIONAL_TABLES = (USERS, MAPPINGS, CAMPAIGNS, *EVENT_TABLES)
+NUMBERED_TABLES = (USERS, MAPPINGS, *EVENT_TABLES, RECEIPTS)
 ARCHIVES = {live: _archive(live) for live in EVENT_TABLES}
 
 # Raw input. Rows with the same value in the first column are copies of one another.

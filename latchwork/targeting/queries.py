@@ -1,4 +1,7 @@
-"""Named queries on whom a campaign would remind. Each takes a session and the folder of the tables."""
+"""Named queries on whom a campaign would remind. Each takes a session and the folder of the tables.
+
+Queries that keep a table save it in the store at `output`, or in scratch space if none is given.
+"""
 
 from datetime import datetime
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latchwork.defaults import AS_OF, BASE_URL, BATCH_SIZE, CAMPAIGN_ID, THRESHOLD_DAYS
 from latchwork.plans.campaign import Campaign, fill_outbox
-from latchwork.sources.store import read_table, read_tables, stored_copy, trial_store
+from latchwork.sources.store import read_table, read_tables, save_table, trial_store
 from latchwork.sources.tables import HOLDOUT, LOCKS, MAPPINGS, OUTBOX, RECENT_FILTER, SENDS
 from latchwork.targeting import messages, selection, suppression
 
@@ -87,13 +90,15 @@ def frequency_capped_audience(spark: SparkSession, folder: str, as_of: datetime
     return capped.select("lock_id", "user_id", "recent_campaigns", "last_sent_at", "suppressed")
 
 
-def holdout_sample(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def holdout_sample(spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None) -> DataFrame:
     """Draw and store a control group: a tenth of the audience's users, balanced by their number of messages."""
-    return stored_copy(HOLDOUT, suppression.draw_holdout(audience(spark, folder, as_of)))
+    return save_table(HOLDOUT, suppression.draw_holdout(audience(spark, folder, as_of)), output)
 
 
-def recent_reminder_filter(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def recent_reminder_filter(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """Store a compact filter of last week's reminders, and ask it about every reachable mapping."""
     sends, mappings = read_tables(spark, folder, SENDS, MAPPINGS)
-    words = stored_copy(RECENT_FILTER, suppression.build_recent_filter(sends, as_of))
+    words = save_table(RECENT_FILTER, suppression.build_recent_filter(sends, as_of), output)
     return suppression.ask_recent_filter(words, selection.reachable_mappings(mappings).drop("fcm_id"))
