@@ -1,67 +1,69 @@
 """Which locks will need another reminder soon."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latchwork.functions.instants import DAY, elapsed, instant, within
+from latchwork.functions.instants import instant
 from latchwork.models import training
-from latchwork.models.training import Events, log_odds
-from latchwork.operators.joins import flag_matches, stack
+from latchwork.models.training import Events
+from latchwork.operators.joins import stack
 from latchwork.sources.scratch import materialize
-from latchwork.sources.tables import RECIPIENT
 
 HORIZON = timedelta(days=28)
+QUARTER = timedelta(days=84)
+FORTNIGHT = timedelta(days=14)
+
+# Locks are described at several dates a fortnight apart, or the model would learn one month's calendar of campaigns.
+TRAINING_DATES = 3
 
 
 def _features() -> list[Column]:
-    def freshness(days: str, fading_days: int) -> Column:
-        return F.coalesce(F.exp(-F.col(days) / fading_days), F.lit(0))
-
-    return [
-        F.log1p("campaigns_28d"),
-        F.log1p("campaigns_84d"),
-        F.col("campaigns_84d"),
-        freshness("days_since_send", 14),
-        freshness("days_since_check", 14),
-        log_odds("clicked_campaigns", "campaigns", 0.5, 2),
-    ]
-
-
-def _locks_at(events: Events, moment: datetime) -> DataFrame:
-    """Each lock reminded before `moment`, with its record until then and whether it was `reminded_again` after."""
-    known, now = events.before(moment), instant(moment)
-    sends = known.sends.select("lock_id", *RECIPIENT, elapsed("sent_at", now, DAY).alias("days_since_send"))
-    checks = known.checks.select("lock_id", "campaign_id", elapsed("checked_at", now, DAY).alias("days_since_check"))
-    later = events.sends.where(within("sent_at", moment, moment + HORIZON))
-    rows = stack(
-        [
-            flag_matches(sends, known.clicks, RECIPIENT, "clicked"),
-            checks,
-            later.select("lock_id", F.lit(True).alias("again")),
+    return [F.log1p("campaigns"), F.col("recent_campaigns"), F.log1p("answered_campaigns"), F.col("is_waiting")]
+
+
+def _locks_at(events: Events, moments: Sequence[datetime]) -> DataFrame:
+    """For each of `moments`, every lock reminded before it: its record until then, and if it was `reminded_again`.
+
+    Each moment has columns of its own until the end, so that all of them share one pass over the events.
+    """
+    sent_at, checked_at = F.col("sent_at"), F.col("checked_at")
+    per_campaign, per_lock = [], []
+    for index, moment in enumerate(moments):
+        now = instant(moment)
+        per_campaign += [
+            F.max(F.when(sent_at < now, sent_at)).alias(f"sent_{index}"),
+            F.max(F.when(checked_at < now, checked_at)).alias(f"checked_{index}"),
+            F.min(F.when(sent_at >= now, sent_at)).alias(f"next_{index}"),
         ]
+        sent, checked, next_sent = (F.col(f"{name}_{index}") for name in ("sent", "checked", "next"))
+        is_unanswered = F.max(sent) == F.greatest(F.max(sent), F.max(checked))
+        record = F.struct(
+            F.count_if(sent.isNotNull() & F.isnotnull("campaign_id")).alias("campaigns"),
+            F.count_if((sent >= instant(moment - QUARTER)) & F.isnotnull("campaign_id")).alias("recent_campaigns"),
+            F.count(checked).alias("answered_campaigns"),
+            (is_unanswered & (F.max(sent) >= instant(moment - FORTNIGHT))).alias("is_waiting"),
+            (F.count_if(next_sent < instant(moment + HORIZON)) > 0).alias("reminded_again"),
+        )
+        per_lock.append(F.when(F.count(sent) > 0, record))
+    return (
+        stack([events.sends, events.checks])
+        .groupBy("lock_id", "campaign_id")
+        .agg(*per_campaign)
+        .groupBy("lock_id")
+        .agg(F.array(*per_lock).alias("records"))
+        .select("lock_id", F.inline("records"))
+        .where(F.col("campaigns").isNotNull())
     )
-    latest = [F.min(days).alias(days) for days in ("days_since_send", "days_since_check")]
-    per_campaign = rows.groupBy("lock_id", "campaign_id").agg(
-        *latest, F.max("clicked").alias("clicked"), F.max("again").alias("again")
-    )
-    age = F.when(F.col("campaign_id").isNotNull(), F.col("days_since_send"))
-    per_lock = per_campaign.groupBy("lock_id").agg(
-        *latest,
-        F.count(age).alias("campaigns"),
-        F.count_if(age < 28).alias("campaigns_28d"),
-        F.count_if(age < 84).alias("campaigns_84d"),
-        F.count_if("clicked").alias("clicked_campaigns"),
-        (F.count("again") > 0).alias("reminded_again"),
-    )
-    return per_lock.where(F.col("days_since_send").isNotNull())
 
 
 def train(events: Events, until: datetime, path: str) -> None:
-    """Fit the model on the last full horizon before `until` and save it at `path`."""
+    """Fit the model on horizons that ended by `until` and save it at `path`."""
+    moments = [until - HORIZON - step * FORTNIGHT for step in range(TRAINING_DATES)]
     features = _features()
-    examples = _locks_at(events, until - HORIZON).select(
+    examples = _locks_at(events.before(until), moments).select(
         training.feature_vector(features), F.col("reminded_again").alias("label")
     )
     training.fit_classifier(examples, len(features), path)
@@ -72,8 +74,9 @@ def score(events: Events, as_of: datetime, path: str) -> DataFrame:
 
     `baseline` ranks locks by their number of campaigns in twelve weeks alone.
     """
-    baseline = (F.col("campaigns_84d") / (F.col("campaigns_84d") + 1)).alias("baseline")
-    locks = _locks_at(events, as_of).select("lock_id", "reminded_again", baseline, training.feature_vector(_features()))
+    baseline = (F.col("recent_campaigns") / (F.col("recent_campaigns") + 1)).alias("baseline")
+    features = training.feature_vector(_features())
+    locks = _locks_at(events, [as_of]).select("lock_id", "reminded_again", baseline, features)
     return training.classify(locks, path, "risk")
 
 

@@ -1,10 +1,9 @@
 """Models against simple baselines on later data, against plain Python, and against planted effects."""
 
 import json
-import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -205,12 +204,11 @@ def test_scanners_are_told_from_proxies_fleets_and_quick_people(spark):
 
 
 def test_a_planted_uplift_is_found_although_only_neglected_locks_are_reminded(spark, tmp_path):
-    dice, fleet = random.Random(6), defaultdict(list)
-    for lock in range(20_000):
-        reachable, neglected, keen = dice.random() < 0.6, dice.random() < 0.5, dice.random() < 0.5
+    either, tenths, fleet = (False, True), range(10), defaultdict(list)
+    for lock, (reachable, neglected, keen, mood, habit) in enumerate(product(either, either, either, tenths, tenths)):
         reminded = reachable and neglected
-        answered = reminded and dice.random() < (0.5 if keen else 0.1)
-        checked = answered or dice.random() < (0.2 if neglected else 0.9)
+        answered = reminded and mood < (5 if keen else 1)
+        checked = answered or habit < (2 if neglected else 9)
         fleet[tables.LOCKS].append((lock, "2024-03-01T00:00:00Z" if checked else "2023-12-01T00:00:00Z"))
         fleet[tables.MAPPINGS].append((lock, lock, lock, "t" if reachable else None))
         fleet[CLICKS] += [(lock, A, lock, at("01-01"))] * (keen and reachable)
@@ -219,6 +217,7 @@ def test_a_planted_uplift_is_found_although_only_neglected_locks_are_reminded(sp
 
     found = {row["segment"]: row for row in records(queries.reminder_uplift(spark, write_tables(tmp_path, fleet)))}
     planted = {"all": 0.3 * 0.8, "clicked": 0.5 * 0.8, "never_reminded": 0.1 * 0.8}
-    assert {segment: row["uplift"] for segment, row in found.items()} == pytest.approx(planted, abs=0.04)
-    assert 0.005 < found["all"]["uplift_error"] < 0.02
+    assert {segment: row["uplift"] for segment, row in found.items()} == pytest.approx(planted)
+    reachable_variance = (0.44 * 0.56 + 0.9 * 0.1) / 2 + 0.35**2
+    assert found["all"]["uplift_error"] == pytest.approx(np.sqrt((reachable_variance + 0.55 * 0.45) / 400) / 0.5)
     assert sum(row["caused_checks"] for row in found.values()) == pytest.approx(2 * found["all"]["caused_checks"])
