@@ -81,6 +81,10 @@ def with_json_fields(rows: DataFrame, column: str, *fields: JsonField) -> DataFr
         value = F.when(F.col(IS_OBJECT), F.try_variant_get("_sealed", path, "string"))
         extracted += [F.coalesce(kind, F.lit("ABSENT")).alias(field.kind_column), value.alias(field.text_column)]
 
-    # Filters are not pushed below a generator, which keeps them from parsing the text anew for each of their terms.
-    parsed = rows.select("*", F.explode(F.array(sealed)).alias("_sealed"))
-    return parsed.withColumn(IS_OBJECT, is_object).select("*", *extracted).drop("_sealed")
+    parsed = _computed_once(rows, sealed.alias("_sealed")).withColumn(IS_OBJECT, is_object)
+    return _computed_once(parsed, *extracted).drop("_sealed")
+
+
+def _computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Add `columns` through a generator. A later filter cannot move below it and compute them anew for each term."""
+    return rows.select("*", F.inline(F.array(F.struct(*columns))))

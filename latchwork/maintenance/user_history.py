@@ -53,6 +53,7 @@ def history_pages(source: Tables, page_entries: int = PAGE_ENTRIES) -> DataFrame
 def describe_histories(pages: DataFrame) -> DataFrame:
     """Per user in `history_pages`: the number of entries, the first and the last, and how often the kind changes."""
     start, end = F.lit(1), F.lit(-1)
+    changes = F.zip_with("kinds", F.slice("kinds", 2, F.size("kinds")), lambda kind, later: F.when(kind != later, True))
     listed = pages.selectExpr("user_id", "page", "account.email", "entries.kind AS kinds", "entries.row_id AS row_ids")
     outlines = listed.select(
         "user_id",
@@ -64,7 +65,7 @@ def describe_histories(pages: DataFrame) -> DataFrame:
             F.try_element_at("row_ids", start).alias("first_row_id"),
             F.try_element_at("kinds", end).alias("last_kind"),
             F.try_element_at("row_ids", end).alias("last_row_id"),
-            F.size(F.filter("kinds", lambda kind, index: kind != F.get("kinds", index - 1))).alias("changes"),
+            F.size(F.array_compact(changes)).alias("changes"),
         ).alias("outline"),
     )
     # Every page also reports to the next one, which must know whether the kind changes at the page break.

@@ -5,6 +5,7 @@ where to cut them into consecutive pieces. Windows then run per piece, and one s
 others need to know. Results never depend on where the cuts fall, and without a hot group the plan is the plain window.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 # Session setting: groups of about this many rows or more are cut.
 PIECE_ROWS_SETTING = "spark.latchwork.pieceRows"
-DEFAULT_PIECE_ROWS = 500_000
+DEFAULT_PIECE_ROWS = 300_000
 
 # Beyond this many cuts the pieces grow instead, which bounds the sample, the cuts and the summaries.
 MAX_CUTS = 8192
 SAMPLES_PER_PIECE = 16
 
+_PLACE = "_place"
+_IS_HOT = "_is_hot"
 _PIECE = "_piece"
 
 
@@ -98,7 +101,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self.pieces.drop(_PIECE)
+        return self.pieces.drop(_IS_HOT, _PIECE)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """The same groups with fewer rows. Further scans need no new shuffle."""
@@ -110,66 +113,63 @@ class OrderedGroups:
         result = self.pieces.withColumns({name: scan.inside(scan.value, window) for name, scan in scans.items()})
         if self.is_cut:
             combined = {name: scan.combine(F.col(name), F.col("_across")[name]) for name, scan in scans.items()}
-            result = result.join(F.broadcast(self._across_pieces(scans)), _PIECE, "left")
-            result = result.withColumns(combined).drop("_across")
+            is_own = F.struct(*self.keys, _PIECE) == F.col("_summarised")
+            result = result.join(F.broadcast(self._across_pieces(scans)), is_own, "left")
+            result = result.withColumns(combined).drop("_summarised", "_across")
         return replace(self, pieces=result)
 
     def _across_pieces(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per piece of a cut group, so at most two per cut."""
         sort_key = F.struct(*self.order)
         summaries = (
-            self.pieces.where(F.col(_PIECE).isNotNull())
+            self.pieces.where(_IS_HOT)
             .groupBy(*self.keys, _PIECE)
             .agg(*(scan.summary(scan.value, sort_key).alias(name) for name, scan in scans.items()))
         )
         window = Window.partitionBy(*self.keys).orderBy(_PIECE)
         across = [scan.across(F.col(name), window).alias(name) for name, scan in scans.items()]
-        return summaries.select(_PIECE, F.struct(*across).alias("_across"))
+        return summaries.select(F.struct(*self.keys, _PIECE).alias("_summarised"), F.struct(*across).alias("_across"))
 
 
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Prepare `rows` for window functions by `keys` and `order`.
 
-    `order` should end in a unique column, since rows that tie in it stay in one piece. `rows` is read more than once,
-    so it should be a scan or a materialized table.
+    `order` names timestamp, integer or boolean columns. It should end in a unique one, since rows that tie stay in one
+    piece. `rows` is read more than once, so it should be a scan or a materialized table.
     """
-    cuts = _find_cuts(rows, keys, order)
-    if cuts is None:
+    types = dict(rows.dtypes)
+    numbers = [F.unix_micros(name) if types[name] == "timestamp" else F.col(name).cast("long") for name in order]
+    # A row's place is a hash of its group, then its sort key. Groups that collide share their cuts, which is harmless.
+    placed = rows.withColumn(_PLACE, F.array(F.xxhash64(*keys), *numbers))
+    cuts = _find_cuts(placed.select(_PLACE))
+    if not cuts:
         return OrderedGroups(rows, keys, order, is_cut=False)
-    return OrderedGroups(_assign_pieces(rows, keys, order, *cuts), keys, order, is_cut=True)
 
+    is_hot = F.expr(f"{_PLACE}[0] IN ({', '.join({f'{group}L' for group, *_ in cuts})})")
+    piece = _count_up_to(F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>"), len(cuts), F.col(_PLACE))
+    pieces = placed.withColumns({_IS_HOT: is_hot, _PIECE: F.when(is_hot, piece)}).drop(_PLACE)
+    return OrderedGroups(pieces, keys, order, is_cut=True)
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """Each hot group with its sorted cuts, about `MAX_CUTS` in all at most, and the length of the longest list."""
-    spark = rows.sparkSession
-    total = rows.count()
-    piece_rows = max(int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS))), total // MAX_CUTS)
+
+def _find_cuts(places: DataFrame) -> list[list[int | None]]:
+    """Evenly spaced places inside the hot groups, in order: about `MAX_CUTS` at most."""
+    total = places.count()
+    wanted = int(places.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    piece_rows = max(wanted, total // MAX_CUTS)
     if total <= piece_rows:
-        return None
+        return []
 
     step = min(SAMPLES_PER_PIECE, piece_rows)
-    sample = rows.select(F.struct(*keys).alias("_group"), F.struct(*order).alias("_cut")).sample(step / piece_rows, 1)
-    found = (
-        sample.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy("_cut")))
-        .where(F.col("_rank") % step == 0)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        .toArrow()
-    )
-    if not found.num_rows:
-        return None
-    longest = max(len(cuts) for cuts in found["_cuts"])
-    first_pieces = [index * (longest + 1) for index in range(found.num_rows)]
-    return spark.createDataFrame(found.append_column("_first_piece", [first_pieces])), longest
-
-
-def _assign_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, longest: int
-) -> DataFrame:
-    """Number the pieces of hot groups, in order, by binary search over their cuts. Other rows get null."""
-    placed = rows.join(F.broadcast(cuts), F.struct(*keys) == F.col("_group"), "left").withColumn("_passed", F.lit(0))
-    for bit in reversed(range(longest.bit_length())):
-        further = F.col("_passed") + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= F.struct(*order)
-        placed = placed.withColumn("_passed", F.when(reached, further).otherwise(F.col("_passed")))
-    return placed.select(*rows.columns, (F.col("_first_piece") + F.col("_passed")).alias(_PIECE))
+    group = F.col(_PLACE)[0]
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(_PLACE))
+    ranked = places.sample(step / piece_rows, seed=1).select(group, rank.alias("rank"), _PLACE)
+    return [place for _, _, place in sorted(ranked.where(F.col("rank") % step == 0).collect())]
+
+
+def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array are at most `value`, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(length.bit_length()))]), F.lit(0), advance)

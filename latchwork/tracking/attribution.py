@@ -31,11 +31,11 @@ def attribute_checks(checks: DataFrame, sends: DataFrame, time: str = "received_
 
 def unmatched_checks(checks: DataFrame, sends: DataFrame) -> DataFrame:
     """The well-formed `checks` that come before any send of their message, with the likely `cause`."""
-    messages = matching(sends, checks, RECIPIENT).groupBy(*MESSAGE).agg(F.min("sent_at").alias("first_sent_at"))
+    messages = sends.groupBy(*MESSAGE).agg(F.min("sent_at").alias("first_sent_at"))
     compared = lookup(checks, messages.withColumn("logged", F.lit(True)), MESSAGE)
     unmatched = compared.where(F.col("first_sent_at").isNull() | (F.col("first_sent_at") > F.col("received_at")))
     cause = F.when(F.col("logged"), "no_earlier_send").when(F.col("notified"), "other_lock").otherwise("not_notified")
-    return flag_matches(unmatched, messages, RECIPIENT, "notified").select(*checks.columns, cause.alias("cause"))
+    return flag_matches(unmatched, sends, RECIPIENT, "notified").select(*checks.columns, cause.alias("cause"))
 
 
 def with_preceding_send(clicks: DataFrame, sends: DataFrame) -> DataFrame:

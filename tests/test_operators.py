@@ -88,6 +88,19 @@ def test_a_hot_group_is_cut_small_even_if_all_its_times_tie(spark):
     assert pieces.groupBy(*pieces.drop("id").columns).count().agg(F.max("count")).first()[0] < 1500
 
 
+def test_thousands_of_cuts_make_no_larger_a_plan_than_a_few(spark):
+    def searches(piece_rows):
+        with settings(spark, {ordered.PIECE_ROWS_SETTING: piece_rows}):
+            groups = ordered.ordered_groups(spark.range(200_000).withColumn("k", F.col("id") % 2), ["k"], ["id"])
+        wrong = groups.scan(place=ordered.position()).rows.where("place <> id DIV 2 + 1")
+        assert wrong.count() == 0
+        plan = wrong._jdf.queryExecution().optimizedPlan().toString()
+        assert "from_json" not in plan
+        return plan.count(" <= ")
+
+    assert searches("1") == searches("30000")
+
+
 EVENTS = strategies.lists(
     strategies.tuples(strategies.sampled_from([1, 1, 2, None]), strategies.sampled_from([0, 1, 2, 3, None])), max_size=25
 )
