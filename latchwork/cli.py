@@ -35,6 +35,8 @@ from latchwork.streaming import follow_ups, metrics, requests, sessions, stale_l
 from latchwork.streaming.runner import read_arrivals
 from latchwork.tracking import loads
 
+log = logging.getLogger(__name__)
+
 SHOWN_ROWS = 100
 
 # Each kind of raw input, with its table definition and the job that takes it in.
@@ -108,6 +110,12 @@ def _upkeep(spark: SparkSession, args: Namespace) -> None:
     Store(spark, args.store).apply(UPKEEP[args.kind], args.as_of)
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the store no longer uses. Nothing is deleted."""
+    for folder in Store(spark, args.store).superseded():
+        print(folder)
+
+
 def _refresh_funnel(spark: SparkSession, args: Namespace) -> None:
     """Add the clicks and checks in a folder of Parquet tables to the stored funnel, once."""
     load = TableFolder(spark, args.folder)
@@ -115,7 +123,10 @@ def _refresh_funnel(spark: SparkSession, args: Namespace) -> None:
 
 
 def _campaign(args: Namespace) -> Campaign:
-    return Campaign(args.campaign_id or str(uuid.uuid4()), args.as_of, args.base_url, args.threshold_days, args.batch_size)
+    campaign_id = args.campaign_id or str(uuid.uuid4())
+    log.info("to continue after a stop, pass --campaign-id %s", campaign_id)
+    options = {name: getattr(args, name) for name in ("threshold_days", "batch_size", "frequency_cap", "spare_holdout")}
+    return Campaign(campaign_id, args.as_of, args.base_url, **options)
 
 
 def _print_campaign(stored: Row | None) -> None:
@@ -124,7 +135,8 @@ def _print_campaign(stored: Row | None) -> None:
 
 def _run_campaign(spark: SparkSession, args: Namespace) -> None:
     """Run a reminder campaign, or continue the one with the given id."""
-    _print_campaign(run_campaign(Store(spark, args.store), _campaign(args), args.sender(), Pace(args.pause, args.lanes)))
+    store, pace = Store(spark, args.store), Pace(args.pause, args.lanes)
+    _print_campaign(run_campaign(store, _campaign(args), args.sender(), pace))
 
 
 def _resume_campaign(spark: SparkSession, args: Namespace) -> None:
@@ -218,6 +230,7 @@ def build_parser() -> ArgumentParser:
     command(_scan_locks, "folder")
     command(_ingest, "input", kinds=INGESTS)
     command(_upkeep, kinds=UPKEEP, dated=True)
+    command(_superseded)
     command(_refresh_funnel, "folder")
 
     campaign, resume = command(_run_campaign, dated=True), command(_resume_campaign, dated=True)
@@ -226,6 +239,9 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", help='keep running with this interval, such as "30 seconds" (default: catch up)')
     for sub in (campaign, resume, cycle):
         _add_sending_options(sub)
+    for sub in (campaign, cycle):
+        sub.add_argument("--frequency-cap", type=int, help="skip whom this many campaigns reminded in four weeks")
+        sub.add_argument("--spare-holdout", action="store_true", help="skip the stored control group")
     for sub in (campaign, cycle, stream):
         sub.add_argument("--threshold-days", type=int, default=defaults.THRESHOLD_DAYS)
 

@@ -10,7 +10,7 @@ from latchwork.defaults import THRESHOLD_DAYS
 from latchwork.functions.instants import instant, parse_instant
 from latchwork.functions.json_fields import JsonField, with_json_fields
 from latchwork.maintenance.changes import queued
-from latchwork.operators.joins import lacking, stack
+from latchwork.operators.joins import lookup, stack
 from latchwork.sources.store import Tables, read_history
 from latchwork.sources.tables import CAMPAIGNS, EVENT_TABLES, LOCKS, MAPPINGS, MESSAGE, SENDS, USERS, Table
 from latchwork.targeting.selection import is_stale, stale_cutoff
@@ -24,12 +24,12 @@ FOREIGN_KEYS = {
 
 
 def orphans(children: Mapping[Table, DataFrame], parent: DataFrame, key: str) -> DataFrame:
-    """The rows of `children` whose non-null `key` does not occur in `parent`."""
+    """The rows of `children` whose non-null `key` is not that of any row of `parent`."""
     uses = stack(
         rows.select(F.lit(table.name).alias("child_table"), F.col(table.id_column).alias("row_id"), key)
         for table, rows in children.items()
     )
-    return lacking(uses.dropna(subset=[key]), parent, [key]).select(
+    return lookup(uses.dropna(subset=[key]), parent.select(key), [key], "left_anti").select(
         "child_table", "row_id", F.lit(key).alias("key_column"), F.col(key).cast("string").alias("missing_value")
     )
 

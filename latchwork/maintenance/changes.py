@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.maintenance.conform import MAPPING_RULES, NULL_VALUE, SEND_RULES, USER_RULES, conform
-from latchwork.operators.joins import flag_matches, lacking, lookup, matching, stack
+from latchwork.operators.joins import flag_members, lacking, lookup, matching, stack
 from latchwork.sources import tables
 from latchwork.sources.ids import assign_ids
 from latchwork.sources.intake import Intake, unseen
@@ -55,7 +55,7 @@ def _judge_mapping_writes(writes: DataFrame, users: DataFrame) -> DataFrame:
         .when(F.expr(_REJECTED), F.col("reject_reason"))
         .when(~F.col("has_user"), "unknown_reference")
     )
-    checked = flag_matches(conform(writes, MAPPING_RULES), users, ["user_id"], "has_user")
+    checked = flag_members(conform(writes, MAPPING_RULES), users, ["user_id"], "has_user")
     return checked.withColumn("reject_reason", reason)
 
 

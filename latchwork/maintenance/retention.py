@@ -11,7 +11,7 @@ from latchwork.delivery.campaigns import COMPLETED, FAILED
 from latchwork.functions.instants import instant
 from latchwork.maintenance.audits import with_signup_email
 from latchwork.maintenance.changes import queued
-from latchwork.operators.joins import flag_matches, lacking, matching, stack
+from latchwork.operators.joins import flag_members, lacking, lookup, matching, stack
 from latchwork.session import run_together
 from latchwork.sources import tables
 from latchwork.sources.ids import last_id
@@ -34,11 +34,11 @@ class VerificationError(RuntimeError):
 def _without_users(table: Table, rows: DataFrame, erased: DataFrame) -> DataFrame:
     if table in (CLICKS, ARCHIVES[CLICKS]):
         kept = {column: F.when(~F.col("is_erased"), F.col(column)) for column in PERSONAL_CLICK_COLUMNS}
-        return flag_matches(rows, erased, ["user_id"], "is_erased").withColumns(kept)
+        return flag_members(rows, erased, ["user_id"], "is_erased").withColumns(kept)
     if table in _RAW_REQUESTS:
         parsed = _RAW_REQUESTS[table](rows.withColumnRenamed("reject_reason", "stored_reason"))
         rows = parsed.withColumn("reject_reason", F.col("stored_reason"))
-    return lacking(rows, erased, ["user_id"])
+    return lookup(rows, erased, ["user_id"], "left_anti")
 
 
 def erase_users(change: Transaction, users: DataFrame) -> None:
@@ -53,12 +53,12 @@ def erase_users(change: Transaction, users: DataFrame) -> None:
     affected = naming_users + [table for table in _RAW_REQUESTS if table in change.tables()]
     run_together(change.spark, [partial(last_id, change, table) for table in tables.NUMBERED_TABLES])
 
-    cleaned = {table: _without_users(table, change.read(table), erased) for table in affected}
-    if tables.REJECTED_SIGNUPS in change.tables():
+    contents = {table: change.read(table) for table in affected}
+    if tables.REJECTED_SIGNUPS in contents:
         accounts = matching(change.read(tables.USERS), erased, ["user_id"])
-        signups = with_signup_email(change.read(tables.REJECTED_SIGNUPS))
-        cleaned[tables.REJECTED_SIGNUPS] = lacking(lacking(signups, accounts, ["email"]), erased, ["user_id"])
-    change.write(replace=cleaned)
+        signups = with_signup_email(contents[tables.REJECTED_SIGNUPS])
+        contents[tables.REJECTED_SIGNUPS] = lacking(signups, accounts, ["email"])
+    change.write(replace={table: _without_users(table, rows, erased) for table, rows in contents.items()})
 
     remaining = stack([erased.limit(0), *(change.read(table).select("user_id") for table in naming_users)])
     if left := matching(remaining, erased, ["user_id"]).count():
@@ -88,15 +88,16 @@ def _event_counts(state: Snapshot) -> list[int]:
 def archive_campaigns(change: Transaction, created_before: datetime) -> None:
     """Move the events of campaigns that are closed and older than `created_before` to the archive tables.
 
-    What stays live is rewritten too, which merges the small files that loads and streams have left.
+    What stays live is rewritten too, which merges the small files that loads and streams have left. The outboxes of
+    those campaigns have served their purpose and are dropped.
     """
     is_closed = F.col("status").isin(COMPLETED, FAILED)
     old = change.read(CAMPAIGNS).where(is_closed & (F.col("created_at") < instant(created_before)))
     expected = _event_counts(change)
-    live = {table: change.read(table) for table in EVENT_TABLES}
+    trimmed = [table for table in (*EVENT_TABLES, tables.OUTBOX) if table in change.tables()]
     change.write(
-        append={ARCHIVES[table]: matching(rows, old, ["campaign_id"]) for table, rows in live.items()},
-        replace={table: lacking(rows, old, ["campaign_id"]) for table, rows in live.items()},
+        append={ARCHIVES[table]: matching(change.read(table), old, ["campaign_id"]) for table in EVENT_TABLES},
+        replace={table: lacking(change.read(table), old, ["campaign_id"]) for table in trimmed},
     )
     if (found := _event_counts(change)) != expected:
         raise VerificationError(f"the event tables had {expected} rows before archiving and would have {found} after")

@@ -30,12 +30,17 @@ def lacking(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """`rows` with a boolean column `flag` that says whether their `keys` occur in `others`."""
-    found = others.select(*keys).distinct().withColumn(flag, F.lit(True))
+def flag_members(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """`rows` with a boolean column `flag` that says whether their `keys` occur in `table`, where they are unique."""
+    found = table.select(*keys, F.lit(True).alias(flag))
     return lookup(rows, found, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
+def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """`flag_members` for `others` in which the `keys` may repeat."""
+    return flag_members(rows, others.select(*keys).distinct(), keys, flag)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, by column name, with null where a frame lacks a column.
 

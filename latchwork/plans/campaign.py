@@ -18,9 +18,10 @@ from latchwork.delivery.senders import Sender
 from latchwork.functions.identifiers import campaign_key
 from latchwork.operators.joins import lacking
 from latchwork.sources.store import Snapshot, Store, Transaction, read_history
-from latchwork.sources.tables import ACCESS, LOCKS, MAPPINGS, OUTBOX, RECEIPTS, SENDS
+from latchwork.sources.tables import ACCESS, HOLDOUT, LOCKS, MAPPINGS, OUTBOX, RECEIPTS, SENDS
 from latchwork.targeting.messages import MESSAGE_TYPE, assign_batches, build_messages
 from latchwork.targeting.selection import audience
+from latchwork.targeting.suppression import frequency_cap
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,8 @@ class Campaign:
         threshold_days: The age at which a battery check is stale.
         batch_size: Messages per call of the sender.
         campaign_type: The label under which reports group the campaign.
+        frequency_cap: If set, leave out whom this many campaigns already reminded about the lock within four weeks.
+        spare_holdout: Whether to leave out the control group that the store holds.
     """
 
     campaign_id: str
@@ -44,6 +47,8 @@ class Campaign:
     threshold_days: int = THRESHOLD_DAYS
     batch_size: int = BATCH_SIZE
     campaign_type: str = MESSAGE_TYPE
+    frequency_cap: int | None = None
+    spare_holdout: bool = False
 
     def __post_init__(self) -> None:
         if self.threshold_days < 0 or self.batch_size < 1:
@@ -55,6 +60,16 @@ def campaign_outcomes(state: Snapshot, campaign_ids: list[str]) -> DataFrame:
     return message_outcomes(state.read(RECEIPTS, campaign_ids), read_history(state, SENDS, campaign_ids))
 
 
+def _members(state: Snapshot, campaign: Campaign) -> DataFrame:
+    members = audience(state.read(LOCKS), state.read(MAPPINGS), campaign.run_time, campaign.threshold_days)
+    if campaign.spare_holdout:
+        members = lacking(members, state.read(HOLDOUT).where("held_out"), ["user_id"])
+    if campaign.frequency_cap is not None:
+        capped = frequency_cap(members, read_history(state, SENDS), campaign.run_time, cap=campaign.frequency_cap)
+        members = capped.where("NOT suppressed").select(*members.columns)
+    return members
+
+
 def fill_outbox(change: Transaction, campaign: Campaign) -> None:
     """Store the batched messages for all of the audience that is not done, unless the campaign has an outbox already.
 
@@ -63,8 +78,7 @@ def fill_outbox(change: Transaction, campaign: Campaign) -> None:
     mark = f"outbox:{campaign.campaign_id}"
     if change.marks.get(mark):
         return
-    members = audience(change.read(LOCKS), change.read(MAPPINGS), campaign.run_time, campaign.threshold_days)
-    outstanding = lacking(members, campaign_outcomes(change, [campaign.campaign_id]), ACCESS)
+    outstanding = lacking(_members(change, campaign), campaign_outcomes(change, [campaign.campaign_id]), ACCESS)
     batches = assign_batches(outstanding, campaign.batch_size)
     change.append(OUTBOX, build_messages(batches, campaign.campaign_id, campaign.threshold_days, campaign.base_url))
     change.marks[mark] = True

@@ -18,6 +18,18 @@ BURST_PERIOD = "10 minutes"
 BURST_STEP = "5 minutes"
 BURST_CLICKS = 3
 
+# The copies of one row are thinned out in up to this many tasks before they meet.
+SALTS = 256
+
+
+def first_appearances(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, when it first arrives.
+
+    On a stream Spark drops duplicates only after the shuffle, so all copies of a very common row would meet in one
+    task. A salted first pass lets at most `SALTS` of them through.
+    """
+    return rows.withColumn("_salt", F.spark_partition_id() % SALTS).dropDuplicates().drop("_salt").dropDuplicates()
+
 
 def running_counts(
     events: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], distinct: Mapping[str, Column]
@@ -34,7 +46,7 @@ def running_counts(
         distinct: By name, the values whose distinct number is wanted. They share one type, and null is not counted.
     """
     values = events.select(*keys, F.posexplode(F.array(*distinct.values())).alias("_counter", "_value"))
-    firsts = values.where(F.col("_value").isNotNull()).dropDuplicates()
+    firsts = first_appearances(values.where(F.col("_value").isNotNull()))
     return stack([events, firsts]).groupBy(*keys).agg(
         *(total.alias(name) for name, total in totals.items()),
         *(F.count_if(F.col("_counter") == index).alias(name) for index, name in enumerate(distinct)),
@@ -104,13 +116,9 @@ def start_address_bursts(store: Store, clicks: DataFrame, every: str | None = No
 def start_error_alarms(store: Store, receipts: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one alarm for each period in which a push attempt failed, naming its most frequent error."""
     error = F.when(~F.col("success"), F.coalesce("error_code", F.lit("unknown")))
-    counts = (
-        receipts.where(F.col("sent_at").isNotNull())
-        .select("receipt_id", F.window("sent_at", ALARM_PERIOD)["start"].alias("period_start"), error.alias("error"))
-        .dropDuplicates(["receipt_id"])
-        .groupBy("period_start", "error")
-        .agg(F.count("*").alias("attempts"))
-    )
+    period = F.window("sent_at", ALARM_PERIOD)["start"].alias("period_start")
+    attempts = first_appearances(receipts.dropna(subset=["sent_at"]).select("receipt_id", period, error.alias("error")))
+    counts = attempts.groupBy("period_start", "error").agg(F.count("*").alias("attempts"))
     return start_stream(store, tables.ERROR_ALARMS.name, counts, _update_alarms, every)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from latchwork.functions.identifiers import UUID, is_ip_address, parse_uuid
 from latchwork.functions.json_fields import JsonField, with_json_fields
-from latchwork.operators.joins import flag_matches
+from latchwork.operators.joins import flag_members
 from latchwork.targeting.messages import CLICK_ROUTE
 
 MISSING_PARAMETER = "missing_parameter"
@@ -41,8 +41,8 @@ def parse_clicks(requests: DataFrame) -> DataFrame:
 
 def reject_unknown(clicks: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
     """Also reject the parsed `clicks` whose campaign or user does not exist."""
-    flagged = flag_matches(clicks, campaigns, ["campaign_id"], "has_campaign")
-    flagged = flag_matches(flagged, users, ["user_id"], "has_user")
+    flagged = flag_members(clicks, campaigns, ["campaign_id"], "has_campaign")
+    flagged = flag_members(flagged, users, ["user_id"], "has_user")
     unknown = F.when(~(F.col("has_campaign") & F.col("has_user")), UNKNOWN_REFERENCE)
     return flagged.withColumn("reject_reason", F.coalesce("reject_reason", unknown)).select(*clicks.columns)
 

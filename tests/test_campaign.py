@@ -15,7 +15,7 @@ from latchwork.delivery.senders import rehearsal_sender
 from latchwork.delivery.tokens import prune_dead_tokens
 from latchwork.plans import campaign as campaign_job
 from latchwork.plans.campaign import Campaign, resume_campaign, run_campaign
-from latchwork.sources.tables import CAMPAIGNS, LOCKS, MAPPINGS, RECEIPTS, SENDS
+from latchwork.sources.tables import CAMPAIGNS, HOLDOUT, LOCKS, MAPPINGS, RECEIPTS, SENDS
 from tests.support import A, B, C, at, bag, fill, tuples
 
 NOW = at("03-06")
@@ -107,6 +107,13 @@ def test_the_sender_gets_nested_payloads_at_the_set_pace(store, recorder):
     assert payload["apns"] == {"payload": {"aps": {"badge": 1, "sound": "default"}}}
 
 
+def test_the_control_group_and_the_often_reminded_can_be_left_out(store, recorder):
+    earlier = [(1, B, 101, 1, "t101", at("02-18")), (2, C, 101, 1, "t101", at("02-25")), (3, C, 101, 2, "t101", at("02-25"))]
+    fill(store, {**FLEET, SENDS: earlier, HOLDOUT: [(102, 1, 1, True), (106, 1, 1, False)]})
+    run_campaign(store, replace(CAMPAIGN, frequency_cap=2, spare_holdout=True), recorder.sender(), FAST)
+    assert recorder.batches() == [["101:2", "104:5"], ["106:5"]]
+
+
 def test_a_sender_that_skips_answers_fails_its_batch(store):
     fill(store, FLEET)
     stored = run_campaign(store, CAMPAIGN, lambda batch_no, batch: [None], FAST)
