@@ -120,9 +120,9 @@ def signup_cohort_activity(users: DataFrame, sends: DataFrame, clicks: DataFrame
         "checking_users": (checks, "checked_at"),
     }
     events = stack(
-        rows.dropna(subset=[time]).select("user_id", F.trunc(time, "month").alias("activity_month"), F.lit(1).alias(kind))
+        rows.select("user_id", F.trunc(time, "month").alias("activity_month"), F.lit(1).alias(kind))
         for kind, (rows, time) in sources.items()
-    )
+    ).dropna(subset=["activity_month"])
     user_months = events.groupBy("user_id", "activity_month").agg(*(F.max(kind).alias(kind) for kind in sources))
     cohorts = users.select("user_id", F.trunc("created_at", "month").alias("cohort_month")).dropna()
     activity = (

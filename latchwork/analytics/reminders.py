@@ -24,12 +24,16 @@ def reminders(sends: DataFrame) -> DataFrame:
 
 
 def checked_reminders(sends: DataFrame, checks: DataFrame) -> DataFrame:
-    """`reminders` with whether a check, at any time, was recorded for them."""
-    events = stack([sends.select(*MESSAGE, "sent_at"), checks.select(*MESSAGE, F.lit(True).alias("is_check"))])
+    """`reminders` with whether they were `checked`, at any time or undated, and the `first_checked_at` if known."""
+    events = stack([sends, checks.withColumn("is_check", F.lit(True))])
     return (
         events.where(F.col("campaign_id").isNotNull())
         .groupBy(*MESSAGE)
-        .agg(F.min("sent_at").alias("reminded_at"), (F.count("is_check") > 0).alias("checked"))
+        .agg(
+            F.min("sent_at").alias("reminded_at"),
+            (F.count("is_check") > 0).alias("checked"),
+            F.min("checked_at").alias("first_checked_at"),
+        )
         .where(F.col("reminded_at").isNotNull())
     )
 

@@ -29,8 +29,10 @@ def campaign_uniques(sends: DataFrame, clicks: DataFrame, checks: DataFrame) ->
         .groupBy("campaign_id")
         .agg(*(_user_sketch(kind).alias(kind) for kind in sources))
     )
-    overall = sketches.agg(*(F.hll_union_agg(kind).alias(kind) for kind in sources))
-    return stack([sketches, overall]).withColumns({kind: F.hll_sketch_estimate(kind) for kind in sources})
+    # Each campaign's sketches also count towards the overall row, which must exist even if there are none.
+    scopes = sketches.withColumn("campaign_id", F.explode(F.array("campaign_id", F.lit(None))))
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(kind)).alias(kind) for kind in sources)
+    return stack([scopes, sends.sparkSession.range(1)]).groupBy("campaign_id").agg(*estimates)
 
 
 def weekly_reach(sends: DataFrame) -> DataFrame:

@@ -16,20 +16,21 @@ from pyspark.sql import Row, SparkSession
 from latchwork import defaults
 from latchwork.analytics.funnel import report_start
 from latchwork.analytics.incremental import refresh_funnel
-from latchwork.delivery.campaigns import complete_running_campaigns
+from latchwork.delivery.campaigns import complete_running_campaigns, with_outbox_size
 from latchwork.delivery.dispatch import Pace
 from latchwork.delivery.receipts import log_deliveries
 from latchwork.delivery.tokens import prune_dead_tokens
 from latchwork.functions.identifiers import campaign_key
 from latchwork.maintenance import changes, retention
 from latchwork.named_queries import named_queries
-from latchwork.plans.campaign import Campaign, resume_campaign, run_campaign
+from latchwork.plans.campaign import Campaign, prepare_campaign, resume_campaign, run_campaign
 from latchwork.plans.report import REPORT_KINDS, publish_report
 from latchwork.plans.weekly_cycle import cycle_summary, run_weekly_cycle
 from latchwork.session import build_session
 from latchwork.sources import dumps, tables
 from latchwork.sources.database import read_database_table
-from latchwork.sources.lock_documents import load_lock_scan
+from latchwork.sources.exports import feed_new_rows
+from latchwork.sources.lock_documents import DIALECTS, load_lock_scan
 from latchwork.sources.store import Store, TableFolder, Transaction, open_tables
 from latchwork.streaming import follow_ups, metrics, requests, sessions, stale_locks
 from latchwork.streaming.runner import read_arrivals
@@ -96,7 +97,7 @@ def _dump(spark: SparkSession, args: Namespace) -> None:
 
 def _scan_locks(spark: SparkSession, args: Namespace) -> None:
     """Replace the lock table with a full JSON-lines export."""
-    Store(spark, args.store).apply(load_lock_scan, args.folder)
+    Store(spark, args.store).apply(load_lock_scan, args.folder, args.dialect)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -122,6 +123,13 @@ def _refresh_funnel(spark: SparkSession, args: Namespace) -> None:
     Store(spark, args.store).apply(refresh_funnel, load.path, load.read(tables.CLICKS), load.read(tables.CHECKS))
 
 
+def _feed(spark: SparkSession, args: Namespace) -> None:
+    """Copy the store's new sends, clicks, checks and receipts into the inbox of the streams that follow them."""
+    source, inbox = open_tables(spark, args.store), TableFolder(spark, args.inbox)
+    for table in (*tables.EVENT_TABLES, tables.RECEIPTS):
+        feed_new_rows(source, table, inbox.path_of(table))
+
+
 def _campaign(args: Namespace) -> Campaign:
     campaign_id = args.campaign_id or str(uuid.uuid4())
     log.info("to continue after a stop, pass --campaign-id %s", campaign_id)
@@ -133,6 +141,13 @@ def _print_campaign(stored: Row | None) -> None:
     print(json.dumps(stored.asDict() if stored else None, default=datetime.isoformat))
 
 
+def _open_campaign(spark: SparkSession, args: Namespace) -> None:
+    """Open a campaign and fill its outbox for review. Nothing is sent until it is run with the same id."""
+    store, campaign = Store(spark, args.store), _campaign(args)
+    store.apply(prepare_campaign, campaign)
+    with_outbox_size(store.snapshot(), campaign.campaign_id).show(truncate=False, vertical=True)
+
+
 def _run_campaign(spark: SparkSession, args: Namespace) -> None:
     """Run a reminder campaign, or continue the one with the given id."""
     store, pace = Store(spark, args.store), Pace(args.pause, args.lanes)
@@ -193,16 +208,19 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         rows.show(SHOWN_ROWS, truncate=60)
 
 
-def _add_sending_options(parser: ArgumentParser) -> None:
+def _add_message_options(parser: ArgumentParser) -> None:
     parser.add_argument("--base-url", required=True, help="where tracking links point")
+    parser.add_argument("--campaign-id", type=campaign_key)
+    parser.add_argument("--batch-size", type=int, default=defaults.BATCH_SIZE)
+
+
+def _add_sending_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--sender",
         required=True,
         type=pkgutil.resolve_name,
         help="module:function that makes the sender, such as latchwork.delivery.senders:rehearsal_sender",
     )
-    parser.add_argument("--campaign-id", type=campaign_key)
-    parser.add_argument("--batch-size", type=int, default=defaults.BATCH_SIZE)
     parser.add_argument("--pause", type=float, default=defaults.PAUSE_SECONDS, help="seconds between a lane's batches")
     parser.add_argument("--lanes", type=int, help="tasks that send side by side (default: one per core)")
 
@@ -227,22 +245,25 @@ def build_parser() -> ArgumentParser:
     command(_attach, "folder").add_argument("--tables", nargs="+", choices=attached, default=attached)
     command(_load, "origin")
     command(_dump, "output")
-    command(_scan_locks, "folder")
+    command(_scan_locks, "folder").add_argument("--dialect", choices=list(DIALECTS), default="plain")
     command(_ingest, "input", kinds=INGESTS)
     command(_upkeep, kinds=UPKEEP, dated=True)
     command(_superseded)
     command(_refresh_funnel, "folder")
+    command(_feed, "inbox")
 
-    campaign, resume = command(_run_campaign, dated=True), command(_resume_campaign, dated=True)
+    opening, campaign, resume = (command(run, dated=True) for run in (_open_campaign, _run_campaign, _resume_campaign))
     cycle = command(_weekly_cycle, "inbox", "output", dated=True)
     stream = command(_stream, "inbox", kinds=STREAMS, dated=True)
     stream.add_argument("--every", help='keep running with this interval, such as "30 seconds" (default: catch up)')
+    for sub in (opening, campaign, resume, cycle):
+        _add_message_options(sub)
     for sub in (campaign, resume, cycle):
         _add_sending_options(sub)
-    for sub in (campaign, cycle):
+    for sub in (opening, campaign, cycle):
         sub.add_argument("--frequency-cap", type=int, help="skip whom this many campaigns reminded in four weeks")
         sub.add_argument("--spare-holdout", action="store_true", help="skip the stored control group")
-    for sub in (campaign, cycle, stream):
+    for sub in (opening, campaign, cycle, stream):
         sub.add_argument("--threshold-days", type=int, default=defaults.THRESHOLD_DAYS)
 
     report = command(_report, "output", kinds=REPORT_KINDS, dated=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from latchwork.delivery.receipts import delivery_totals, message_outcomes
 from latchwork.functions.instants import instant
 from latchwork.sources.store import Snapshot, Transaction
-from latchwork.sources.tables import CAMPAIGNS, RECEIPTS
+from latchwork.sources.tables import CAMPAIGNS, OUTBOX, RECEIPTS
 
 RUNNING = "running"
 COMPLETED = "completed"
@@ -52,6 +52,14 @@ def open_campaign(
     change.replace(CAMPAIGNS, others.unionByName(opened).hint("rebalance"))
 
 
+def with_outbox_size(state: Snapshot, campaign_id: str) -> DataFrame:
+    """The campaign's stored row with the `queued_messages` and `queued_batches` of its outbox."""
+    sizes = {"queued_messages": F.count("*"), "queued_batches": F.max("batch_no")}
+    outbox = state.read(OUTBOX, [campaign_id]).groupBy("campaign_id")
+    queued = outbox.agg(*(size.alias(name) for name, size in sizes.items()))
+    return state.read(CAMPAIGNS, [campaign_id]).join(queued, "campaign_id", "left").fillna(0, list(sizes))
+
+
 def close_campaigns(
     change: Transaction, campaign_ids: Sequence[str], outcomes: DataFrame, closed_at: datetime, status: str = COMPLETED
 ) -> None:

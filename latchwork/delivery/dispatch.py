@@ -1,5 +1,6 @@
 """Sending a stored outbox from many tasks at once."""
 
+import logging
 import time
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -7,16 +8,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from latchwork.defaults import PAUSE_SECONDS
-from latchwork.delivery.senders import ANSWER_SCHEMA, Sender, send_lane
+from latchwork.delivery.senders import Sender, send_lane
 from latchwork.functions.instants import utc
 from latchwork.operators.joins import lacking
 from latchwork.sources.ids import last_id
 from latchwork.sources.scratch import materialize, scratch_scope
 from latchwork.sources.store import Store, Transaction
-from latchwork.sources.tables import ACCESS, OUTBOX, RECEIPTS, SENDS
+from latchwork.sources.tables import ACCESS, MESSAGE, OUTBOX, RECEIPTS, SENDS
+
+log = logging.getLogger(__name__)
+
+_ANSWER_SCHEMA = """message_no bigint, campaign_id string, user_id bigint, lock_id bigint, fcm_id string,
+    error_code string, sent_at timestamp"""
 
 
 @dataclass(frozen=True)
@@ -54,37 +59,46 @@ class Clock:
 
 
 def send_outbox(store: Store, campaign_id: str, sender: Sender, pace: Pace = Pace(), clock: Clock = Clock()) -> None:
-    """Hand `sender` the campaign's outbox messages that have no receipt yet, storing receipts and log rows as it goes."""
+    """Hand `sender` the campaign's outbox messages that lack a receipt, storing receipts and log rows wave by wave."""
     spark = store.spark
     if spark.conf.get("spark.speculation", "false").lower() == "true":
-        raise RuntimeError("turn spark.speculation off: a speculative task would send its messages a second time")
+        log.warning("spark.speculation is on, so a slow task's messages may be handed to the sender twice")
     lanes = pace.lanes or spark.sparkContext.defaultParallelism
     send = partial(send_lane, sender=sender, pause_seconds=pace.pause_seconds, clock_offset=clock.offset)
 
     state = store.snapshot()
-    pending = lacking(state.read(OUTBOX, [campaign_id]), state.read(RECEIPTS, [campaign_id]), ACCESS)
+    receipts = state.read(RECEIPTS, [campaign_id])
+    pending = lacking(state.read(OUTBOX, [campaign_id]), receipts, ACCESS)
     first, last = pending.agg(F.min("batch_no"), F.max("batch_no")).first()
     if first is None:
         return
     waves = range(first, last + 1, lanes * pace.wave_batches)
 
-    with scratch_scope(spark):
-        if len(waves) > 1:
+    with scratch_scope():
+        # Each wave reads only its own files, as the outbox is sorted. Earlier receipts are taken out once for all.
+        if len(waves) > 1 and not receipts.isEmpty():
             pending = materialize(pending.orderBy("message_no"))
-        for start in waves:
+        for wave_no, start in enumerate(waves, start=1):
             if start > first:
                 time.sleep(pace.pause_seconds)
-            answers = (
-                pending.where(F.col("batch_no").between(start, start + waves.step - 1))
-                .repartitionById(lanes, F.pmod("batch_no", F.lit(lanes)).cast("int"))
-                .sortWithinPartitions("message_no")
-                .mapInArrow(send, from_arrow_schema(ANSWER_SCHEMA))
-            )
+            wave = pending.where(F.col("batch_no").between(start, start + waves.step - 1))
             # The sending tasks write their answers themselves, so no later failure makes Spark run them again.
-            store.apply(_record_answers, materialize(answers))
+            store.apply(_record_answers, materialize(_in_lanes(wave, lanes).mapInArrow(send, _ANSWER_SCHEMA)))
+            log.info("campaign %s: wave %d of %d is sent and recorded", campaign_id, wave_no, len(waves))
+
+
+def _in_lanes(messages: DataFrame, lanes: int) -> DataFrame:
+    """Whole batches dealt out in turn to `lanes` tasks, in the form that `send_lane` takes."""
+    message_id = F.concat_ws(":", *MESSAGE).alias("message_id")
+    return (
+        messages.repartitionById(lanes, F.pmod("batch_no", F.lit(lanes)).cast("int"))
+        .sortWithinPartitions("message_no")
+        .select("message_no", *MESSAGE, "fcm_id", "batch_no", message_id, "payload")
+    )
 
 
 def _record_answers(change: Transaction, answers: DataFrame) -> None:
+    answers = answers.withColumn("success", F.isnull("error_code"))
     receipts = answers.withColumn("receipt_id", F.col("message_no") + last_id(change, RECEIPTS))
     log_columns = {"id": F.col("message_no") + last_id(change, SENDS), "status": F.lit("sent")}
     change.write(append={RECEIPTS: receipts, SENDS: answers.where("success").withColumns(log_columns)})

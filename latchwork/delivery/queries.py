@@ -9,7 +9,7 @@ from latchwork.defaults import AS_OF, BASE_URL, CAMPAIGN_ID
 from latchwork.delivery import campaigns, receipts, throughput, tokens
 from latchwork.delivery.dispatch import Clock, Pace, send_outbox
 from latchwork.delivery.senders import rehearsal_sender
-from latchwork.plans.campaign import Campaign, fill_outbox
+from latchwork.plans.campaign import Campaign, fill_outbox, prepare_campaign
 from latchwork.sources.ids import last_id
 from latchwork.sources.store import read_table, read_tables, save_table, trial_store
 from latchwork.sources.tables import (
@@ -25,6 +25,13 @@ from latchwork.sources.tables import (
 )
 
 
+def open_campaign(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Open a campaign and fill its outbox without sending, and show its stored row with the size of that outbox."""
+    store = trial_store(spark, folder, LOCKS, MAPPINGS, CAMPAIGNS)
+    store.apply(prepare_campaign, Campaign(CAMPAIGN_ID, as_of, BASE_URL))
+    return campaigns.with_outbox_size(store.snapshot(), CAMPAIGN_ID)
+
+
 def dispatch_messages(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Rehearse sending an outbox while every third batch fails, and show the stored receipt of each message."""
     store = trial_store(spark, folder, LOCKS, MAPPINGS)

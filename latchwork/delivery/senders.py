@@ -4,12 +4,13 @@ import json
 import logging
 import sys
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
@@ -19,19 +20,6 @@ BATCH_ERROR = "batch_error"
 INVALID_TOKEN = "invalid_token"
 UNREGISTERED_TOKEN = "unregistered_token"
 
-ANSWER_SCHEMA = pa.schema(
-    {
-        "message_no": pa.int64(),
-        "campaign_id": pa.string(),
-        "user_id": pa.int64(),
-        "lock_id": pa.int64(),
-        "fcm_id": pa.string(),
-        "success": pa.bool_(),
-        "error_code": pa.string(),
-        "sent_at": pa.timestamp("us", "UTC"),
-    }
-)
-
 
 class Push(NamedTuple):
     """One message. `message_id` is the same on every attempt, so the push service can drop a repeat."""
@@ -55,32 +43,44 @@ def rehearsal_sender(fail_every: int | None = None) -> Sender:
     return send
 
 
-def _as_push(message: dict) -> Push:
-    return Push("{campaign_id}:{user_id}:{lock_id}".format_map(message), json.loads(message["payload"]))
-
-
 def send_lane(
-    chunks: Iterator[pa.RecordBatch], sender: Sender, pause_seconds: float, clock_offset: timedelta
+    chunks: Iterable[pa.RecordBatch], sender: Sender, pause_seconds: float, clock_offset: timedelta
 ) -> Iterator[pa.RecordBatch]:
-    """Send a task's outbox rows, which arrive sorted by message, one whole batch per call, and yield the answers.
+    """Send a task's messages, which arrive sorted by batch, one whole batch per call.
 
-    If the sender raises or does not answer every message, that batch fails as a whole and the next one is tried.
+    Each row comes back with `error_code` and `sent_at` in place of its `batch_no`, `message_id` and `payload`. If the
+    sender raises or does not answer every message, that batch fails as a whole and the next one is tried.
     """
-    messages = (message for chunk in chunks for message in chunk.to_pylist())
     failures = []
-    for turn, (batch_no, members) in enumerate(groupby(messages, key=lambda message: message["batch_no"])):
+    for turn, (batch_no, batch) in enumerate(_whole_batches(chunks)):
         if turn:
             time.sleep(pause_seconds)
-        batch = list(members)
-        sent_at = datetime.now(UTC) + clock_offset
+        sent_at = pa.scalar(datetime.now(UTC) + clock_offset, pa.timestamp("us", "UTC"))
         try:
-            answered = list(zip(batch, sender(batch_no, [_as_push(message) for message in batch]), strict=True))
+            codes = _send_batch(sender, batch_no, batch)
         except Exception as error:
             failures.append(repr(error))
-            answered = [(message, BATCH_ERROR) for message in batch]
-        rows = [
-            {**message, "success": code is None, "error_code": code, "sent_at": sent_at} for message, code in answered
-        ]
-        yield pa.RecordBatch.from_pylist(rows, schema=ANSWER_SCHEMA)
+            codes = pa.repeat(BATCH_ERROR, len(batch))
+        answered = batch.drop_columns(["batch_no", "message_id", "payload"]).append_column("error_code", codes)
+        yield from answered.append_column("sent_at", pa.repeat(sent_at, len(batch))).to_batches()
     if failures:
         logging.getLogger(__name__).warning("%d batches failed, the last with %s", len(failures), failures[-1])
+
+
+def _whole_batches(chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Cut the chunks in which Spark delivers rows where the batch changes, and join a batch that spans chunks."""
+    runs = (
+        chunk.slice(start, end - start)
+        for chunk in chunks
+        for start, end in pairwise([0, *pc.run_end_encode(chunk["batch_no"]).run_ends.to_pylist()])
+    )
+    for batch_no, parts in groupby(runs, key=lambda run: run["batch_no"][0].as_py()):
+        yield batch_no, pa.Table.from_batches(parts)
+
+
+def _send_batch(sender: Sender, batch_no: int, batch: pa.Table) -> pa.Array:
+    pushes = list(map(Push, batch["message_id"].to_pylist(), map(json.loads, batch["payload"].to_pylist())))
+    codes = pa.array(sender(batch_no, pushes), pa.string())
+    if len(codes) != len(pushes):
+        raise ValueError(f"the sender answered {len(codes)} of {len(pushes)} messages")
+    return codes

@@ -31,14 +31,13 @@ def send_throughput(sends: DataFrame, job_limit: timedelta = JOB_LIMIT) -> DataF
             F.max("sent_at").alias("last_sent_at"),
         )
     )
-    moment = F.when(F.col("step") > 0, F.col("sent_at")).otherwise(F.col("sent_at") + F.lit(PEAK_SPAN))
-    moments = (
-        dated.withColumn("step", F.explode(F.array(F.lit(1), F.lit(-1))))
-        .groupBy("campaign_id", moment.alias("moment"))
-        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("sends"))
-    )
     deadlines = spans.select("campaign_id", (F.col("first_sent_at") + F.lit(job_limit)).alias("deadline"))
-    slices = _summarise_slices(lookup(moments, deadlines, ["campaign_id"]))
+    instants = lookup(dated.groupBy("campaign_id", "sent_at").count(), deadlines, ["campaign_id"])
+    sent_at, count = F.col("sent_at"), F.col("count")
+    rise = F.struct(sent_at.alias("moment"), count.alias("step"))
+    fall = F.struct((sent_at + F.lit(PEAK_SPAN)).alias("moment"), (-count).alias("step"))
+    is_late = (sent_at > F.col("deadline")).alias("is_late")
+    slices = _summarise_slices(instants.select("campaign_id", is_late, F.inline(F.array(rise, fall))))
 
     earlier = Window.partitionBy("campaign_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     level_before = F.coalesce(F.sum("step").over(earlier), F.lit(0))
@@ -56,8 +55,9 @@ def send_throughput(sends: DataFrame, job_limit: timedelta = JOB_LIMIT) -> DataF
 
 
 def _summarise_slices(moments: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("campaign_id", "slice").orderBy("moment")
-    send_time = F.when(F.col("sends") > 0, F.col("moment"))
+    in_order = Window.partitionBy("slice", "campaign_id").orderBy("moment", "step")
+    is_send = F.col("step") > 0
+    send_time = F.when(is_send, F.col("moment"))
     send_before = F.max(send_time).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     level = F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     return (
@@ -70,6 +70,6 @@ def _summarise_slices(moments: DataFrame) -> DataFrame:
             F.max("gap").alias("gap"),
             F.min(send_time).alias("first_send"),
             F.max(send_time).alias("last_send"),
-            F.sum(F.when(F.col("moment") > F.col("deadline"), F.col("sends")).otherwise(0)).alias("overrun"),
+            F.sum(F.when(is_send & F.col("is_late"), F.col("step")).otherwise(0)).alias("overrun"),
         )
     )

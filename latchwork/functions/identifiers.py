@@ -32,9 +32,14 @@ def _is_exactly(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def lower_hex(text: Column) -> Column:
+    """Hexadecimal digits in lower case. `lower` would have every executor load Unicode case tables for seconds."""
+    return F.translate(text, "ABCDEF", "abcdef")
+
+
 def parse_uuid(text: Column) -> Column:
     """A hyphenated UUID of any case, lower-cased; null for anything else."""
-    return F.when(_is_exactly(text, UUID), F.lower(text))
+    return F.when(_is_exactly(text, UUID), lower_hex(text))
 
 
 def parse_integer(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Top-level fields of untrusted JSON objects, with their JSON types intact.
+"""Fields of untrusted JSON objects, with their JSON types intact.
 
 `from_json` coerces: it cannot tell 0 from "0", a number from its text, or an absent field from a null one. Validation
 needs all three differences, so documents are parsed as variants.
@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import computed_once
 from latchwork.functions.identifiers import parse_integer
 
 IS_OBJECT = "_is_object"
@@ -16,17 +17,24 @@ IS_OBJECT = "_is_object"
 
 @dataclass(frozen=True)
 class JsonField:
-    """One top-level field, matched by exact name. Its properties apply to the result of `with_json_fields`."""
+    """One field, matched by exact name; dots in `name` lead into nested objects.
+
+    Its properties apply to the result of `with_json_fields`.
+    """
 
     name: str
 
+    @property
+    def path(self) -> str:
+        return "".join(f"['{step}']" for step in self.name.split("."))
+
     @property
     def kind_column(self) -> str:
-        return f"_{self.name}_kind"
+        return f"_{self.name}_kind".replace(".", "_")
 
     @property
     def text_column(self) -> str:
-        return f"_{self.name}_text"
+        return f"_{self.name}_text".replace(".", "_")
 
     def _is(self, *kinds: str) -> Column:
         return F.col(self.kind_column).isin(*kinds)
@@ -76,15 +84,10 @@ def with_json_fields(rows: DataFrame, column: str, *fields: JsonField) -> DataFr
 
     extracted = []
     for field in fields:
-        path = f"$[0]['{field.name}']"
+        path = f"$[0]{field.path}"
         kind = F.when(F.col(IS_OBJECT), F.schema_of_variant(F.try_variant_get("_sealed", path, "variant")))
         value = F.when(F.col(IS_OBJECT), F.try_variant_get("_sealed", path, "string"))
         extracted += [F.coalesce(kind, F.lit("ABSENT")).alias(field.kind_column), value.alias(field.text_column)]
 
-    parsed = _computed_once(rows, sealed.alias("_sealed")).withColumn(IS_OBJECT, is_object)
-    return _computed_once(parsed, *extracted).drop("_sealed")
-
-
-def _computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Add `columns` through a generator. A later filter cannot move below it and compute them anew for each term."""
-    return rows.select("*", F.inline(F.array(F.struct(*columns))))
+    parsed = computed_once(rows, sealed.alias("_sealed")).withColumn(IS_OBJECT, is_object)
+    return computed_once(parsed, *extracted).drop("_sealed")

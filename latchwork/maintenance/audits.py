@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.defaults import THRESHOLD_DAYS
+from latchwork.functions.evaluation import computed_once
 from latchwork.functions.instants import instant, parse_instant
 from latchwork.functions.json_fields import JsonField, with_json_fields
 from latchwork.maintenance.changes import queued
@@ -109,9 +110,8 @@ def audit_lock_timestamps(locks: DataFrame, as_of: datetime, threshold_days: int
         .when(~F.col("stale_as_text") & is_overdue, "wrongly_fresh")
         .when(F.col("checked_at") > instant(as_of), "in_future")
     )
-    readings = locks.select(
-        "lock_id",
-        "battery_check_timestamp",
+    readings = computed_once(
+        locks.select("lock_id", "battery_check_timestamp"),
         F.coalesce(is_stale(as_of, threshold_days), F.lit(False)).alias("stale_as_text"),
         parse_instant(F.col("battery_check_timestamp")).alias("checked_at"),
     )

@@ -9,7 +9,7 @@ from latchwork.defaults import AS_OF, THRESHOLD_DAYS
 from latchwork.maintenance import audits, changes, retention, user_history
 from latchwork.maintenance.conform import USER_RULES, conform
 from latchwork.operators.joins import stack
-from latchwork.sources.exports import export_json
+from latchwork.sources.exports import export_json, read_export
 from latchwork.sources.scratch import new_folder
 from latchwork.sources.store import open_tables, read_table, read_tables, trial_store
 from latchwork.sources.tables import (
@@ -80,9 +80,9 @@ def archive_old_campaigns(spark: SparkSession, folder: str, as_of: datetime = AS
 
 def export_user_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export every user's account and history as JSON under `output`, and describe each exported history."""
-    pages = user_history.history_pages(open_tables(spark, folder))
-    exported = export_json(pages, f"{output or new_folder(spark, 'export')}/user_history")
-    return user_history.describe_histories(exported)
+    path = f"{output or new_folder(spark, 'export')}/user_history"
+    export_json(user_history.history_pages(open_tables(spark, folder)), path)
+    return user_history.describe_histories(read_export(spark, path, user_history.OUTLINE_SCHEMA))
 
 
 def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,10 @@ ENTRY_KINDS = {
 }
 PAGE_ENTRIES = 1000
 
+# The part of an exported page that `describe_histories` needs.
+OUTLINE_SCHEMA = """user_id bigint, page bigint, account struct<email: string>,
+    entries array<struct<kind: string, row_id: bigint>>"""
+
 
 def history_pages(source: Tables, page_entries: int = PAGE_ENTRIES) -> DataFrame:
     """Each account's whole history as numbered pages, so that even a fleet's makes documents of modest size.
@@ -46,7 +50,10 @@ def history_pages(source: Tables, page_entries: int = PAGE_ENTRIES) -> DataFrame
         placed.where("has_account")
         .withColumn("entry_no", F.col("place") - 1)
         .groupBy("user_id", F.expr(f"greatest(entry_no - 1, 0) DIV {page_entries} + 1").alias("page"))
-        .agg(F.first("account", ignorenulls=True).alias("account"), F.sort_array(F.collect_list(entry)).alias("entries"))
+        .agg(
+            F.first("account", ignorenulls=True).alias("account"),
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+        )
     )
 
 

@@ -1,7 +1,7 @@
 """Telling link scanners from people.
 
-No click is labelled, so a two-class naive Bayes model is fitted by expectation-maximisation. Spark reduces the clicks to
-counts of the few combinations of signals, and the fit needs only those.
+No click is labelled, so a two-class naive Bayes model is fitted by expectation-maximisation. Spark reduces the clicks
+to counts of the few combinations of signals, and the fit needs only those.
 """
 
 from datetime import timedelta
@@ -10,11 +10,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latchwork.functions.instants import MICROSECOND
 from latchwork.functions.rates import response_rate
-from latchwork.operators.joins import flag_matches, lookup
+from latchwork.operators.joins import flag_matches, lookup, matching
+from latchwork.operators.spans import flag_events_within
 from latchwork.sources.scratch import materialize
 from latchwork.sources.tables import RECIPIENT
-from latchwork.tracking.attribution import with_preceding_send
 
 # Nobody notices a message and taps it faster than this.
 INSTANT = timedelta(seconds=10)
@@ -40,16 +41,23 @@ def click_signals(clicks: DataFrame, sends: DataFrame) -> DataFrame:
     sources = {"address": F.xxhash64("ip_address"), "agent": F.xxhash64("user_agent")}
     robot_agent = F.coalesce(F.col("user_agent").rlike(ROBOT_AGENT), F.lit(False))
     narrow = clicks.withColumns({**sources, "robot_agent": robot_agent}).drop("ip_address", "user_agent")
-
-    volume = sends.groupBy(*RECIPIENT).count().where(F.col("count") > MAX_TIMED_SENDS)
-    is_instant = F.when(F.isnull("count"), F.col("clicked_at") <= F.col("send.sent_at") + F.lit(INSTANT))
-    timed = lookup(with_preceding_send(narrow, sends), volume, RECIPIENT).withColumn("is_instant", is_instant)
-    signals = timed = materialize(timed.select("id", *RECIPIENT, *sources, "robot_agent", "is_instant"))
+    timed = _with_timing(narrow, sends).select("id", *RECIPIENT, *sources, "robot_agent", "is_instant")
+    signals = timed = materialize(timed)
     for source in sources:
         signals = flag_matches(signals, _scanners(timed, source), [source], f"scanner_{source}")
     return signals.select(F.col("id").alias("click_id"), *RECIPIENT, *SIGNALS)
 
 
+def _with_timing(clicks: DataFrame, sends: DataFrame) -> DataFrame:
+    """Add `is_instant`: whether a send came at most `INSTANT` before the click; null without any earlier send."""
+    to_clickers = materialize(matching(sends.select(*RECIPIENT, "sent_at"), clicks, RECIPIENT))
+    volumes = to_clickers.groupBy(*RECIPIENT).agg(F.count("*").alias("sends"), F.min("sent_at").alias("first_sent_at"))
+    since, span = F.col("clicked_at") - F.lit(INSTANT), INSTANT + MICROSECOND
+    flagged = flag_events_within(clicks, to_clickers, RECIPIENT, since, span, "sent_at", "is_instant")
+    can_tell = (F.col("sends") <= MAX_TIMED_SENDS) & (F.col("first_sent_at") <= F.col("clicked_at"))
+    return lookup(flagged, volumes, RECIPIENT).withColumn("is_instant", F.when(can_tell, F.col("is_instant")))
+
+
 def _scanners(timed: DataFrame, source: str) -> DataFrame:
     """Counting users rather than clicks keeps a shared proxy, or one quick person, from looking like a scanner."""
     users = timed.dropna(subset=["is_instant"]).groupBy(source, "user_id").agg(F.max("is_instant").alias("is_instant"))

@@ -16,11 +16,8 @@ def adjusted_effects(sends: DataFrame, clicks: DataFrame, iterations: int = 10)
     """
     notified = sends.where(F.col("campaign_id").isNotNull()).select(*RECIPIENT).distinct()
     pairs = materialize(flag_matches(notified, clicks, RECIPIENT, "clicked"))
-    campaigns = materialize(
-        pairs.groupBy("campaign_id").agg(
-            F.count("*").alias("notified_users"), F.count_if("clicked").alias("clicked_users"), F.lit(1.0).alias("effect")
-        )
-    )
+    counts = F.count("*").alias("notified_users"), F.count_if("clicked").alias("clicked_users")
+    campaigns = materialize(pairs.groupBy("campaign_id").agg(*counts, F.lit(1.0).alias("effect")))
     click_share = campaigns.agg(F.sum("clicked_users") / F.sum("notified_users")).first()[0] or 0.0
 
     exposures = (

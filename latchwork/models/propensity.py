@@ -5,14 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latchwork.analytics.engagement import user_engagement
 from latchwork.analytics.reminders import checked_reminders
 from latchwork.functions.instants import instant, within
 from latchwork.models import training
 from latchwork.models.training import Events, log_odds
 from latchwork.operators.joins import lookup, stack
 from latchwork.sources.scratch import materialize
-from latchwork.sources.tables import ACCESS, MESSAGE
+from latchwork.sources.tables import ACCESS, MESSAGE, RECIPIENT
 
 # The model learns from the reminders of this last period, described by what was known before it.
 LEARNING_PERIOD = timedelta(days=49)
@@ -23,44 +22,50 @@ SETTLING_TIME = timedelta(days=7)
 def _features() -> list[Column]:
     return [
         log_odds("user_checks", "user_reminders", 1, 20),
-        log_odds("campaigns_clicked", "campaigns_received", 0.5, 2),
+        log_odds("campaigns_clicked", "campaigns_seen", 0.5, 2),
         log_odds("lock_checks", "lock_reminders", 1, 20),
         F.log1p(F.coalesce("lock_reminders", F.lit(0))),
     ]
 
 
-def _described(reminders: DataFrame, known: Events) -> DataFrame:
-    """`reminders` with their user's record, overall and with that lock, in the `known` events."""
-    per_lock = checked_reminders(known.sends, known.checks).groupBy(*ACCESS).agg(
-        F.count("*").alias("lock_reminders"), F.count_if("checked").alias("lock_checks")
+def _checked_before(moment: datetime) -> Column:
+    return F.coalesce(F.col("first_checked_at") < instant(moment), F.lit(False))
+
+
+def _described(wanted: Column, reminders: DataFrame, clicks: DataFrame, moment: datetime) -> DataFrame:
+    """The `wanted` reminders with their user's record, overall and with that lock, as it was known at `moment`."""
+    per_lock = (
+        reminders.where(F.col("reminded_at") < instant(moment))
+        .groupBy(*ACCESS)
+        .agg(F.count("*").alias("lock_reminders"), F.count_if(_checked_before(moment)).alias("lock_checks"))
     )
-    per_user = stack([per_lock, user_engagement(*known)]).groupBy("user_id").agg(
+    clicked = clicks.where(F.col("clicked_at") < instant(moment)).select(*RECIPIENT).distinct()
+    per_user = stack([per_lock, clicked]).groupBy("user_id").agg(
         F.sum("lock_reminders").alias("user_reminders"),
         F.sum("lock_checks").alias("user_checks"),
-        *(F.sum(count).alias(count) for count in ("campaigns_received", "campaigns_clicked")),
+        F.count("campaign_id").alias("campaigns_clicked"),
+        # A user saw at least the campaigns about their most reminded lock, and at least those that they clicked.
+        F.greatest(F.max("lock_reminders"), F.count("campaign_id")).alias("campaigns_seen"),
     )
-    return lookup(lookup(reminders, per_lock, ACCESS), per_user, ["user_id"])
+    return lookup(lookup(reminders.where(wanted), per_lock, ACCESS), per_user, ["user_id"])
 
 
-def train(events: Events, until: datetime, path: str) -> None:
-    """Fit the model on the events before `until` and save it at `path`."""
-    known, start = events.before(until), until - LEARNING_PERIOD
-    outcomes = checked_reminders(known.sends, known.checks).where(within("reminded_at", start, until - SETTLING_TIME))
-    features = _features()
-    examples = _described(outcomes, events.before(start)).select(
-        training.feature_vector(features), F.col("checked").alias("label")
+def train(reminders: DataFrame, clicks: DataFrame, until: datetime, path: str) -> None:
+    """Fit the model on what `checked_reminders` and `clicks` held before `until`, and save it at `path`."""
+    start, features = until - LEARNING_PERIOD, _features()
+    examples = _described(within("reminded_at", start, until - SETTLING_TIME), reminders, clicks, start).select(
+        training.feature_vector(features), _checked_before(until).alias("label")
     )
     training.fit_classifier(examples, len(features), path)
 
 
-def score(events: Events, since: datetime, path: str) -> DataFrame:
-    """Each reminder from `since` on with its `probability` by the model at `path`, and whether it `converted`.
+def score(reminders: DataFrame, clicks: DataFrame, since: datetime, path: str) -> DataFrame:
+    """Each of `checked_reminders` from `since` on with its `probability` by the model at `path`, and if it `converted`.
 
     Only events before `since` describe a reminder. `baseline` is its user's smoothed conversion rate alone.
     """
-    later = checked_reminders(events.sends, events.checks).where(F.col("reminded_at") >= instant(since))
     baseline = F.expr("(coalesce(user_checks, 0) + 1) / (coalesce(user_reminders, 0) + 20)")
-    described = _described(later, events.before(since)).select(
+    described = _described(F.col("reminded_at") >= instant(since), reminders, clicks, since).select(
         *MESSAGE, F.col("checked").alias("converted"), baseline.alias("baseline"), training.feature_vector(_features())
     )
     return training.classify(described, path, "probability")
@@ -68,8 +73,9 @@ def score(events: Events, since: datetime, path: str) -> DataFrame:
 
 def backtest(events: Events, split: datetime, output: str) -> DataFrame:
     """Train before `split` and score the reminders after it, leaving the model and its quality under `output`."""
-    train(events, split, f"{output}/model")
-    scored = materialize(score(events, split, f"{output}/model"))
+    reminders = materialize(checked_reminders(events.sends, events.checks))
+    train(reminders, events.clicks, split, f"{output}/model")
+    scored = materialize(score(reminders, events.clicks, split, f"{output}/model"))
     scorers = {"model": F.col("probability"), "baseline": F.col("baseline")}
     training.report_quality(training.ranking_quality(scored, "converted", scorers), output)
     return scored.drop("baseline")

@@ -37,4 +37,5 @@ def forecast_states(moves: DataFrame, steps: int = 8) -> DataFrame:
         for step in range(steps + 1)
         for state, expected in zip(STATES, users @ np.linalg.matrix_power(chances, step))
     ]
-    return moves.sparkSession.createDataFrame(pa.Table.from_pylist(rows), "step_no int, state string, expected_users double")
+    schema = "step_no int, state string, expected_users double"
+    return moves.sparkSession.createDataFrame(pa.Table.from_pylist(rows), schema)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latchwork.functions.instants import instant
-from latchwork.sources.exports import export_json
+from latchwork.sources.exports import Editions, export_json
 from latchwork.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -59,25 +59,28 @@ def _vectorized(rows: DataFrame) -> DataFrame:
 
 
 def fit_classifier(examples: DataFrame, width: int, path: str) -> None:
-    """Fit a logistic regression of `label` on `width` `features`, and save it in the new folder `path`."""
-    learner = LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-4)
-    learner.fit(_training_set(examples, width)).save(path)
+    """Fit a logistic regression of `label` on `width` `features`, and save it as the current model at `path`."""
+    model = LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-4).fit(_training_set(examples, width))
+    Editions(examples.sparkSession, path).publish(model.save)
 
 
 def classify(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Replace `features` by `name`, the probability that the classifier saved at `path` gives."""
-    scored = LogisticRegressionModel.load(path).setProbabilityCol("_chances").transform(_vectorized(rows))
+    model = LogisticRegressionModel.load(Editions(rows.sparkSession, path).current)
+    scored = model.setProbabilityCol("_chances").transform(_vectorized(rows))
     return scored.select(*rows.drop("features").columns, vector_to_array("_chances")[1].alias(name))
 
 
 def fit_regressor(examples: DataFrame, width: int, path: str) -> None:
-    """Fit a ridge regression of `label` on `width` `features`, and save it in the new folder `path`."""
-    LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal").fit(_training_set(examples, width)).save(path)
+    """Fit a ridge regression of `label` on `width` `features`, and save it as the current model at `path`."""
+    model = LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal").fit(_training_set(examples, width))
+    Editions(examples.sparkSession, path).publish(model.save)
 
 
 def regress(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Replace `features` by `name`, the value that the regression saved at `path` gives."""
-    return LinearRegressionModel.load(path).setPredictionCol(name).transform(_vectorized(rows)).drop("features")
+    model = LinearRegressionModel.load(Editions(rows.sparkSession, path).current)
+    return model.setPredictionCol(name).transform(_vectorized(rows)).drop("features")
 
 
 def _by_scorer(rows: DataFrame, actual: Column, scorers: Mapping[str, Column]) -> DataFrame:

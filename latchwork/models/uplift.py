@@ -40,11 +40,13 @@ class Effect(NamedTuple):
 
 
 def study_locks(locks: DataFrame, export: DataFrame, mappings: DataFrame, events: Events, as_of: datetime) -> DataFrame:
-    """Each known lock that has a user: whether it is `reachable`, and was `reminded`, `answered` and `checked` lately."""
+    """Each known lock with a user: whether it is `reachable`, and was `reminded`, `answered` and `checked` lately."""
     start, yes = as_of - STUDY_PERIOD, F.lit(True)
-    earlier = (rows.select("user_id", F.lit(level).alias("level")) for level, rows in enumerate(events.before(start), 1))
-    users = stack(earlier).groupBy("user_id").agg(F.max("level").alias("level"))
-    reports = stack([locks, parse_lock_documents(export)]).withColumn("at", parse_instant(F.col("battery_check_timestamp")))
+    levels = enumerate(events.before(start), start=1)
+    earlier = stack(rows.select("user_id", F.lit(level).alias("level")) for level, rows in levels)
+    users = earlier.groupBy("user_id").agg(F.max("level").alias("level"))
+    reported_at = parse_instant(F.col("battery_check_timestamp"))
+    reports = stack([locks, parse_lock_documents(export)]).withColumn("at", reported_at)
     facts = [
         lookup(mappings, users, ["user_id"]).select("lock_id", "level", has_usable_token().alias("reachable")),
         reports.select("lock_id", yes.alias("known"), within("at", start, as_of).alias("checked")),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.operators.joins import matching, stack
-from latchwork.operators.ordered import ordered_groups, running_max, running_min
+from latchwork.operators.ordered import group_total, ordered_groups, running_max, running_min
 from latchwork.sources.scratch import materialize
 
 
@@ -18,6 +18,7 @@ def asof_join(
     event: Sequence[str],
     name: str,
     forward: bool = False,
+    count_as: str | None = None,
 ) -> DataFrame:
     """Add to each of `rows` a struct column `name` with the latest event of its `keys` at or before `row_time`.
 
@@ -32,17 +33,20 @@ def asof_join(
         event: The columns of `events` to return: their time, then any others, whose greatest values win ties.
         name: The new column; it is null where no event qualifies.
         forward: Take the earliest event at or after the row instead; the least values win ties.
+        count_as: If given, a further column that counts all events of the row's key, at any time or undated.
     """
     direction = -1 if forward else 1
-    candidates = matching(events.where(F.col(event[0]).isNotNull()), rows, keys).select(
+    candidates = matching(events, rows, keys).select(
         *keys,
         (F.unix_micros(event[0]) * direction).alias("_time"),
         F.lit(False).alias("_is_row"),
-        F.struct(*event).alias("_event"),
+        F.when(F.isnotnull(event[0]), F.struct(*event)).alias("_event"),
     )
     askers = rows.withColumns({"_time": F.unix_micros(row_time) * direction, "_is_row": F.lit(True)})
     timeline = materialize(stack([askers, candidates]).withColumn("_entry", F.monotonically_increasing_id()))
 
-    nearest = (running_min if forward else running_max)(F.col("_event"))
-    carried = ordered_groups(timeline, keys, ["_time", "_is_row", "_entry"]).scan(**{name: nearest})
-    return carried.rows.where("_is_row").select(*rows.columns, name)
+    scans = {name: (running_min if forward else running_max)(F.col("_event"))}
+    if count_as:
+        scans[count_as] = group_total((~F.col("_is_row")).cast("int"))
+    carried = ordered_groups(timeline, keys, ["_time", "_is_row", "_entry"]).scan(**scans)
+    return carried.rows.where("_is_row").select(*rows.columns, *scans)

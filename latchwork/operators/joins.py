@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """`keys`, which are listed from coarse to fine, in the order that sorts fastest.
+
+    Spark compares whole rows only where the first eight bytes of the first key tie, as they do throughout a campaign.
+    """
+    return list(reversed(keys))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, where one key may hold any share, to a `table` that has one row per key, or a few.
 
@@ -15,7 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     would reuse that partitioning and rule the split out. Joining on `greatest(key, key)`, which is the key, gives it a
     shuffle of its own.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = {key: f"_lookup_{key}" for key in finest_first(keys)}
     condition = [F.col(key) == F.greatest(alias, alias) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 

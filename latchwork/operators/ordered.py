@@ -12,6 +12,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from latchwork.operators.joins import finest_first
+
 # Session setting: groups of about this many rows or more are cut.
 PIECE_ROWS_SETTING = "spark.latchwork.pieceRows"
 DEFAULT_PIECE_ROWS = 300_000
@@ -84,10 +86,15 @@ def following(*columns: str) -> Scan:
     return _neighbour(columns, F.lead, F.min_by)
 
 
+def group_total(value: Column) -> Scan:
+    """The sum of `value` over the row's whole group."""
+    whole = _up_to(F.sum, Window.unboundedFollowing)
+    return Scan(value, whole, lambda values, _: F.sum(values), whole, lambda piece, group: F.coalesce(group, piece))
+
+
 def group_size() -> Scan:
     """The number of rows in the row's group."""
-    whole = _up_to(F.sum, Window.unboundedFollowing)
-    return Scan(F.lit(1), whole, lambda ones, _: F.sum(ones), whole, lambda piece, group: F.coalesce(group, piece))
+    return group_total(F.lit(1))
 
 
 @dataclass(frozen=True)
@@ -109,7 +116,7 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """The same groups with one more column for each of `scans`."""
-        window = Window.partitionBy(*self.keys, *([_PIECE] if self.is_cut else [])).orderBy(*self.order)
+        window = Window.partitionBy(*finest_first(self.keys), *([_PIECE] if self.is_cut else [])).orderBy(*self.order)
         result = self.pieces.withColumns({name: scan.inside(scan.value, window) for name, scan in scans.items()})
         if self.is_cut:
             combined = {name: scan.combine(F.col(name), F.col("_across")[name]) for name, scan in scans.items()}
@@ -123,7 +130,7 @@ class OrderedGroups:
         sort_key = F.struct(*self.order)
         summaries = (
             self.pieces.where(_IS_HOT)
-            .groupBy(*self.keys, _PIECE)
+            .groupBy(_PIECE, *self.keys)
             .agg(*(scan.summary(scan.value, sort_key).alias(name) for name, scan in scans.items()))
         )
         window = Window.partitionBy(*self.keys).orderBy(_PIECE)

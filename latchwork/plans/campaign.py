@@ -51,8 +51,8 @@ class Campaign:
     spare_holdout: bool = False
 
     def __post_init__(self) -> None:
-        if self.threshold_days < 0 or self.batch_size < 1:
-            raise ValueError(f"impossible threshold or batch size: {self}")
+        if self.batch_size < 1:
+            raise ValueError(f"batch_size must be positive, got {self.batch_size}")
 
 
 def campaign_outcomes(state: Snapshot, campaign_ids: list[str]) -> DataFrame:
@@ -84,13 +84,35 @@ def fill_outbox(change: Transaction, campaign: Campaign) -> None:
     change.marks[mark] = True
 
 
+def _checked(campaign: Campaign) -> Campaign:
+    """A campaign as its caller gave it, with the id in its stored form."""
+    if campaign.threshold_days < 0:
+        raise ValueError(f"threshold_days must not be negative, got {campaign.threshold_days}")
+    return replace(campaign, campaign_id=campaign_key(campaign.campaign_id))
+
+
+def _mark_running(change: Transaction, campaign: Campaign) -> None:
+    campaigns.open_campaign(
+        change, campaign.campaign_id, campaign.campaign_type, campaign.threshold_days, campaign.run_time
+    )
+
+
+def prepare_campaign(change: Transaction, campaign: Campaign) -> None:
+    """Open a new `campaign` and fill its outbox, so that the messages can be reviewed. Running it then sends them."""
+    campaign = _checked(campaign)
+    if campaigns.find_campaign(change, campaign.campaign_id):
+        raise ValueError(f"campaign {campaign.campaign_id} exists already")
+    _mark_running(change, campaign)
+    fill_outbox(change, campaign)
+
+
 def run_campaign(store: Store, campaign: Campaign, sender: Sender, pace: Pace = Pace()) -> Row:
     """Run `campaign`, or continue it if it was begun before, and return its stored row.
 
     A completed campaign is left alone. If a step raises, the campaign is closed as failed, with its totals so far, and
     the error is raised on.
     """
-    campaign = replace(campaign, campaign_id=campaign_key(campaign.campaign_id))
+    campaign = _checked(campaign)
     clock = Clock.starting_at(campaign.run_time)
     stored = campaigns.find_campaign(store.snapshot(), campaign.campaign_id)
     if stored and stored.status == campaigns.COMPLETED:
@@ -98,13 +120,7 @@ def run_campaign(store: Store, campaign: Campaign, sender: Sender, pace: Pace =
 
     if stored and stored.status in (campaigns.RUNNING, campaigns.FAILED) and stored.created_at:
         campaign = replace(campaign, run_time=stored.created_at, threshold_days=stored.threshold_days)
-    store.apply(
-        campaigns.open_campaign,
-        campaign.campaign_id,
-        campaign.campaign_type,
-        campaign.threshold_days,
-        campaign.run_time,
-    )
+    store.apply(_mark_running, campaign)
     return _carry_out(store, campaign, sender, pace, clock, repair_log=stored is not None)
 
 

@@ -80,7 +80,7 @@ def publish_report(
     source: Tables, kind: str, output: str, as_of: datetime, weeks: int = REPORT_WEEKS
 ) -> dict[str, DataFrame]:
     """Export each section of a report to `<output>/<section>`, and return what the exports hold."""
-    with scratch_scope(source.spark):
+    with scratch_scope():
         sections = build_report(source, kind, as_of, weeks)
         exports = [partial(export_json, rows, f"{output}/{name}") for name, rows in sections.items()]
         return dict(zip(sections, run_together(source.spark, exports)))

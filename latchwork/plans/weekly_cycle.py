@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from latchwork.maintenance.changes import merge_lock_export, upsert_mappings
 from latchwork.operators.joins import stack
 from latchwork.plans.campaign import Campaign, run_campaign
 from latchwork.plans.report import publish_report, report_metrics
+from latchwork.session import run_together
 from latchwork.sources import tables
 from latchwork.sources.store import Snapshot, Store, Tables, Transaction
 from latchwork.sources.tables import Table
@@ -48,11 +50,12 @@ def run_weekly_cycle(
         store.apply(run_once)
         log.info("cycle %s: %s are up to date", campaign.campaign_id, name)
 
-    stage("locks", merge_lock_export, tables.LOCK_EXPORT)
-    stage("mappings", upsert_mappings, tables.WRITES)
+    def side_by_side(*stages: tuple) -> None:
+        run_together(store.spark, [partial(stage, *arguments) for arguments in stages])
+
+    side_by_side(("locks", merge_lock_export, tables.LOCK_EXPORT), ("mappings", upsert_mappings, tables.WRITES))
     run_campaign(store, campaign, sender, pace)
-    stage("clicks", record_clicks, tables.CLICK_REQUESTS)
-    stage("checks", record_checks, tables.CHECK_REQUESTS)
+    side_by_side(("clicks", record_clicks, tables.CLICK_REQUESTS), ("checks", record_checks, tables.CHECK_REQUESTS))
     return publish_report(store.snapshot(), "report", output, campaign.run_time)
 
 

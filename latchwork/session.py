@@ -23,17 +23,34 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+PREFERRED_SETTINGS = {
+    # A shuffled join skips both sorts if every partition of one side measures no more than this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A few dozen campaign folders are listed faster than a Spark job to list them could start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+}
+
 LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A speculative copy of a sending task would push its messages a second time.
+    "spark.speculation": "false",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of `settings` for which the session has no value of its own."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was made elsewhere. Opening tables does this for you."""
+    """Apply the library's settings to a session that was made elsewhere. Opening tables does this for you."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    prefer(spark, PREFERRED_SETTINGS)
     return spark
 
 
@@ -46,7 +63,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
+    """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle.
+
+    If one raises, the others still run to their end before the error is raised on.
+    """
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

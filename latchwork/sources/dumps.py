@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from latchwork.operators.joins import stack
 from latchwork.session import run_together
 from latchwork.sources.ids import forget_ids
-from latchwork.sources.store import Tables, Transaction, empty, read_history
+from latchwork.sources.layout import empty
+from latchwork.sources.store import Tables, Transaction, read_history
 from latchwork.sources.tables import ARCHIVES, RELATIONAL_TABLES, Table
 
 CSV_OPTIONS = {

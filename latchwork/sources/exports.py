@@ -1,15 +1,71 @@
-"""JSON exports for dashboards and other readers outside Spark."""
+"""Results for readers outside the store: JSON for dashboards, saved models, and feeds of new rows for streams."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from latchwork.sources.files import Location
+from latchwork.sources.store import Tables, read_history
+from latchwork.sources.tables import Table
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
+class Editions:
+    """The numbered folders under a path, `000001` and so on, of which the highest is the current one.
+
+    An edition appears whole, so a reader never finds half a result or none, and a job that fails leaves the last one
+    standing. Nothing at the path is overwritten or deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Location(spark, path)
+        self.number = max((int(name) for name in self._folder.names() if name.isdecimal()), default=0)
+
+    @property
+    def current(self) -> str:
+        if not self.number:
+            raise FileNotFoundError(f"nothing was published at {self._folder.path}")
+        return self._edition(self.number).path
+
+    def publish(self, write: Callable[[str], None]) -> None:
+        """Have `write` fill a new folder, and make that the current edition."""
+        draft = self._folder.draft()
+        write(draft.path)
+        if not draft.publish_as(self._edition(self.number + 1)):
+            raise FileExistsError(f"another job published to {self._folder.path} in the meantime")
+        self.number += 1
+
+    def _edition(self, number: int) -> Location:
+        return self._folder / f"{number:06d}"
+
+
 def export_json(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as JSON lines in place of the previous export at `path`, and return what the export holds.
+    """Publish `rows` as JSON lines in place of the previous export at `path`, and return what the export holds.
 
     Nulls are written out and timestamps keep their microseconds. Sorted rows stay sorted across the files, taken in
     the order of their names.
     """
-    rows.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
-    return rows.sparkSession.read.schema(rows.schema).options(**JSON_OPTIONS, mode="FAILFAST").json(path)
+    Editions(rows.sparkSession, path).publish(rows.write.options(**JSON_OPTIONS).json)
+    return read_export(rows.sparkSession, path, rows.schema)
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The fields that `schema` names of the current JSON export at `path`."""
+    return spark.read.schema(schema).options(**JSON_OPTIONS, mode="FAILFAST").json(Editions(spark, path).current)
+
+
+def feed_new_rows(source: Tables, table: Table, path: str) -> None:
+    """Publish the rows that a numbered `table` has gained since the last call, so that `path` can be read as a stream.
+
+    Ids only increase, so the greatest one in the last edition says where to go on, and no row is fed twice.
+    """
+    feed, rows = Editions(source.spark, path), read_history(source, table)
+    if feed.number:
+        last_fed = source.spark.read.schema(table.schema).parquet(feed.current).agg(F.max(table.id_column)).first()[0]
+        rows = rows if last_fed is None else rows.where(F.col(table.id_column) > last_fed)
+        if rows.isEmpty():
+            return
+    feed.publish(rows.write.parquet)

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any file system Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -50,15 +52,24 @@ class Location:
         finally:
             stream.close()
 
-    def rename(self, target: "Location") -> bool:
-        return self._system.rename(self._path, target._path)
+    def draft(self) -> "Location":
+        """An unused place inside this folder that Spark's readers pass over until it is published."""
+        return self / f"_draft-{uuid.uuid4().hex}"
+
+    def publish_as(self, target: "Location") -> bool:
+        """Give this folder the name `target` in one step; false if another folder took that name first."""
+        # A folder that is renamed onto an existing one does not replace it, but lands inside it.
+        return self._system.rename(self._path, target._path) and not (target / self._path.getName()).exists()
+
+
+class TemporaryFolder(Location):
+    """A folder that this run creates under `parent` and that goes away with the Spark application."""
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that goes away with the Spark application."""
-        if self.exists():
-            raise FileExistsError(self.path)
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/latchwork-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
+    def discard(self, name: str) -> None:
+        """Remove one of its entries early. The library deletes nothing anywhere else."""
+        self._system.delete((self / name)._path, True)

@@ -8,30 +8,34 @@ from latchwork.sources.scratch import materialize
 from latchwork.sources.store import Transaction
 from latchwork.sources.tables import LOCKS, REJECTED_LINES
 
-LOCK_ID = JsonField("lock_id")
-CHECK_TIME = JsonField("battery_check_timestamp")
+# Where each form of export keeps the lock's id and check time. DynamoDB wraps every value in the name of its type.
+DIALECTS = {
+    "plain": (JsonField("lock_id"), JsonField("battery_check_timestamp")),
+    "dynamodb": (JsonField("Item.lock_id.N"), JsonField("Item.battery_check_timestamp.S")),
+}
 
 
-def parse_lock_documents(documents: DataFrame) -> DataFrame:
+def parse_lock_documents(documents: DataFrame, dialect: str = "plain") -> DataFrame:
     """Add `lock_id`, `battery_check_timestamp` and `reject_reason` from the column `item_json`.
 
     A document is valid if it is one JSON object with an integer `lock_id`. Its check time is kept only if it is a
     string: a number turned into text would compare as stale. Only invalid documents keep their `item_json`.
     """
-    reason = F.when(~F.col(IS_OBJECT), "not_an_object").when(LOCK_ID.integer.isNull(), "invalid_lock_id")
-    return with_json_fields(documents, "item_json", LOCK_ID, CHECK_TIME).select(
+    lock_id, check_time = DIALECTS[dialect]
+    reason = F.when(~F.col(IS_OBJECT), "not_an_object").when(lock_id.integer.isNull(), "invalid_lock_id")
+    return with_json_fields(documents, "item_json", lock_id, check_time).select(
         *(column for column in documents.columns if column != "item_json"),
-        LOCK_ID.integer.alias("lock_id"),
-        CHECK_TIME.string.alias("battery_check_timestamp"),
+        lock_id.integer.alias("lock_id"),
+        check_time.string.alias("battery_check_timestamp"),
         reason.alias("reject_reason"),
         F.when(reason.isNotNull(), F.col("item_json")).alias("item_json"),
     )
 
 
-def load_lock_scan(change: Transaction, folder: str) -> None:
+def load_lock_scan(change: Transaction, folder: str, dialect: str = "plain") -> None:
     """Replace the lock table with a full JSON-lines export. Blank lines are skipped and invalid ones quarantined."""
     lines = change.spark.read.schema("item_json string").text(folder).where(F.trim("item_json") != "")
-    parsed = materialize(parse_lock_documents(lines))
+    parsed = materialize(parse_lock_documents(lines, dialect))
     is_valid = F.col("reject_reason").isNull()
     locks = parsed.where(is_valid).withColumns({"exported_at": F.lit(None), "line_id": F.lit(None)})
     change.write(replace={LOCKS: locks, REJECTED_LINES: parsed.where(~is_valid)})

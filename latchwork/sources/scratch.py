@@ -8,16 +8,16 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latchwork.sources.files import Location
+from latchwork.sources.files import TemporaryFolder
 
-_run_folders: dict[tuple[str, str], str] = {}
+_run_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _run_folders_lock = threading.Lock()
-_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,35 +30,32 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this run's own scratch folder."""
+def _run_folder(spark: SparkSession) -> TemporaryFolder:
     application, shared = spark.sparkContext.applicationId, shared_folder(spark)
     with _run_folders_lock:
         if (application, shared) not in _run_folders:
-            folder = Location(spark, f"{shared}/latchwork-{uuid.uuid4().hex}")
-            folder.make_temporary_folder()
-            _run_folders[application, shared] = folder.path
-    return f"{_run_folders[application, shared]}/{purpose}-{uuid.uuid4().hex}"
+            _run_folders[application, shared] = TemporaryFolder(spark, shared)
+    return _run_folders[application, shared]
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside this run's own scratch folder."""
+    return f"{_run_folder(spark).path}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table, read by `spark` if another session is given."""
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "table")
-    if (made := _scope.get()) is not None:
-        made.append(folder)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder, name = _run_folder(spark), f"table-{uuid.uuid4().hex}"
+    if scope := _scope.get():
+        scope.callback(folder.discard, name)
+    rows.write.parquet(f"{folder.path}/{name}")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends, so that long-lived jobs do not pile them up."""
-    made: list[str] = []
-    token = _scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scope.reset(token)
-        for folder in made:
-            Location(spark, folder).remove()

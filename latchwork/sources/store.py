@@ -1,13 +1,12 @@
-"""Parquet tables that jobs change all at once or not at all.
+"""Parquet tables that jobs change all at once or not at all: write, check, then publish.
 
 Spark writes every change into a new folder, `<root>/<table>/load=<id>`. A small numbered manifest under
 `<root>/_versions` then says which folders make up each table. Until that manifest is in place nobody sees the change,
-so a job that stops halfway can simply be run again, and a reader keeps one state of all tables for as long as it likes.
-Nothing is ever overwritten or deleted here; `Store.superseded` lists the folders that are no longer needed.
+so a job that stops halfway can simply be run again, and a report reads one state of all tables. Nothing is ever
+overwritten or deleted here; `Store.superseded` lists the folders that are no longer needed.
 """
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
@@ -16,10 +15,9 @@ from functools import partial, reduce
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from latchwork.functions.identifiers import UUID, parse_uuid
 from latchwork.session import configure, run_together
+from latchwork.sources import layout
 from latchwork.sources.files import Location
 from latchwork.sources.scratch import new_folder, scratch_scope
 from latchwork.sources.tables import ARCHIVES, CATALOG, Table
@@ -29,16 +27,6 @@ T = TypeVar("T")
 MAX_RETRIES = 5
 MAX_NAMED_CAMPAIGNS = 256
 
-# Set this boolean column on a row appended to a table with an upsert key to delete that key.
-REMOVED = "_removed"
-
-_VERSION = "_version"
-
-# Folder names cannot carry every text, such as the empty one. So only a UUID names a campaign's folder, and the id
-# itself also stays in the files.
-_CAMPAIGN_FOLDER = "campaign"
-_OTHER_CAMPAIGNS = "other"
-
 
 class ConcurrentChange(RuntimeError):
     """Another job changed a table that this one wrote. Nothing was published, so the job can be run again."""
@@ -56,7 +44,7 @@ class TableFolder:
 
     def read(self, table: Table, campaigns: Sequence[str] | None = None) -> DataFrame:
         """The table with its declared schema, or only the rows of `campaigns`."""
-        return _of_campaigns(self.spark.read.schema(table.schema).parquet(self.path_of(table)), campaigns)
+        return layout.of_campaigns(self.spark.read.schema(table.schema).parquet(self.path_of(table)), campaigns)
 
 
 class Snapshot:
@@ -82,34 +70,18 @@ class Snapshot:
 
     def read(self, table: Table, campaigns: Sequence[str] | None = None) -> DataFrame:
         """The table's current rows, or only those of `campaigns`. A table that was never written is empty."""
-        attached = self._entry(table).get("attached")
-        parts = [read_history(open_tables(self.spark, attached), table, campaigns)] if attached else []
-        if self.loads(table):
-            parts.append(self._read_loads(table, campaigns))
-        return reduce(DataFrame.unionByName, parts) if parts else empty(self.spark, table)
-
-    def _read_loads(self, table: Table, campaigns: Sequence[str] | None) -> DataFrame:
-        loads = self.loads(table)
-        rows = self._scan(table, loads)
-        if campaigns is not None and table.by_campaign:
-            folders = {one.lower() if re.fullmatch(UUID, one) else _OTHER_CAMPAIGNS for one in campaigns}
-            rows = rows.where(F.col(_CAMPAIGN_FOLDER).isin(sorted(folders)))
-        if table.upsert_key:
-            rows = (_newest(table, rows) if len(loads) > 1 else rows).where(~F.col(REMOVED))
-        return _of_campaigns(rows.select(*table.columns), campaigns)
+        parts = []
+        if attached := self._entry(table).get("attached"):
+            parts.append(read_history(open_tables(self.spark, attached), table, campaigns))
+        if loads := self.loads(table):
+            parts.append(layout.read_loads(self.spark, table, self._folder(table), loads, campaigns))
+        return reduce(DataFrame.unionByName, parts) if parts else layout.empty(self.spark, table)
 
     def _entry(self, table: Table) -> dict:
         return self.manifest["tables"].get(table.name, {})
 
-    def _scan(self, table: Table, loads: Sequence[str]) -> DataFrame:
-        schema = table.schema
-        if table.upsert_key:
-            schema += f", {_VERSION} bigint, {REMOVED} boolean"
-        if table.by_campaign:
-            schema += f", {_CAMPAIGN_FOLDER} string"
-        folder = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(f"{schema}, load string").option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{load}" for load in loads)).drop("load")
+    def _folder(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
 
 
 class Transaction(Snapshot):
@@ -122,12 +94,9 @@ class Transaction(Snapshot):
 
         Rows for a table with an upsert key must be unique in that key.
         """
-        replace = replace or {}
-        changes = {**(append or {}), **replace}
-        saves = [partial(self._save, table, self._stored_form(table, rows)) for table, rows in changes.items()]
-        for table, load in zip(changes, run_together(self.spark, saves)):
-            kept = {} if table in replace else self._entry(table)
-            self.manifest["tables"][table.name] = {**kept, "loads": [*kept.get("loads", []), load]}
+        writes = [partial(self._add, table, rows, self._entry(table)) for table, rows in (append or {}).items()]
+        writes += [partial(self._add, table, rows, {}) for table, rows in (replace or {}).items()]
+        run_together(self.spark, writes)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.write(append={table: rows})
@@ -142,33 +111,21 @@ class Transaction(Snapshot):
             self.manifest["tables"][table.name] = {"attached": uri}
 
     def compact(self, table: Table, keep: int) -> None:
-        """Merge all of the table's folders but the `keep` largest, so that frequent small appends stay cheap to read."""
-        folder = Location(self.spark, self.root) / table.name
+        """Merge all of the table's folders but the `keep` largest, so that many small appends stay cheap to read."""
+        folder = Location(self.spark, self._folder(table))
         by_size = sorted(self.loads(table), key=lambda load: (folder / load).size(), reverse=True)
         if len(by_size) > keep + 1:
-            rows = self._scan(table, by_size[keep:])
-            merged = self._save(table, _newest(table, rows) if table.upsert_key else rows.hint("rebalance"))
-            self.manifest["tables"][table.name] = {**self._entry(table), "loads": [*by_size[:keep], merged]}
-
-    def _stored_form(self, table: Table, rows: DataFrame) -> DataFrame:
-        columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()]
-        if table.upsert_key:
-            counter = f"upserts:{table.name}"
-            self.marks[counter] = self.marks.get(counter, 0) + 1
-            removed = f"COALESCE({REMOVED}, false)" if REMOVED in rows.columns else "false"
-            columns += [f"{self.marks[counter]}L AS {_VERSION}", f"{removed} AS {REMOVED}"]
-        return rows.selectExpr(*columns)
-
-    def _save(self, table: Table, rows: DataFrame) -> str:
+            merged = self._new_load(table, layout.merge_loads(self.spark, table, folder.path, by_size[keep:]))
+            self._entry(table)["loads"] = [*by_size[:keep], merged]
+
+    def _add(self, table: Table, rows: DataFrame, kept: dict) -> None:
+        change_no = kept.get("changes", 0) + 1
+        loads = [*kept.get("loads", []), self._new_load(table, layout.stored_form(table, rows, change_no))]
+        self.manifest["tables"][table.name] = {**kept, "loads": loads, "changes": change_no}
+
+    def _new_load(self, table: Table, rows: DataFrame) -> str:
         load = f"load={self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        if table.by_campaign:
-            folder = F.coalesce(parse_uuid(F.col("campaign_id")), F.lit(_OTHER_CAMPAIGNS))
-            rows = rows.withColumn(_CAMPAIGN_FOLDER, folder)
-            # Rebalancing gives a small campaign one file, and spreads a large one over as many tasks as it needs.
-            writer = rows.hint("rebalance", _CAMPAIGN_FOLDER).write.partitionBy(_CAMPAIGN_FOLDER)
-        else:
-            writer = rows.write
-        writer.parquet(f"{self.root}/{table.name}/{load}")
+        layout.write_load(table, rows, f"{self._folder(table)}/{load}")
         return load
 
 
@@ -178,6 +135,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
+        self._versions = Location(spark, f"{self.root}/_versions")
         self._newest_seen = 0
         self._listeners: set[Callable[[Snapshot], None]] = set()
 
@@ -201,7 +159,7 @@ class Store:
         Scratch tables made inside the block are removed at its end, so read results from the store afterwards.
         """
         version, manifest = self._latest()
-        with scratch_scope(self.spark):
+        with scratch_scope():
             change = Transaction(self.spark, self.root, version, manifest)
             yield change
             if change.manifest != manifest:
@@ -230,7 +188,7 @@ class Store:
         ]
 
     def _version_folder(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_versions/{version:010d}")
+        return self._versions / f"{version:010d}"
 
     def _latest(self) -> tuple[int, dict]:
         # Versions have no gaps, so a few probes find the newest without listing a long history.
@@ -246,7 +204,7 @@ class Store:
         return version, json.loads((self._version_folder(version) / "manifest.json").read_text())
 
     def _publish(self, before: dict, after: dict) -> bool:
-        """Put the change from `before` to `after` on top of the newest version; false if another job got there first."""
+        """Put the change from `before` to `after` on top of the newest version; false if another job was quicker."""
         version, manifest = self._latest()
         for section, entries in after.items():
             for name, entry in entries.items():
@@ -256,12 +214,9 @@ class Store:
                     raise ConcurrentChange(f"{name} was changed by another job")
                 manifest[section][name] = entry
 
-        # Of two folders renamed to one name only the first takes it, whereas a file could replace another.
-        text = json.dumps(manifest, indent=1)
-        draft = Location(self.spark, f"{self.root}/_versions/draft-{uuid.uuid4().hex}")
-        (draft / "manifest.json").write_text(text)
-        target = self._version_folder(version + 1)
-        return draft.rename(target) and (target / "manifest.json").read_text() == text
+        draft = self._versions.draft()
+        (draft / "manifest.json").write_text(json.dumps(manifest, indent=1, sort_keys=True))
+        return draft.publish_as(self._version_folder(version + 1))
 
 
 Tables = TableFolder | Snapshot
@@ -306,8 +261,7 @@ def campaigns_named(rows: DataFrame) -> list[str] | None:
 def trial_store(spark: SparkSession, path: str, *tables: Table) -> Store:
     """A store in scratch space that starts from the `tables` at `path`, to try a job without changing them."""
     store = Store(spark, new_folder(spark, "store"))
-    with store.transaction() as change:
-        change.attach(path, *tables)
+    store.apply(Transaction.attach, path, *tables)
     return store
 
 
@@ -316,17 +270,3 @@ def save_table(table: Table, rows: DataFrame, root: str | None = None) -> DataFr
     store = Store(rows.sparkSession, root or new_folder(rows.sparkSession, "store"))
     store.apply(Transaction.replace, table, rows)
     return store.read(table)
-
-
-def empty(spark: SparkSession, table: Table) -> DataFrame:
-    """No rows, with the table's schema. The optimizer removes joins and unions with it."""
-    return spark.range(1).selectExpr(*(f"CAST(NULL AS {kind}) {name}" for name, kind in table.types.items())).limit(0)
-
-
-def _of_campaigns(rows: DataFrame, campaigns: Sequence[str] | None) -> DataFrame:
-    return rows if campaigns is None else rows.where(F.col("campaign_id").isin(list(campaigns)))
-
-
-def _newest(table: Table, rows: DataFrame) -> DataFrame:
-    values = [name for name in rows.columns if name not in table.upsert_key]
-    return rows.groupBy(*table.upsert_key).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))

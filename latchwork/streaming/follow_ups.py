@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latchwork.analytics.response import WEEK_LAG
 from latchwork.functions.instants import instant
-from latchwork.operators.asof import asof_join
 from latchwork.operators.joins import matching, stack
-from latchwork.sources.store import REMOVED, Store, Transaction
+from latchwork.operators.spans import flag_events_within
+from latchwork.sources.layout import REMOVED
+from latchwork.sources.store import Store, Transaction
 from latchwork.sources.tables import MESSAGE, OPEN_SENDS, SEEN_CHECKS
 from latchwork.streaming.runner import start_stream, time_range
 
@@ -44,7 +45,5 @@ def _match_events(change: Transaction, events: DataFrame) -> None:
     sends = stack([new_sends.withColumn("is_open", F.lit(False)), open_sends.withColumn("is_open", F.lit(True))])
     checks = stack([new_checks, change.read(SEEN_CHECKS).where(F.col("checked_at").between(*in_reach))])
 
-    is_answered = F.coalesce(F.col("next.checked_at") < F.col("sent_at") + F.lit(ANSWER_TIME), F.lit(False))
-    decided = asof_join(sends, checks, MESSAGE, "sent_at", ["checked_at"], "next", forward=True)
-    changes = decided.withColumn(REMOVED, is_answered).where(F.col(REMOVED) == F.col("is_open"))
-    change.write(append={OPEN_SENDS: changes, SEEN_CHECKS: new_checks})
+    decided = flag_events_within(sends, checks, MESSAGE, F.col("sent_at"), ANSWER_TIME, "checked_at", REMOVED)
+    change.write(append={OPEN_SENDS: decided.where(F.col(REMOVED) == F.col("is_open")), SEEN_CHECKS: new_checks})

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from latchwork.session import configure
+from latchwork.session import configure, prefer
 from latchwork.sources.files import Location
 from latchwork.sources.scratch import materialize, scratch_scope
 from latchwork.sources.store import Store, Transaction
@@ -20,7 +20,7 @@ BATCH_BYTES = 32 << 30
 COMPACT_FROM = 24
 KEPT_FOLDERS = 8
 
-# Without a watermark, state grows with the number of keys, so it is kept off the heap unless the session says otherwise.
+# Without a watermark, state grows with the number of keys, so it is kept off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +30,7 @@ STATE_SETTINGS = {
 
 
 def read_arrivals(spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in the folder `path`, or the one file there, as a stream of `table` rows."""
+    """The Parquet files that arrive under the folder `path`, or the one file there, as a stream of `table` rows."""
     location = Location(configure(spark), path)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     reader = spark.readStream.schema(table.schema).options(**limit)
@@ -39,7 +39,7 @@ def read_arrivals(spark: SparkSession, table: Table, path: str, files_per_batch:
     if location.is_file():
         folder, _, name = location.uri().rpartition("/")
         return reader.parquet(f"{folder}/{{{name}}}")
-    return reader.parquet(location.path)
+    return reader.option("recursiveFileLookup", "true").parquet(location.path)
 
 
 def start_stream(
@@ -63,11 +63,10 @@ def start_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Stateful operators must run exactly once per batch, even one that is skipped as already published.
-        with scratch_scope(store.spark):
+        with scratch_scope():
             store.apply(publish, materialize(batch, store.spark), batch_id)
 
-    for key, value in STATE_SETTINGS.items():
-        store.spark.conf.set(key, store.spark.conf.get(key, value))
+    prefer(store.spark, STATE_SETTINGS)
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latchwork.functions.instants import period_no
 from latchwork.operators.joins import matching, stack
-from latchwork.sources.store import REMOVED, Store, Transaction
+from latchwork.sources.layout import REMOVED
+from latchwork.sources.store import Store, Transaction
 from latchwork.sources.tables import CLICK_SESSIONS
 from latchwork.streaming.runner import start_stream, time_range
 

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latchwork.defaults import THRESHOLD_DAYS
 from latchwork.sources.intake import unseen
+from latchwork.sources.layout import REMOVED
 from latchwork.sources.lock_documents import parse_lock_documents
-from latchwork.sources.store import REMOVED, Store, Transaction
+from latchwork.sources.store import Store, Transaction
 from latchwork.sources.tables import LOCKS, REJECTED_DOCUMENTS, STALE_LOCKS
 from latchwork.streaming.runner import start_stream
 from latchwork.targeting.selection import is_stale, stale_cutoff, stale_locks

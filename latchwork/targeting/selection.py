@@ -15,8 +15,6 @@ SWEEP_THRESHOLDS = (7, 14, 30, 45, 60, 90)
 
 def stale_cutoff(as_of: datetime, threshold_days: int) -> datetime:
     """The instant before which a battery check is stale."""
-    if threshold_days < 0:
-        raise ValueError(f"threshold_days must not be negative, got {threshold_days}")
     return utc(as_of) - timedelta(days=threshold_days)
 
 

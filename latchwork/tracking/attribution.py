@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from latchwork.functions.instants import DAY, SECOND, elapsed, period_no
 from latchwork.operators.asof import asof_join
-from latchwork.operators.joins import flag_matches, lookup, matching, stack
+from latchwork.operators.joins import finest_first, flag_matches, lookup, matching, stack
 from latchwork.sources.scratch import materialize
 from latchwork.sources.tables import ACCESS, MESSAGE, RECIPIENT
 
@@ -17,7 +17,7 @@ def latest_notification(sends: DataFrame) -> DataFrame:
     latest = F.max(F.struct("sent_at", "id", "fcm_id"))
     return (
         sends.dropna(subset=["campaign_id", "sent_at"])
-        .groupBy(*MESSAGE)
+        .groupBy(*finest_first(MESSAGE))
         .agg(latest.alias("latest"), F.count("*").alias("send_count"))
         .select(*MESSAGE, F.col("latest.id").alias("log_id"), "latest.sent_at", "latest.fcm_id", "send_count")
     )
@@ -31,23 +31,23 @@ def attribute_checks(checks: DataFrame, sends: DataFrame, time: str = "received_
 
 def unmatched_checks(checks: DataFrame, sends: DataFrame) -> DataFrame:
     """The well-formed `checks` that come before any send of their message, with the likely `cause`."""
-    messages = sends.groupBy(*MESSAGE).agg(F.min("sent_at").alias("first_sent_at"))
+    to_same_users = matching(sends, checks, RECIPIENT)
+    messages = materialize(to_same_users.groupBy(*MESSAGE).agg(F.min("sent_at").alias("first_sent_at")))
     compared = lookup(checks, messages.withColumn("logged", F.lit(True)), MESSAGE)
     unmatched = compared.where(F.col("first_sent_at").isNull() | (F.col("first_sent_at") > F.col("received_at")))
     cause = F.when(F.col("logged"), "no_earlier_send").when(F.col("notified"), "other_lock").otherwise("not_notified")
-    return flag_matches(unmatched, sends, RECIPIENT, "notified").select(*checks.columns, cause.alias("cause"))
-
-
-def with_preceding_send(clicks: DataFrame, sends: DataFrame) -> DataFrame:
-    """Add `send`, the time and id of the latest send to the user in that campaign. A click names no lock."""
-    return asof_join(clicks, sends, RECIPIENT, "clicked_at", ["sent_at", "id"], "send")
+    return flag_matches(unmatched, messages, RECIPIENT, "notified").select(*checks.columns, cause.alias("cause"))
 
 
 def attribute_clicks(clicks: DataFrame, sends: DataFrame) -> DataFrame:
-    """Every click with the send before it and the delay, or the reason why there is none."""
-    answered = with_preceding_send(clicks.select("id", *RECIPIENT, "clicked_at"), sends)
-    attribution = F.when(F.col("send").isNotNull(), "attributed").when(F.col("notified"), "no_earlier_send")
-    return flag_matches(answered, sends, RECIPIENT, "notified").select(
+    """Every click with the send before it and the delay, or the reason why there is none.
+
+    A click names no lock, so any send to its user in its campaign can explain it.
+    """
+    asking = clicks.select("id", *RECIPIENT, "clicked_at")
+    answered = asof_join(asking, sends, RECIPIENT, "clicked_at", ["sent_at", "id"], "send", count_as="sends")
+    attribution = F.when(F.col("send").isNotNull(), "attributed").when(F.col("sends") > 0, "no_earlier_send")
+    return answered.select(
         F.col("id").alias("click_id"),
         attribution.otherwise("not_notified").alias("attribution"),
         F.col("send.id").alias("log_id"),

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latchwork.functions.identifiers import UUID, is_ip_address, parse_uuid
+from latchwork.functions.evaluation import computed_once
+from latchwork.functions.identifiers import UUID, is_ip_address, lower_hex, parse_uuid
 from latchwork.functions.json_fields import JsonField, with_json_fields
 from latchwork.operators.joins import flag_members
 from latchwork.targeting.messages import CLICK_ROUTE
@@ -27,16 +28,17 @@ def parse_clicks(requests: DataFrame) -> DataFrame:
     The proxy's header takes precedence over the peer's address. A click may lack an address, but not have a bad one.
     """
     nothing = F.lit("")
-    campaign, user = (F.nullif(F.regexp_extract("path", CLICK_PATH, part), nothing) for part in (1, 2))
-    parsed = requests.withColumns(
-        {
-            "campaign_id": F.lower(campaign),
-            "user_id": user.try_cast("bigint"),
-            "ip_address": F.coalesce(F.nullif("forwarded_for", nothing), F.nullif("remote_addr", nothing)),
-        }
+    campaign, user = (F.regexp_extract("path", CLICK_PATH, part) for part in (1, 2))
+    parsed = computed_once(
+        requests,
+        lower_hex(campaign).alias("campaign_id"),
+        user.try_cast("bigint").alias("user_id"),
+        F.coalesce(F.nullif("forwarded_for", nothing), F.nullif("remote_addr", nothing)).alias("ip_address"),
     )
     is_invalid = F.col("user_id").isNull() | ~is_ip_address(F.col("ip_address"))
-    return parsed.withColumn("reject_reason", F.when(is_invalid, INVALID_VALUE))
+    return parsed.withColumns(
+        {"campaign_id": F.nullif("campaign_id", nothing), "reject_reason": F.when(is_invalid, INVALID_VALUE)}
+    )
 
 
 def reject_unknown(clicks: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:

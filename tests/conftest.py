@@ -7,15 +7,21 @@ from latchwork import Store, build_session
 from tests.odd_fleet import odd_fleet
 from tests.support import write_tables
 
+# On tiny tables the time goes into compiling and describing plans rather than into running them.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
+    # A failed task is tried again, as on a cluster.
+    session = build_session("local[*,2]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -12,7 +12,8 @@ from latchwork.sources import tables
 FLEET_USER, HOT_LOCK = 7, 11
 USER_IDS = [-3, 0, 1, 2, 3, 4, 5, 6, FLEET_USER, 8, 9, 10, 2**40, 2**62]
 LOCK_IDS = [-5, 0, *range(10, 130), 2**63 - 1]
-LISTED = ["beb04be8-8e16-4385-a9f2-0fbeac1edebd", *(f"{n:08x}-aaaa-4000-8000-00000000000f" for n in range(9)), "", "Odd"]
+HOT_CAMPAIGN = "beb04be8-8e16-4385-a9f2-0fbeac1edebd"
+LISTED = [HOT_CAMPAIGN, *(f"{n:08x}-aaaa-4000-8000-00000000000f" for n in range(9)), "", "Odd"]
 UNLISTED = "ffffffff-ffff-4fff-8fff-ffffffffffff"
 
 DAYS = ["2023-11-30", "2023-12-01", "2024-01-10", "2024-02-01", "2024-02-05", "2024-02-07", "2024-02-27", "2024-03-06"]
@@ -39,10 +40,13 @@ CHECK_TIMES = [
     "2024-02-30T00:00:00Z",
     "2030-01-01T00:00:00Z",
 ]
-GOOD_ADDRESSES = ["10.0.0.1", "255.255.255.255", "::", "::1", "1::", "2001:DB8::8:1", "::ffff:10.0.0.1", "1:2:3:4:5:6:7:8"]
-BAD_ADDRESSES = ["10.0.0.256", "10.0.0", "10.0.0.1:80", " 10.0.0.1", "10.0.0.1\n", "1.1.1.1, 2.2.2.2", "1::2::3", "1:2:3"]
+GOOD_IPV6 = ["::", "::1", "1::", "2001:DB8::8:1", "::ffff:10.0.0.1", "1:2:3:4:5:6:7:8"]
+GOOD_ADDRESSES = ["10.0.0.1", "255.255.255.255", *GOOD_IPV6]
+BAD_IPV4 = ["10.0.0.256", "10.0.0", "10.0.0.1:80", " 10.0.0.1", "10.0.0.1\n", "1.1.1.1, 2.2.2.2"]
+BAD_ADDRESSES = [*BAD_IPV4, "1::2::3", "1:2:3"]
 AGENTS = [None, "", " ", "App (Android)", "App (iOS)", "iOS RoBOT", "App (İOS)", "kiosk", "desk"]
-JSON_ODDITIES = ["null", "false", "true", "0", '"0"', '""', "0.0", "7.0", "7.5", '"7x"', '" 7"', "[7]", "{}", str(2**63)]
+ALMOST_SEVEN = ["7.0", "7.5", '"7x"', '" 7"', "[7]"]
+JSON_ODDITIES = ["null", "false", "true", "0", '"0"', '""', "0.0", *ALMOST_SEVEN, "{}", str(2**63)]
 
 
 class _Dice(random.Random):
@@ -57,7 +61,7 @@ class _Dice(random.Random):
         return datetime.fromisoformat(self.choice(DAYS)) + shift
 
     def campaign(self) -> str:
-        return self.often(LISTED[0], [*LISTED[:8], *LISTED[-2:], UNLISTED])
+        return self.often(HOT_CAMPAIGN, [*LISTED[:8], *LISTED[-2:], UNLISTED])
 
     def user(self) -> int:
         return self.often(FLEET_USER, [*USER_IDS, 999])
@@ -66,7 +70,7 @@ class _Dice(random.Random):
         return self.often(HOT_LOCK, LOCK_IDS[:6] + LOCK_IDS[-1:])
 
     def message(self) -> tuple[str, int, int]:
-        return self.often((LISTED[0], FLEET_USER, HOT_LOCK), [(self.campaign(), self.user(), self.lock())])
+        return self.often((HOT_CAMPAIGN, FLEET_USER, HOT_LOCK), [(self.campaign(), self.user(), self.lock())])
 
     def document(self, **fields) -> str:
         """`fields` as a JSON object, now and then with a wrong field or broken as a whole."""
@@ -131,7 +135,9 @@ def odd_fleet(seed: int) -> dict[tables.Table, list[tuple]]:
     errors = [None, "unregistered_token", "invalid_token", "unavailable", "unknown"]
     erasures = [(-n, "app_users", "delete", user, None, None, time()) for n, user in enumerate([2, 2, 999, None], 1)]
     return {
-        tables.USERS: [(user, dice.choice(TEXTS), maybe(f"u{user % 9}@example.test"), maybe(time())) for user in USER_IDS],
+        tables.USERS: [
+            (user, dice.choice(TEXTS), maybe(f"u{user % 9}@example.test"), maybe(time())) for user in USER_IDS
+        ],
         tables.LOCKS: dice.with_copies([(dice.choice(LOCK_IDS), dice.choice(CHECK_TIMES)) for _ in range(220)]),
         tables.MAPPINGS: [
             (row_id, *pair, dice.often(None, TOKENS), maybe(time()), maybe(time()))
@@ -155,7 +161,10 @@ def odd_fleet(seed: int) -> dict[tables.Table, list[tuple]]:
             for row_id, campaign, user, lock in messages(160)
         ],
         tables.RECEIPTS: dice.with_copies(
-            [(*row, dice.choice(TOKENS), dice.random() < 0.4, dice.choice(errors), maybe(time())) for row in messages(300)]
+            [
+                (*row, dice.choice(TOKENS), dice.random() < 0.4, dice.choice(errors), maybe(time()))
+                for row in messages(300)
+            ]
         ),
         tables.LOCK_EXPORT: dice.with_copies(
             [

@@ -1,5 +1,6 @@
 """Building small tables for tests, and reading results back as plain Python values."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -85,6 +86,12 @@ def bag(result: DataFrame | pa.Table, *columns: str) -> Counter:
     return Counter(tuples(result, *columns))
 
 
+def exported(path: Path) -> list[dict]:
+    """The objects of the current JSON export at `path`, in order, read as a program outside Spark would."""
+    files = sorted(max(path.glob("[0-9]*")).glob("*.json"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
 def run_sql(folder, sql: str) -> pa.Table:
     """The result of `sql` on DuckDB over the input tables in `folder`."""
     with duckdb.connect() as connection:
@@ -109,7 +116,12 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def planned(result: DataFrame) -> str:
+    """The physical plan as it stands."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was executed."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(result).split("== Initial Plan ==")[0]

@@ -1,7 +1,5 @@
 """Report figures on a fleet small enough to work out by hand."""
 
-import json
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,7 +8,7 @@ from latchwork.analytics.views import create_funnel_view
 from latchwork.plans.report import publish_report, report_metrics
 from latchwork.sources.store import TableFolder
 from latchwork.sources.tables import CAMPAIGNS, CHECKS, CLICKS, SENDS
-from tests.support import A, B, C, D, arrow_table, at, bag, fill, frame, tuples, write_tables
+from tests.support import A, B, C, D, arrow_table, at, bag, exported, fill, frame, tuples, write_tables
 
 NOW = at("03-06")
 HISTORY = {
@@ -75,8 +73,7 @@ def test_the_report_exports_its_four_sections(spark, folder, tmp_path):
     assert tuples(sections["overview"]) == [(4, 37, 5, 6, 13.51, 16.22)]
     assert tuples(sections["engagement"]) == [(3, 1.67, 0.67, 1, 2, 2, 66.67, 66.67)]
     assert tuples(sections["response"]) == [(2.75, 6, 3, 50, 5, 83.33)]
-    lines = [line for file in sorted(tmp_path.glob("out/trends/*.json")) for line in file.read_text().splitlines()]
-    assert [tuple(json.loads(line).values()) for line in lines] == [
+    assert [tuple(week.values()) for week in exported(tmp_path / "out/trends")] == [
         ("2024-02-26T00:00:00.000000Z", 1, 32, 1, 2, 3.13, 3.13, 3.13, 6.25),
         ("2024-02-19T00:00:00.000000Z", 2, 3, 4, 4, 66.67, 33.34, 133.33, 133.33),
     ]

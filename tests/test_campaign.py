@@ -1,6 +1,7 @@
 """Campaign runs. All push tokens are made up for the tests."""
 
 import json
+import os
 import time
 import uuid
 from dataclasses import replace
@@ -8,13 +9,13 @@ from dataclasses import replace
 import pytest
 
 from latchwork.delivery import dispatch
-from latchwork.delivery.campaigns import complete_running_campaigns
+from latchwork.delivery.campaigns import complete_running_campaigns, with_outbox_size
 from latchwork.delivery.dispatch import Pace
 from latchwork.delivery.receipts import log_deliveries
 from latchwork.delivery.senders import rehearsal_sender
 from latchwork.delivery.tokens import prune_dead_tokens
 from latchwork.plans import campaign as campaign_job
-from latchwork.plans.campaign import Campaign, resume_campaign, run_campaign
+from latchwork.plans.campaign import Campaign, prepare_campaign, resume_campaign, run_campaign
 from latchwork.sources.tables import CAMPAIGNS, HOLDOUT, LOCKS, MAPPINGS, RECEIPTS, SENDS
 from tests.support import A, B, C, at, bag, fill, tuples
 
@@ -64,7 +65,8 @@ class Recorder:
         return send
 
     def calls(self) -> list[dict]:
-        return sorted((json.loads(file.read_text()) for file in self.folder.glob("*.call")), key=lambda c: c["batch_no"])
+        calls = (json.loads(file.read_text()) for file in self.folder.glob("*.call"))
+        return sorted(calls, key=lambda call: call["batch_no"])
 
     def batches(self) -> list[list[str]]:
         """The "user:lock" of each message in each call."""
@@ -94,6 +96,43 @@ def test_a_campaign_sends_whole_batches_logs_successes_and_runs_once(store, reco
     assert (len(recorder.calls()), store.snapshot().version) == (3, version)
 
 
+def test_three_overdue_locks_make_one_batch_with_the_default_settings(store, recorder):
+    locks = [(lock, "2023-01-01T00:00:00Z") for lock in (1, 2, 3)]
+    fill(store, {LOCKS: locks, MAPPINGS: [(lock, lock, 100 + lock, f"t{lock}") for lock, _ in locks]})
+    stored = run_campaign(store, Campaign(A, NOW, URL), recorder.sender())
+    assert (stored.status, stored.total_sent, stored.total_failed, store.read(SENDS).count()) == ("completed", 3, 0, 3)
+    assert recorder.batches() == [["101:1", "102:2", "103:3"]]
+
+
+def test_a_prepared_campaign_sends_the_outbox_that_was_reviewed(store, recorder):
+    fill(store, FLEET)
+    store.apply(prepare_campaign, CAMPAIGN)
+    reviewed = with_outbox_size(store.snapshot(), A)
+    assert tuples(reviewed, "status", "total_sent", "queued_messages", "queued_batches") == [("running", 0, 5, 3)]
+    with pytest.raises(ValueError, match="exists already"):
+        store.apply(prepare_campaign, CAMPAIGN)
+
+    fill(store, {MAPPINGS: [(9, 1, 100, "joined-later")]})
+    assert run_campaign(store, CAMPAIGN, recorder.sender(), FAST).status == "completed"
+    assert recorder.batches() == [["101:1", "101:2"], ["102:2", "104:5"], ["106:5"]]
+
+
+def test_a_lost_task_repeats_message_ids_but_stores_each_message_once(store, recorder, tmp_path):
+    fill(store, FLEET)
+    working, crashed = recorder.sender(), tmp_path / "crashed"
+
+    def dying_once(batch_no, batch):
+        if batch_no == 3 and not crashed.exists():
+            crashed.touch()
+            os._exit(1)
+        return working(batch_no, batch)
+
+    stored = run_campaign(store, CAMPAIGN, dying_once, FAST)
+    assert recorder.batches() == [["101:1", "101:2"], ["101:1", "101:2"], ["102:2", "104:5"], ["106:5"]]
+    assert (stored.total_sent, stored.total_failed) == (4, 1)
+    assert (store.read(RECEIPTS).count(), store.read(SENDS).count()) == (5, 4)
+
+
 def test_the_sender_gets_nested_payloads_at_the_set_pace(store, recorder):
     fill(store, FLEET)
     run_campaign(store, replace(CAMPAIGN, threshold_days=29), recorder.sender(), Pace(0.3, lanes=1, wave_batches=2))
@@ -108,7 +147,11 @@ def test_the_sender_gets_nested_payloads_at_the_set_pace(store, recorder):
 
 
 def test_the_control_group_and_the_often_reminded_can_be_left_out(store, recorder):
-    earlier = [(1, B, 101, 1, "t101", at("02-18")), (2, C, 101, 1, "t101", at("02-25")), (3, C, 101, 2, "t101", at("02-25"))]
+    earlier = [
+        (1, B, 101, 1, "t101", at("02-18")),
+        (2, C, 101, 1, "t101", at("02-25")),
+        (3, C, 101, 2, "t101", at("02-25")),
+    ]
     fill(store, {**FLEET, SENDS: earlier, HOLDOUT: [(102, 1, 1, True), (106, 1, 1, False)]})
     run_campaign(store, replace(CAMPAIGN, frequency_cap=2, spare_holdout=True), recorder.sender(), FAST)
     assert recorder.batches() == [["101:2", "104:5"], ["106:5"]]
@@ -194,7 +237,8 @@ def test_impossible_settings_are_refused(store):
 
 def test_repairs_from_receipts_change_nothing_the_second_time(store):
     receipts = [(1, A, 101, 1, "t101", False, "unavailable", NOW), (2, A, 101, 1, "t101", True, None, None)]
-    fill(store, {CAMPAIGNS: [(A, "x", NOW, None, 30, 0, 0, "running"), OTHER], RECEIPTS: receipts, SENDS: [(8, B, 1, 1)]})
+    running = (A, "x", NOW, None, 30, 0, 0, "running")
+    fill(store, {CAMPAIGNS: [running, OTHER], RECEIPTS: receipts, SENDS: [(8, B, 1, 1)]})
     for day in ("03-07", "03-08"):
         store.apply(log_deliveries)
         store.apply(complete_running_campaigns, at(day))

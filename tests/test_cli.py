@@ -10,8 +10,10 @@ from tests.support import A, bag, run_sql
 
 def test_a_store_is_attached_used_and_reported_on(store, odd_folder, tmp_path, capsys):
     main(["attach", store.root, odd_folder])
-    sending = "--base-url https://links.example.test --sender latchwork.delivery.senders:rehearsal_sender --pause 0"
-    main(["run-campaign", store.root, "--campaign-id", A, "--as-of", "2024-03-06", *sending.split()])
+    campaign = [store.root, "--campaign-id", A, "--as-of", "2024-03-06", "--base-url", "https://links.example.test"]
+    main(["open-campaign", *campaign])
+    assert "queued_messages" in capsys.readouterr().out
+    main(["run-campaign", *campaign, "--sender", "latchwork.delivery.senders:rehearsal_sender", "--pause", "0"])
     printed = json.loads(capsys.readouterr().out)
     assert printed["status"] == "completed"
     assert printed["total_sent"] + printed["total_failed"] == run_sql(odd_folder, statement("audience")).num_rows

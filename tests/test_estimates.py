@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import timedelta
 from itertools import combinations
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from latchwork.analytics import queries, sketches
 from latchwork.sources.store import save_table
-from latchwork.sources.tables import RECENT_FILTER, WEEKLY_REACH
+from latchwork.sources.tables import CLICKS, EVENT_TABLES, RECENT_FILTER, SENDS, WEEKLY_REACH
 from latchwork.statements import statement
 from latchwork.targeting import suppression
 from tests.support import at, bag, records, run_sql, tuples
@@ -30,7 +31,8 @@ def users_of(*campaigns) -> int:
 @pytest.fixture(scope="module")
 def sends(spark):
     parts = [
-        f"SELECT '{name}' campaign_id, id user_id, TIMESTAMP '{MONDAYS[name]}' sent_at FROM range({ids.start}, {ids.stop})"
+        f"""SELECT '{name}' campaign_id, id user_id, TIMESTAMP '{MONDAYS[name]}' sent_at
+            FROM range({ids.start}, {ids.stop})"""
         for name, ids in AUDIENCES.items()
     ]
     return spark.sql(" UNION ALL ".join(parts * 2))
@@ -46,7 +48,9 @@ def test_reach_comes_from_small_stored_summaries(sends):
     weeks = save_table(WEEKLY_REACH, sketches.weekly_reach(sends))
     assert weeks.agg(F.max(F.length("users"))).first()[0] < 40_000
     spans = [("a", "a", "a"), ("b", "ab", "ab"), ("c", "abc", "abc"), ("d", "bcd", "abcd")]
-    expected = [(MONDAYS[span[0]], 2 * users_of(span[0]), *(close_to(users_of(*part)) for part in span)) for span in spans]
+    expected = [
+        (MONDAYS[span[0]], 2 * users_of(span[0]), *(close_to(users_of(*part)) for part in span)) for span in spans
+    ]
     assert sorted(tuples(sketches.rolling_reach(weeks))) == expected
     assert sketches.reach_between(weeks, at("01-08"), at("02-26")) == close_to(users_of("b", "c"))
 
@@ -65,11 +69,37 @@ def test_heavy_addresses_stand_out_among_very_many(spark):
     address = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 600 IN (1, 2, 4) THEN 'edge' WHEN id % 300 = 5 THEN 'light'"
     clicks = spark.range(600_000, numPartitions=5).selectExpr(f"{address} ELSE string(id) END AS ip_address")
     found = {row[0]: row[1:] for row in tuples(sketches.heavy_addresses(clicks))}
-    assert found == {name: (pytest.approx(exact, abs=300), 600_000) for name, exact in [("third", 200_000), ("edge", 3000)]}
+    exact = {"third": 200_000, "edge": 3000}
+    assert found == {name: (pytest.approx(count, abs=300), 600_000) for name, count in exact.items()}
+
+
+def test_estimates_over_nulls_repeats_and_extreme_ids_equal_plain_sets(spark, odd_folder, odd_rows):
+    def users(table, campaign):
+        return {row[2] for row in odd_rows[table] if row[1] is not None and campaign in (None, row[1])}
+
+    logged = sorted({row[1] for row in odd_rows[SENDS]} - {None})
+    uniques = {(one, *(len(users(table, one)) for table in EVENT_TABLES)) for one in (None, *logged)}
+    assert set(tuples(queries.approx_campaign_uniques(spark, odd_folder))) == uniques
+
+    pairs = [(a, b, users(SENDS, a), users(SENDS, b)) for a, b in combinations(logged, 2)]
+    overlaps = {row[:4] for row in tuples(queries.approx_audience_overlap(spark, odd_folder))}
+    assert overlaps == {(a, b, len(of_a | of_b), len(of_a & of_b)) for a, b, of_a, of_b in pairs}
+
+    dated = [(row[5], row[2]) for row in odd_rows[SENDS] if row[5]]
+    weeks = tuples(queries.approx_rolling_reach(spark, odd_folder))
+    assert sum(week[1] for week in weeks) == len(dated)
+    for monday, _, *reach in weeks:
+        end = monday + timedelta(weeks=1)
+        assert reach == [len({u for t, u in dated if end - timedelta(weeks=n) <= t < end}) for n in (1, 8, 999)]
+
+    addresses = Counter(row[4] for row in odd_rows[CLICKS] if row[4] is not None)
+    heavy = {(ip, clicks, addresses.total()) for ip, clicks in addresses.items() if clicks >= 0.005 * addresses.total()}
+    assert set(tuples(queries.heavy_click_addresses(spark, odd_folder))) == heavy
 
 
-def test_percentiles_are_delays_near_their_rank(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
+@pytest.mark.parametrize("is_hostile", [False, True])
+def test_percentiles_are_delays_near_their_rank(spark, data_dir, odd_folder, is_hostile):
+    folder = odd_folder if is_hostile else str(data_dir / "sf0.1")
     seconds = "(epoch_us(answered_at) - epoch_us(reminded_at)) // 1000000"
     sql = f"SELECT campaign_id, {seconds} AS delay FROM ({statement('reminders')}) WHERE delay IS NOT NULL"
     delays = tuples(run_sql(folder, sql))

@@ -7,7 +7,16 @@ import pytest
 from latchwork.maintenance import changes
 from latchwork.sources import tables
 from latchwork.sources.store import read_table, trial_store
-from latchwork.sources.tables import CHECK_REQUESTS, CHECKS, CLICK_REQUESTS, CLICKS, LOCK_EXPORT, MAPPINGS, SENDS, WRITES
+from latchwork.sources.tables import (
+    CHECK_REQUESTS,
+    CHECKS,
+    CLICK_REQUESTS,
+    CLICKS,
+    LOCK_EXPORT,
+    MAPPINGS,
+    SENDS,
+    WRITES,
+)
 from latchwork.tracking import loads
 from tests.support import A, B, at, bag, fill, frame, tuples
 
@@ -64,7 +73,8 @@ def test_clicks_are_appended_after_the_earlier_ones(spark, store):
 
 
 def test_a_check_counts_whole_days_from_the_latest_send_before_it(spark, store):
-    fill(store, {SENDS: [(1, A, 5, 2, "t", at("02-26 09:00")), (2, A, 5, 2, "t", at("02-28 09:00")), (3, A, 5, 3, "t")]})
+    sends = [(1, A, 5, 2, "t", at("02-26 09:00")), (2, A, 5, 2, "t", at("02-28 09:00")), (3, A, 5, 3, "t")]
+    fill(store, {SENDS: sends})
     requests = [
         check_request(1, A, 5, 2, "02-26 09:00"),
         check_request(2, A, "5", 2, "02-27 08:59:59"),

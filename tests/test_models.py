@@ -1,6 +1,5 @@
 """Models against simple baselines on later data, against plain Python, and against planted effects."""
 
-import json
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise, product
@@ -18,7 +17,7 @@ from latchwork.sources import tables
 from latchwork.sources.store import read_tables
 from latchwork.sources.tables import CHECKS, CLICKS, EVENT_TABLES, MESSAGE, SENDS
 from latchwork.statements import statement
-from tests.support import A, at, bag, frame, records, run_sql, tuples, write_tables
+from tests.support import A, at, bag, exported, frame, records, run_sql, tuples, write_tables
 
 SPLIT = "TIMESTAMP '2024-02-01'"
 
@@ -28,14 +27,18 @@ def folder(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(params=["folder", "odd_folder"])
+def any_folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def auc(outcome: pd.Series, score: pd.Series) -> float:
     positives = outcome.sum()
     return (score.rank()[outcome].sum() - positives * (positives + 1) / 2) / (positives * (~outcome).sum())
 
 
 def reported(output) -> dict:
-    lines = [json.loads(line) for file in output.glob("quality/*.json") for line in file.read_text().splitlines()]
-    return {line["scorer"]: line for line in lines}
+    return {line["scorer"]: line for line in exported(output / "quality")}
 
 
 def test_conversion_propensity_beats_the_users_own_rate(spark, folder, tmp_path):
@@ -59,7 +62,8 @@ def test_repeat_risk_beats_counting_campaigns(spark, folder, tmp_path):
     scored = queries.repeat_reminder_risk(spark, folder, output=str(tmp_path)).toPandas()
     sql = f"""
         SELECT lock_id, bool_or(sent_at >= {SPLIT} AND sent_at < {SPLIT} + INTERVAL 28 DAY) AS again,
-               count(DISTINCT campaign_id) FILTER (sent_at >= {SPLIT} - INTERVAL 84 DAY AND sent_at < {SPLIT}) AS baseline
+               count(DISTINCT campaign_id)
+                   FILTER (sent_at >= {SPLIT} - INTERVAL 84 DAY AND sent_at < {SPLIT}) AS baseline
         FROM {SENDS.name} GROUP BY lock_id HAVING min(sent_at) < {SPLIT}"""
     rows = scored.merge(run_sql(folder, sql).to_pandas(), how="outer", on="lock_id", validate="1:1")
     assert (rows.reminded_again == rows.again).all() and rows.risk.between(0, 1).all()
@@ -116,15 +120,16 @@ def test_later_and_undated_events_do_not_move_predictions(spark, odd_folder, tmp
         (delay, events.checks, relabelled, ["action_id", "predicted_days"]),
     ]
     for model, *inputs, columns in cases:
-        runs = (model.backtest(given, TRAINING_END, str(tmp_path / f"{columns[-1]}{n}")) for n, given in enumerate(inputs))
+        runs = (model.backtest(given, TRAINING_END, str(tmp_path / columns[-1])) for given in inputs)
         whole, blinded = ({row[:-1]: row[-1] for row in tuples(run, *columns)} for run in runs)
         assert whole and whole == pytest.approx(blinded)
 
 
-def test_segments_are_a_settled_clustering(spark, folder, tmp_path):
-    members = queries.engagement_segments(spark, folder, output=str(tmp_path)).toPandas()
+def test_segments_are_a_settled_clustering(spark, any_folder, tmp_path):
+    members = queries.engagement_segments(spark, any_folder, output=str(tmp_path)).toPandas()
     shares = "campaigns_clicked / campaigns_received AS click, campaigns_acted_upon / campaigns_received AS acted"
-    exact = run_sql(folder, f"SELECT user_id, {shares} FROM ({statement('user_engagement')}) WHERE campaigns_received > 0")
+    sql = f"SELECT user_id, {shares} FROM ({statement('user_engagement')}) WHERE campaigns_received > 0"
+    exact = run_sql(any_folder, sql)
     assert members.iloc[:, :3].sort_values("user_id").to_numpy() == pytest.approx(np.array(sorted(tuples(exact))))
 
     points = members[segments.SHARES].to_numpy()
@@ -147,9 +152,10 @@ def test_few_distinct_points_are_a_segment_each(spark):
 def test_campaign_effects_equal_the_updates_done_user_by_user(spark, odd_folder):
     pairs = [row for row in records(run_sql(odd_folder, statement("recipients"))) if row["campaign_id"] is not None]
     rows = pd.DataFrame(pairs).assign(effect=1.0)
+    share = rows.clicked.mean()
     for _ in range(10):
         by_user = rows.groupby("user_id")
-        rows["keenness"] = (by_user.clicked.transform("sum") + rows.clicked.mean()) / (1 + by_user.effect.transform("sum"))
+        rows["keenness"] = (by_user.clicked.transform("sum") + share) / (1 + by_user.effect.transform("sum"))
         by_campaign = rows.groupby("campaign_id")
         rows["effect"] = (by_campaign.clicked.transform("sum") + 1) / (1 + by_campaign.keenness.transform("sum"))
     expected = {
@@ -159,19 +165,20 @@ def test_campaign_effects_equal_the_updates_done_user_by_user(spark, odd_folder)
     assert {row[0]: row[1:] for row in tuples(queries.adjusted_campaign_effects(spark, odd_folder))} == expected
 
 
-def test_the_forecast_equals_a_chain_worked_out_in_python(spark, folder):
+def test_the_forecast_equals_a_chain_worked_out_in_python(spark, any_folder):
     paths = defaultdict(list)
     sql = f"FROM ({statement('recipients')}) WHERE campaign_id IS NOT NULL AND first_sent IS NOT NULL"
-    for row in records(run_sql(folder, f"{sql} ORDER BY first_sent, campaign_id")):
+    for row in records(run_sql(any_folder, f"{sql} ORDER BY first_sent, campaign_id")):
         paths[row["user_id"]].append("checked" if row["checked"] else "clicked" if row["clicked"] else "ignored")
     moves = Counter(move for path in paths.values() for move in pairwise(path))
     leaving = Counter(origin for origin, _ in moves.elements())
 
-    users, expected = Counter(path[-1] for path in paths.values()), {}
+    ends = Counter(path[-1] for path in paths.values())
+    users, expected = {state: ends[state] for state in leaving}, {}
     for step in range(9):
         expected |= {(step, state): count for state, count in users.items()}
         users = {to: sum(users[origin] * moves[origin, to] / leaving[origin] for origin in users) for to in users}
-    found = tuples(queries.engagement_state_forecast(spark, folder))
+    found = tuples(queries.engagement_state_forecast(spark, any_folder))
     assert {row[:2]: row[2] for row in found} == pytest.approx(expected)
 
 

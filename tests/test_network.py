@@ -46,7 +46,9 @@ def test_access_groups(spark, mappings):
 
 def test_device_identities(spark, mappings):
     dice = random.Random(9)
-    sends = [(n, None, dice.randrange(100, 180), 1, dice.choice(["", " ", f"t{dice.randrange(90)}"])) for n in range(90)]
+    sends = [
+        (n, None, dice.randrange(100, 180), 1, dice.choice(["", " ", f"t{dice.randrange(90)}"])) for n in range(90)
+    ]
     uses = {(row[2], row[-1]) for row in mappings + sends}
     expected = [describe(user, {use for use in uses if use[1]})[1] for user in {user for user, _ in uses}]
     found = device_identities(frame(spark, MAPPINGS, mappings), frame(spark, SENDS, sends))

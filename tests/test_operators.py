@@ -1,6 +1,7 @@
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 from hypothesis import given, strategies
@@ -13,6 +14,7 @@ from latchwork.operators.asof import asof_join
 from latchwork.operators.components import connected_components, link_by_shared
 from latchwork.operators.joins import flag_matches, lacking, lookup, matching
 from latchwork.operators.numbering import number_rows
+from latchwork.operators.spans import flag_events_within
 from latchwork.sources.scratch import materialize
 from tests.support import at, bag, final_plan, frame, records, settings, tuples
 
@@ -102,7 +104,8 @@ def test_thousands_of_cuts_make_no_larger_a_plan_than_a_few(spark):
 
 
 EVENTS = strategies.lists(
-    strategies.tuples(strategies.sampled_from([1, 1, 2, None]), strategies.sampled_from([0, 1, 2, 3, None])), max_size=25
+    strategies.tuples(strategies.sampled_from([1, 1, 2, None]), strategies.sampled_from([0, 1, 2, 3, None])),
+    max_size=25,
 )
 
 
@@ -121,8 +124,24 @@ def test_asof_join_equals_a_search_of_all_pairs(spark, asking, offered, forward,
     rows = frame(spark, "k bigint, asked timestamp, row_no bigint", dated(asking))
     events = frame(spark, "k bigint, happened timestamp, event_no bigint", dated(offered))
     with settings(spark, {ordered.PIECE_ROWS_SETTING: piece_rows}):
-        found = asof_join(rows, events, ["k"], "asked", ["happened", "event_no"], "match", forward)
-    assert sorted(tuples(found, "row_no", "match.event_no")) == [(n, nearest(*row)) for n, row in enumerate(asking)]
+        found = asof_join(rows, events, ["k"], "asked", ["happened", "event_no"], "match", forward, count_as="events")
+    sizes = Counter(key for key, _ in offered if key is not None)
+    expected = [(n, nearest(key, day), sizes[key]) for n, (key, day) in enumerate(asking)]
+    assert sorted(tuples(found, "row_no", "match.event_no", "events")) == expected
+
+
+def test_a_span_holds_an_event_exactly_if_a_search_of_all_pairs_finds_one(spark):
+    dice, length = random.Random(6), timedelta(hours=5)
+    times = [None, *(datetime(1970, 1, 1) + timedelta(hours=hour) for hour in range(-20, 20))]
+    offered = [(dice.choice([None, *range(12)]), dice.choice(times)) for _ in range(60)]
+    asking = list(product([None, *range(13)], times))
+
+    def holds_one(key, start):
+        return any(None not in (key, start, t) and k == key and start <= t < start + length for k, t in offered)
+
+    rows, events = (frame(spark, "k bigint, time timestamp", data) for data in (asking, offered * 2))
+    found = flag_events_within(rows, events, ["k"], F.col("time"), length, "time", "holds_one")
+    assert bag(found) == Counter((*row, holds_one(*row)) for row in asking)
 
 
 def test_a_long_shuffled_chain_is_one_component(spark):

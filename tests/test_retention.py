@@ -15,7 +15,7 @@ from latchwork.sources.store import Transaction, open_tables, read_history, read
 from latchwork.sources.tables import ARCHIVES, CAMPAIGNS, CHECKS, CLICKS, EVENT_TABLES, SENDS, USERS
 from latchwork.statements import statement
 from latchwork.tracking.loads import record_checks
-from tests.support import A, at, bag, fill, frame, run_sql, tuples
+from tests.support import A, at, bag, exported, fill, frame, run_sql, tuples
 
 
 def test_erasure_reaches_archives_quarantines_and_derived_tables(spark, store):
@@ -81,10 +81,10 @@ def test_an_archived_send_still_explains_a_late_check(spark, store):
 
 
 def test_long_histories_are_exported_whole_in_ordered_pages(spark, odd_folder, odd_rows, tmp_path):
-    exported = export_json(history_pages(open_tables(spark, odd_folder), page_entries=7), str(tmp_path / "out"))
-    assert bag(describe_histories(exported)) == bag(run_sql(odd_folder, statement("export_user_history")))
+    stored = export_json(history_pages(open_tables(spark, odd_folder), page_entries=7), str(tmp_path / "out"))
+    assert bag(describe_histories(stored)) == bag(run_sql(odd_folder, statement("export_user_history")))
 
-    pages = [json.loads(line) for file in tmp_path.glob("out/*.json") for line in file.read_bytes().splitlines()]
+    pages = exported(tmp_path / "out")
     for user, name, *_ in odd_rows[USERS]:
         own = sorted((page for page in pages if page["user_id"] == user), key=lambda page: page["page"])
         entries = [entry for page in own for entry in page["entries"]]

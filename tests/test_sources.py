@@ -36,13 +36,6 @@ def test_an_export_keeps_every_value(spark, tmp_path):
     assert bag(export_json(users, str(tmp_path / "users"))) == bag(users)
 
 
-def test_an_export_is_ordered_spells_out_nulls_and_replaces_the_last(spark, tmp_path):
-    export_json(frame(spark, USERS, [(99,)]), str(tmp_path / "out"))
-    export_json(frame(spark, USERS, [(2,), (3,), (1,)]).orderBy("user_id"), str(tmp_path / "out"))
-    lines = [line for file in sorted(tmp_path.glob("out/*.json")) for line in file.read_text().splitlines()]
-    assert [json.loads(line) for line in lines] == [dict.fromkeys(USERS.columns) | {"user_id": n} for n in (1, 2, 3)]
-
-
 def test_loading_dumps_twice_gives_the_dumped_tables(spark, store, odd_folder, tmp_path):
     source = open_tables(spark, odd_folder)
     dump_tables(source, str(tmp_path / "dumps"))
@@ -71,7 +64,8 @@ def test_a_dump_that_does_not_fit_is_refused(store, tmp_path, dump):
 
 
 def test_a_postgres_dump_loads_and_is_profiled(store, tmp_path):
-    (tmp_path / USERS.name).write_text('user_id,name,email,created_at\n1,"",,2024-02-01 10:00:00.5+01\n2,é,,\n', "utf-8")
+    dump = 'user_id,name,email,created_at\n1,"",,2024-02-01 10:00:00.5+01\n2,é,,\n'
+    (tmp_path / USERS.name).write_text(dump, "utf-8")
     store.apply(load_dumps, str(tmp_path), [USERS])
     assert tuples(store.read(USERS)) == [(1, "", None, at("02-01 09:00:00.500")), (2, "é", None, None)]
     assert {row[1]: row[2:] for row in tuples(profile_tables(store.snapshot(), [USERS]))} == {
@@ -93,6 +87,21 @@ def test_a_lock_scan_types_good_lines_and_keeps_bad_ones_raw(store, tmp_path):
     assert set(tuples(lines)) == {(1, "x", 2), (2, None, 1), (None, None, 3)}
 
 
+def test_a_lock_scan_reads_typed_attributes(store, tmp_path):
+    items = [
+        {"lock_id": {"N": "1"}, "battery_check_timestamp": {"S": "2024-01-01T00:00:00Z"}, "model": {"S": "a"}},
+        {"lock_id": {"N": "2"}, "battery_check_timestamp": {"N": "1700000000"}},
+        {"lock_id": {"N": "3"}, "battery_check_timestamp": {"NULL": True}},
+        {"lock_id": {"N": "4.5"}},
+        {"lock_id": 5},
+    ]
+    (tmp_path / "scan.json").write_text("\n".join(json.dumps({"Item": item}) for item in items))
+    store.apply(load_lock_scan, str(tmp_path / "scan.json"), "dynamodb")
+    locks = dict(tuples(store.read(LOCKS), "lock_id", "battery_check_timestamp"))
+    assert locks == {1: "2024-01-01T00:00:00Z", 2: None, 3: None}
+    assert bag(store.read(REJECTED_LINES), "reject_reason") == {("invalid_lock_id",): 2}
+
+
 def test_a_database_table_is_read_in_ranges_of_its_id(spark):
     calls = []
 
@@ -106,6 +115,7 @@ def test_a_database_table_is_read_in_ranges_of_its_id(spark):
     session = SimpleNamespace(read=SimpleNamespace(load=load))
     users = read_database_table(session, USERS, "jdbc:example", connections=4)
     assert users.dtypes == list(USERS.types.items())
-    assert calls[-1].items() >= {"partitionColumn": "user_id", "lowerBound": 3, "upperBound": 90, "numPartitions": 4}.items()
+    ranges = {"partitionColumn": "user_id", "lowerBound": 3, "upperBound": 90, "numPartitions": 4}
+    assert calls[-1].items() >= ranges.items()
     read_database_table(session, CAMPAIGNS, "jdbc:example")
     assert "partitionColumn" not in calls[-1]

@@ -7,7 +7,7 @@ import pytest
 from latchwork.named_queries import named_queries
 from latchwork.operators.ordered import PIECE_ROWS_SETTING
 from latchwork.statements import has_statement, statement
-from tests.support import bag, run_sql
+from tests.support import bag, planned, run_sql
 
 QUERIES = named_queries()
 
@@ -18,6 +18,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Asia/Kolkata",
 }
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,8 @@ def results(request, spark, folders):
         session = spark.newSession()
         for key, value in (AS_IF_LARGE if tables == "hostile" else {}).items():
             session.conf.set(key, value)
-        return QUERIES[name](session, folders[tables]).toArrow()
+        rows = QUERIES[name](session, folders[tables])
+        return rows.toArrow(), planned(rows)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -44,7 +46,8 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["ordinary", "hostile", "empty"])
 def test_query_runs_and_equals_its_statement(results, folders, tables, name):
-    found = results[tables, name].result()
+    found, plan = results[tables, name].result()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
     if has_statement(name):
         expected = run_sql(folders[tables], statement(name))
         assert found.column_names == expected.column_names

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from latchwork.sources import tables
 from latchwork.sources.ids import assign_ids, last_id
+from latchwork.sources.layout import REMOVED, empty
 from latchwork.sources.scratch import materialize, scratch_scope, shared_folder
-from latchwork.sources.store import REMOVED, ConcurrentChange, Store, Transaction, empty, open_tables, trial_store
+from latchwork.sources.store import ConcurrentChange, Store, Transaction, open_tables, trial_store
 from latchwork.sources.tables import CLICKS, SENDS, STALE_LOCKS, USERS
 from tests.support import A, B, bag, fill, frame, tuples
 
@@ -114,7 +115,7 @@ def test_ids_of_deleted_rows_are_not_used_again(spark, store):
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     lasting = materialize(spark.range(3))
-    with scratch_scope(spark):
+    with scratch_scope():
         file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
         assert file.exists() and file.is_relative_to(urlparse(shared_folder(spark)).path)
     assert not file.exists()
