@@ -12,23 +12,25 @@ from latchwork.operators.joins import stack
 # HyperLogLog sketches have 2^15 registers: at most 32 KB each, with a standard error of 0.6%.
 REGISTER_BITS = 15
 
-# Frequent-item sketches are merged in this many groups, so that no task receives one from every other.
+# Sketches are first merged in this many groups of tasks, so that no task receives one from every other.
 MERGE_GROUPS = 128
 
 
-def _user_sketch(column: str = "user_id") -> Column:
-    return F.hll_sketch_agg(column, REGISTER_BITS)
+def _merge_group() -> Column:
+    return F.spark_partition_id() % MERGE_GROUPS
+
+
+def _partial_sketches(rows: DataFrame, key: Column | str, *columns: str) -> DataFrame:
+    """For each `key` and merge group, the number of `rows` and a sketch of the distinct values in each of `columns`."""
+    sketches = (F.hll_sketch_agg(column, REGISTER_BITS).alias(column) for column in columns)
+    return rows.groupBy(key, _merge_group()).agg(F.count("*").alias("rows"), *sketches)
 
 
 def campaign_uniques(sends: DataFrame, clicks: DataFrame, checks: DataFrame) -> DataFrame:
     """Estimated users notified, clicking and checking per campaign and, under null, in all campaigns together."""
     sources = {"notified_users": sends, "clicking_users": clicks, "checking_users": checks}
-    sketches = (
-        stack(rows.select("campaign_id", F.col("user_id").alias(kind)) for kind, rows in sources.items())
-        .where(F.col("campaign_id").isNotNull())
-        .groupBy("campaign_id")
-        .agg(*(_user_sketch(kind).alias(kind) for kind in sources))
-    )
+    users = stack(rows.select("campaign_id", F.col("user_id").alias(kind)) for kind, rows in sources.items())
+    sketches = _partial_sketches(users.where(F.col("campaign_id").isNotNull()), "campaign_id", *sources)
     # Each campaign's sketches also count towards the overall row, which must exist even if there are none.
     scopes = sketches.withColumn("campaign_id", F.explode(F.array("campaign_id", F.lit(None))))
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(kind)).alias(kind) for kind in sources)
@@ -37,8 +39,9 @@ def campaign_uniques(sends: DataFrame, clicks: DataFrame, checks: DataFrame) ->
 
 def weekly_reach(sends: DataFrame) -> DataFrame:
     """One summary per week: its number of sends and a sketch of the `users` notified."""
-    weeks = sends.where(F.col("sent_at").isNotNull()).groupBy(F.date_trunc("week", "sent_at").alias("week_start"))
-    return weeks.agg(F.count("*").alias("send_count"), _user_sketch().alias("users"))
+    week = F.date_trunc("week", "sent_at").alias("week_start")
+    weeks = _partial_sketches(sends.where(F.col("sent_at").isNotNull()), week, "user_id").groupBy("week_start")
+    return weeks.agg(F.sum("rows").alias("send_count"), F.hll_union_agg("user_id").alias("users"))
 
 
 def reach_between(weeks: DataFrame, start: datetime, end: datetime) -> int:
@@ -63,9 +66,9 @@ def rolling_reach(weeks: DataFrame) -> DataFrame:
 def audience_overlap(sends: DataFrame) -> DataFrame:
     """Estimated users that every two campaigns share. Only sketches are compared, one for each campaign."""
     audiences = (
-        sends.where(F.col("campaign_id").isNotNull())
+        _partial_sketches(sends.where(F.col("campaign_id").isNotNull()), "campaign_id", "user_id")
         .groupBy("campaign_id")
-        .agg(_user_sketch().alias("users"))
+        .agg(F.hll_union_agg("user_id").alias("users"))
         .withColumn("place", F.row_number().over(Window.orderBy("campaign_id")))
     )
     first = audiences.toDF("campaign_a", "users_a", "place")
@@ -91,7 +94,7 @@ def heavy_addresses(clicks: DataFrame, share: float = 0.005) -> DataFrame:
     listed = ceil(20 / share)
     lists = (
         clicks.where(F.col("ip_address").isNotNull())
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy(_merge_group())
         .agg(F.expr(f"approx_top_k(ip_address, {listed}, {3 * listed})").alias("top"), F.count("*").alias("clicks"))
         .withColumn("all_clicks", F.sum("clicks").over(Window.partitionBy()))
     )

@@ -36,6 +36,9 @@ LAUNCH_SETTINGS = {
     "spark.speculation": "false",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Waves, micro-batches and iterations repeat their plans. These two let them share the code compiled for the first.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -52,7 +52,10 @@ def start_stream(
     mark = f"stream:{name}"
 
     def publish(change: Transaction, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= change.marks.get(mark, -1):
+        published = change.marks.get(mark, -1)
+        if batch_id < published:
+            raise RuntimeError(f"the store has batch {published} of stream {name}, but its checkpoint is at {batch_id}")
+        if batch_id == published:
             return
         before = {table: change.loads(table) for table in change.tables()}
         job(change, batch)

@@ -140,6 +140,15 @@ def test_a_long_stream_keeps_its_table_in_few_folders(spark, store, tmp_path, mo
     assert sorted(tuples(store.read(CLICKS, [A]), "id")) == [(click,) for click in range(6)]
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_input(spark, store, tmp_path):
+    store.apply(lambda change: change.marks.update({"stream:copy": 4}))
+    deliver(tmp_path, CLICKS, [(1, A, 5)])
+    (clicks,) = arrivals(spark, tmp_path, CLICKS)
+    query = runner.start_stream(store, "copy", clicks, lambda change, batch: change.append(CLICKS, batch))
+    with pytest.raises(StreamingQueryException, match="its checkpoint is at 0"):
+        query.awaitTermination()
+
+
 def test_a_new_cutoff_rebuilds_the_stale_set(spark, store, tmp_path):
     fill(store, {tables.LOCKS: [(1, "2024-02-20T00:00:00Z")]})
     document = json.dumps({"lock_id": 2, "battery_check_timestamp": "2024-02-21T00:00:00Z"})
