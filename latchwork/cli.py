@@ -58,6 +58,7 @@ UPKEEP = {
     "complete-campaigns": complete_running_campaigns,
     "prune-tokens": prune_dead_tokens,
     "archive": lambda change, as_of: retention.archive_campaigns(change, report_start(as_of)),
+    "compact": lambda change, _: retention.compact_tables(change),
 }
 
 # Each stream, with the function that starts it and the tables whose arriving files it reads.
@@ -201,6 +202,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     given = dict(setting.partition("=")[::2] for setting in args.set)
     if unknown := given.keys() - optional.keys():
         raise SystemExit(f"{args.kind} has no parameter {', '.join(unknown)}; it has {', '.join(optional) or 'none'}")
+    if "as_of" in optional:
+        given.setdefault("as_of", datetime.now(UTC).isoformat())
     rows = query(spark, args.store, **{name: _typed_like(optional[name].default, text) for name, text in given.items()})
     if args.save:
         rows.write.parquet(args.save)

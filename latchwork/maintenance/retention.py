@@ -103,6 +103,11 @@ def archive_campaigns(change: Transaction, created_before: datetime) -> None:
         raise VerificationError(f"the event tables had {expected} rows before archiving and would have {found} after")
 
 
+def compact_tables(change: Transaction, keep: int = 8) -> None:
+    """Merge all but the `keep` largest folders of every table. Streams do this for their own tables as they go."""
+    run_together(change.spark, [partial(change.compact, table, keep) for table in change.tables()])
+
+
 def describe_tiers(state: Snapshot) -> DataFrame:
     """Per event table and campaign: the `tier` that holds its rows, their number, users and range of ids."""
     rows = stack(

@@ -19,8 +19,8 @@ from latchwork.sources.tables import RECIPIENT
 
 # Nobody notices a message and taps it faster than this.
 INSTANT = timedelta(seconds=10)
-# A user with more sends than this in one campaign is always just after one, so their timing says nothing.
-MAX_TIMED_SENDS = 20
+# A user with this many sends in one campaign often clicks just after one by chance, so that is a signal of its own.
+BUSY_SENDS = 21
 # An address or agent acts like a scanner if it was instant for most of its users, and for at least this many.
 MIN_SCANNED_USERS = 3
 ROBOT_AGENT = r"(?i)bot\b|crawl|spider|scan|preview|fetch|probe|curl|wget|headless|python-"
@@ -28,6 +28,7 @@ ROBOT_AGENT = r"(?i)bot\b|crawl|spider|scan|preview|fetch|probe|curl|wget|headle
 # Each signal with how often it is expected in automated and in human clicks before any data is seen.
 SIGNALS = {
     "is_instant": (0.9, 0.01),
+    "is_instant_if_busy": (0.9, 0.3),
     "robot_agent": (0.6, 0.002),
     "scanner_address": (0.8, 0.005),
     "scanner_agent": (0.6, 0.005),
@@ -37,25 +38,30 @@ PRIOR_CLICKS = 50
 
 
 def click_signals(clicks: DataFrame, sends: DataFrame) -> DataFrame:
-    """Each click with the `SIGNALS` of automation. `is_instant` is null where timing cannot tell."""
+    """Each click with the `SIGNALS` of automation. One that does not apply to the click is null."""
     sources = {"address": F.xxhash64("ip_address"), "agent": F.xxhash64("user_agent")}
     robot_agent = F.coalesce(F.col("user_agent").rlike(ROBOT_AGENT), F.lit(False))
     narrow = clicks.withColumns({**sources, "robot_agent": robot_agent}).drop("ip_address", "user_agent")
-    timed = _with_timing(narrow, sends).select("id", *RECIPIENT, *sources, "robot_agent", "is_instant")
-    signals = timed = materialize(timed)
+    signals = timed = materialize(_with_timing(narrow, sends))
     for source in sources:
         signals = flag_matches(signals, _scanners(timed, source), [source], f"scanner_{source}")
     return signals.select(F.col("id").alias("click_id"), *RECIPIENT, *SIGNALS)
 
 
 def _with_timing(clicks: DataFrame, sends: DataFrame) -> DataFrame:
-    """Add `is_instant`: whether a send came at most `INSTANT` before the click; null without any earlier send."""
+    """Add whether a send came at most `INSTANT` before each click. That is unknown for a click before any send."""
     to_clickers = materialize(matching(sends.select(*RECIPIENT, "sent_at"), clicks, RECIPIENT))
     volumes = to_clickers.groupBy(*RECIPIENT).agg(F.count("*").alias("sends"), F.min("sent_at").alias("first_sent_at"))
     since, span = F.col("clicked_at") - F.lit(INSTANT), INSTANT + MICROSECOND
-    flagged = flag_events_within(clicks, to_clickers, RECIPIENT, since, span, "sent_at", "is_instant")
-    can_tell = (F.col("sends") <= MAX_TIMED_SENDS) & (F.col("first_sent_at") <= F.col("clicked_at"))
-    return lookup(flagged, volumes, RECIPIENT).withColumn("is_instant", F.when(can_tell, F.col("is_instant")))
+    flagged = flag_events_within(clicks, to_clickers, RECIPIENT, since, span, "sent_at", "just_sent")
+
+    just_sent = F.when(F.col("first_sent_at") <= F.col("clicked_at"), F.col("just_sent"))
+    is_busy = F.col("sends") >= BUSY_SENDS
+    return lookup(flagged, volumes, RECIPIENT).select(
+        *clicks.drop("clicked_at").columns,
+        F.when(~is_busy, just_sent).alias("is_instant"),
+        F.when(is_busy, just_sent).alias("is_instant_if_busy"),
+    )
 
 
 def _scanners(timed: DataFrame, source: str) -> DataFrame:

@@ -7,29 +7,26 @@ from latchwork.operators.joins import flag_matches, lookup
 from latchwork.sources.scratch import materialize
 from latchwork.sources.tables import RECIPIENT
 
+# Adaptive execution does not resize a cached table, so its partitions are sized by their rows.
+PARTITION_PAIRS = 2_000_000
+
 
 def adjusted_effects(sends: DataFrame, clicks: DataFrame, iterations: int = 10) -> DataFrame:
     """Fit `chance of a click = user's keenness * campaign's effect` by updating the two in turn.
 
-    Both are smoothed by one imaginary average observation. An effect of 1 is an ordinary campaign. Users who received
-    the same campaigns share the divisor of their keenness, so they are merged into one cohort before iterating.
+    Both are smoothed by one imaginary average observation. An effect of 1 is an ordinary campaign. The users stay where
+    they are throughout, so an iteration shuffles only one sum per task and campaign.
     """
     notified = sends.where(F.col("campaign_id").isNotNull()).select(*RECIPIENT).distinct()
     pairs = materialize(flag_matches(notified, clicks, RECIPIENT, "clicked"))
     counts = F.count("*").alias("notified_users"), F.count_if("clicked").alias("clicked_users")
     campaigns = materialize(pairs.groupBy("campaign_id").agg(*counts, F.lit(1.0).alias("effect")))
-    click_share = campaigns.agg(F.sum("clicked_users") / F.sum("notified_users")).first()[0] or 0.0
+    all_pairs, clicked_pairs = campaigns.agg(F.sum("notified_users"), F.sum("clicked_users")).first()
+    if not all_pairs:
+        return campaigns
 
-    exposures = (
-        pairs.groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("campaign_id")).alias("received"), F.count_if("clicked").alias("clicks"))
-        .groupBy("received")
-        .agg(F.min("user_id").alias("cohort"), F.sum(F.col("clicks") + click_share).alias("smoothed_clicks"))
-        .repartition("cohort")
-        .sortWithinPartitions("cohort")
-        .select("cohort", "smoothed_clicks", F.explode("received").alias("campaign_id"))
-        .persist()
-    )
+    partitions = max(pairs.sparkSession.sparkContext.defaultParallelism, all_pairs // PARTITION_PAIRS)
+    exposures = _cohort_exposures(pairs, clicked_pairs / all_pairs, partitions).persist()
     keenness = F.col("smoothed_clicks") / (1 + F.sum("effect").over(Window.partitionBy("cohort")))
     effect = (F.col("clicked_users") + 1) / (1 + F.sum("keenness"))
     try:
@@ -40,3 +37,19 @@ def adjusted_effects(sends: DataFrame, clicks: DataFrame, iterations: int = 10)
     finally:
         exposures.unpersist()
     return campaigns
+
+
+def _cohort_exposures(pairs: DataFrame, click_share: float, partitions: int) -> DataFrame:
+    """One row per cohort and campaign, where a cohort is all users who received the same campaigns.
+
+    They share the divisor of their keenness, so their clicks can be added up before iterating.
+    """
+    return (
+        pairs.groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("campaign_id")).alias("received"), F.count_if("clicked").alias("clicks"))
+        .groupBy("received")
+        .agg(F.min("user_id").alias("cohort"), F.sum(F.col("clicks") + click_share).alias("smoothed_clicks"))
+        .repartition(partitions, "cohort")
+        .sortWithinPartitions("cohort")
+        .select("cohort", "smoothed_clicks", F.explode("received").alias("campaign_id"))
+    )

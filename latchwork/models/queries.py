@@ -89,9 +89,13 @@ def detect_automated_clicks(spark: SparkSession, folder: str, output: str | None
     return automation.human_click_through(campaigns, scores)
 
 
-def reminder_uplift(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The battery checks of the last four weeks that reminders caused, overall and by users' earlier response."""
-    locks, export, mappings, *events = read_tables(
+def reminder_uplift(spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None) -> DataFrame:
+    """The checks that reminders caused in four weeks, by users' earlier response. Each user's part is stored."""
+    locks, export, mappings, *history = read_tables(
         spark, folder, tables.LOCKS, tables.LOCK_EXPORT, tables.MAPPINGS, *EVENT_TABLES
     )
-    return uplift.uplift_by_segment(uplift.study_locks(locks, export, mappings, Events(*events), as_of))
+    events = Events(*history)
+    study = materialize(uplift.study_locks(locks, export, mappings, events, as_of))
+    effect = uplift.estimate_effect(study)
+    save_table(tables.USER_UPLIFT, uplift.uplift_by_user(study, effect, events, as_of), output)
+    return uplift.uplift_by_segment(study, effect)

@@ -23,6 +23,7 @@ from latchwork.models.training import Events
 from latchwork.operators.joins import lookup, stack
 from latchwork.sources.lock_documents import parse_lock_documents
 from latchwork.sources.scratch import materialize
+from latchwork.sources.tables import ACCESS
 from latchwork.targeting.selection import has_usable_token
 
 STUDY_PERIOD = timedelta(days=28)
@@ -30,6 +31,8 @@ STUDY_PERIOD = timedelta(days=28)
 TOP_STRATUM = 3
 # What a user had done before the study, from least to most. A lock belongs to the segment of its keenest user.
 SEGMENTS = ("never_reminded", "ignored", "clicked", "checked")
+# Everyone's rate of answers weighs as much as this many locks of a user's own.
+PRIOR_LOCKS = 4
 
 
 class Effect(NamedTuple):
@@ -94,14 +97,12 @@ def _pooled_ratio(arms: Iterable[Row]) -> Effect:
     return Effect(uplift, sqrt(variance) / more_reminded)
 
 
-def uplift_by_segment(study: DataFrame) -> DataFrame:
+def uplift_by_segment(study: DataFrame, effect: Effect) -> DataFrame:
     """For the reminded locks of each segment and of 'all': the checks caused, the rest, and the uplift per lock.
 
     Unreachable users have no record of responding, so the experiment cannot be run within a segment. The caused checks
     are shared out in proportion to each segment's recorded answers instead.
     """
-    study = materialize(study)
-    effect = estimate_effect(study)
     reminded = study.where("reminded")
     all_locks, all_answered = reminded.agg(F.count("*"), F.count_if("answered")).first()
     answer_rate = F.col("answered_locks") / F.col("reminded_locks")
@@ -114,3 +115,31 @@ def uplift_by_segment(study: DataFrame) -> DataFrame:
         .withColumns({"uplift": uplift, "uplift_error": error, "caused_checks": uplift * F.col("reminded_locks")})
         .withColumn("organic_checks", F.col("checked_locks") - F.col("caused_checks"))
     )
+
+
+def uplift_by_user(study: DataFrame, effect: Effect, events: Events, as_of: datetime) -> DataFrame:
+    """Each reminded user's share of the `caused_checks`, and the `uplift` to expect of reminding them about a lock.
+
+    Shares follow the locks that a user answered for. The expectation draws that record towards everyone's, so one
+    ignored reminder does not write a user off.
+    """
+    start, yes = as_of - STUDY_PERIOD, F.lit(True)
+    reminded_locks = study.where("reminded")
+    facts = [
+        events.sends.where(within("sent_at", start, as_of)).select(*ACCESS, yes.alias("reminded")),
+        events.checks.where(within("checked_at", start, as_of)).select(*ACCESS, yes.alias("answered")),
+    ]
+    pairs = stack(facts).groupBy(*ACCESS).agg(*(F.bool_or(flag).alias(flag) for flag in ("reminded", "answered")))
+    users = materialize(
+        lookup(pairs.where("reminded"), reminded_locks.select("lock_id"), ["lock_id"], "left_semi")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("reminded_locks"), F.count("answered").alias("answered_locks"))
+    )
+    reminders, answers = users.agg(F.sum("reminded_locks"), F.sum("answered_locks")).first()
+    if effect.uplift is None or not answers:
+        return users.withColumns(dict.fromkeys(["caused_checks", "uplift"], F.lit(None).cast("double")))
+
+    per_answer = effect.uplift * reminded_locks.count() / answers
+    answered = F.col("answered_locks")
+    expected_rate = (answered + PRIOR_LOCKS * answers / reminders) / (F.col("reminded_locks") + PRIOR_LOCKS)
+    return users.withColumns({"caused_checks": per_answer * answered, "uplift": per_answer * expected_rate})

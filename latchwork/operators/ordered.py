@@ -116,7 +116,9 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """The same groups with one more column for each of `scans`."""
-        window = Window.partitionBy(*finest_first(self.keys), *([_PIECE] if self.is_cut else [])).orderBy(*self.order)
+        # With the flag among the window's keys, the summaries of a later scan need to redo only the hot groups.
+        piece = [_IS_HOT, _PIECE] if self.is_cut else []
+        window = Window.partitionBy(*finest_first(self.keys), *piece).orderBy(*self.order)
         result = self.pieces.withColumns({name: scan.inside(scan.value, window) for name, scan in scans.items()})
         if self.is_cut:
             combined = {name: scan.combine(F.col(name), F.col("_across")[name]) for name, scan in scans.items()}

@@ -42,6 +42,11 @@ LAUNCH_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those of `settings` for which the session has no value of its own."""
     for key, value in settings.items():
@@ -54,6 +59,9 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     prefer(spark, PREFERRED_SETTINGS)
+    if is_local(spark):
+        # A stream opens a state store for every partition, and Spark's default of 200 is meant for a cluster.
+        prefer(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
 

@@ -13,6 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latchwork.session import is_local
 from latchwork.sources.files import TemporaryFolder
 
 _run_folders: dict[tuple[str, str], TemporaryFolder] = {}
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 

@@ -157,6 +157,9 @@ SEND_HOURS = _define("send_hours", "user_id bigint, training_clicks bigint, send
 CLICK_SCORES = _define(
     "click_scores", "click_id bigint, campaign_id string, user_id bigint, automation_score double, is_automated boolean"
 )
+USER_UPLIFT = _define(
+    "user_uplift", "user_id bigint, reminded_locks bigint, answered_locks bigint, caused_checks double, uplift double"
+)
 SEGMENTS = _define("engagement_segments", "segment int, centre_click double, centre_check double, users bigint")
 
 _FUNNEL_COUNTS = """campaign_id string, total_clicks bigint, unique_clickers bigint, total_battery_checks bigint,

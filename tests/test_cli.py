@@ -25,6 +25,12 @@ def test_a_store_is_attached_used_and_reported_on(store, odd_folder, tmp_path, c
     main(["upkeep", "complete-campaigns", store.root])
     assert store.read(tables.CAMPAIGNS).where("status = 'running'").isEmpty()
 
+    main(["feed", store.root, str(tmp_path / "inbox")])
+    main(["stream", "activity", store.root, str(tmp_path / "inbox")])
+    main(["upkeep", "compact", store.root])
+    streamed = store.read(tables.HOURLY_ACTIVITY).groupBy().sum("click_count").first()[0]
+    assert streamed == store.read(tables.CLICKS).where("clicked_at IS NOT NULL").count()
+
     for kind, section in [("campaigns", "campaigns"), ("trends", "trends"), ("users", "engagement")]:
         main(["report", kind, store.root, str(tmp_path / kind), "--as-of", "2024-03-06"])
         assert [folder.name for folder in (tmp_path / kind).iterdir()] == [section]

@@ -210,7 +210,7 @@ def test_scanners_are_told_from_proxies_fleets_and_quick_people(spark):
     assert tuples(automation.human_click_through(campaigns, scored)) == [(A, 500, 399, 39, 360, 301, 79.8, 72)]
 
 
-def test_a_planted_uplift_is_found_although_only_neglected_locks_are_reminded(spark, tmp_path):
+def test_a_planted_uplift_is_found_although_only_neglected_locks_are_reminded(spark, store, tmp_path):
     either, tenths, fleet = (False, True), range(10), defaultdict(list)
     for lock, (reachable, neglected, keen, mood, habit) in enumerate(product(either, either, either, tenths, tenths)):
         reminded = reachable and neglected
@@ -222,9 +222,13 @@ def test_a_planted_uplift_is_found_although_only_neglected_locks_are_reminded(sp
         fleet[SENDS] += [(lock, A, lock, lock, "t", at("02-25"))] * reminded
         fleet[CHECKS] += [(lock, A, lock, lock, at("03-01"))] * answered
 
-    found = {row["segment"]: row for row in records(queries.reminder_uplift(spark, write_tables(tmp_path, fleet)))}
+    by_segment = queries.reminder_uplift(spark, write_tables(tmp_path, fleet), output=store.root)
+    found = {row["segment"]: row for row in records(by_segment)}
     planted = {"all": 0.3 * 0.8, "clicked": 0.5 * 0.8, "never_reminded": 0.1 * 0.8}
     assert {segment: row["uplift"] for segment, row in found.items()} == pytest.approx(planted)
     reachable_variance = (0.44 * 0.56 + 0.9 * 0.1) / 2 + 0.35**2
     assert found["all"]["uplift_error"] == pytest.approx(np.sqrt((reachable_variance + 0.55 * 0.45) / 400) / 0.5)
     assert sum(row["caused_checks"] for row in found.values()) == pytest.approx(2 * found["all"]["caused_checks"])
+
+    users = bag(store.read(tables.USER_UPLIFT).drop("user_id"))
+    assert users == {(1, 1, 0.8, 0.352): 60, (1, 0, 0, 0.192): 140}
