@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.rates import percent, ratio
 from latchwork.operators.joins import flag_matches, lookup, stack
 from latchwork.sources.tables import RECIPIENT
@@ -74,7 +75,7 @@ def engagement_summary(engagement: DataFrame) -> DataFrame:
 
 def ordered_funnel(sends: DataFrame, clicks: DataFrame, checks: DataFrame) -> DataFrame:
     """Per campaign: users notified, who then clicked, who then checked, and who checked without such a click."""
-    notified = recipients(sends, clicks.limit(0), checks).dropna(subset=["campaign_id", "first_sent_at"])
+    notified = recipients(sends, clicks.limit(0), checks).where(not_null("campaign_id", "first_sent_at"))
     clickers = (
         lookup(clicks.select(*RECIPIENT, "clicked_at"), notified, RECIPIENT, "inner")
         .where(F.col("clicked_at") >= F.col("first_sent_at"))
@@ -101,7 +102,7 @@ def platform(user_agent: Column) -> Column:
 def clicks_by_platform(clicks: DataFrame, checks: DataFrame) -> DataFrame:
     """Clicks and clickers per campaign and platform, and how many of the clickers also checked in that campaign."""
     clickers = (
-        clicks.where(F.col("campaign_id").isNotNull())
+        clicks.where(not_null("campaign_id"))
         .groupBy(*RECIPIENT, platform(F.col("user_agent")).alias("platform"))
         .count()
     )
@@ -122,9 +123,9 @@ def signup_cohort_activity(users: DataFrame, sends: DataFrame, clicks: DataFrame
     events = stack(
         rows.select("user_id", F.trunc(time, "month").alias("activity_month"), F.lit(1).alias(kind))
         for kind, (rows, time) in sources.items()
-    ).dropna(subset=["activity_month"])
+    ).where(not_null("activity_month"))
     user_months = events.groupBy("user_id", "activity_month").agg(*(F.max(kind).alias(kind) for kind in sources))
-    cohorts = users.select("user_id", F.trunc("created_at", "month").alias("cohort_month")).dropna()
+    cohorts = users.where(not_null("created_at")).withColumn("cohort_month", F.trunc("created_at", "month"))
     activity = (
         user_months.join(cohorts, "user_id")
         .groupBy("cohort_month", "activity_month")
@@ -144,7 +145,8 @@ def rolling_active_responders(clicks: DataFrame, checks: DataFrame, spans: Seque
         for events, time in ((clicks, "clicked_at"), (checks, "checked_at"))
     )
     until_next = F.datediff(F.lead("day").over(Window.partitionBy("user_id").orderBy("day")), "day")
-    stretches = days.dropna().distinct().select("day", F.least(until_next, F.lit(max(spans))).alias("length"))
+    active = days.where(not_null("user_id", "day")).distinct()
+    stretches = active.select("day", F.least(until_next, F.lit(max(spans))).alias("length"))
     users = (F.sum(F.when(F.col("age") < span, F.col("count"))).alias(f"users_{span}d") for span in spans)
     return (
         stretches.groupBy("day", "length")

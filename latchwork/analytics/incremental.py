@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.analytics.funnel import FUNNEL_COUNTS, responders, with_funnel
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import instant
 from latchwork.operators.joins import stack
 from latchwork.sources.scratch import materialize
@@ -22,7 +23,7 @@ def refresh_funnel(change: Transaction, load_name: str, clicks: DataFrame, check
     mark = f"funnel_load:{load_name}"
     if change.marks.get(mark):
         return
-    arrived = responders(clicks, checks).where(F.col("campaign_id").isNotNull())
+    arrived = responders(clicks, checks).where(not_null("campaign_id"))
     touched = campaigns_named(arrived) if FUNNEL_MEMBERS in change.tables() else None
     counted = change.read(FUNNEL_MEMBERS, touched).groupBy(*RECIPIENT).agg(
         F.bool_or("clicked").alias("clicked"), F.bool_or("checked").alias("checked")

@@ -7,6 +7,7 @@ user and lock, or the campaigns of one lock, so none holds more rows than there
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.rates import percent
 from latchwork.operators.joins import flag_matches, lookup, stack
 from latchwork.sources.tables import ACCESS, MESSAGE, RECIPIENT
@@ -20,21 +21,22 @@ def _in_order() -> WindowSpec:
 
 def reminders(sends: DataFrame) -> DataFrame:
     """Each dated reminder, with `reminded_at`, the time of its first send."""
-    return sends.dropna(subset=["campaign_id", "sent_at"]).groupBy(*MESSAGE).agg(F.min("sent_at").alias("reminded_at"))
+    dated = sends.where(not_null("campaign_id", "sent_at"))
+    return dated.groupBy(*MESSAGE).agg(F.min("sent_at").alias("reminded_at"))
 
 
 def checked_reminders(sends: DataFrame, checks: DataFrame) -> DataFrame:
     """`reminders` with whether they were `checked`, at any time or undated, and the `first_checked_at` if known."""
     events = stack([sends, checks.withColumn("is_check", F.lit(True))])
     return (
-        events.where(F.col("campaign_id").isNotNull())
+        events.where(not_null("campaign_id"))
         .groupBy(*MESSAGE)
         .agg(
             F.min("sent_at").alias("reminded_at"),
             (F.count("is_check") > 0).alias("checked"),
             F.min("checked_at").alias("first_checked_at"),
         )
-        .where(F.col("reminded_at").isNotNull())
+        .where(not_null("reminded_at"))
     )
 
 
@@ -71,7 +73,7 @@ def ignored_reminder_streaks(sends: DataFrame, checks: DataFrame) -> DataFrame:
 
 def audience_churn(campaigns: DataFrame, sends: DataFrame) -> DataFrame:
     """Each campaign's locks that are carried over from the run before, back after a break, new, or gone."""
-    dated = campaigns.select("campaign_id", "created_at").dropna()
+    dated = campaigns.select("campaign_id", "created_at").where(not_null("created_at"))
     run_order = ["created_at", "campaign_id"]
     moves = (
         lookup(sends.select(*_CASE).distinct(), dated, ["campaign_id"], "inner")
@@ -103,7 +105,7 @@ def shared_lock_response(sends: DataFrame, checks: DataFrame) -> DataFrame:
     yes = F.lit(True)
     people = (
         stack([sends.select(*MESSAGE, yes.alias("reminded")), checks.select(*MESSAGE, yes.alias("checked"))])
-        .where(F.col("campaign_id").isNotNull())
+        .where(not_null("campaign_id"))
         .groupBy(*MESSAGE)
         .agg(F.max("reminded").alias("reminded"), F.max("checked").alias("checked"))
     )
@@ -122,7 +124,7 @@ def shared_lock_response(sends: DataFrame, checks: DataFrame) -> DataFrame:
 
 def top_unresponsive_users(sends: DataFrame, checks: DataFrame, top: int = 10) -> DataFrame:
     """Each campaign's `top` users by the number of their reminded locks that nobody checked."""
-    messages = sends.where(F.col("campaign_id").isNotNull()).select(*MESSAGE).distinct()
+    messages = sends.where(not_null("campaign_id")).select(*MESSAGE).distinct()
     # Spark applies the rank limit in every task before the shuffle, so no task receives a whole campaign.
     rank = F.row_number().over(Window.partitionBy("campaign_id").orderBy(F.desc("unchecked_locks"), "user_id"))
     return (

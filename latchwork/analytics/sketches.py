@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import micros, within
 from latchwork.operators.joins import stack
 
@@ -30,7 +31,7 @@ def campaign_uniques(sends: DataFrame, clicks: DataFrame, checks: DataFrame) ->
     """Estimated users notified, clicking and checking per campaign and, under null, in all campaigns together."""
     sources = {"notified_users": sends, "clicking_users": clicks, "checking_users": checks}
     users = stack(rows.select("campaign_id", F.col("user_id").alias(kind)) for kind, rows in sources.items())
-    sketches = _partial_sketches(users.where(F.col("campaign_id").isNotNull()), "campaign_id", *sources)
+    sketches = _partial_sketches(users.where(not_null("campaign_id")), "campaign_id", *sources)
     # Each campaign's sketches also count towards the overall row, which must exist even if there are none.
     scopes = sketches.withColumn("campaign_id", F.explode(F.array("campaign_id", F.lit(None))))
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(kind)).alias(kind) for kind in sources)
@@ -40,7 +41,7 @@ def campaign_uniques(sends: DataFrame, clicks: DataFrame, checks: DataFrame) ->
 def weekly_reach(sends: DataFrame) -> DataFrame:
     """One summary per week: its number of sends and a sketch of the `users` notified."""
     week = F.date_trunc("week", "sent_at").alias("week_start")
-    weeks = _partial_sketches(sends.where(F.col("sent_at").isNotNull()), week, "user_id").groupBy("week_start")
+    weeks = _partial_sketches(sends.where(not_null("sent_at")), week, "user_id").groupBy("week_start")
     return weeks.agg(F.sum("rows").alias("send_count"), F.hll_union_agg("user_id").alias("users"))
 
 
@@ -66,7 +67,7 @@ def rolling_reach(weeks: DataFrame) -> DataFrame:
 def audience_overlap(sends: DataFrame) -> DataFrame:
     """Estimated users that every two campaigns share. Only sketches are compared, one for each campaign."""
     audiences = (
-        _partial_sketches(sends.where(F.col("campaign_id").isNotNull()), "campaign_id", "user_id")
+        _partial_sketches(sends.where(not_null("campaign_id")), "campaign_id", "user_id")
         .groupBy("campaign_id")
         .agg(F.hll_union_agg("user_id").alias("users"))
         .withColumn("place", F.row_number().over(Window.orderBy("campaign_id")))
@@ -93,7 +94,7 @@ def heavy_addresses(clicks: DataFrame, share: float = 0.005) -> DataFrame:
     """
     listed = ceil(20 / share)
     lists = (
-        clicks.where(F.col("ip_address").isNotNull())
+        clicks.where(not_null("ip_address"))
         .groupBy(_merge_group())
         .agg(F.expr(f"approx_top_k(ip_address, {listed}, {3 * listed})").alias("top"), F.count("*").alias("clicks"))
         .withColumn("all_clicks", F.sum("clicks").over(Window.partitionBy()))

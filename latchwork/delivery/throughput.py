@@ -2,74 +2,44 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latchwork.functions.instants import elapsed, period_no
-from latchwork.operators.joins import lookup
-from latchwork.sources.scratch import materialize
+from latchwork.functions.evaluation import not_null
+from latchwork.functions.instants import elapsed
+from latchwork.operators.ordered import earlier_max, ordered_groups, running_min, running_sum
 
 PEAK_SPAN = timedelta(minutes=1)
 JOB_LIMIT = timedelta(seconds=900)
 
-# A campaign is sorted in slices of this length, each by itself, so no task sees more than a few seconds of it.
-SLICE = timedelta(seconds=2)
-
 _MILLISECOND = timedelta(milliseconds=1)
 
 
 def send_throughput(sends: DataFrame, job_limit: timedelta = JOB_LIMIT) -> DataFrame:
     """Per campaign: its sends, its busiest minute, its longest stall and the sends later than `job_limit` into it.
 
-    Each send raises a level by one and lowers it again a minute later; the busiest minute is the highest level.
+    Each send raises a level by one and lowers it again a minute later; the busiest minute is the highest level. At one
+    instant the level falls before it rises, because a minute includes its start but not its end.
     """
-    dated = sends.select("campaign_id", "sent_at").dropna()
-    spans = materialize(
-        dated.groupBy("campaign_id").agg(
-            F.count("*").alias("send_count"),
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
-        )
+    is_send, moment, sent_at = F.col("step") > 0, F.col("moment"), F.col("sent_at")
+    steps = (
+        sends.where(not_null("campaign_id", "sent_at"))
+        .withColumn("step", F.explode(F.lit([1, -1])))
+        .withColumn("moment", F.when(is_send, sent_at).otherwise(sent_at + F.lit(PEAK_SPAN)))
+        .select("campaign_id", "moment", "step", "id")
     )
-    deadlines = spans.select("campaign_id", (F.col("first_sent_at") + F.lit(job_limit)).alias("deadline"))
-    instants = lookup(dated.groupBy("campaign_id", "sent_at").count(), deadlines, ["campaign_id"])
-    sent_at, count = F.col("sent_at"), F.col("count")
-    rise = F.struct(sent_at.alias("moment"), count.alias("step"))
-    fall = F.struct((sent_at + F.lit(PEAK_SPAN)).alias("moment"), (-count).alias("step"))
-    is_late = (sent_at > F.col("deadline")).alias("is_late")
-    slices = _summarise_slices(instants.select("campaign_id", is_late, F.inline(F.array(rise, fall))))
-
-    earlier = Window.partitionBy("campaign_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    level_before = F.coalesce(F.sum("step").over(earlier), F.lit(0))
-    gap_before = elapsed(F.max("last_send").over(earlier), "first_send", _MILLISECOND)
-    figures = (
-        slices.withColumns({"peak": F.col("peak") + level_before, "gap": F.greatest("gap", gap_before)})
-        .groupBy("campaign_id")
-        .agg(
-            F.max("peak").alias("peak_per_minute"),
-            F.max("gap").alias("longest_gap_ms"),
-            F.sum("overrun").alias("overrun_count"),
-        )
+    levels = ordered_groups(steps, ["campaign_id"], ["moment", "step", "id"]).scan(
+        level=running_sum(F.col("step")), start=running_min(moment), send_before=earlier_max(F.when(is_send, moment))
     )
-    return spans.join(figures, "campaign_id")
-
-
-def _summarise_slices(moments: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("slice", "campaign_id").orderBy("moment", "step")
-    is_send = F.col("step") > 0
-    send_time = F.when(is_send, F.col("moment"))
-    send_before = F.max(send_time).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    level = F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        moments.withColumn("slice", period_no("moment", SLICE))
-        .withColumns({"level": level, "gap": elapsed(send_before, send_time, _MILLISECOND)})
-        .groupBy("campaign_id", "slice")
+        levels.rows.where(is_send)
+        .groupBy("campaign_id")
         .agg(
-            F.sum("step").alias("step"),
-            F.max("level").alias("peak"),
-            F.max("gap").alias("gap"),
-            F.min(send_time).alias("first_send"),
-            F.max(send_time).alias("last_send"),
-            F.sum(F.when(is_send & F.col("is_late"), F.col("step")).otherwise(0)).alias("overrun"),
+            F.count("*").alias("send_count"),
+            F.min(moment).alias("first_sent_at"),
+            F.max(moment).alias("last_sent_at"),
+            F.max("level").alias("peak_per_minute"),
+            F.max(elapsed("send_before", moment, _MILLISECOND)).alias("longest_gap_ms"),
+            F.count_if(moment > F.col("start") + F.lit(job_limit)).alias("overrun_count"),
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.delivery.receipts import dead_tokens
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import instant
 from latchwork.operators.joins import lookup
 from latchwork.operators.ordered import following, group_size, ordered_groups, position, previous
@@ -33,7 +34,7 @@ def token_history(sends: DataFrame) -> DataFrame:
 
     A run starts where the token differs from that of the send before, and ends where the next run starts.
     """
-    dated = sends.where(F.col("sent_at").isNotNull()).select(*ACCESS, "sent_at", "id", "fcm_id")
+    dated = sends.where(not_null("sent_at")).select(*ACCESS, "sent_at", "id", "fcm_id")
     run_starts = (
         ordered_groups(dated, ACCESS, ["sent_at", "id"])
         .scan(before=previous("fcm_id"), send_no=position(), sends=group_size())

@@ -1,9 +1,17 @@
-"""Keeping costly expressions from being evaluated more than once per row."""
+"""Forms of filters and projections that the optimizer evaluates in the right place."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def not_null(*columns: str) -> Column:
+    """Whether none of `columns` is null. Unlike `dropna`, this filter is pushed down to the scan."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
     """Add `columns` through a generator. A later filter cannot move below it and compute them anew for each term."""
     return rows.select("*", F.inline(F.array(F.struct(*columns))))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.defaults import THRESHOLD_DAYS
-from latchwork.functions.evaluation import computed_once
+from latchwork.functions.evaluation import computed_once, not_null
 from latchwork.functions.instants import instant, parse_instant
 from latchwork.functions.json_fields import JsonField, with_json_fields
 from latchwork.maintenance.changes import queued
@@ -30,7 +30,7 @@ def orphans(children: Mapping[Table, DataFrame], parent: DataFrame, key: str) ->
         rows.select(F.lit(table.name).alias("child_table"), F.col(table.id_column).alias("row_id"), key)
         for table, rows in children.items()
     )
-    return lookup(uses.dropna(subset=[key]), parent.select(key), [key], "left_anti").select(
+    return lookup(uses.where(not_null(key)), parent.select(key), [key], "left_anti").select(
         "child_table", "row_id", F.lit(key).alias("key_column"), F.col(key).cast("string").alias("missing_value")
     )
 
@@ -45,7 +45,7 @@ def foreign_key_violations(source: Tables) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of `key` that occur more than once, as text. A key that holds a null collides with nothing."""
-    counts = rows.select(*key).dropna().groupBy(*key).agg(F.count("*").alias("row_count"))
+    counts = rows.where(not_null(*key)).groupBy(*key).agg(F.count("*").alias("row_count"))
     return counts.where(F.col("row_count") > 1).select(F.concat_ws(":", *key).alias("key_value"), "row_count")
 
 
@@ -70,7 +70,7 @@ def unique_violations(source: Tables, writes: DataFrame) -> DataFrame:
 
 def reconcile_campaign_totals(campaigns: DataFrame, sends: DataFrame) -> DataFrame:
     """Each campaign's stored `total_sent`, on which all rates rest, beside the messages in its send log."""
-    logged = sends.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
+    logged = sends.where(not_null("campaign_id")).groupBy("campaign_id").agg(
         F.count("*").alias("log_rows"), F.count_distinct("user_id", "lock_id").alias("logged_messages")
     )
     listed = campaigns.select("campaign_id", "total_sent", F.lit(True).alias("listed"))
@@ -96,7 +96,7 @@ def audit_response_lags(checks: DataFrame, sends: DataFrame) -> DataFrame:
     return (
         attribute_checks(stored, sends, "checked_at")
         .select("action_id", "stored_days", expected.alias("expected_days"), finding.alias("finding"))
-        .dropna(subset=["finding"])
+        .where(not_null("finding"))
     )
 
 
@@ -115,4 +115,4 @@ def audit_lock_timestamps(locks: DataFrame, as_of: datetime, threshold_days: int
         F.coalesce(is_stale(as_of, threshold_days), F.lit(False)).alias("stale_as_text"),
         parse_instant(F.col("battery_check_timestamp")).alias("checked_at"),
     )
-    return readings.withColumn("finding", finding).dropna(subset=["finding"]).distinct()
+    return readings.withColumn("finding", finding).where(not_null("finding")).distinct()

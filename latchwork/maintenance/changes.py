@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.maintenance.conform import MAPPING_RULES, NULL_VALUE, SEND_RULES, USER_RULES, conform
 from latchwork.operators.joins import flag_members, lacking, lookup, matching, stack
 from latchwork.sources import tables
@@ -100,7 +101,7 @@ def import_users(change: Transaction, writes: DataFrame) -> None:
     claims = stack([signups.where(_ACCEPTED).select("email", "write_id"), change.read(tables.USERS).select("email")])
     # An address that a stored user has goes to nobody; any other to the first valid sign-up that names it.
     winner = F.when(F.count("*") == F.count("write_id"), F.min("write_id"))
-    owners = claims.dropna(subset=["email"]).groupBy("email").agg(winner.alias("owner"))
+    owners = claims.where(not_null("email")).groupBy("email").agg(winner.alias("owner"))
     is_taken = F.col("email").isNotNull() & ~F.col("owner").eqNullSafe(F.col("write_id"))
     reason = F.when(F.expr(_REJECTED), "invalid").when(is_taken, "duplicate_email")
     SIGNUP_INTAKE.settle(change, lookup(signups, owners, ["email"]).withColumn("reject_reason", reason))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.delivery.campaigns import COMPLETED, FAILED
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import instant
 from latchwork.maintenance.audits import with_signup_email
 from latchwork.maintenance.changes import queued
@@ -46,7 +47,7 @@ def erase_users(change: Transaction, users: DataFrame) -> None:
 
     The earlier files remain on disk until the folders that `Store.superseded` lists are deleted.
     """
-    erased = materialize(users.select("user_id").dropna().distinct())
+    erased = materialize(users.select("user_id").where(not_null("user_id")).distinct())
     if erased.isEmpty():
         return
     naming_users = [table for table in change.tables() if "user_id" in table.columns]

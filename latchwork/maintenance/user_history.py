@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.operators.joins import stack
 from latchwork.operators.ordered import ordered_groups, position, running_max
 from latchwork.sources.store import Tables, read_history
@@ -84,7 +85,7 @@ def describe_histories(pages: DataFrame) -> DataFrame:
             F.max(F.when(is_own, F.col("outline"))).alias("outline"),
             F.max(F.when(~is_own, F.col("outline.last_kind"))).alias("kind_before"),
         )
-        .where(F.col("outline").isNotNull())
+        .where(not_null("outline"))
         .select("user_id", "page", "kind_before", "outline.*")
     )
     return linked.groupBy("user_id").agg(

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import MICROSECOND
 from latchwork.functions.rates import response_rate
 from latchwork.operators.joins import flag_matches, lookup, matching
@@ -66,7 +67,7 @@ def _with_timing(clicks: DataFrame, sends: DataFrame) -> DataFrame:
 
 def _scanners(timed: DataFrame, source: str) -> DataFrame:
     """Counting users rather than clicks keeps a shared proxy, or one quick person, from looking like a scanner."""
-    users = timed.dropna(subset=["is_instant"]).groupBy(source, "user_id").agg(F.max("is_instant").alias("is_instant"))
+    users = timed.where(not_null("is_instant")).groupBy(source, "user_id").agg(F.max("is_instant").alias("is_instant"))
     tallies = users.groupBy(source).agg(F.count_if("is_instant").alias("instant"), F.count("*").alias("users"))
     return tallies.where((F.col("instant") >= MIN_SCANNED_USERS) & (2 * F.col("instant") > F.col("users")))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.operators.joins import flag_matches, lookup
 from latchwork.sources.scratch import materialize
 from latchwork.sources.tables import RECIPIENT
@@ -17,7 +18,7 @@ def adjusted_effects(sends: DataFrame, clicks: DataFrame, iterations: int = 10)
     Both are smoothed by one imaginary average observation. An effect of 1 is an ordinary campaign. The users stay where
     they are throughout, so an iteration shuffles only one sum per task and campaign.
     """
-    notified = sends.where(F.col("campaign_id").isNotNull()).select(*RECIPIENT).distinct()
+    notified = sends.where(not_null("campaign_id")).select(*RECIPIENT).distinct()
     pairs = materialize(flag_matches(notified, clicks, RECIPIENT, "clicked"))
     counts = F.count("*").alias("notified_users"), F.count_if("clicked").alias("clicked_users")
     campaigns = materialize(pairs.groupBy("campaign_id").agg(*counts, F.lit(1.0).alias("effect")))

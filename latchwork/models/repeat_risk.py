@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import instant
 from latchwork.models import training
 from latchwork.models.training import Events
@@ -55,7 +56,7 @@ def _locks_at(events: Events, moments: Sequence[datetime]) -> DataFrame:
         .groupBy("lock_id")
         .agg(F.array(*per_lock).alias("records"))
         .select("lock_id", F.inline("records"))
-        .where(F.col("campaigns").isNotNull())
+        .where(not_null("campaigns"))
     )
 
 

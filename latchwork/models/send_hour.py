@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import instant
 
 HOURS = 24
@@ -15,7 +16,7 @@ PRIOR_CLICKS = 6
 
 
 def _hourly_clicks(clicks: DataFrame) -> DataFrame:
-    return clicks.where(F.col("user_id").isNotNull()).groupBy("user_id", F.hour("clicked_at").alias("hour")).count()
+    return clicks.where(not_null("user_id")).groupBy("user_id", F.hour("clicked_at").alias("hour")).count()
 
 
 def learn_send_hours(clicks: DataFrame, until: datetime) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latchwork.analytics.engagement import recipients
+from latchwork.functions.evaluation import not_null
 
 STATES = ("checked", "clicked", "ignored")
 
@@ -16,7 +17,7 @@ def state_moves(sends: DataFrame, clicks: DataFrame, checks: DataFrame) -> DataF
     campaigns_in_order = Window.partitionBy("user_id").orderBy("first_sent_at", "campaign_id")
     return (
         recipients(sends, clicks, checks)
-        .dropna(subset=["campaign_id", "first_sent_at"])
+        .where(not_null("campaign_id", "first_sent_at"))
         .select(state.alias("state"), F.lead(state).over(campaigns_in_order).alias("next_state"))
         .groupBy("state", "next_state")
         .count()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.operators.components import connected_components, link_by_shared, with_component
 from latchwork.operators.joins import lookup, stack
 from latchwork.sources.scratch import materialize
@@ -11,7 +12,7 @@ from latchwork.targeting.selection import has_usable_token
 
 def _groups(holdings: DataFrame, thing: str) -> DataFrame:
     """Each user in `holdings` with their `group`, and its numbers of `users`, `things` and `reachable` users."""
-    held = holdings.dropna(subset=[thing])
+    held = holdings.where(not_null(thing))
     components = connected_components(link_by_shared(held, "user_id", thing))
     # All holders of a thing are in one group, so crediting it to one of them counts it exactly once.
     credits = held.groupBy(thing).agg(F.min("user_id").alias("user_id")).select("user_id", F.lit(1).alias("credit"))

@@ -61,9 +61,14 @@ def _neighbour(columns: Sequence[str], shift: Callable[[Column], Column], edge:
     return Scan(F.struct(*columns), shifted, edge, shifted, F.coalesce)
 
 
+def running_sum(value: Column) -> Scan:
+    """The sum of `value`, which must not be null, up to and including the row."""
+    return _running(value, F.sum, lambda inside, before: inside + F.coalesce(before, F.lit(0)))
+
+
 def position() -> Scan:
     """The row's number in its group, from 1."""
-    return _running(F.lit(1), F.sum, lambda inside, before: inside + F.coalesce(before, F.lit(0)))
+    return running_sum(F.lit(1))
 
 
 def running_max(value: Column) -> Scan:
@@ -71,6 +76,11 @@ def running_max(value: Column) -> Scan:
     return _running(value, F.max, F.greatest)
 
 
+def earlier_max(value: Column) -> Scan:
+    """The greatest non-null `value` before the row."""
+    return replace(running_max(value), inside=_up_to(F.max, -1))
+
+
 def running_min(value: Column) -> Scan:
     """The least non-null `value` up to and including the row."""
     return _running(value, F.min, F.least)

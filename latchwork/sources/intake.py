@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.operators.joins import stack
 from latchwork.sources.ids import assign_ids
 from latchwork.sources.store import Snapshot, Transaction, read_history
@@ -53,7 +54,7 @@ class Intake:
         numbered = assign_ids(change, self.target, rows, [F.col("raw").isNotNull(), self.key])
         if numbered is not None:
             accepted = numbered.where(F.col("raw").isNull())
-            rejected = numbered.where(F.col("raw").isNotNull()).select("raw.*")
+            rejected = numbered.where(not_null("raw")).select("raw.*")
             change.write(append={self.target: accepted, self.ledger: accepted, self.quarantine: rejected})
 
     def accepted(self, state: Snapshot) -> DataFrame:

@@ -16,6 +16,7 @@ from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latchwork.functions.evaluation import not_null
 from latchwork.session import configure, run_together
 from latchwork.sources import layout
 from latchwork.sources.files import Location
@@ -254,7 +255,7 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 def campaigns_named(rows: DataFrame) -> list[str] | None:
     """The campaigns of `rows`, to read only those of another table; None, meaning all, if they are too many."""
-    named = rows.select("campaign_id").dropna().distinct().take(MAX_NAMED_CAMPAIGNS + 1)
+    named = rows.select("campaign_id").where(not_null("campaign_id")).distinct().take(MAX_NAMED_CAMPAIGNS + 1)
     return [row.campaign_id for row in named] if len(named) <= MAX_NAMED_CAMPAIGNS else None
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latchwork.analytics.response import WEEK_LAG
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import instant
 from latchwork.operators.joins import matching, stack
 from latchwork.operators.spans import flag_events_within
@@ -26,7 +27,7 @@ def start_follow_ups(store: Store, sends: DataFrame, checks: DataFrame, every: s
             checks.select(*MESSAGE, F.col("checked_at").alias("time")),
         ]
     )
-    return start_stream(store, OPEN_SENDS.name, events.dropna(subset=["campaign_id", "time"]), _match_events, every)
+    return start_stream(store, OPEN_SENDS.name, events.where(not_null("campaign_id", "time")), _match_events, every)
 
 
 def overdue_sends(open_sends: DataFrame, as_of: datetime) -> DataFrame:
@@ -37,7 +38,7 @@ def overdue_sends(open_sends: DataFrame, as_of: datetime) -> DataFrame:
 
 def _match_events(change: Transaction, events: DataFrame) -> None:
     """Add the new sends that no check so far answers, and remove the open ones that a new check does."""
-    new_sends = events.where(F.col("log_id").isNotNull()).withColumnRenamed("time", "sent_at")
+    new_sends = events.where(not_null("log_id")).withColumnRenamed("time", "sent_at")
     new_checks = events.where(F.col("log_id").isNull()).select(*MESSAGE, F.col("time").alias("checked_at"))
 
     in_reach = time_range(events, "time", margin=ANSWER_TIME)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latchwork.analytics.funnel import responses, with_funnel
+from latchwork.functions.evaluation import not_null
 from latchwork.operators.joins import stack
 from latchwork.sources import tables
 from latchwork.sources.store import Snapshot, Store, Transaction
@@ -46,7 +47,7 @@ def running_counts(
         distinct: By name, the values whose distinct number is wanted. They share one type, and null is not counted.
     """
     values = events.select(*keys, F.posexplode(F.array(*distinct.values())).alias("_counter", "_value"))
-    firsts = first_appearances(values.where(F.col("_value").isNotNull()))
+    firsts = first_appearances(values.where(not_null("_value")))
     return stack([events, firsts]).groupBy(*keys).agg(
         *(total.alias(name) for name, total in totals.items()),
         *(F.count_if(F.col("_counter") == index).alias(name) for index, name in enumerate(distinct)),
@@ -57,7 +58,7 @@ def start_live_funnel(store: Store, clicks: DataFrame, checks: DataFrame, every:
     """Keep each campaign's clicks, checks and their distinct users current. Read them with `live_funnel`."""
     is_click, user = F.col("is_click"), F.col("user_id")
     counts = running_counts(
-        responses(clicks, checks).where(F.col("campaign_id").isNotNull()),
+        responses(clicks, checks).where(not_null("campaign_id")),
         ["campaign_id"],
         totals={"total_clicks": F.count_if(is_click), "total_battery_checks": F.count_if(~is_click)},
         distinct={"unique_clickers": F.when(is_click, user), "unique_battery_checkers": F.when(~is_click, user)},
@@ -96,7 +97,7 @@ def start_hourly_activity(
         rows.select("campaign_id", F.date_trunc("hour", time).alias("hour_start"), F.lit(1).alias(kind))
         for kind, (rows, time) in sources.items()
     )
-    hours = events.where(F.col("hour_start").isNotNull()).groupBy("campaign_id", "hour_start")
+    hours = events.where(not_null("hour_start")).groupBy("campaign_id", "hour_start")
     counts = hours.agg(*(F.count(kind).alias(kind) for kind in sources))
     return start_upserts(store, tables.HOURLY_ACTIVITY, counts, every)
 
@@ -105,7 +106,7 @@ def start_address_bursts(store: Store, clicks: DataFrame, every: str | None = No
     """Flag each address and sliding period with `BURST_CLICKS` clicks or more. Counts only rise, so a flag stays."""
     period = F.window("clicked_at", BURST_PERIOD, BURST_STEP)["start"].alias("period_start")
     counts = running_counts(
-        clicks.dropna(subset=["ip_address", "clicked_at"]).select("id", "user_id", "ip_address", period),
+        clicks.where(not_null("ip_address", "clicked_at")).select("id", "user_id", "ip_address", period),
         ["ip_address", "period_start"],
         totals={"click_count": F.count("id")},
         distinct={"user_count": F.col("user_id")},
@@ -117,7 +118,7 @@ def start_error_alarms(store: Store, receipts: DataFrame, every: str | None = No
     """Keep one alarm for each period in which a push attempt failed, naming its most frequent error."""
     error = F.when(~F.col("success"), F.coalesce("error_code", F.lit("unknown")))
     period = F.window("sent_at", ALARM_PERIOD)["start"].alias("period_start")
-    attempts = first_appearances(receipts.dropna(subset=["sent_at"]).select("receipt_id", period, error.alias("error")))
+    attempts = first_appearances(receipts.where(not_null("sent_at")).select("receipt_id", period, error.alias("error")))
     counts = attempts.groupBy("period_start", "error").agg(F.count("*").alias("attempts"))
     return start_stream(store, tables.ERROR_ALARMS.name, counts, _update_alarms, every)
 

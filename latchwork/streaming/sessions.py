@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import period_no
 from latchwork.operators.joins import matching, stack
 from latchwork.sources.layout import REMOVED
@@ -22,7 +23,7 @@ SESSION_GAP = timedelta(minutes=30)
 
 def start_click_sessions(store: Store, clicks: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the table of click sessions current. Read it with `click_sessions`."""
-    dated = clicks.select("user_id", "campaign_id", "clicked_at").dropna(subset=["user_id", "clicked_at"])
+    dated = clicks.select("user_id", "campaign_id", "clicked_at").where(not_null("user_id", "clicked_at"))
     return start_stream(store, CLICK_SESSIONS.name, dated, _merge_clicks, every)
 
 

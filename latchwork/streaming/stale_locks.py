@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latchwork.defaults import THRESHOLD_DAYS
+from latchwork.functions.evaluation import not_null
 from latchwork.sources.intake import unseen
 from latchwork.sources.layout import REMOVED
 from latchwork.sources.lock_documents import parse_lock_documents
@@ -30,7 +31,7 @@ def start_stale_locks(
     def apply(change: Transaction, documents: DataFrame) -> None:
         stays = F.coalesce(is_stale(as_of, threshold_days), F.lit(False))
         valid = documents.where(F.isnull("reject_reason")).withColumn(REMOVED, ~stays)
-        invalid = unseen(change, documents.where(F.isnotnull("reject_reason")), "line_id", REJECTED_DOCUMENTS)
+        invalid = unseen(change, documents.where(not_null("reject_reason")), "line_id", REJECTED_DOCUMENTS)
         change.write(append={STALE_LOCKS: valid, REJECTED_DOCUMENTS: invalid})
 
     # An invalid document has no lock, so it passes through the aggregate under its own line.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.defaults import BATCH_SIZE, THRESHOLD_DAYS
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import iso_text, utc
 from latchwork.operators.joins import lookup, matching, stack
 
@@ -40,7 +41,7 @@ def stale_locks(locks: DataFrame, as_of: datetime, threshold_days: int = THRESHO
 
 def reachable_mappings(mappings: DataFrame) -> DataFrame:
     """The lock, user and token of each mapping that has a token, even an empty one."""
-    return mappings.where(F.col("fcm_id").isNotNull()).select("lock_id", "user_id", "fcm_id")
+    return mappings.where(not_null("fcm_id")).select("lock_id", "user_id", "fcm_id")
 
 
 def audience(locks: DataFrame, mappings: DataFrame, as_of: datetime, threshold_days: int = THRESHOLD_DAYS) -> DataFrame:

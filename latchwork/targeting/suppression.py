@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import within
 from latchwork.operators.numbering import number_rows
 from latchwork.sources.scratch import materialize
@@ -27,7 +28,7 @@ def frequency_cap(members: DataFrame, sends: DataFrame, as_of: datetime, days: i
     """Mark as `suppressed` the audience rows that `cap` or more campaigns already reminded in the last `days`."""
     recent = (
         _sent_lately(sends, as_of, days)
-        .where(F.col("campaign_id").isNotNull())
+        .where(not_null("campaign_id"))
         .groupBy(*ACCESS)
         .agg(F.count_distinct("campaign_id").alias("recent_campaigns"), F.max("sent_at").alias("last_sent_at"))
     )

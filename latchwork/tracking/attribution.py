@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import DAY, SECOND, elapsed, period_no
 from latchwork.operators.asof import asof_join
 from latchwork.operators.joins import finest_first, flag_matches, lookup, matching, stack
@@ -16,7 +17,7 @@ def latest_notification(sends: DataFrame) -> DataFrame:
     """Each message's latest dated send, which is the one that a check arriving now would answer."""
     latest = F.max(F.struct("sent_at", "id", "fcm_id"))
     return (
-        sends.dropna(subset=["campaign_id", "sent_at"])
+        sends.where(not_null("campaign_id", "sent_at"))
         .groupBy(*finest_first(MESSAGE))
         .agg(latest.alias("latest"), F.count("*").alias("send_count"))
         .select(*MESSAGE, F.col("latest.id").alias("log_id"), "latest.sent_at", "latest.fcm_id", "send_count")
@@ -61,10 +62,10 @@ def multi_touch_credit(checks: DataFrame, sends: DataFrame, look_back: timedelta
     No step pairs a check with all of its sends: first and last touch are as-of joins from either end of the check's
     window, and even credit needs only two sends per campaign and period.
     """
-    dated = checks.where(F.col("checked_at").isNotNull()).select(
+    dated = checks.where(not_null("checked_at")).select(
         F.col("id").alias("check_id"), *ACCESS, "checked_at", (F.col("checked_at") - F.lit(look_back)).alias("opens_at")
     )
-    usable = sends.dropna(subset=["campaign_id", "sent_at"]).select(*ACCESS, "sent_at", "id", "campaign_id")
+    usable = sends.where(not_null("campaign_id", "sent_at")).select(*ACCESS, "sent_at", "id", "campaign_id")
     touches = materialize(matching(usable, dated, ACCESS))
 
     def credit(column: str, start: str, forward: bool) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.operators.joins import stack
 from latchwork.sources import tables
 from latchwork.sources.ids import assign_ids
@@ -47,7 +48,7 @@ def replay_rejected_checks(change: Transaction) -> None:
     proofs = [change.read(tables.RECEIPTS).where("success"), read_history(change, tables.SENDS)]
     proven_sends = stack(proof.select(*tables.MESSAGE, "sent_at") for proof in proofs)
     attributed = attribute_checks(checks_without_send(quarantine), proven_sends)
-    found = attributed.dropna(subset=["days_after_notification"]).withColumnRenamed("received_at", "checked_at")
+    found = attributed.where(not_null("days_after_notification")).withColumnRenamed("received_at", "checked_at")
     recovered = assign_ids(change, tables.CHECKS, found, ["request_id"])
     if recovered is not None:
         change.write(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latchwork.functions.evaluation import not_null
 from latchwork.sources.scratch import materialize
 from latchwork.sources.store import Store, read_table, read_tables, trial_store
 from latchwork.sources.tables import (
@@ -86,7 +87,7 @@ def attribute_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Each well-formed battery-check request that follows a send, with the whole days since the latest."""
     bodies, sends = read_tables(spark, folder, CHECK_REQUESTS, SENDS)
     attributed = attribution.attribute_checks(materialize(requests.well_formed_checks(bodies)), sends)
-    return attributed.dropna(subset=["days_after_notification"])
+    return attributed.where(not_null("days_after_notification"))
 
 
 def unmatched_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,8 @@ def test_scans_of_cut_groups_equal_plain_windows(spark, piece_rows):
     pairs = {
         "place": (ordered.position(), F.row_number().over(window)),
         "highest": (ordered.running_max(F.col("v")), F.max("v").over(window)),
+        "record": (ordered.earlier_max(F.col("v")), F.max("v").over(window.rowsBetween(Window.unboundedPreceding, -1))),
+        "total": (ordered.running_sum(F.col("id") - 450), F.sum(F.col("id") - 450).over(window)),
         "lowest": (ordered.running_min(F.col("v")), F.min("v").over(window)),
         "before": (ordered.previous("v"), F.lag(F.struct("v")).over(window)),
         "after": (ordered.following("v"), F.lead(F.struct("v")).over(window)),

@@ -27,6 +27,7 @@ def scan_of(plan: str, table: str) -> str:
     [
         ("stale_locks", "smart_locks", "LessThan(battery_check_timestamp,2024-02-05T00:00:00.000Z)"),
         ("audience", "lock_user_mapping", "IsNotNull(fcm_id)"),
+        ("latest_notification", "notification_logs", "IsNotNull(sent_at)"),
         ("campaign_stats", "notification_clicks", "In(campaign_id"),
         ("trailing_weeks", "battery_check_actions", "In(campaign_id"),
         ("frequency_capped_audience", "notification_logs", "GreaterThanOrEqual(sent_at,2024-02-07"),
