@@ -1,4 +1,4 @@
-"""A stored funnel that takes in each new load of events without recounting history."""
+"""Stored summaries that take in new events without recounting history."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,13 +6,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latchwork.analytics.funnel import FUNNEL_COUNTS, responders, with_funnel
+from latchwork.analytics.funnel import FUNNEL_COUNTS, responders, responses, with_funnel
+from latchwork.analytics.sketches import merge_weeks, weekly_reach
 from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import instant
-from latchwork.operators.joins import stack
+from latchwork.operators.joins import matching, stack
+from latchwork.sources.ids import last_id
 from latchwork.sources.scratch import materialize
-from latchwork.sources.store import Snapshot, Transaction, campaigns_named
-from latchwork.sources.tables import CAMPAIGNS, FUNNEL, FUNNEL_MEMBERS, RECIPIENT
+from latchwork.sources.store import Snapshot, Transaction, campaigns_named, read_history
+from latchwork.sources.tables import CAMPAIGNS, FUNNEL, FUNNEL_MEMBERS, RECIPIENT, SENDS, WEEKLY_REACH
 
 
 def refresh_funnel(change: Transaction, load_name: str, clicks: DataFrame, checks: DataFrame) -> None:
@@ -24,10 +26,10 @@ def refresh_funnel(change: Transaction, load_name: str, clicks: DataFrame, check
     if change.marks.get(mark):
         return
     arrived = responders(clicks, checks).where(not_null("campaign_id"))
-    touched = campaigns_named(arrived) if FUNNEL_MEMBERS in change.tables() else None
-    counted = change.read(FUNNEL_MEMBERS, touched).groupBy(*RECIPIENT).agg(
-        F.bool_or("clicked").alias("clicked"), F.bool_or("checked").alias("checked")
-    )
+    events = responses(clicks, checks)
+    touched = campaigns_named(events) if FUNNEL_MEMBERS in change.tables() else None
+    members = matching(change.read(FUNNEL_MEMBERS, touched), events, RECIPIENT)
+    counted = members.groupBy(*RECIPIENT).agg(*(F.bool_or(flag).alias(flag) for flag in ("clicked", "checked")))
 
     def is_first(events: str, seen: str) -> Column:
         return F.col("user_id").isNotNull() & (F.col(events) > 0) & ~F.coalesce(seen, F.lit(False))
@@ -49,6 +51,15 @@ def stored_funnel(state: Snapshot) -> DataFrame:
     return with_funnel(state.read(CAMPAIGNS), state.read(FUNNEL))
 
 
+def refresh_weekly_reach(change: Transaction) -> None:
+    """Add the sends that were logged since the last refresh to the stored weekly summaries, whatever their week."""
+    mark, sends = f"summarised:{WEEKLY_REACH.name}", read_history(change, SENDS)
+    if (summarised := change.marks.get(mark)) is not None:
+        sends = sends.where(F.col("id") > summarised)
+    change.replace(WEEKLY_REACH, merge_weeks(stack([change.read(WEEKLY_REACH), weekly_reach(sends)])))
+    change.marks[mark] = last_id(change, SENDS)
+
+
 def split_by_time(events: DataFrame, time: str, boundaries: Sequence[datetime]) -> list[DataFrame]:
     """Existing `events` as one load more than there are ascending `boundaries`. Undated events are in the first."""
     loads = []

@@ -15,7 +15,7 @@ from latchwork.operators.joins import stack
 from latchwork.plans.report import publish_report
 from latchwork.sources.exports import export_json
 from latchwork.sources.scratch import new_folder
-from latchwork.sources.store import open_source, open_tables, read_table, read_tables, save_table, trial_store
+from latchwork.sources.store import open_source, open_tables, read_table, read_tables, trial_store
 from latchwork.sources.tables import CAMPAIGNS, CHECKS, CLICKS, EVENT_TABLES, SENDS, USERS, WEEKLY_REACH
 
 LOOKED_UP_CAMPAIGNS = ("BEB04BE8-8E16-4385-A9F2-0FBEAC1EDEBD", "00000000-0000-4000-8000-00000000dead")
@@ -183,10 +183,11 @@ def approx_campaign_uniques(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.campaign_uniques(*read_tables(spark, folder, *EVENT_TABLES))
 
 
-def approx_rolling_reach(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def approx_rolling_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch of each week's users, and estimate weekly, eight-week and all-time reach from those alone."""
-    weeks = save_table(WEEKLY_REACH, sketches.weekly_reach(read_table(spark, folder, SENDS)), output)
-    return sketches.rolling_reach(weeks)
+    store = trial_store(spark, folder, SENDS)
+    store.apply(incremental.refresh_weekly_reach)
+    return sketches.rolling_reach(store.read(WEEKLY_REACH))
 
 
 def approx_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,8 +41,14 @@ def campaign_uniques(sends: DataFrame, clicks: DataFrame, checks: DataFrame) ->
 def weekly_reach(sends: DataFrame) -> DataFrame:
     """One summary per week: its number of sends and a sketch of the `users` notified."""
     week = F.date_trunc("week", "sent_at").alias("week_start")
-    weeks = _partial_sketches(sends.where(not_null("sent_at")), week, "user_id").groupBy("week_start")
-    return weeks.agg(F.sum("rows").alias("send_count"), F.hll_union_agg("user_id").alias("users"))
+    parts = _partial_sketches(sends.where(not_null("sent_at")), week, "user_id")
+    return merge_weeks(parts.withColumnsRenamed({"rows": "send_count", "user_id": "users"}))
+
+
+def merge_weeks(parts: DataFrame) -> DataFrame:
+    """Summaries of different sends as one per week."""
+    totals = F.sum("send_count").alias("send_count"), F.hll_union_agg("users").alias("users")
+    return parts.groupBy("week_start").agg(*totals)
 
 
 def reach_between(weeks: DataFrame, start: datetime, end: datetime) -> int:

@@ -15,7 +15,8 @@ from pyspark.sql import Row, SparkSession
 
 from latchwork import defaults
 from latchwork.analytics.funnel import report_start
-from latchwork.analytics.incremental import refresh_funnel
+from latchwork.analytics.incremental import refresh_funnel, refresh_weekly_reach, stored_funnel
+from latchwork.analytics.sketches import rolling_reach
 from latchwork.delivery.campaigns import complete_running_campaigns, with_outbox_size
 from latchwork.delivery.dispatch import Pace
 from latchwork.delivery.receipts import log_deliveries
@@ -30,6 +31,7 @@ from latchwork.session import build_session
 from latchwork.sources import dumps, tables
 from latchwork.sources.database import read_database_table
 from latchwork.sources.exports import feed_new_rows
+from latchwork.sources.files import Location
 from latchwork.sources.lock_documents import DIALECTS, load_lock_scan
 from latchwork.sources.store import Store, TableFolder, Transaction, open_tables
 from latchwork.streaming import follow_ups, metrics, requests, sessions, stale_locks
@@ -119,9 +121,17 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh_funnel(spark: SparkSession, args: Namespace) -> None:
-    """Add the clicks and checks in a folder of Parquet tables to the stored funnel, once."""
-    load = TableFolder(spark, args.folder)
-    Store(spark, args.store).apply(refresh_funnel, load.path, load.read(tables.CLICKS), load.read(tables.CHECKS))
+    """Add the clicks and checks in a folder of Parquet tables to the stored funnel, once, and print it."""
+    store, load = Store(spark, args.store), TableFolder(spark, args.folder)
+    store.apply(refresh_funnel, Location(spark, load.path).uri(), load.read(tables.CLICKS), load.read(tables.CHECKS))
+    stored_funnel(store.snapshot()).show(SHOWN_ROWS, truncate=False)
+
+
+def _refresh_reach(spark: SparkSession, args: Namespace) -> None:
+    """Add the new sends to the stored weekly sketches, and print how many users were reached."""
+    store = Store(spark, args.store)
+    store.apply(refresh_weekly_reach)
+    rolling_reach(store.read(tables.WEEKLY_REACH)).orderBy("week_start", ascending=False).show(SHOWN_ROWS)
 
 
 def _feed(spark: SparkSession, args: Namespace) -> None:
@@ -253,6 +263,7 @@ def build_parser() -> ArgumentParser:
     command(_upkeep, kinds=UPKEEP, dated=True)
     command(_superseded)
     command(_refresh_funnel, "folder")
+    command(_refresh_reach)
     command(_feed, "inbox")
 
     opening, campaign, resume = (command(run, dated=True) for run in (_open_campaign, _run_campaign, _resume_campaign))

@@ -22,6 +22,14 @@ def _first_row(campaigns: DataFrame) -> Row | None:
     return Row(**rows[0]) if rows else None
 
 
+def campaign_ids(campaigns: DataFrame) -> list[str]:
+    """The ids of some rows of the campaign table, by which scans of events skip all other campaigns.
+
+    That table has one row per run, however large the fleet.
+    """
+    return [row.campaign_id for row in campaigns.select("campaign_id").collect()]
+
+
 def find_campaign(state: Snapshot, campaign_id: str) -> Row | None:
     """The campaign's stored row, if it has one."""
     return _first_row(state.read(CAMPAIGNS, [campaign_id]))
@@ -61,9 +69,9 @@ def with_outbox_size(state: Snapshot, campaign_id: str) -> DataFrame:
 
 
 def close_campaigns(
-    change: Transaction, campaign_ids: Sequence[str], outcomes: DataFrame, closed_at: datetime, status: str = COMPLETED
+    change: Transaction, named: Sequence[str], outcomes: DataFrame, closed_at: datetime, status: str = COMPLETED
 ) -> None:
-    """Give the named campaigns their totals from message `outcomes`, a closing time and `status`. Others stay as is."""
+    """Give the `named` campaigns their totals from message `outcomes`, a closing time and `status`, and no others."""
     totals = delivery_totals(outcomes).toDF("campaign_id", "sent", "failed")
     closing = {
         "total_sent": F.coalesce("sent", F.lit(0)),
@@ -71,14 +79,12 @@ def close_campaigns(
         "completed_at": instant(closed_at),
         "status": F.lit(status),
     }
-    is_named = F.col("campaign_id").isin(list(campaign_ids))
+    is_named = F.col("campaign_id").isin(list(named))
     updates = {name: F.when(is_named, value).otherwise(F.col(name)) for name, value in closing.items()}
     change.replace(CAMPAIGNS, change.read(CAMPAIGNS).join(totals, "campaign_id", "left").withColumns(updates))
 
 
 def complete_running_campaigns(change: Transaction, as_of: datetime) -> None:
     """Close every campaign that was left running, counting its messages from the receipts."""
-    running = change.read(CAMPAIGNS).where(F.col("status") == RUNNING).select("campaign_id")
-    # The table has one row per run, however large the fleet, and naming the campaigns prunes the scan of receipts.
-    if campaign_ids := [row.campaign_id for row in running.collect()]:
-        close_campaigns(change, campaign_ids, message_outcomes(change.read(RECEIPTS, campaign_ids)), as_of)
+    if running := campaign_ids(change.read(CAMPAIGNS).where(F.col("status") == RUNNING)):
+        close_campaigns(change, running, message_outcomes(change.read(RECEIPTS, running)), as_of)

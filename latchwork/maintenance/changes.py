@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from latchwork.functions.evaluation import not_null
 from latchwork.maintenance.conform import MAPPING_RULES, NULL_VALUE, SEND_RULES, USER_RULES, conform
-from latchwork.operators.joins import flag_members, lacking, lookup, matching, stack
+from latchwork.operators.joins import flag_known, lacking, lookup, matching, stack
 from latchwork.sources import tables
 from latchwork.sources.ids import assign_ids
 from latchwork.sources.intake import Intake, unseen
@@ -56,7 +56,7 @@ def _judge_mapping_writes(writes: DataFrame, users: DataFrame) -> DataFrame:
         .when(F.expr(_REJECTED), F.col("reject_reason"))
         .when(~F.col("has_user"), "unknown_reference")
     )
-    checked = flag_members(conform(writes, MAPPING_RULES), users, ["user_id"], "has_user")
+    checked = conform(flag_known(writes, users, ["user_id"], "has_user"), MAPPING_RULES)
     return checked.withColumn("reject_reason", reason)
 
 
@@ -81,7 +81,7 @@ def upsert_mappings(change: Transaction, writes: DataFrame) -> None:
     )
     stored = change.read(tables.MAPPINGS)
     rows = lookup(stored, deciding, ACCESS).where(~operation.eqNullSafe("delete"))
-    grants = lacking(deciding.where(operation == "upsert"), stored, ACCESS)
+    grants = lacking(deciding.where(operation == "upsert"), matching(stored, valid, ACCESS), ACCESS)
     if (granted := assign_ids(change, tables.MAPPINGS, grants, ["write.write_id"])) is not None:
         rows = stack([rows, granted.withColumn("created_at", queued_at)])
 
@@ -98,7 +98,8 @@ def upsert_mappings(change: Transaction, writes: DataFrame) -> None:
 def import_users(change: Transaction, writes: DataFrame) -> None:
     """Insert queued sign-ups in queue order; quarantine those that are invalid or whose email is taken."""
     signups = materialize(conform(SIGNUP_INTAKE.unseen(change, queued(writes, tables.USERS, "insert")), USER_RULES))
-    claims = stack([signups.where(_ACCEPTED).select("email", "write_id"), change.read(tables.USERS).select("email")])
+    in_use = matching(change.read(tables.USERS).select("email"), signups, ["email"])
+    claims = stack([signups.where(_ACCEPTED).select("email", "write_id"), in_use])
     # An address that a stored user has goes to nobody; any other to the first valid sign-up that names it.
     winner = F.when(F.count("*") == F.count("write_id"), F.min("write_id"))
     owners = claims.where(not_null("email")).groupBy("email").agg(winner.alias("owner"))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latchwork.delivery.campaigns import COMPLETED, FAILED
+from latchwork.delivery.campaigns import COMPLETED, FAILED, campaign_ids
 from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import instant
 from latchwork.maintenance.audits import with_signup_email
@@ -94,11 +94,13 @@ def archive_campaigns(change: Transaction, created_before: datetime) -> None:
     """
     is_closed = F.col("status").isin(COMPLETED, FAILED)
     old = change.read(CAMPAIGNS).where(is_closed & (F.col("created_at") < instant(created_before)))
+    old_ids = campaign_ids(old)
+    stays = F.isnull("campaign_id") | ~F.col("campaign_id").isin(old_ids)
     expected = _event_counts(change)
     trimmed = [table for table in (*EVENT_TABLES, tables.OUTBOX) if table in change.tables()]
     change.write(
-        append={ARCHIVES[table]: matching(change.read(table), old, ["campaign_id"]) for table in EVENT_TABLES},
-        replace={table: lacking(change.read(table), old, ["campaign_id"]) for table in trimmed},
+        append={ARCHIVES[table]: change.read(table, old_ids) for table in EVENT_TABLES},
+        replace={table: change.read(table).where(stays) for table in trimmed},
     )
     if (found := _event_counts(change)) != expected:
         raise VerificationError(f"the event tables had {expected} rows before archiving and would have {found} after")

@@ -49,6 +49,15 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     return flag_members(rows, others.select(*keys).distinct(), keys, flag)
 
 
+def flag_known(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """`flag_members` for a load of `rows`, which are read twice, against a `table` that may be far larger.
+
+    An outer join cannot broadcast its own side, so it would shuffle the whole table for the smallest load. Here a small
+    load is broadcast to pick its keys out of the table first.
+    """
+    return flag_members(rows, matching(table, rows, keys), keys, flag)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, by column name, with null where a frame lacks a column.
 

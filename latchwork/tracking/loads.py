@@ -22,7 +22,7 @@ def record_clicks(change: Transaction, requests: DataFrame) -> None:
 
     A click needs an existing campaign and user, but no send. A second tap is a new request and counts again.
     """
-    parsed = parse_clicks(CLICK_INTAKE.unseen(change, requests))
+    parsed = materialize(parse_clicks(CLICK_INTAKE.unseen(change, requests)))
     judged = reject_unknown(parsed, change.read(tables.CAMPAIGNS), change.read(tables.USERS))
     CLICK_INTAKE.settle(change, judged.withColumn("clicked_at", F.col("received_at")))
 
@@ -45,9 +45,11 @@ def checks_without_send(quarantine: DataFrame) -> DataFrame:
 def replay_rejected_checks(change: Transaction) -> None:
     """Move checks out of quarantine whose send is now proven, by a successful receipt or a log row that came late."""
     quarantine = change.read(tables.REJECTED_CHECKS)
-    proofs = [change.read(tables.RECEIPTS).where("success"), read_history(change, tables.SENDS)]
+    checks = materialize(checks_without_send(quarantine))
+    campaigns = campaigns_named(checks)
+    proofs = [change.read(tables.RECEIPTS, campaigns).where("success"), read_history(change, tables.SENDS, campaigns)]
     proven_sends = stack(proof.select(*tables.MESSAGE, "sent_at") for proof in proofs)
-    attributed = attribute_checks(checks_without_send(quarantine), proven_sends)
+    attributed = attribute_checks(checks, proven_sends)
     found = attributed.where(not_null("days_after_notification")).withColumnRenamed("received_at", "checked_at")
     recovered = assign_ids(change, tables.CHECKS, found, ["request_id"])
     if recovered is not None:

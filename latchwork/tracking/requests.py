@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from latchwork.functions.evaluation import computed_once
 from latchwork.functions.identifiers import UUID, is_ip_address, lower_hex, parse_uuid
 from latchwork.functions.json_fields import JsonField, with_json_fields
-from latchwork.operators.joins import flag_members
+from latchwork.operators.joins import flag_known, flag_members
 from latchwork.targeting.messages import CLICK_ROUTE
 
 MISSING_PARAMETER = "missing_parameter"
@@ -43,8 +43,8 @@ def parse_clicks(requests: DataFrame) -> DataFrame:
 
 def reject_unknown(clicks: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
     """Also reject the parsed `clicks` whose campaign or user does not exist."""
-    flagged = flag_members(clicks, campaigns, ["campaign_id"], "has_campaign")
-    flagged = flag_members(flagged, users, ["user_id"], "has_user")
+    flagged = flag_known(clicks, users, ["user_id"], "has_user")
+    flagged = flag_members(flagged, campaigns, ["campaign_id"], "has_campaign")
     unknown = F.when(~(F.col("has_campaign") & F.col("has_user")), UNKNOWN_REFERENCE)
     return flagged.withColumn("reject_reason", F.coalesce("reject_reason", unknown)).select(*clicks.columns)
 

@@ -31,6 +31,10 @@ def test_a_store_is_attached_used_and_reported_on(store, odd_folder, tmp_path, c
     streamed = store.read(tables.HOURLY_ACTIVITY).groupBy().sum("click_count").first()[0]
     assert streamed == store.read(tables.CLICKS).where("clicked_at IS NOT NULL").count()
 
+    main(["refresh-funnel", store.root, odd_folder])
+    main(["refresh-reach", store.root])
+    assert {tables.FUNNEL, tables.WEEKLY_REACH} <= set(store.snapshot().tables())
+
     for kind, section in [("campaigns", "campaigns"), ("trends", "trends"), ("users", "engagement")]:
         main(["report", kind, store.root, str(tmp_path / kind), "--as-of", "2024-03-06"])
         assert [folder.name for folder in (tmp_path / kind).iterdir()] == [section]

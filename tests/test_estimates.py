@@ -9,12 +9,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from latchwork.analytics import queries, sketches
+from latchwork.analytics import incremental, queries, sketches
 from latchwork.sources.store import save_table
 from latchwork.sources.tables import CLICKS, EVENT_TABLES, RECENT_FILTER, SENDS, WEEKLY_REACH
 from latchwork.statements import statement
 from latchwork.targeting import suppression
-from tests.support import at, bag, records, run_sql, tuples
+from tests.support import at, bag, fill, records, run_sql, tuples
 
 AUDIENCES = {"a": range(120_000), "b": range(100_000, 250_000), "c": range(1, 4), "d": range(300_000, 400_000)}
 MONDAYS = {"a": at("01-01"), "b": at("01-08"), "c": at("02-19"), "d": at("02-26")}
@@ -55,6 +55,16 @@ def test_reach_comes_from_small_stored_summaries(sends):
     assert sketches.reach_between(weeks, at("01-08"), at("02-26")) == close_to(users_of("b", "c"))
 
 
+def test_a_refresh_adds_only_new_sends_even_to_old_weeks(store):
+    def refreshed(*sends):
+        fill(store, {SENDS: [(row_id, None, user, 1, "t", at(day)) for row_id, user, day in sends]})
+        store.apply(incremental.refresh_weekly_reach)
+        return sorted(tuples(sketches.rolling_reach(store.read(WEEKLY_REACH))))
+
+    assert refreshed((1, 5, "01-02"), (2, 6, "01-03")) == refreshed() == [(at("01-01"), 2, 2, 2, 2)]
+    assert refreshed((3, 7, "01-09"), (4, 5, "01-04")) == [(at("01-01"), 3, 2, 2, 2), (at("01-08"), 1, 1, 3, 3)]
+
+
 def test_overlap_of_every_two_campaigns(sends):
     found = {(row["campaign_a"], row["campaign_b"]): row for row in records(sketches.audience_overlap(sends))}
     assert sorted(found) == list(combinations(AUDIENCES, 2))

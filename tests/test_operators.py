@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from latchwork.operators import ordered
 from latchwork.operators.asof import asof_join
 from latchwork.operators.components import connected_components, link_by_shared
-from latchwork.operators.joins import flag_matches, lacking, lookup, matching
+from latchwork.operators.joins import flag_known, flag_matches, lacking, lookup, matching
 from latchwork.operators.numbering import number_rows
 from latchwork.operators.spans import flag_events_within
 from latchwork.sources.scratch import materialize
@@ -43,6 +43,15 @@ def test_null_keys_match_nothing_and_repeats_add_no_rows(spark):
     assert bag(flag_matches(rows, others, ["k"], "found")) == {(1, True): 2, (2, False): 1, (None, False): 1}
 
 
+def test_a_small_load_is_checked_against_a_huge_table_without_shuffling_it(spark):
+    load = materialize(frame(spark, "id bigint", [(7,), (7,), (-1,), (None,)]))
+    flagged = flag_known(load, spark.range(5_000_000), ["id"], "known")
+    assert bag(flagged) == {(7, True): 2, (-1, False): 1, (None, False): 1}
+    steps = final_plan(flagged).splitlines()
+    (above_table,) = [step for step, below in zip(steps, steps[1:]) if "Range" in below]
+    assert "BroadcastHashJoin" in above_table
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark, how):
     rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS k", "sha1(string(id)) AS padding")

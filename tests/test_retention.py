@@ -65,7 +65,8 @@ def test_archiving_twice_loses_and_doubles_nothing(spark, store, odd_folder):
 
 def test_an_archive_that_loses_rows_is_not_published(store, odd_folder, monkeypatch):
     store.apply(Transaction.attach, odd_folder, CAMPAIGNS, *EVENT_TABLES)
-    monkeypatch.setattr(retention, "matching", lambda rows, *_: rows.limit(0))
+    write = Transaction.write
+    monkeypatch.setattr(Transaction, "write", lambda change, append, replace: write(change, replace=replace))
     with pytest.raises(retention.VerificationError):
         store.apply(retention.archive_campaigns, at("06-01"))
     assert store.snapshot().version == 1
