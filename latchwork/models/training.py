@@ -6,7 +6,7 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,11 +51,13 @@ def _training_set(examples: DataFrame, width: int) -> DataFrame:
     anchors = examples.sparkSession.range(2, numPartitions=1)
     anchors = anchors.select(F.array_repeat(F.lit(0.0), width), F.col("id").cast("double"), F.lit(1e-3))
     weighted = examples.select("features", F.col("label").cast("double"), F.lit(1.0).alias("weight"))
-    return _vectorized(materialize(weighted.union(anchors)))
+    return materialize(weighted.union(anchors)).withColumn("features", array_to_vector("features"))
 
 
-def _vectorized(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector("features"))
+def _weighted_sum(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The model's linear term as an expression. Unlike `transform`, it builds no vector objects for each row."""
+    terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
+    return sum(terms, F.lit(model.intercept))
 
 
 def fit_classifier(examples: DataFrame, width: int, path: str) -> None:
@@ -67,8 +69,7 @@ def fit_classifier(examples: DataFrame, width: int, path: str) -> None:
 def classify(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Replace `features` by `name`, the probability that the classifier saved at `path` gives."""
     model = LogisticRegressionModel.load(Editions(rows.sparkSession, path).current)
-    scored = model.setProbabilityCol("_chances").transform(_vectorized(rows))
-    return scored.select(*rows.drop("features").columns, vector_to_array("_chances")[1].alias(name))
+    return rows.withColumn(name, 1 / (1 + F.exp(-_weighted_sum(model)))).drop("features")
 
 
 def fit_regressor(examples: DataFrame, width: int, path: str) -> None:
@@ -80,7 +81,7 @@ def fit_regressor(examples: DataFrame, width: int, path: str) -> None:
 def regress(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Replace `features` by `name`, the value that the regression saved at `path` gives."""
     model = LinearRegressionModel.load(Editions(rows.sparkSession, path).current)
-    return model.setPredictionCol(name).transform(_vectorized(rows)).drop("features")
+    return rows.withColumn(name, _weighted_sum(model)).drop("features")
 
 
 def _by_scorer(rows: DataFrame, actual: Column, scorers: Mapping[str, Column]) -> DataFrame:

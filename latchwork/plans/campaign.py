@@ -19,7 +19,7 @@ from latchwork.functions.identifiers import campaign_key
 from latchwork.operators.joins import lacking
 from latchwork.sources.store import Snapshot, Store, Transaction, read_history
 from latchwork.sources.tables import ACCESS, HOLDOUT, LOCKS, MAPPINGS, OUTBOX, RECEIPTS, SENDS
-from latchwork.targeting.messages import MESSAGE_TYPE, assign_batches, build_messages
+from latchwork.targeting.messages import MESSAGE_TYPE, Style, assign_batches, build_messages
 from latchwork.targeting.selection import audience
 from latchwork.targeting.suppression import frequency_cap
 
@@ -37,6 +37,7 @@ class Campaign:
         threshold_days: The age at which a battery check is stale.
         batch_size: Messages per call of the sender.
         campaign_type: The label under which reports group the campaign.
+        style: The wording and look of the messages.
         frequency_cap: If set, leave out whom this many campaigns already reminded about the lock within four weeks.
         spare_holdout: Whether to leave out the control group that the store holds.
     """
@@ -47,6 +48,7 @@ class Campaign:
     threshold_days: int = THRESHOLD_DAYS
     batch_size: int = BATCH_SIZE
     campaign_type: str = MESSAGE_TYPE
+    style: Style = Style()
     frequency_cap: int | None = None
     spare_holdout: bool = False
 
@@ -80,7 +82,8 @@ def fill_outbox(change: Transaction, campaign: Campaign) -> None:
         return
     outstanding = lacking(_members(change, campaign), campaign_outcomes(change, [campaign.campaign_id]), ACCESS)
     batches = assign_batches(outstanding, campaign.batch_size)
-    change.append(OUTBOX, build_messages(batches, campaign.campaign_id, campaign.threshold_days, campaign.base_url))
+    messages = build_messages(batches, campaign.campaign_id, campaign.threshold_days, campaign.base_url, campaign.style)
+    change.append(OUTBOX, messages)
     change.marks[mark] = True
 
 

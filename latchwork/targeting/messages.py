@@ -1,5 +1,6 @@
 """Push payloads, send batches and digests for an audience."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,16 +12,8 @@ from latchwork.operators.joins import lookup
 from latchwork.operators.numbering import number_rows
 from latchwork.targeting.selection import reachable_mappings
 
-# The wording and display options that the mobile apps expect of a reminder.
-TITLE = "Battery Check Reminder"
-BODY = "Your lock hasn't been checked in {threshold_days} days. Please check your battery level."
+# The message type and the tracking route that the mobile apps and the web tier expect.
 MESSAGE_TYPE = "battery_reminder"
-PRIORITY = "high"
-ICON = "battery_alert"
-COLOR = "#FF6B35"
-BADGE = 1
-SOUND = "default"
-
 CLICK_ROUTE = "/track-click"
 
 PAYLOAD_SCHEMA = """token string, notification struct<title: string, body: string>,
@@ -29,21 +22,36 @@ PAYLOAD_SCHEMA = """token string, notification struct<title: string, body: strin
     apns struct<payload: struct<aps: struct<badge: int, sound: string>>>"""
 
 
+@dataclass(frozen=True)
+class Style:
+    """The wording and display options of a reminder. `body` may quote the `{threshold_days}`."""
+
+    title: str = "Battery Check Reminder"
+    body: str = "Your lock hasn't been checked in {threshold_days} days. Please check your battery level."
+    priority: str = "high"
+    icon: str = "battery_alert"
+    color: str = "#FF6B35"
+    badge: int = 1
+    sound: str = "default"
+
+
 def _object(**fields: Column | str | int) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
-def build_messages(members: DataFrame, campaign_id: str, threshold_days: int, base_url: str) -> DataFrame:
+def build_messages(
+    members: DataFrame, campaign_id: str, threshold_days: int, base_url: str, style: Style = Style()
+) -> DataFrame:
     """Add `campaign_id` and the JSON `payload` to each audience row. The tracking link names the user, not the lock."""
     link_start = f"{base_url.rstrip('/')}{CLICK_ROUTE}/{campaign_id}/"
     link = F.concat(F.lit(link_start), F.col("user_id").cast("string"))
     lock = F.col("lock_id").cast("string")
     payload = _object(
         token=F.col("fcm_id"),
-        notification=_object(title=TITLE, body=BODY.format(threshold_days=threshold_days)),
+        notification=_object(title=style.title, body=style.body.format(threshold_days=threshold_days)),
         data=_object(type=MESSAGE_TYPE, lock_id=lock, campaign_id=campaign_id, click_tracking_url=link),
-        android=_object(priority=PRIORITY, notification=_object(icon=ICON, color=COLOR)),
-        apns=_object(payload=_object(aps=_object(badge=BADGE, sound=SOUND))),
+        android=_object(priority=style.priority, notification=_object(icon=style.icon, color=style.color)),
+        apns=_object(payload=_object(aps=_object(badge=style.badge, sound=style.sound))),
     )
     return members.withColumns({"campaign_id": F.lit(campaign_id), "payload": F.to_json(payload)})
 

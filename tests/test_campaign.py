@@ -17,6 +17,7 @@ from latchwork.delivery.tokens import prune_dead_tokens
 from latchwork.plans import campaign as campaign_job
 from latchwork.plans.campaign import Campaign, prepare_campaign, resume_campaign, run_campaign
 from latchwork.sources.tables import CAMPAIGNS, HOLDOUT, LOCKS, MAPPINGS, RECEIPTS, SENDS
+from latchwork.targeting.messages import Style
 from tests.support import A, B, C, at, bag, fill, tuples
 
 NOW = at("03-06")
@@ -135,11 +136,13 @@ def test_a_lost_task_repeats_message_ids_but_stores_each_message_once(store, rec
 
 def test_the_sender_gets_nested_payloads_at_the_set_pace(store, recorder):
     fill(store, FLEET)
-    run_campaign(store, replace(CAMPAIGN, threshold_days=29), recorder.sender(), Pace(0.3, lanes=1, wave_batches=2))
+    campaign = replace(CAMPAIGN, threshold_days=29, style=Style(title="Batterie prüfen"))
+    run_campaign(store, campaign, recorder.sender(), Pace(0.3, lanes=1, wave_batches=2))
     calls = recorder.calls()
     assert len(calls) == 3
     assert all(later["at"] - earlier["at"] >= 0.3 for earlier, later in zip(calls, calls[1:]))
     payload = calls[0]["pushes"][0]["payload"]
+    assert payload["notification"]["title"] == "Batterie prüfen"
     assert "29 days" in payload["notification"]["body"]
     assert payload["data"]["lock_id"] == "1"
     assert payload["data"]["click_tracking_url"] == f"https://links.example.test/track-click/{A}/101"

@@ -129,6 +129,24 @@ def test_a_running_stream_sees_sends_that_are_logged_meanwhile(spark, store, tmp
     assert sorted(tuples(outcomes, "request_id", "outcome")) == [(1, "notification_not_found"), (2, "recorded")]
 
 
+def test_a_running_stream_sees_users_who_sign_up_meanwhile(spark, store, tmp_path):
+    def click(request_id):
+        deliver(tmp_path, tables.CLICK_REQUESTS, [(request_id, f"/track-click/{A}/5", None, None, None, at("03-02"))])
+
+    fill(store, {tables.CAMPAIGNS: [(A,)]})
+    click(1)
+    query = requests.start_click_recording(store, *arrivals(spark, tmp_path, tables.CLICK_REQUESTS), every="1 second")
+    try:
+        query.processAllAvailable()
+        fill(Store(spark, store.root), {tables.USERS: [(5,)]})
+        click(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    outcomes = CLICK_INTAKE.outcomes(store.snapshot(), "recorded")
+    assert sorted(tuples(outcomes, "request_id", "outcome")) == [(1, "unknown_reference"), (2, "recorded")]
+
+
 def test_a_long_stream_keeps_its_table_in_few_folders(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_FROM", 3)
     monkeypatch.setattr(runner, "KEPT_FOLDERS", 1)
