@@ -13,7 +13,7 @@ from latchwork.defaults import PAUSE_SECONDS
 from latchwork.delivery.senders import Sender, send_lane
 from latchwork.functions.instants import utc
 from latchwork.operators.joins import lacking
-from latchwork.sources.ids import last_id
+from latchwork.sources.ids import reserve_ids
 from latchwork.sources.scratch import materialize, scratch_scope
 from latchwork.sources.store import Store, Transaction
 from latchwork.sources.tables import ACCESS, MESSAGE, OUTBOX, RECEIPTS, SENDS
@@ -98,7 +98,13 @@ def _in_lanes(messages: DataFrame, lanes: int) -> DataFrame:
 
 
 def _record_answers(change: Transaction, answers: DataFrame) -> None:
-    answers = answers.withColumn("success", F.isnull("error_code"))
-    receipts = answers.withColumn("receipt_id", F.col("message_no") + last_id(change, RECEIPTS))
-    log_columns = {"id": F.col("message_no") + last_id(change, SENDS), "status": F.lit("sent")}
-    change.write(append={RECEIPTS: receipts, SENDS: answers.where("success").withColumns(log_columns)})
+    """Every message uses up one id of either table, so ids follow the outbox however it was cut into waves."""
+    first, last = answers.agg(F.min("message_no"), F.max("message_no")).first()
+    if first is None:
+        return
+    ids = {
+        table.id_column: F.col("message_no") - first + reserve_ids(change, table, last - first + 1)
+        for table in (RECEIPTS, SENDS)
+    }
+    rows = answers.withColumns({**ids, "success": F.isnull("error_code"), "status": F.lit("sent")})
+    change.write(append={RECEIPTS: rows, SENDS: rows.where("success")})

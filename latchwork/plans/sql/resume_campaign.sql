@@ -11,10 +11,11 @@ WITH resumed AS (
         UNION ALL SELECT campaign_id, lock_id, user_id, true FROM notification_logs
     ) SEMI JOIN resumed USING (campaign_id)
     GROUP BY lock_id, user_id, campaign_id
+), stale AS (
+    SELECT DISTINCT campaign_id, lock_id FROM resumed JOIN smart_locks ON battery_check_timestamp < cutoff
 ), outstanding AS (
-    SELECT DISTINCT lock_id, user_id, campaign_id, true, fcm_id <> ''
-    FROM resumed JOIN smart_locks ON battery_check_timestamp < cutoff
-    JOIN {{reachable_mappings}} USING (lock_id) ANTI JOIN done USING (lock_id, user_id)
+    SELECT lock_id, user_id, campaign_id, true, fcm_id <> ''
+    FROM stale JOIN {{reachable_mappings}} USING (lock_id) ANTI JOIN done USING (lock_id, user_id)
 )
 SELECT *, count(*) FILTER (success) OVER () AS total_sent, count(*) FILTER (NOT success) OVER () AS total_failed
 FROM (FROM done UNION ALL FROM outstanding)

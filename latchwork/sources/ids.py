@@ -29,6 +29,13 @@ def last_id(change: Transaction, table: Table) -> int:
     return known or 0
 
 
+def reserve_ids(change: Transaction, table: Table, count: int) -> int:
+    """Use up the next `count` ids of `table`, whether or not rows take them all, and return the first."""
+    first = last_id(change, table) + 1
+    change.marks[_mark(table)] = first + count - 1
+    return first
+
+
 def forget_ids(change: Transaction, table: Table) -> None:
     """Count on from the table's own rows again, after it was replaced by a different history."""
     change.marks[_mark(table)] = None

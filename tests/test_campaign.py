@@ -149,6 +149,13 @@ def test_the_sender_gets_nested_payloads_at_the_set_pace(store, recorder):
     assert payload["apns"] == {"payload": {"aps": {"badge": 1, "sound": "default"}}}
 
 
+def test_ids_follow_the_outbox_across_waves(store):
+    fill(store, {**FLEET, SENDS: [(50, B, 101, 1)]})
+    run_campaign(store, CAMPAIGN, rehearsal_sender(), Pace(0, lanes=1, wave_batches=1))
+    assert sorted(tuples(store.read(SENDS, [A]), "id")) == [(51,), (52,), (53,), (55,)]
+    assert sorted(tuples(store.read(RECEIPTS), "receipt_id")) == [(1,), (2,), (3,), (4,), (5,)]
+
+
 def test_the_control_group_and_the_often_reminded_can_be_left_out(store, recorder):
     earlier = [
         (1, B, 101, 1, "t101", at("02-18")),
