@@ -31,8 +31,8 @@ def refresh_funnel(change: Transaction, load_name: str, clicks: DataFrame, check
     members = matching(change.read(FUNNEL_MEMBERS, touched), events, RECIPIENT)
     counted = members.groupBy(*RECIPIENT).agg(*(F.bool_or(flag).alias(flag) for flag in ("clicked", "checked")))
 
-    def is_first(events: str, seen: str) -> Column:
-        return F.col("user_id").isNotNull() & (F.col(events) > 0) & ~F.coalesce(seen, F.lit(False))
+    def is_first(count: str, seen: str) -> Column:
+        return not_null("user_id") & (F.col(count) > 0) & ~F.coalesce(seen, F.lit(False))
 
     firsts = {"clicked": is_first("clicks", "clicked"), "checked": is_first("checks", "checked")}
     news = materialize(arrived.join(counted, RECIPIENT, "left").withColumns(firsts))

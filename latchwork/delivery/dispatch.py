@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from latchwork.defaults import PAUSE_SECONDS
 from latchwork.delivery.senders import Sender, send_lane
 from latchwork.functions.instants import utc
-from latchwork.operators.joins import lacking
+from latchwork.operators.joins import lacking, matching
 from latchwork.sources.ids import reserve_ids
 from latchwork.sources.scratch import materialize, scratch_scope
 from latchwork.sources.store import Store, Transaction
@@ -67,21 +67,22 @@ def send_outbox(store: Store, campaign_id: str, sender: Sender, pace: Pace = Pac
     send = partial(send_lane, sender=sender, pause_seconds=pace.pause_seconds, clock_offset=clock.offset)
 
     state = store.snapshot()
-    receipts = state.read(RECEIPTS, [campaign_id])
-    pending = lacking(state.read(OUTBOX, [campaign_id]), receipts, ACCESS)
-    first, last = pending.agg(F.min("batch_no"), F.max("batch_no")).first()
+    outbox, answered = state.read(OUTBOX, [campaign_id]), state.read(RECEIPTS, [campaign_id]).select(*ACCESS)
+    first, last = lacking(outbox, answered, ACCESS).agg(F.min("batch_no"), F.max("batch_no")).first()
     if first is None:
         return
     waves = range(first, last + 1, lanes * pace.wave_batches)
 
     with scratch_scope():
-        # Each wave reads only its own files, as the outbox is sorted. Earlier receipts are taken out once for all.
-        if len(waves) > 1 and not receipts.isEmpty():
-            pending = materialize(pending.orderBy("message_no"))
+        if len(waves) > 1:
+            # After a restart nearly all receipts belong to finished waves, and later ones need not read those again.
+            answered = materialize(matching(answered, outbox.where(F.col("batch_no") >= first), ACCESS))
         for wave_no, start in enumerate(waves, start=1):
             if start > first:
                 time.sleep(pace.pause_seconds)
-            wave = pending.where(F.col("batch_no").between(start, start + waves.step - 1))
+            # Reading the outbox afresh leaves out users erased meanwhile. It is sorted, so other waves are skipped.
+            due = store.read(OUTBOX, [campaign_id]).where(F.col("batch_no").between(start, start + waves.step - 1))
+            wave = lacking(due, answered, ACCESS)
             # The sending tasks write their answers themselves, so no later failure makes Spark run them again.
             store.apply(_record_answers, materialize(_in_lanes(wave, lanes).mapInArrow(send, _ANSWER_SCHEMA)))
             log.info("campaign %s: wave %d of %d is sent and recorded", campaign_id, wave_no, len(waves))

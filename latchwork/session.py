@@ -24,8 +24,6 @@ REQUIRED_SETTINGS = {
 }
 
 PREFERRED_SETTINGS = {
-    # A shuffled join skips both sorts if every partition of one side measures no more than this.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A few dozen campaign folders are listed faster than a Spark job to list them could start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
 }

@@ -7,11 +7,12 @@ from latchwork import Store, build_session
 from tests.odd_fleet import odd_fleet
 from tests.support import write_tables
 
-# On tiny tables the time goes into compiling and describing plans rather than into running them.
+# On tiny tables the time goes into compiling and describing plans and into clearing large memory pages.
 SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -8,17 +8,19 @@ from dataclasses import replace
 
 import pytest
 
+from latchwork import Store
 from latchwork.delivery import dispatch
 from latchwork.delivery.campaigns import complete_running_campaigns, with_outbox_size
 from latchwork.delivery.dispatch import Pace
 from latchwork.delivery.receipts import log_deliveries
 from latchwork.delivery.senders import rehearsal_sender
 from latchwork.delivery.tokens import prune_dead_tokens
+from latchwork.maintenance.retention import erase_users
 from latchwork.plans import campaign as campaign_job
 from latchwork.plans.campaign import Campaign, prepare_campaign, resume_campaign, run_campaign
 from latchwork.sources.tables import CAMPAIGNS, HOLDOUT, LOCKS, MAPPINGS, RECEIPTS, SENDS
 from latchwork.targeting.messages import Style
-from tests.support import A, B, C, at, bag, fill, tuples
+from tests.support import A, B, C, at, bag, fill, frame, tuples
 
 NOW = at("03-06")
 URL = "https://links.example.test/"
@@ -156,6 +158,18 @@ def test_ids_follow_the_outbox_across_waves(store):
     assert sorted(tuples(store.read(RECEIPTS), "receipt_id")) == [(1,), (2,), (3,), (4,), (5,)]
 
 
+def test_a_user_who_is_erased_during_a_campaign_gets_no_later_wave(spark, store, recorder):
+    def erase_after_first_wave(state):
+        if RECEIPTS in state.tables() and len(recorder.calls()) == 1:
+            Store(spark, store.root).apply(erase_users, frame(spark, "user_id bigint", [(106,)]))
+
+    fill(store, FLEET)
+    store.watch(erase_after_first_wave)
+    stored = run_campaign(store, CAMPAIGN, recorder.sender(), Pace(0, lanes=1, wave_batches=1))
+    assert recorder.batches() == [["101:1", "101:2"], ["102:2", "104:5"]]
+    assert (stored.status, stored.total_sent, stored.total_failed) == ("completed", 3, 1)
+
+
 def test_the_control_group_and_the_often_reminded_can_be_left_out(store, recorder):
     earlier = [
         (1, B, 101, 1, "t101", at("02-18")),

@@ -1,8 +1,11 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from latchwork.cli import main
+from latchwork.named_queries import named_queries
 from latchwork.sources import tables
 from latchwork.statements import statement
 from tests.support import A, bag, run_sql
@@ -46,3 +49,8 @@ def test_a_query_takes_typed_parameters(spark, odd_folder, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "result"))) == bag(run_sql(odd_folder, statement("stale_locks")))
     with pytest.raises(SystemExit, match="no parameter days"):
         main(["query", "stale_locks", odd_folder, "--set", "days=10"])
+
+
+def test_the_catalogue_lists_every_named_query():
+    catalogue = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(named_queries())
