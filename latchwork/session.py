@@ -23,10 +23,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-PREFERRED_SETTINGS = {
-    # A few dozen campaign folders are listed faster than a Spark job to list them could start.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
-}
+# Partitions and files get one megabyte per core within these limits: a small cluster needs small pieces to keep all its
+# cores busy, and a large one needs large files.
+MIN_PARTITION_MB = 8
+MAX_PARTITION_MB = 128
 
 LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -52,14 +52,28 @@ def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+def _tuned_settings(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    partition_size = f"{min(max(cores, MIN_PARTITION_MB), MAX_PARTITION_MB)}m"
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_size,
+        # A hot key's rows compress to a few bytes each, so tens of millions would pass under Spark's own limits.
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": partition_size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        # A few dozen campaign folders are listed faster than a Spark job to list them could start.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+    }
+    if is_local(spark):
+        # A stream opens a state store for every partition, and Spark's default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(cores)
+    return settings
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session that was made elsewhere. Opening tables does this for you."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    prefer(spark, PREFERRED_SETTINGS)
-    if is_local(spark):
-        # A stream opens a state store for every partition, and Spark's default of 200 is meant for a cluster.
-        prefer(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    prefer(spark, _tuned_settings(spark))
     return spark
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from latchwork.analytics import incremental, queries, sketches
 from latchwork.sources.store import save_table
-from latchwork.sources.tables import CLICKS, EVENT_TABLES, RECENT_FILTER, SENDS, WEEKLY_REACH
+from latchwork.sources.tables import CLICKS, EVENT_TABLES, MAPPINGS, RECENT_FILTER, SENDS, WEEKLY_REACH
 from latchwork.statements import statement
+from latchwork.targeting import queries as targeting
 from latchwork.targeting import suppression
 from tests.support import at, bag, fill, records, run_sql, tuples
 
@@ -136,6 +137,21 @@ def test_the_recent_filter_is_small_and_never_misses(spark, tmp_path):
     assert shares[False] < 0.01
 
 
+def test_the_recent_filter_answers_for_every_hostile_mapping_with_a_token(spark, odd_folder, odd_rows):
+    recent = {(row[3], row[2]) for row in odd_rows[SENDS] if row[5] and at("02-28") <= row[5] < at("03-06")}
+    asked = [(lock, user) for _, lock, user, token, *_ in odd_rows[MAPPINGS] if token is not None]
+    assert recent & set(asked)
+    assert bag(targeting.recent_reminder_filter(spark, odd_folder)) == {(*pair, pair in recent): 1 for pair in asked}
+
+
+def test_the_holdout_covers_a_hostile_audience(spark, odd_folder):
+    messages = Counter(user for (user,) in tuples(run_sql(odd_folder, statement("audience")), "user_id"))
+    drawn = tuples(targeting.holdout_sample(spark, odd_folder))
+    assert sorted(row[:3] for row in drawn) == sorted((user, count, min(count, 3)) for user, count in messages.items())
+    for stratum, users in Counter(row[2] for row in drawn).items():
+        assert sum(row[3] for row in drawn if row[2] == stratum) == (users + 5) // 10
+
+
 def test_the_holdout_is_an_even_repeatable_tenth_of_each_stratum(spark):
     messages = "explode(sequence(1, CASE WHEN id < 5004 THEN 1 WHEN id < 5019 THEN 2 ELSE 3 + id % 4 END))"
     members = spark.range(5023).selectExpr("id AS user_id", f"{messages} AS lock_id")

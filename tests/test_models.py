@@ -107,6 +107,33 @@ def test_send_hours_beat_the_most_frequent_hour(spark, folder, tmp_path):
     assert Store(spark, str(tmp_path)).read(tables.SEND_HOURS).count() == len(found)
 
 
+def test_hostile_rows_each_get_one_finite_prediction_and_their_true_outcome(spark, odd_folder):
+    cases = {
+        queries.conversion_propensity: f"""
+            SELECT campaign_id, user_id, lock_id, checked FROM ({statement("reminders")})
+            WHERE reminded_at >= {SPLIT}""",
+        queries.repeat_reminder_risk: f"""
+            SELECT lock_id, bool_or(sent_at >= {SPLIT} AND sent_at < {SPLIT} + INTERVAL 28 DAY) FROM {SENDS.name}
+            GROUP BY lock_id HAVING min(sent_at) < {SPLIT}""",
+        queries.response_delay_model: f"""
+            SELECT id, days_after_notification FROM {CHECKS.name}
+            WHERE checked_at >= {SPLIT} AND days_after_notification >= 0""",
+    }
+    for query, sql in cases.items():
+        found = tuples(query(spark, odd_folder))
+        assert Counter(row[:-1] for row in found) == bag(run_sql(odd_folder, sql))
+        assert all(0 <= row[-1] < np.inf for row in found)
+
+
+def test_send_hours_count_hostile_clicks_exactly(spark, odd_folder, odd_rows):
+    dated = [(user, time < at("02-01"), time.hour) for _, _, user, time, *_ in odd_rows[CLICKS] if time]
+    found = tuples(queries.best_send_hour(spark, odd_folder))
+    assert {row[0]: row[1] for row in found} == Counter(user for user, is_early, _ in dated if is_early)
+    for user, _, chosen, later, hits in found:
+        distances = [(hour - chosen) % 24 for of, is_early, hour in dated if of == user and not is_early]
+        assert (later, hits) == (len(distances), sum(distance in (23, 0, 1) for distance in distances))
+
+
 def test_later_and_undated_events_do_not_move_predictions(spark, odd_folder, tmp_path):
     events = Events(*read_tables(spark, odd_folder, *EVENT_TABLES))
     known = events.before(TRAINING_END)
@@ -188,6 +215,19 @@ def test_a_state_that_nobody_left_keeps_its_users(spark, tmp_path):
     assert bag(found, "state", "expected_users") == {("clicked", 1): 9, ("checked", 0): 9, ("ignored", 0): 9}
 
 
+def test_click_timing_equals_a_search_of_all_sends(spark, odd_folder, odd_rows):
+    def timing(campaign, user, clicked):
+        own = [row[5] for row in odd_rows[SENDS] if campaign is not None and row[1:3] == (campaign, user)]
+        waits = [clicked - sent for sent in own if clicked and sent and sent <= clicked]
+        is_instant = min(waits) <= automation.INSTANT if waits else None
+        return (None, is_instant) if len(own) >= automation.BUSY_SENDS else (is_instant, None)
+
+    scored = queries.click_automation_scores(spark, odd_folder)
+    expected = Counter((row[0], *timing(*row[1:4])) for row in odd_rows[CLICKS])
+    assert bag(scored, "click_id", "is_instant", "is_instant_if_busy") == expected
+    assert all(0 <= score <= 1 for (score,) in tuples(scored, "automation_score"))
+
+
 def test_scanners_are_told_from_proxies_fleets_and_quick_people(spark):
     sent, second = at("03-03 09:00"), timedelta(seconds=1)
     sends = [(user, A, user, user, "t", sent) for user in range(1, 400)]

@@ -4,11 +4,12 @@ import pytest
 
 from latchwork.delivery.dispatch import Pace
 from latchwork.delivery.senders import rehearsal_sender
-from latchwork.plans import weekly_cycle
+from latchwork.plans import queries, weekly_cycle
 from latchwork.plans.campaign import Campaign
 from latchwork.sources import tables
 from latchwork.sources.store import TableFolder
-from tests.support import A, at, fill, tuples, write_tables
+from latchwork.statements import statement
+from tests.support import A, at, fill, run_sql, tuples, write_tables
 
 
 def test_each_stage_feeds_the_next_and_a_restart_skips_what_is_done(spark, store, tmp_path, monkeypatch):
@@ -48,3 +49,22 @@ def test_each_stage_feeds_the_next_and_a_restart_skips_what_is_done(spark, store
         ("report", "response.avg_days"): 2,
     }
     assert summary.items() >= expected.items()
+
+
+def test_a_hostile_week_equals_its_stages_stated_in_sql(spark, odd_folder):
+    def rows(sql):
+        return run_sql(odd_folder, sql).num_rows
+
+    audience = f"""
+        FROM ({statement("upsert_mappings")}) JOIN ({statement("merge_lock_export")}) USING (lock_id)
+        WHERE battery_check_timestamp < '2024-02-05T00:00:00.000Z'"""
+    expected = {
+        ("locks", tables.LOCKS.name): rows(statement("merge_lock_export")),
+        ("mappings", tables.MAPPINGS.name): rows(statement("upsert_mappings")),
+        ("campaign", "total_sent"): rows(f"{audience} AND fcm_id <> ''"),
+        ("campaign", "total_failed"): rows(f"{audience} AND fcm_id = ''"),
+        ("clicks", tables.RECORDED_CLICKS.name): rows(statement("accepted_clicks")),
+        ("report", "response.responses"): rows(statement("record_checks")),
+    }
+    summary = {row[:2]: row[2] for row in tuples(queries.weekly_cycle(spark, odd_folder))}
+    assert summary.items() >= expected.items()
