@@ -37,6 +37,7 @@ class Scan:
         summary: Reduces a piece's values, given their sort key, to the one that stands for the piece.
         across: What a piece must know of the others, over the ordered summaries of its group.
         combine: Joins the results of `inside` and `across`.
+        sort: The direction in which rows and pieces are taken.
     """
 
     value: Column
@@ -44,6 +45,7 @@ class Scan:
     summary: Callable[[Column, Column], Column]
     across: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
+    sort: Callable[[str], Column] = F.asc
 
 
 def _up_to(aggregate: Callable[[Column], Column], last_row: int) -> Callable[[Column, WindowSpec], Column]:
@@ -86,6 +88,11 @@ def running_min(value: Column) -> Scan:
     return _running(value, F.min, F.least)
 
 
+def remaining_min(value: Column) -> Scan:
+    """The least non-null `value` from the row on."""
+    return replace(running_min(value), sort=F.desc)
+
+
 def previous(*columns: str) -> Scan:
     """`columns` of the row before, as a struct; null for a group's first row."""
     return _neighbour(columns, F.lag, F.max_by)
@@ -128,8 +135,10 @@ class OrderedGroups:
         """The same groups with one more column for each of `scans`."""
         # With the flag among the window's keys, the summaries of a later scan need to redo only the hot groups.
         piece = [_IS_HOT, _PIECE] if self.is_cut else []
-        window = Window.partitionBy(*finest_first(self.keys), *piece).orderBy(*self.order)
-        result = self.pieces.withColumns({name: scan.inside(scan.value, window) for name, scan in scans.items()})
+        window = Window.partitionBy(*finest_first(self.keys), *piece)
+        result = self.pieces.withColumns(
+            {name: scan.inside(scan.value, window.orderBy(*map(scan.sort, self.order))) for name, scan in scans.items()}
+        )
         if self.is_cut:
             combined = {name: scan.combine(F.col(name), F.col("_across")[name]) for name, scan in scans.items()}
             is_own = F.struct(*self.keys, _PIECE) == F.col("_summarised")
@@ -145,8 +154,10 @@ class OrderedGroups:
             .groupBy(_PIECE, *self.keys)
             .agg(*(scan.summary(scan.value, sort_key).alias(name) for name, scan in scans.items()))
         )
-        window = Window.partitionBy(*self.keys).orderBy(_PIECE)
-        across = [scan.across(F.col(name), window).alias(name) for name, scan in scans.items()]
+        window = Window.partitionBy(*self.keys)
+        across = [
+            scan.across(F.col(name), window.orderBy(scan.sort(_PIECE))).alias(name) for name, scan in scans.items()
+        ]
         return summaries.select(F.struct(*self.keys, _PIECE).alias("_summarised"), F.struct(*across).alias("_across"))
 
 

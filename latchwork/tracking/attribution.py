@@ -9,6 +9,7 @@ from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import DAY, SECOND, elapsed, period_no
 from latchwork.operators.asof import asof_join
 from latchwork.operators.joins import finest_first, flag_matches, lookup, matching, stack
+from latchwork.operators.ordered import ordered_groups, remaining_min, running_max
 from latchwork.sources.scratch import materialize
 from latchwork.sources.tables import ACCESS, MESSAGE, RECIPIENT
 
@@ -59,37 +60,49 @@ def attribute_clicks(clicks: DataFrame, sends: DataFrame) -> DataFrame:
 def multi_touch_credit(checks: DataFrame, sends: DataFrame, look_back: timedelta = timedelta(days=28)) -> DataFrame:
     """Each campaign's first-touch, last-touch and even credit for the checks within `look_back` after its sends.
 
-    No step pairs a check with all of its sends: first and last touch are as-of joins from either end of the check's
-    window, and even credit needs only two sends per campaign and period.
+    No step pairs a check with all of its sends: first and last touch are the sends nearest to either end of the
+    check's window, and even credit needs only two sends per campaign and period.
     """
     dated = checks.where(not_null("checked_at")).select(
         F.col("id").alias("check_id"), *ACCESS, "checked_at", (F.col("checked_at") - F.lit(look_back)).alias("opens_at")
     )
     usable = sends.where(not_null("campaign_id", "sent_at")).select(*ACCESS, "sent_at", "id", "campaign_id")
     touches = materialize(matching(usable, dated, ACCESS))
-
-    def credit(column: str, start: str, forward: bool) -> DataFrame:
-        found = asof_join(dated, touches, ACCESS, start, ["sent_at", "id", "campaign_id"], "touch", forward)
-        in_window = found.where(F.col("touch.sent_at").between(F.col("opens_at"), F.col("checked_at")))
-        return in_window.select("touch.campaign_id", F.lit(1).alias(column))
-
-    credits = [
-        _even_shares(dated, touches, look_back),
-        credit("first_touch", "opens_at", forward=True),
-        credit("last_touch", "checked_at", forward=False),
-    ]
     return (
-        stack(credits)
+        stack([_outer_touches(dated, touches, look_back), _even_shares(dated, touches, look_back)])
         .groupBy("campaign_id")
         .agg(
             F.count("share").alias("assisted_checks"),
-            F.count("first_touch").alias("first_touch"),
-            F.count("last_touch").alias("last_touch"),
+            F.count_if("is_first").alias("first_touch"),
+            F.count_if(~F.col("is_first")).alias("last_touch"),
             F.sum("share").alias("even_credit"),
         )
     )
 
 
+def _outer_touches(checks: DataFrame, touches: DataFrame, look_back: timedelta) -> DataFrame:
+    """The campaigns of each touched check's first and last touch, told apart by `is_first`.
+
+    Both ends of every window go on one timeline with the sends. At the same instant, windows open first and close last.
+    """
+    touch = "struct(sent_at, id, campaign_id) AS touch"
+    timeline = stack(
+        [
+            checks.selectExpr(*ACCESS, "opens_at AS time", "-1 AS edge", "check_id AS id"),
+            touches.selectExpr(*ACCESS, "sent_at AS time", "0 AS edge", "id", touch),
+            checks.selectExpr(*ACCESS, "checked_at AS time", "1 AS edge", "check_id AS id"),
+        ]
+    )
+    carried = ordered_groups(timeline, ACCESS, ["time", "edge", "id"]).scan(
+        ahead=remaining_min(F.col("touch")), behind=running_max(F.col("touch"))
+    )
+    is_opening = F.col("edge") < 0
+    nearest = F.when(is_opening, F.col("ahead")).otherwise(F.col("behind"))
+    in_window = (F.col("edge") != 0) & (F.abs(nearest["sent_at"] - F.col("time")) <= F.lit(look_back))
+    ends = carried.rows.where(in_window)
+    return ends.select(nearest["campaign_id"].alias("campaign_id"), is_opening.alias("is_first"))
+
+
 def _even_shares(checks: DataFrame, touches: DataFrame, look_back: timedelta) -> DataFrame:
     """One row per check and campaign that touched it, with that campaign's `share` of the check.
 

@@ -82,6 +82,7 @@ def test_scans_of_cut_groups_equal_plain_windows(spark, piece_rows):
         "record": (ordered.earlier_max(F.col("v")), F.max("v").over(window.rowsBetween(Window.unboundedPreceding, -1))),
         "total": (ordered.running_sum(F.col("id") - 450), F.sum(F.col("id") - 450).over(window)),
         "lowest": (ordered.running_min(F.col("v")), F.min("v").over(window)),
+        "ahead": (ordered.remaining_min(F.col("v")), F.min("v").over(window.rowsBetween(0, Window.unboundedFollowing))),
         "before": (ordered.previous("v"), F.lag(F.struct("v")).over(window)),
         "after": (ordered.following("v"), F.lead(F.struct("v")).over(window)),
         "size": (ordered.group_size(), F.count("*").over(Window.partitionBy("k"))),
