@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.operators.joins import lookup
-from latchwork.sources.scratch import materialize
+from latchwork.sources.scratch import discard, materialize
 
 
 def link_by_shared(holdings: DataFrame, member: str, thing: str) -> DataFrame:
@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges, superseded = materialize(_small_star(_large_star(edges))), edges
+        discard(superseded)
     return edges.withColumnRenamed("parent", "component")
 
 

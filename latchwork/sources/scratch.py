@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from latchwork.sources.files import TemporaryFolder
 
 _run_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _run_folders_lock = threading.Lock()
+_written: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -51,7 +53,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     if scope := _scope.get():
         scope.callback(folder.discard, name)
     rows.write.parquet(f"{folder.path}/{name}")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    _written[table] = folder, name
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        folder, name = _written.pop(table)
+        folder.discard(name)
 
 
 @contextmanager
