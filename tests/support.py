@@ -5,11 +5,12 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from latchwork.sources import tables
 from latchwork.sources.store import Transaction
@@ -125,3 +126,24 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was executed."""
     result.collect()
     return planned(result).split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def executed_plans(spark):
+    """A list that receives the plan of everything that the block writes as Parquet or fetches through Arrow."""
+    plans, frame_type = [], type(spark.range(0))
+    write, fetch = DataFrameWriter.parquet, frame_type.toArrow
+
+    def recording_write(writer, *args, **kwargs):
+        plans.append(planned(writer._df))
+        return write(writer, *args, **kwargs)
+
+    def recording_fetch(rows):
+        plans.append(planned(rows))
+        return fetch(rows)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", recording_write),
+        patch.object(frame_type, "toArrow", recording_fetch),
+    ):
+        yield plans
