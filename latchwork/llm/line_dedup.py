@@ -56,7 +56,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: in
 
     text = F.when(F.isnull("line_nos"), F.col("row.text")).otherwise(let(F.split("row.text", "\n"), remaining))
     row = F.col("row").withField("text", text).withField("removed_lines", removed)
-    return lookup(rows, _by_document(repeats), ["document"]).select(row.alias("row")).select("row.*")
+    return _with_line_numbers(rows, _by_document(repeats), "left").select(row.alias("row")).select("row.*")
 
 
 def _repeats(docs: DataFrame, max_edits: int, min_fuzzy_chars: int, tile_rows: int) -> DataFrame:
@@ -102,10 +102,15 @@ def _chosen_lines(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     def pick(lines: Column) -> Column:
         return F.transform("line_nos", lambda number: F.struct(_place(number), _trimmed(lines[number]).alias("text")))
 
-    wanted = lookup(docs.select(document_key().alias("document"), "text"), chosen, ["document"], "inner")
+    wanted = _with_line_numbers(docs.select(document_key().alias("document"), "text"), chosen, "inner")
     return wanted.select(F.inline(let(F.split("text", "\n"), pick))).distinct()
 
 
+def _with_line_numbers(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """The lists grow with the corpus, so they are never broadcast. A hash join spares the texts a sort."""
+    return lookup(texts, lists.hint("shuffle_hash"), ["document"], how)
+
+
 def _sharing_a_key(lines: DataFrame) -> DataFrame:
     entries = lines.select("place", F.explode(F.array_distinct("keys")).alias("key"))
     return lookup(entries, entries.groupBy("key").count().where("count > 1"), ["key"], "left_semi")
