@@ -6,13 +6,13 @@ and the factors are all counted from labelled documents:
 
 1. Words that toxic documents hold far more often than others do become candidates.
 2. Each document is credited to its strongest candidate, which weeds out those that merely stand beside real terms.
-3. Ordinary words that happen to resemble a term are exempted.
-4. Crediting again, now with misspellings, gives the weights of the distances and the factors of the contexts.
+3. Ordinary words that resemble a term are exempted. The more there are, the less an unknown lookalike weighs.
+4. Crediting again, now with misspellings, gives the factors of the contexts and the score of a text without hits.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +40,8 @@ EDIT_FACTOR = 0.7
 # Characters that stand in for a letter inside a word, as in "st*pid".
 _MASKS = b"*@$!"
 _MIN_PRECISION = 0.4
+# Lookalikes that would weigh less than this are ignored, or they would add up in a long text.
+_MIN_LOOKALIKE_WEIGHT = 0.2
 
 
 class Hits(NamedTuple):
@@ -58,7 +60,8 @@ class ToxicityModel:
 
     Attributes:
         lexicon: The terms, the best attested first.
-        weights: For each term and distance, the chance that such a hit makes a text toxic.
+        weights: For each term and distance, the chance that such a hit makes a text toxic. A word with a digit or a
+            mask in it cannot be an ordinary one, so it keeps the term's own weight but for `EDIT_FACTOR`.
         exempt: Ordinary words that are not taken for misspellings.
         factors: What each `Context` leaves of a weight.
         base_rate: The score of a text without hits.
@@ -66,24 +69,20 @@ class ToxicityModel:
 
     lexicon: Lexicon
     weights: np.ndarray
-    exempt: Sequence[str] = ()
+    exempt: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
     factors: Sequence[float] = CONTEXT_FACTORS
     base_rate: float = 0.0
 
     def hits(self, texts: pa.Array) -> Hits:
         words = split_words(texts, _MASKS)
-        terms, edits = self.lexicon.closest(words.distinct)
-        misspelt = np.flatnonzero(edits)
-        is_exempt = pc.is_in(words.distinct.take(misspelt), pa.array(self.exempt, pa.string()))
-        terms[misspelt[is_exempt.to_numpy(zero_copy_only=False)]] = NO_TERM
-
-        places = np.flatnonzero((terms != NO_TERM)[words.codes])
+        terms, edits, weights = self._weigh(words.distinct)
+        places = np.flatnonzero((weights > 0)[words.codes])
         text = np.searchsorted(words.firsts, places, side="right") - 1
         bounds = np.column_stack([*words.text_offsets[[text, text + 1]], words.starts[places], words.ends[places]])
         data = memoryview(words.data)
         context = np.array([context_of(data[a:b], start - a, end - a) for a, b, start, end in bounds.tolist()], int)
-        term, edits = terms[words.codes[places]], edits[words.codes[places]]
-        strength = self.weights[term, edits] * np.array(self.factors)[context]
+        term, edits, weight = (of_word[words.codes[places]] for of_word in (terms, edits, weights))
+        strength = weight * np.array(self.factors)[context]
         order = np.lexsort((term, -strength, text))
         return Hits(*(part[order] for part in (text, term, edits, context, strength)))
 
@@ -105,6 +104,16 @@ class ToxicityModel:
         fields[:, text] = hits.term[first], hits.edits[first], hits.context[first]
         return pa.StructArray.from_arrays(list(map(pa.array, fields)), ["term", "edits", "context"])
 
+    def _weigh(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's closest term, their distance and the word's weight, which is 0 unless it is a hit."""
+        terms, edits = self.lexicon.closest(words)
+        found, weights = np.flatnonzero(terms != NO_TERM), np.zeros(len(words))
+        term, distance, spelt = terms[found], edits[found], words.take(found)
+        is_exempt, is_plain = np.array(pc.is_in(spelt, self.exempt)), np.array(pc.utf8_is_alpha(spelt))
+        disguised = self.weights[term, 0] * EDIT_FACTOR**distance
+        weights[found] = np.select([is_exempt, is_plain], [0, self.weights[term, distance]], disguised)
+        return terms, edits, weights
+
 
 def model_of_terms(weights: dict[str, float]) -> ToxicityModel:
     """A model of lower-case terms and their weights. Terms allow one edit from five characters, two from eight."""
@@ -123,13 +132,7 @@ def fit_toxicity(
     examples = with_labels(docs, agreed_labels(labels, "toxic"))
     counts = materialize(_word_counts(examples))
     model = model_of_terms(_confirmed_terms(examples, _candidates(counts, max_terms)))
-
-    lexicon = model.lexicon
-    resembles = map_texts(lambda words: pa.array(lexicon.closest(words)[1] > 0), F.col("word"), "boolean")
-    # Words seen in one clean document are not exempted: they stand in for the unseen ones when distances are weighed.
-    ordinary = counts.where("clean > 1 AND clean > families").where(resembles)
-    exempt = ordinary.orderBy(F.desc("clean"), "word").limit(max_exempt_words).select("word").toArrow()
-    model = replace(model, exempt=tuple(exempt["word"].to_pylist()))
+    model = _with_lookalikes(model, counts, max_exempt_words)
     discard(counts)
     return _calibrated(model, _credits(examples, model))
 
@@ -207,22 +210,41 @@ def _credits(examples: DataFrame, model: ToxicityModel) -> pd.DataFrame:
 
 def _confirmed_terms(examples: DataFrame, candidates: pd.DataFrame) -> dict[str, float]:
     """The weights of the candidates that explain a toxic document which no better one does, or are certain anyway."""
-    exact = ToxicityModel(Lexicon(list(candidates.word), [0] * len(candidates)), np.ones((len(candidates), 1)))
-    credits = _credits(examples, exact)
+    exact, is_use = Lexicon(list(candidates.word), [0] * len(candidates)), [one >= Context.PLAIN for one in Context]
+    credits = _credits(examples, ToxicityModel(exact, np.ones((len(candidates), 1)), factors=is_use))
     used = credits[credits.context >= Context.PLAIN].groupby("term").sum().reindex(candidates.index, fill_value=0)
     weights = (used.toxic + candidates.belief) / (used.documents + 1)
     is_term = (candidates.is_certain | (used.toxic > 0)) & (weights >= _MIN_PRECISION)
     return dict(zip(candidates.word[is_term], weights[is_term]))
 
 
+def _with_lookalikes(model: ToxicityModel, counts: DataFrame, max_exempt_words: int) -> ToxicityModel:
+    """Exempt the ordinary words near each term, and expect unknown words near it to be like the known ones."""
+    lexicon = model.lexicon
+
+    def closest(words: pa.Array) -> pa.StructArray:
+        return pa.StructArray.from_arrays(list(map(pa.array, lexicon.closest(words))), ["term", "edits"])
+
+    matched = counts.withColumn("near", map_texts(closest, F.col("word"), "term long, edits long"))
+    matched = materialize(matched.selectExpr("word", "clean", "clean > families AS is_ordinary", "near.*"))
+    near = matched.where("edits > 0")
+    exempt = near.where("is_ordinary").orderBy(F.desc("clean"), "word").limit(max_exempt_words).toArrow()["word"]
+    kinds = near.groupBy("term", "edits").agg(F.count_if("is_ordinary"), F.count_if(~F.col("is_ordinary"))).collect()
+    discard(matched)
+
+    ordinary, abusive = np.zeros((2, *model.weights.shape))
+    for term, edits, ordinary_words, abusive_words in kinds:
+        ordinary[term, 1:] += ordinary_words
+        # One rare word may well stand in a toxic document by chance.
+        abusive[term, edits] = max(abusive_words - 1, 0)
+    weights = (abusive + model.weights) / (abusive + ordinary + 1)
+    return replace(model, weights=weights * (weights >= _MIN_LOOKALIKE_WEIGHT), exempt=exempt.combine_chunks())
+
+
 def _calibrated(model: ToxicityModel, credits: pd.DataFrame) -> ToxicityModel:
-    """Each figure becomes the toxic share of its documents, with its present value counted as one more document."""
+    """Each context's factor becomes what its documents show, with its present value counted as one more of them."""
     unexplained, hit = credits[credits.term == NO_TERM], credits[credits.term != NO_TERM]
-    misspelt = hit[(hit.context >= Context.PLAIN) & (hit.edits > 0)].groupby(["term", "edits"], as_index=False).sum()
-    weights, cells = model.weights.copy(), (misspelt.term, misspelt.edits)
-    weights[cells] = (misspelt.toxic + weights[cells]) / (misspelt.documents + 1)
-
-    expected = np.bincount(hit.context, hit.documents * weights[hit.term, hit.edits], len(Context))
+    expected = np.bincount(hit.context, hit.documents * model.weights[hit.term, hit.edits], len(Context))
     factors = (np.bincount(hit.context, hit.toxic, len(Context)) + model.factors) / (expected + 1)
     base_rate = float(unexplained.toxic.sum() / (unexplained.documents.sum() + 1))
-    return replace(model, weights=weights, factors=tuple(np.minimum(factors, 1).tolist()), base_rate=base_rate)
+    return replace(model, factors=tuple(np.minimum(factors, 1).tolist()), base_rate=base_rate)
