@@ -1,9 +1,12 @@
-"""The tables and the campaign funnel as SQL views, for analysts who work in `spark.sql`."""
+"""The campaign funnel as a SQL view, for analysts who work in `spark.sql`."""
+
+from collections.abc import Sequence
 
 from latchwork.analytics.funnel import CAMPAIGN_FACTS, FUNNEL_COUNTS
 from latchwork.functions.rates import response_rate_sql
-from latchwork.sources.store import Snapshot, Store, TableFolder, read_history
-from latchwork.sources.tables import CAMPAIGNS, CHECKS, CLICKS, RELATIONAL_TABLES
+from latchwork.sources.layout import ensure_readable
+from latchwork.sources.store import Store, TableFolder, open_source
+from latchwork.sources.tables import ARCHIVES, CAMPAIGNS, CHECKS, CLICKS, RECIPIENT, Table
 
 FUNNEL_VIEW = "campaign_effectiveness"
 
@@ -36,21 +39,35 @@ def _funnel_sql(campaigns: str, clicks: str, checks: str) -> str:
     """
 
 
-def _register_tables(state: Snapshot) -> None:
-    for table in RELATIONAL_TABLES:
-        read_history(state, table).createOrReplaceTempView(table.name)
+def _files(kind: str, path: str) -> str:
+    return f"{kind}.`{path.replace('`', '``')}`"
+
+
+def _history_sql(source: Store | TableFolder, table: Table, columns: Sequence[str]) -> str:
+    """A query for the `columns` of a table's rows, archived ones included, that are current whenever it runs."""
+    select = f"SELECT {', '.join(f'CAST({name} AS {table.types[name]}) AS {name}' for name in columns)} FROM"
+    if isinstance(source, TableFolder):
+        return f"{select} {_files('parquet', source.path_of(table))}"
+
+    state, parts = source.snapshot(), []
+    manifest = f"(SELECT CAST(max_by(content, path) AS STRING) FROM {_files('binaryFile', source.manifest_files())})"
+    for stored in filter(None, (table, ARCHIVES.get(table))):
+        folder, entry = f"{source.root}/{stored.name}", f"$.tables.{stored.name}"
+        ensure_readable(source.spark, stored, folder)
+        is_current = f"contains(get_json_object({manifest}, '{entry}.loads'), load)"
+        parts.append(f"{select} {_files('parquet', folder)} WHERE {is_current}")
+        if attached := state.attached(stored):
+            origin = _history_sql(open_source(source.spark, attached), stored, columns)
+            parts.append(f"SELECT * FROM ({origin}) WHERE get_json_object({manifest}, '{entry}.attached') IS NOT NULL")
+    return " UNION ALL ".join(parts)
 
 
 def create_funnel_view(source: Store | TableFolder, name: str = FUNNEL_VIEW) -> None:
     """Offer the funnel as a temporary view. It is stored as SQL text, so every read looks at the tables afresh.
 
-    Over a plain folder it reads the files that are there at the time. Over a store, the six relational tables become
-    views too, and all follow the changes published through `source`; call this again to see those of other processes.
+    Over a store it picks the loads that the newest manifest lists, whichever process wrote them. Only attaching other
+    tables to the store calls for creating the view again.
     """
-    inputs = (CAMPAIGNS, CLICKS, CHECKS)
-    if isinstance(source, Store):
-        source.watch(_register_tables)
-        relations = [table.name for table in inputs]
-    else:
-        relations = [f"parquet.`{source.path_of(table).replace('`', '``')}`" for table in inputs]
+    inputs = {CAMPAIGNS: CAMPAIGN_FACTS, CLICKS: RECIPIENT, CHECKS: RECIPIENT}
+    relations = [f"({_history_sql(source, table, columns)})" for table, columns in inputs.items()]
     source.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {_funnel_sql(*relations)}")

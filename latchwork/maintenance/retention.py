@@ -12,57 +12,46 @@ from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import instant
 from latchwork.maintenance.audits import with_signup_email
 from latchwork.maintenance.changes import queued
-from latchwork.operators.joins import flag_members, lacking, lookup, matching, stack
+from latchwork.operators.joins import flag_matches, lacking, matching, stack
 from latchwork.session import run_together
 from latchwork.sources import tables
+from latchwork.sources.erasures import names_users, with_named_user
 from latchwork.sources.ids import last_id
 from latchwork.sources.scratch import materialize
 from latchwork.sources.store import Snapshot, Transaction, read_history
-from latchwork.sources.tables import ARCHIVES, CAMPAIGNS, CLICKS, EVENT_TABLES, Table
-from latchwork.tracking.requests import parse_clicks, validate_checks
-
-# What a click loses when its user is erased. The click itself stays, so that campaigns keep their click-through.
-PERSONAL_CLICK_COLUMNS = ("user_id", "ip_address", "user_agent")
-
-# Quarantines that name the user only inside raw text, and what finds the `user_id` there.
-_RAW_REQUESTS = {tables.REJECTED_CLICKS: parse_clicks, tables.REJECTED_CHECKS: validate_checks}
+from latchwork.sources.tables import ARCHIVES, CAMPAIGNS, ERASED_USERS, EVENT_TABLES, OUTBOX, Table
 
 
 class VerificationError(RuntimeError):
     """What a job wrote is not what it should be, so it was not published."""
 
 
-def _without_users(table: Table, rows: DataFrame, erased: DataFrame) -> DataFrame:
-    if table in (CLICKS, ARCHIVES[CLICKS]):
-        kept = {column: F.when(~F.col("is_erased"), F.col(column)) for column in PERSONAL_CLICK_COLUMNS}
-        return flag_members(rows, erased, ["user_id"], "is_erased").withColumns(kept)
-    if table in _RAW_REQUESTS:
-        parsed = _RAW_REQUESTS[table](rows.withColumnRenamed("reject_reason", "stored_reason"))
-        rows = parsed.withColumn("reject_reason", F.col("stored_reason"))
-    return lookup(rows, erased, ["user_id"], "left_anti")
+def remember_erased(change: Transaction, users: DataFrame) -> None:
+    """Keep each `user_id` of `users`, and nothing else about them, so that the store refuses their rows from now on."""
+    requested = users.select(F.col("user_id").alias("erased_id")).where(not_null("erased_id")).distinct()
+    change.append(ERASED_USERS, lacking(requested, change.read(ERASED_USERS), ["erased_id"]))
 
 
 def erase_users(change: Transaction, users: DataFrame) -> None:
-    """Remove each `user_id` of `users` from every table of the store, archives and quarantines included.
+    """Remove each `user_id` of `users` from every table of the store for good, archives and quarantines included.
 
     The earlier files remain on disk until the folders that `Store.superseded` lists are deleted.
     """
     erased = materialize(users.select("user_id").where(not_null("user_id")).distinct())
     if erased.isEmpty():
         return
-    naming_users = [table for table in change.tables() if "user_id" in table.columns]
-    affected = naming_users + [table for table in _RAW_REQUESTS if table in change.tables()]
     run_together(change.spark, [partial(last_id, change, table) for table in tables.NUMBERED_TABLES])
-
-    contents = {table: change.read(table) for table in affected}
+    contents = {table: change.read(table) for table in change.tables() if names_users(table)}
     if tables.REJECTED_SIGNUPS in contents:
         accounts = matching(change.read(tables.USERS), erased, ["user_id"])
-        signups = with_signup_email(contents[tables.REJECTED_SIGNUPS])
-        contents[tables.REJECTED_SIGNUPS] = lacking(signups, accounts, ["email"])
-    change.write(replace={table: _without_users(table, rows, erased) for table, rows in contents.items()})
-
-    remaining = stack([erased.limit(0), *(change.read(table).select("user_id") for table in naming_users)])
-    if left := matching(remaining, erased, ["user_id"]).count():
+        signups = flag_matches(with_signup_email(contents[tables.REJECTED_SIGNUPS]), accounts, ["email"], "is_erased")
+        contents[tables.REJECTED_SIGNUPS] = signups.withColumn("payload", F.expr("IF(is_erased, NULL, payload)"))
+    remember_erased(change, erased)
+    change.write(replace=contents)
+
+    erased = erased.toDF("named_user")
+    named = [with_named_user(table, change.read(table)).select("named_user") for table in contents]
+    if left := matching(stack([erased.limit(0), *named]), erased, ["named_user"]).count():
         raise VerificationError(f"{left} rows still name an erased user")
 
 
@@ -90,18 +79,18 @@ def archive_campaigns(change: Transaction, created_before: datetime) -> None:
     """Move the events of campaigns that are closed and older than `created_before` to the archive tables.
 
     What stays live is rewritten too, which merges the small files that loads and streams have left. The outboxes of
-    those campaigns have served their purpose and are dropped.
+    the completed ones have served their purpose and are dropped. A failed campaign keeps its own, to be finished later.
     """
     is_closed = F.col("status").isin(COMPLETED, FAILED)
     old = change.read(CAMPAIGNS).where(is_closed & (F.col("created_at") < instant(created_before)))
     old_ids = campaign_ids(old)
     stays = F.isnull("campaign_id") | ~F.col("campaign_id").isin(old_ids)
     expected = _event_counts(change)
-    trimmed = [table for table in (*EVENT_TABLES, tables.OUTBOX) if table in change.tables()]
-    change.write(
-        append={ARCHIVES[table]: change.read(table, old_ids) for table in EVENT_TABLES},
-        replace={table: change.read(table).where(stays) for table in trimmed},
-    )
+    trimmed = {table: change.read(table).where(stays) for table in EVENT_TABLES if table in change.tables()}
+    if OUTBOX in change.tables():
+        sent_ids = campaign_ids(old.where(F.col("status") == COMPLETED))
+        trimmed[OUTBOX] = change.read(OUTBOX).where(~F.col("campaign_id").isin(sent_ids))
+    change.write(append={ARCHIVES[table]: change.read(table, old_ids) for table in EVENT_TABLES}, replace=trimmed)
     if (found := _event_counts(change)) != expected:
         raise VerificationError(f"the event tables had {expected} rows before archiving and would have {found} after")
 

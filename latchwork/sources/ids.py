@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from latchwork.operators.numbering import number_rows
 from latchwork.sources.store import Transaction, read_history
-from latchwork.sources.tables import ARCHIVES, Table
+from latchwork.sources.tables import ARCHIVES, ERASED_USERS, USERS, Table
 
 
 def _mark(table: Table) -> str:
@@ -36,6 +36,16 @@ def reserve_ids(change: Transaction, table: Table, count: int) -> int:
     return first
 
 
+def skip_erased_ids(change: Transaction, signups: DataFrame) -> None:
+    """Keep `signups` from getting an id whose erasure was requested before anybody had it."""
+    if ERASED_USERS in change.tables():
+        wanted, erased = signups.count(), change.read(ERASED_USERS)
+        taken = last_id(change, USERS)
+        while taken is not None:
+            change.marks[_mark(USERS)] = taken
+            (taken,) = erased.where(F.col("erased_id").between(taken + 1, taken + wanted)).groupBy().max().first()
+
+
 def forget_ids(change: Transaction, table: Table) -> None:
     """Count on from the table's own rows again, after it was replaced by a different history."""
     change.marks[_mark(table)] = None

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.functions.evaluation import not_null
-from latchwork.operators.joins import stack
+from latchwork.operators.joins import matching, stack
 from latchwork.sources.ids import assign_ids
 from latchwork.sources.store import Snapshot, Transaction, read_history
 from latchwork.sources.tables import Table
@@ -20,7 +20,8 @@ def unseen(state: Snapshot, raw: DataFrame, key: str, *handled: Table) -> DataFr
         return fresh
     # A delivery mostly covers a narrow range of keys, which lets the scan skip the rest of history.
     low, high = raw.agg(F.min(key), F.max(key)).first()
-    return fresh.join(stack(known).where(F.col(key).between(low, high)), key, "left_anti")
+    # One late row widens that range, so the delivery picks its own keys out of it before anything is shuffled.
+    return fresh.join(matching(stack(known).where(F.col(key).between(low, high)), raw, [key]), key, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,8 @@ class Intake:
         return self.ledger.columns[0]
 
     def unseen(self, state: Snapshot, raw: DataFrame) -> DataFrame:
-        """One copy of each `raw` row that was neither accepted nor rejected before."""
-        return unseen(state, raw, self.key, self.ledger, self.quarantine)
+        """One copy of each `raw` row that was neither accepted nor rejected before, and names no erased user."""
+        return state.without_erased(self.quarantine, unseen(state, raw, self.key, self.ledger, self.quarantine))
 
     def settle(self, change: Transaction, judged: DataFrame) -> None:
         """Store `judged`: raw rows with the target's columns and a `reject_reason` that is null for accepted ones."""
@@ -59,7 +60,10 @@ class Intake:
 
     def accepted(self, state: Snapshot) -> DataFrame:
         """The stored rows that came in this way, each with the key of its raw row."""
-        return state.read(self.ledger).join(read_history(state, self.target), self.target.id_column)
+        ledger, row_id = state.read(self.ledger), self.target.id_column
+        # Ids only increase, so the scan can skip all rows that are older than the ledger.
+        (oldest,) = ledger.agg(F.min(row_id)).first()
+        return ledger.join(read_history(state, self.target).where(F.col(row_id) >= oldest), row_id)
 
     def outcomes(self, state: Snapshot, accepted_as: str) -> DataFrame:
         """Every handled key with its `outcome`, `accepted_as` or the reject reason, and the stored row if any."""

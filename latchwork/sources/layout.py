@@ -6,9 +6,10 @@ A table with an upsert key is a change log: a load holds only the rows that chan
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latchwork.sources.files import Location
 from latchwork.sources.tables import Table
 
 # Set this boolean column on a row appended to a table with an upsert key to delete that key.
@@ -21,6 +22,8 @@ _CAMPAIGN_FOLDER = "campaign"
 _FOLDER_NAME = "[0-9a-f-]{36}"
 _OTHER_CAMPAIGNS = "other"
 
+EMPTY_LOAD = "load=empty"
+
 
 def empty(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the table's schema. The optimizer removes joins and unions with it."""
@@ -43,14 +46,28 @@ def stored_form(table: Table, rows: DataFrame, change_no: int) -> DataFrame:
 
 def write_load(table: Table, rows: DataFrame, folder: str) -> None:
     """Write rows in their stored form into the new `folder`."""
-    if not table.by_campaign:
-        rows.write.parquet(folder)
-        return
-    campaign = F.col("campaign_id")
-    name = F.when(campaign.rlike(rf"\A{_FOLDER_NAME}\z"), campaign).otherwise(_OTHER_CAMPAIGNS)
-    # Rebalancing gives a small campaign one file, and spreads a large one over as many tasks as it needs.
-    balanced = rows.withColumn(_CAMPAIGN_FOLDER, name).hint("rebalance", _CAMPAIGN_FOLDER)
-    balanced.write.partitionBy(_CAMPAIGN_FOLDER).parquet(folder)
+    folders = [_CAMPAIGN_FOLDER] if table.by_campaign else []
+    if folders:
+        rows = rows.withColumn(_CAMPAIGN_FOLDER, _folder_name())
+    if order := [*folders, *table.sort_by]:
+        if not table.presorted:
+            # Rebalancing gives a small campaign one file, and spreads a large one over as many tasks as it needs.
+            rows = rows.hint("rebalance", *folders) if folders else rows.repartitionByRange(*order)
+        rows = rows.sortWithinPartitions(*order)
+    rows.write.partitionBy(*folders).parquet(folder)
+
+
+def read_loads_for(table: Table, folder: str, loads: Sequence[str], asking: DataFrame) -> DataFrame:
+    """The rows in those campaign folders of `loads` that the `campaign_id` values of `asking` name.
+
+    Only names of existing folders are collected, however many campaigns the rows make up.
+    """
+    spark, prefix = asking.sparkSession, f"{_CAMPAIGN_FOLDER}="
+    entries = {entry for load in loads for entry in Location(spark, f"{folder}/{load}").names()}
+    held = sorted(entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix))
+    named = asking.select(_folder_name().alias("name")).where(F.col("name").isin(held)).distinct().collect()
+    rows = _scan(spark, table, folder, loads).where(F.col(_CAMPAIGN_FOLDER).isin([row.name for row in named]))
+    return rows.select(*table.columns)
 
 
 def read_loads(
@@ -74,6 +91,18 @@ def merge_loads(spark: SparkSession, table: Table, folder: str, loads: Sequence[
     return rows if table.by_campaign else rows.hint("rebalance")
 
 
+def ensure_readable(spark: SparkSession, table: Table, folder: str) -> None:
+    """Give a table's `folder` an empty file if it has no other, since SQL takes a folder's columns from its files."""
+    if not (Location(spark, folder).exists() and Location(spark, folder).size()):
+        campaign = f"/{_CAMPAIGN_FOLDER}={_OTHER_CAMPAIGNS}" if table.by_campaign else ""
+        empty(spark, table).write.mode("ignore").parquet(f"{folder}/{EMPTY_LOAD}{campaign}")
+
+
+def _folder_name() -> Column:
+    campaign = F.col("campaign_id")
+    return F.when(campaign.rlike(rf"\A{_FOLDER_NAME}\z"), campaign).otherwise(_OTHER_CAMPAIGNS)
+
+
 def _scan(spark: SparkSession, table: Table, folder: str, loads: Sequence[str]) -> DataFrame:
     schema = table.schema
     if table.upsert_key:

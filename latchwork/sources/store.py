@@ -18,15 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latchwork.functions.evaluation import not_null
 from latchwork.session import configure, run_together
-from latchwork.sources import layout
+from latchwork.sources import erasures, layout
 from latchwork.sources.files import Location
 from latchwork.sources.scratch import new_folder, scratch_scope
-from latchwork.sources.tables import ARCHIVES, CATALOG, Table
+from latchwork.sources.tables import ARCHIVES, CATALOG, ERASED_USERS, Table
 
 T = TypeVar("T")
 
 MAX_RETRIES = 5
-MAX_NAMED_CAMPAIGNS = 256
 
 
 class ConcurrentChange(RuntimeError):
@@ -63,7 +62,11 @@ class Snapshot:
 
     def tables(self) -> list[Table]:
         """The tables that were ever written or attached."""
-        return [CATALOG[name] for name in self.manifest["tables"]]
+        return [CATALOG[name] for name in list(self.manifest["tables"])]
+
+    def attached(self, table: Table) -> str | None:
+        """The folder or store from which the table started, if it is still read from there."""
+        return self._entry(table).get("attached")
 
     def loads(self, table: Table) -> list[str]:
         """The folders, relative to the table's own, that hold its rows."""
@@ -72,12 +75,27 @@ class Snapshot:
     def read(self, table: Table, campaigns: Sequence[str] | None = None) -> DataFrame:
         """The table's current rows, or only those of `campaigns`. A table that was never written is empty."""
         parts = []
-        if attached := self._entry(table).get("attached"):
+        if attached := self.attached(table):
             parts.append(read_history(open_tables(self.spark, attached), table, campaigns))
         if loads := self.loads(table):
             parts.append(layout.read_loads(self.spark, table, self._folder(table), loads, campaigns))
         return reduce(DataFrame.unionByName, parts) if parts else layout.empty(self.spark, table)
 
+    def read_for(self, table: Table, asking: DataFrame) -> DataFrame:
+        """Rows of an event table that include all of the campaigns that `asking` names. Other folders stay closed."""
+        parts = [layout.empty(self.spark, table)]
+        if attached := self.attached(table):
+            parts.append(read_history_for(open_tables(self.spark, attached), table, asking))
+        if loads := self.loads(table):
+            parts.append(layout.read_loads_for(table, self._folder(table), loads, asking))
+        return reduce(DataFrame.unionByName, parts)
+
+    def without_erased(self, table: Table, rows: DataFrame) -> DataFrame:
+        """What may be stored of `rows` for `table`, given all erasures so far."""
+        if ERASED_USERS in self.tables() and erasures.names_users(table):
+            return erasures.without_users(table, rows, self.read(ERASED_USERS))
+        return rows
+
     def _entry(self, table: Table) -> dict:
         return self.manifest["tables"].get(table.name, {})
 
@@ -93,7 +111,7 @@ class Transaction(Snapshot):
     ) -> None:
         """Add rows to the tables in `append` and exchange all rows of those in `replace`, writing them side by side.
 
-        Rows for a table with an upsert key must be unique in that key.
+        Rows for a table with an upsert key must be unique in that key. Rows of erased users are left out.
         """
         writes = [partial(self._add, table, rows, self._entry(table)) for table, rows in (append or {}).items()]
         writes += [partial(self._add, table, rows, {}) for table, rows in (replace or {}).items()]
@@ -121,7 +139,8 @@ class Transaction(Snapshot):
 
     def _add(self, table: Table, rows: DataFrame, kept: dict) -> None:
         change_no = kept.get("changes", 0) + 1
-        loads = [*kept.get("loads", []), self._new_load(table, layout.stored_form(table, rows, change_no))]
+        stored = self.without_erased(table, layout.stored_form(table, rows, change_no))
+        loads = [*kept.get("loads", []), self._new_load(table, stored)]
         self.manifest["tables"][table.name] = {**kept, "loads": loads, "changes": change_no}
 
     def _new_load(self, table: Table, rows: DataFrame) -> str:
@@ -138,12 +157,6 @@ class Store:
         self.root = str(root).rstrip("/")
         self._versions = Location(spark, f"{self.root}/_versions")
         self._newest_seen = 0
-        self._listeners: set[Callable[[Snapshot], None]] = set()
-
-    def watch(self, listener: Callable[[Snapshot], None]) -> None:
-        """Call `listener` with the current state, now and after every change published through this object."""
-        self._listeners.add(listener)
-        listener(self.snapshot())
 
     def snapshot(self) -> Snapshot:
         """The current state of all tables."""
@@ -166,8 +179,6 @@ class Store:
             if change.manifest != manifest:
                 while not self._publish(manifest, change.manifest):
                     continue
-                for listener in self._listeners:
-                    listener(self.snapshot())
 
     def apply(self, job: Callable[..., T], *args: Any, **kwargs: Any) -> T:
         """Run `job(transaction, ...)` and publish its change, starting over if another job got in between."""
@@ -176,6 +187,13 @@ class Store:
                 return job(change, *args, **kwargs)
         raise ConcurrentChange(f"other jobs kept changing the same tables in {self.root}")
 
+    def manifest_files(self) -> str:
+        """A pattern for all manifests, of which the last by name is current. A new store gets an empty one to match."""
+        version, manifest = self._latest()
+        if not self._version_folder(version).exists():
+            self._write_version(version, manifest)
+        return f"{self._versions.path}/[0-9]*/manifest.json"
+
     def superseded(self) -> list[str]:
         """Folders that the current state does not use. They can be deleted while no job or reader is running."""
         state = self.snapshot()
@@ -185,7 +203,7 @@ class Store:
             for name in root.names()
             if name in CATALOG
             for load in (root / name).names()
-            if load not in state.loads(CATALOG[name])
+            if load not in (*state.loads(CATALOG[name]), layout.EMPTY_LOAD)
         ]
 
     def _version_folder(self, version: int) -> Location:
@@ -207,6 +225,9 @@ class Store:
     def _publish(self, before: dict, after: dict) -> bool:
         """Put the change from `before` to `after` on top of the newest version; false if another job was quicker."""
         version, manifest = self._latest()
+        has_new_tables = manifest["tables"].keys() != before["tables"].keys()
+        if _erases(before, manifest) or _erases(before, after) and has_new_tables:
+            raise ConcurrentChange("an erasure and another change crossed, so one of them may hold an erased user")
         for section, entries in after.items():
             for name, entry in entries.items():
                 if entry == before[section].get(name):
@@ -214,10 +235,16 @@ class Store:
                 if manifest[section].get(name) != before[section].get(name):
                     raise ConcurrentChange(f"{name} was changed by another job")
                 manifest[section][name] = entry
+        return self._write_version(version + 1, manifest)
 
+    def _write_version(self, version: int, manifest: dict) -> bool:
         draft = self._versions.draft()
         (draft / "manifest.json").write_text(json.dumps(manifest, indent=1, sort_keys=True))
-        return draft.publish_as(self._version_folder(version + 1))
+        return draft.publish_as(self._version_folder(version))
+
+
+def _erases(before: dict, after: dict) -> bool:
+    return before["tables"].get(ERASED_USERS.name) != after["tables"].get(ERASED_USERS.name)
 
 
 Tables = TableFolder | Snapshot
@@ -242,6 +269,13 @@ def read_history(source: Tables, table: Table, campaigns: Sequence[str] | None =
     return rows
 
 
+def read_history_for(source: Tables, table: Table, asking: DataFrame) -> DataFrame:
+    """`read_history`, without the files of campaigns that no row of `asking` names. Those rows need not be trusted."""
+    if isinstance(source, TableFolder):
+        return source.read(table)
+    return reduce(DataFrame.unionByName, (source.read_for(one, asking) for one in (table, ARCHIVES.get(table)) if one))
+
+
 def read_tables(spark: SparkSession, path: str, *tables: Table) -> list[DataFrame]:
     """Whole tables, archived rows included, from one state of the store or plain folder at `path`."""
     source = open_tables(spark, path)
@@ -253,10 +287,9 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return read_history(open_tables(spark, path), table)
 
 
-def campaigns_named(rows: DataFrame) -> list[str] | None:
-    """The campaigns of `rows`, to read only those of another table; None, meaning all, if they are too many."""
-    named = rows.select("campaign_id").where(not_null("campaign_id")).distinct().take(MAX_NAMED_CAMPAIGNS + 1)
-    return [row.campaign_id for row in named] if len(named) <= MAX_NAMED_CAMPAIGNS else None
+def campaigns_named(rows: DataFrame) -> list[str]:
+    """The campaigns of recorded `rows`, one per run at most. Raw input can name any number; see `read_history_for`."""
+    return [row.campaign_id for row in rows.select("campaign_id").where(not_null("campaign_id")).distinct().collect()]
 
 
 def trial_store(spark: SparkSession, path: str, *tables: Table) -> Store:

@@ -19,6 +19,8 @@ class Table:
         schema: Its columns as Spark DDL.
         id_column: A surrogate key, whose values only increase.
         by_campaign: Whether each campaign's rows get a folder of their own, so that they can be read alone.
+        sort_by: The order of the rows in the files, by which a scan skips those that it does not need.
+        presorted: Whether rows arrive in that order, evenly spread, and are written without another shuffle.
         upsert_key: If set, an appended row supersedes earlier rows with the same values in these columns.
     """
 
@@ -26,6 +28,8 @@ class Table:
     schema: str
     id_column: str | None = None
     by_campaign: bool = False
+    sort_by: tuple[str, ...] = ()
+    presorted: bool = False
     upsert_key: tuple[str, ...] = ()
 
     @property
@@ -71,23 +75,27 @@ SENDS = _define(
     "id bigint, campaign_id string, user_id bigint, lock_id bigint, fcm_id string, sent_at timestamp, status string",
     id_column="id",
     by_campaign=True,
+    sort_by=("user_id",),
 )
 CLICKS = _define(
     "notification_clicks",
     "id bigint, campaign_id string, user_id bigint, clicked_at timestamp, ip_address string, user_agent string",
     id_column="id",
     by_campaign=True,
+    sort_by=("user_id",),
 )
 CHECKS = _define(
     "battery_check_actions",
     "id bigint, campaign_id string, user_id bigint, lock_id bigint, checked_at timestamp, days_after_notification int",
     id_column="id",
     by_campaign=True,
+    sort_by=("user_id",),
 )
+# `error_text` says why a whole batch failed. Receipts that come from the push service itself lack it.
 RECEIPTS = _define(
     "push_receipts",
     """receipt_id bigint, campaign_id string, user_id bigint, lock_id bigint, fcm_id string, success boolean,
-    error_code string, sent_at timestamp""",
+    error_code string, sent_at timestamp, error_text string""",
     id_column="receipt_id",
     by_campaign=True,
 )
@@ -98,6 +106,19 @@ EVENT_TABLES = (SENDS, CLICKS, CHECKS)
 RELATIONAL_TABLES = (USERS, MAPPINGS, CAMPAIGNS, *EVENT_TABLES)
 NUMBERED_TABLES = (USERS, MAPPINGS, *EVENT_TABLES, RECEIPTS)
 ARCHIVES = {live: _archive(live) for live in EVENT_TABLES}
+# Rows that a load kept out of a relational table for breaking one of its constraints.
+REFUSED = {table: _quarantine(f"refused_{table.name}", table) for table in RELATIONAL_TABLES}
+# Everyone who was ever erased. No later write brings their rows back.
+ERASED_USERS = _define("erased_users", "erased_id bigint")
+
+# A randomised trial: a coin decides for each case, a stale lock in one wave, whether its contact is reminded.
+
+TRIAL_CASES = _define(
+    "reminder_trial",
+    """case_id bigint, lock_id bigint, user_id bigint, assigned_at timestamp, reminded boolean, check_age_days int,
+    lock_users int, platform string""",
+)
+TRIAL_CHECKS = _define("trial_checks", "report_id bigint, lock_id bigint, checked_at timestamp")
 
 # Raw input. Rows with the same value in the first column are copies of one another.
 
@@ -113,6 +134,7 @@ WRITES = _define(
     """write_id bigint, target_table string, operation string, user_id bigint, lock_id bigint, payload string,
     queued_at timestamp""",
 )
+RAW_INPUTS = (CLICK_REQUESTS, CHECK_REQUESTS, WRITES)
 
 # What became of raw input: accepted rows are listed in a ledger, the others are kept whole in a quarantine.
 
@@ -131,8 +153,10 @@ CONFORMED_SENDS = _define(
     """write_id bigint, campaign_id string, user_id bigint, lock_id bigint, fcm_id string, sent_at timestamp,
     status string""",
 )
+APPENDED_SENDS = _define("appended_send_logs", "write_id bigint, id bigint")
 REJECTED_SENDS = _quarantine("rejected_send_logs", WRITES)
 REJECTED_DOCUMENTS = _quarantine("rejected_lock_documents", LOCK_EXPORT)
+SCRUBBED_ROWS = _define("scrubbed_rows", "table_name string, row_id bigint, erased_id bigint, removed_rows bigint")
 REJECTED_LINES = _define("rejected_lock_lines", "item_json string, reject_reason string")
 
 # Results that jobs keep for later jobs.
@@ -141,7 +165,15 @@ OUTBOX = _define(
     "outbox",
     """campaign_id string, lock_id bigint, user_id bigint, fcm_id string, message_no bigint, batch_no bigint,
     payload string""",
-)
+    by_campaign=True,
+    sort_by=("message_no",),
+    presorted=True,
+)
+RETRY_OUTBOX = _define("retry_outbox", f"retry_id string, {OUTBOX.schema}", sort_by=("message_no",), presorted=True)
+_ACTIVITY = """table_name string, row_id bigint, user_id bigint, lock_id bigint, campaign_id string,
+    happened_at timestamp"""
+ACTIVITY_BY_USER = _define("activity_by_user", _ACTIVITY, sort_by=("user_id", "row_id"))
+ACTIVITY_BY_LOCK = _define("activity_by_lock", _ACTIVITY, sort_by=("lock_id", "row_id"))
 PRUNED_TOKENS = _define(
     "pruned_tokens", "mapping_id bigint, lock_id bigint, user_id bigint, dead_token string, receipt_id bigint"
 )
@@ -158,7 +190,7 @@ CLICK_SCORES = _define(
     "click_scores", "click_id bigint, campaign_id string, user_id bigint, automation_score double, is_automated boolean"
 )
 USER_UPLIFT = _define(
-    "user_uplift", "user_id bigint, reminded_locks bigint, answered_locks bigint, caused_checks double, uplift double"
+    "user_uplift", "user_id bigint, reminded_locks bigint, checked_locks bigint, caused_checks double, uplift double"
 )
 SEGMENTS = _define("engagement_segments", "segment int, centre_click double, centre_check double, users bigint")
 

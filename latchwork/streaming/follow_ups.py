@@ -44,7 +44,8 @@ def _match_events(change: Transaction, events: DataFrame) -> None:
     in_reach = time_range(events, "time", margin=ANSWER_TIME)
     open_sends = matching(change.read(OPEN_SENDS).where(F.col("sent_at").between(*in_reach)), new_checks, MESSAGE)
     sends = stack([new_sends.withColumn("is_open", F.lit(False)), open_sends.withColumn("is_open", F.lit(True))])
-    checks = stack([new_checks, change.read(SEEN_CHECKS).where(F.col("checked_at").between(*in_reach))])
+    seen_checks = matching(change.read(SEEN_CHECKS).where(F.col("checked_at").between(*in_reach)), new_sends, MESSAGE)
+    checks = stack([new_checks, seen_checks])
 
     decided = flag_events_within(sends, checks, MESSAGE, F.col("sent_at"), ANSWER_TIME, "checked_at", REMOVED)
     change.write(append={OPEN_SENDS: decided.where(F.col(REMOVED) == F.col("is_open")), SEEN_CHECKS: new_checks})

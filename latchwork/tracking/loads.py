@@ -9,7 +9,7 @@ from latchwork.sources import tables
 from latchwork.sources.ids import assign_ids
 from latchwork.sources.intake import Intake
 from latchwork.sources.scratch import materialize
-from latchwork.sources.store import Transaction, campaigns_named, read_history
+from latchwork.sources.store import Transaction, read_history_for
 from latchwork.tracking.attribution import attribute_checks
 from latchwork.tracking.requests import NOTIFICATION_NOT_FOUND, parse_clicks, reject_unknown, validate_checks
 
@@ -30,7 +30,9 @@ def record_clicks(change: Transaction, requests: DataFrame) -> None:
 def record_checks(change: Transaction, requests: DataFrame) -> None:
     """Append the valid, not yet seen check `requests` that follow a send to the check table; quarantine the others."""
     validated = materialize(validate_checks(CHECK_INTAKE.unseen(change, requests)))
-    attributed = attribute_checks(validated, read_history(change, tables.SENDS, campaigns_named(validated)))
+    checks = validated.where("reject_reason IS NULL").select("request_id", *tables.MESSAGE, "received_at")
+    lags = attribute_checks(checks, read_history_for(change, tables.SENDS, checks))
+    attributed = validated.join(lags.select("request_id", "days_after_notification"), "request_id", "left")
     not_found = F.when(F.col("days_after_notification").isNull(), NOTIFICATION_NOT_FOUND)
     verdict = {"reject_reason": F.coalesce("reject_reason", not_found), "checked_at": F.col("received_at")}
     CHECK_INTAKE.settle(change, attributed.withColumns(verdict))
@@ -46,9 +48,8 @@ def replay_rejected_checks(change: Transaction) -> None:
     """Move checks out of quarantine whose send is now proven, by a successful receipt or a log row that came late."""
     quarantine = change.read(tables.REJECTED_CHECKS)
     checks = materialize(checks_without_send(quarantine))
-    campaigns = campaigns_named(checks)
-    proofs = [change.read(tables.RECEIPTS, campaigns).where("success"), read_history(change, tables.SENDS, campaigns)]
-    proven_sends = stack(proof.select(*tables.MESSAGE, "sent_at") for proof in proofs)
+    receipts, sends = (read_history_for(change, table, checks) for table in (tables.RECEIPTS, tables.SENDS))
+    proven_sends = stack(proof.select(*tables.MESSAGE, "sent_at") for proof in (receipts.where("success"), sends))
     attributed = attribute_checks(checks, proven_sends)
     found = attributed.where(not_null("days_after_notification")).withColumnRenamed("received_at", "checked_at")
     recovered = assign_ids(change, tables.CHECKS, found, ["request_id"])

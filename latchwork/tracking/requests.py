@@ -41,12 +41,14 @@ def parse_clicks(requests: DataFrame) -> DataFrame:
     )
 
 
-def reject_unknown(clicks: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
-    """Also reject the parsed `clicks` whose campaign or user does not exist."""
-    flagged = flag_known(clicks, users, ["user_id"], "has_user")
-    flagged = flag_members(flagged, campaigns, ["campaign_id"], "has_campaign")
-    unknown = F.when(~(F.col("has_campaign") & F.col("has_user")), UNKNOWN_REFERENCE)
-    return flagged.withColumn("reject_reason", F.coalesce("reject_reason", unknown)).select(*clicks.columns)
+def reject_unknown(rows: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
+    """Also reject the `rows` that name a user or a campaign that does not exist. They need not name a campaign."""
+    flagged, is_known = flag_known(rows, users, ["user_id"], "has_user"), F.col("has_user")
+    if "campaign_id" in rows.columns:
+        flagged = flag_members(flagged, campaigns, ["campaign_id"], "has_campaign")
+        is_known &= F.col("has_campaign") | F.col("campaign_id").isNull()
+    reason = F.coalesce("reject_reason", F.when(~is_known, UNKNOWN_REFERENCE))
+    return flagged.withColumn("reject_reason", reason).select(*rows.columns)
 
 
 def validate_checks(requests: DataFrame) -> DataFrame:
