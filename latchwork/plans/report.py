@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +9,7 @@ from pyspark.sql import functions as F
 from latchwork.analytics import engagement, funnel, response
 from latchwork.defaults import REPORT_WEEKS
 from latchwork.operators.joins import stack
-from latchwork.session import run_together
-from latchwork.sources.exports import export_json
+from latchwork.sources.exports import export_sections
 from latchwork.sources.scratch import materialize, scratch_scope
 from latchwork.sources.store import Tables, read_history
 from latchwork.sources.tables import CHECKS, EVENT_TABLES
@@ -79,11 +77,9 @@ def build_report(source: Tables, kind: str, as_of: datetime, weeks: int = REPORT
 def publish_report(
     source: Tables, kind: str, output: str, as_of: datetime, weeks: int = REPORT_WEEKS
 ) -> dict[str, DataFrame]:
-    """Export each section of a report to `<output>/<section>`, and return what the exports hold."""
+    """Export all sections of a report at once, to `<output>/<kind>/<edition>/<section>`, and return what they hold."""
     with scratch_scope():
-        sections = build_report(source, kind, as_of, weeks)
-        exports = [partial(export_json, rows, f"{output}/{name}") for name, rows in sections.items()]
-        return dict(zip(sections, run_together(source.spark, exports)))
+        return export_sections(source.spark, build_report(source, kind, as_of, weeks), f"{output}/{kind}")
 
 
 def _section_name(section: str) -> Column:

@@ -1,11 +1,13 @@
 """Results for readers outside the store: JSON for dashboards, saved models, and feeds of new rows for streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from latchwork.session import run_together
 from latchwork.sources.files import Location
 from latchwork.sources.store import Tables, read_history
 from latchwork.sources.tables import Table
@@ -52,9 +54,25 @@ def export_json(rows: DataFrame, path: str) -> DataFrame:
     return read_export(rows.sparkSession, path, rows.schema)
 
 
+def export_sections(spark: SparkSession, sections: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """`export_json` for results that belong together. Each is a folder of one edition, so all appear or none."""
+
+    def write(folder: str) -> None:
+        writers = {name: rows.write.options(**JSON_OPTIONS) for name, rows in sections.items()}
+        run_together(spark, [partial(writer.json, f"{folder}/{name}") for name, writer in writers.items()])
+
+    editions = Editions(spark, path)
+    editions.publish(write)
+    return {name: _read_json(spark, f"{editions.current}/{name}", rows.schema) for name, rows in sections.items()}
+
+
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The fields that `schema` names of the current JSON export at `path`."""
-    return spark.read.schema(schema).options(**JSON_OPTIONS, mode="FAILFAST").json(Editions(spark, path).current)
+    return _read_json(spark, Editions(spark, path).current, schema)
+
+
+def _read_json(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    return spark.read.schema(schema).options(**JSON_OPTIONS, mode="FAILFAST").json(folder)
 
 
 def feed_new_rows(source: Tables, table: Table, path: str) -> None:

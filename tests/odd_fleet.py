@@ -117,7 +117,7 @@ def _write(dice: _Dice, write_id: int) -> tuple:
 
 
 def odd_fleet(seed: int) -> dict[tables.Table, list[tuple]]:
-    """Rows for all twelve input tables."""
+    """Rows for all input tables."""
     dice = _Dice(seed)
     maybe, time = dice.maybe, dice.time
 
@@ -182,4 +182,9 @@ def odd_fleet(seed: int) -> dict[tables.Table, list[tuple]]:
             ]
         ),
         tables.WRITES: dice.with_copies([_write(dice, write_id) for write_id in ids(400)] + erasures),
+        tables.TRIAL_CASES: [
+            (row_id, lock, user, time(), dice.random() < 0.5, maybe(dice.randrange(99)), maybe(2), maybe("ios"))
+            for row_id, _, user, lock in messages(200)
+        ],
+        tables.TRIAL_CHECKS: dice.with_copies([(row_id, dice.lock(), maybe(time())) for row_id in ids(30)]),
     }

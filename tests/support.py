@@ -24,6 +24,8 @@ INPUT_TABLES = (
     tables.CLICK_REQUESTS,
     tables.CHECK_REQUESTS,
     tables.WRITES,
+    tables.TRIAL_CASES,
+    tables.TRIAL_CHECKS,
 )
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -87,9 +89,9 @@ def bag(result: DataFrame | pa.Table, *columns: str) -> Counter:
     return Counter(tuples(result, *columns))
 
 
-def exported(path: Path) -> list[dict]:
+def exported(path: Path, section: str = "") -> list[dict]:
     """The objects of the current JSON export at `path`, in order, read as a program outside Spark would."""
-    files = sorted(max(path.glob("[0-9]*")).glob("*.json"))
+    files = sorted((max(path.glob("[0-9]*")) / section).glob("*.json"))
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 

@@ -5,8 +5,10 @@ import pytest
 
 from latchwork.analytics import funnel, incremental, queries, response
 from latchwork.analytics.views import create_funnel_view
+from latchwork.maintenance.retention import archive_campaigns
+from latchwork.plans import report
 from latchwork.plans.report import publish_report, report_metrics
-from latchwork.sources.store import TableFolder
+from latchwork.sources.store import Store, TableFolder, Transaction
 from latchwork.sources.tables import CAMPAIGNS, CHECKS, CLICKS, SENDS
 from tests.support import A, B, C, D, arrow_table, at, bag, exported, fill, frame, tuples, write_tables
 
@@ -73,13 +75,24 @@ def test_the_report_exports_its_four_sections(spark, folder, tmp_path):
     assert tuples(sections["overview"]) == [(4, 37, 5, 6, 13.51, 16.22)]
     assert tuples(sections["engagement"]) == [(3, 1.67, 0.67, 1, 2, 2, 66.67, 66.67)]
     assert tuples(sections["response"]) == [(2.75, 6, 3, 50, 5, 83.33)]
-    assert [tuple(week.values()) for week in exported(tmp_path / "out/trends")] == [
+    assert [tuple(week.values()) for week in exported(tmp_path / "out/report", "trends")] == [
         ("2024-02-26T00:00:00.000000Z", 1, 32, 1, 2, 3.13, 3.13, 3.13, 6.25),
         ("2024-02-19T00:00:00.000000Z", 2, 3, 4, 4, 66.67, 33.34, 133.33, 133.33),
     ]
     assert ("2024-02-19", "ctr", 133.33) in tuples(report_metrics(sections))
 
 
+def test_a_report_is_published_whole_or_not_at_all(spark, folder, tmp_path, monkeypatch):
+    source, output = TableFolder(spark, folder), tmp_path / "out"
+    publish_report(source, "report", str(output), NOW)
+    publish_report(source, "trends", str(output), NOW)
+    monkeypatch.setattr(report, "_engagement", lambda _: spark.range(1).selectExpr("1 DIV id AS users"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        publish_report(source, "report", str(output), NOW)
+    sections = sorted(str(path.relative_to(output)) for path in output.glob("report/[0-9]*/*"))
+    assert sections == [f"report/000001/{name}" for name in ("engagement", "overview", "response", "trends")]
+
+
 def test_the_summary_does_not_round_its_means(spark, folder):
     assert (at("02-19"), 2, 3, 4, 2, 4, 66.665, 33.335) in tuples(queries.weekly_summary(spark, folder))
 
@@ -119,6 +132,20 @@ def test_the_view_over_a_store_follows_its_changes(spark, store):
     assert (B, 5, 2) in tuples(spark.table("live"), "campaign_id", "total_clicks", "unique_clickers")
 
 
+def test_the_view_over_a_store_shows_what_other_processes_publish(spark, store, folder):
+    store.apply(Transaction.attach, folder, CAMPAIGNS, CLICKS, CHECKS)
+    queries.campaign_effectiveness(spark, store.root)
+    clicks_of_b = f"SELECT total_clicks FROM campaign_effectiveness WHERE campaign_id = '{B}'"
+    other = Store(spark.newSession(), store.root)
+    fill(other, {CLICKS: [(6, B, 102)]})
+    with pytest.raises(OSError), other.transaction() as change:
+        change.append(CLICKS, frame(spark, CLICKS, [(7, B, 102)]))
+        raise OSError("stopped before publishing")
+    assert tuples(spark.sql(clicks_of_b)) == [(5,)]
+    other.apply(archive_campaigns, NOW)
+    assert tuples(spark.sql(clicks_of_b)) == [(5,)]
+
+
 def test_the_stored_funnel_counts_a_load_once_and_a_user_once(spark, store):
     fill(store, {CAMPAIGNS: [(A,)]})
     clicks, checks = frame(spark, CLICKS, [(1, A, 5), (2, A, None)]), frame(spark, CHECKS, [(1, A, 5, 1)])
