@@ -15,6 +15,8 @@ RUNNING = "running"
 COMPLETED = "completed"
 FAILED = "failed"
 
+_REVIEW_MARK = "in_review:"
+
 
 def _first_row(campaigns: DataFrame) -> Row | None:
     """Arrow keeps timestamps in UTC, where `first` would convert them to the machine's local time."""
@@ -35,9 +37,20 @@ def find_campaign(state: Snapshot, campaign_id: str) -> Row | None:
     return _first_row(state.read(CAMPAIGNS, [campaign_id]))
 
 
+def hold_for_review(change: Transaction, campaign_id: str, is_held: bool) -> None:
+    """Say whether an open campaign still waits for somebody to run it."""
+    change.marks[_REVIEW_MARK + campaign_id] = is_held
+
+
+def running_campaigns(state: Snapshot) -> DataFrame:
+    """The campaigns that were started and not closed. One that waits for review has not been started."""
+    held = [mark.removeprefix(_REVIEW_MARK) for mark, is_set in state.marks.items() if is_set and _REVIEW_MARK in mark]
+    return state.read(CAMPAIGNS).where((F.col("status") == RUNNING) & ~F.col("campaign_id").isin(held))
+
+
 def newest_running_campaign(state: Snapshot) -> Row | None:
     """The running campaign that was created last, if any has a creation time."""
-    running = state.read(CAMPAIGNS).where((F.col("status") == RUNNING) & F.col("created_at").isNotNull())
+    running = running_campaigns(state).where(F.col("created_at").isNotNull())
     return _first_row(running.orderBy(F.desc("created_at"), F.desc("campaign_id")))
 
 
@@ -86,5 +99,5 @@ def close_campaigns(
 
 def complete_running_campaigns(change: Transaction, as_of: datetime) -> None:
     """Close every campaign that was left running, counting its messages from the receipts."""
-    if running := campaign_ids(change.read(CAMPAIGNS).where(F.col("status") == RUNNING)):
+    if running := campaign_ids(running_campaigns(change)):
         close_campaigns(change, running, message_outcomes(change.read(RECEIPTS, running)), as_of)

@@ -2,45 +2,50 @@
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.defaults import PAUSE_SECONDS
-from latchwork.delivery.senders import Sender, send_lane
+from latchwork.delivery.senders import Sender, Turns, send_lane
 from latchwork.functions.instants import utc
 from latchwork.operators.joins import lacking, matching
+from latchwork.sources.exports import Editions
 from latchwork.sources.ids import reserve_ids
 from latchwork.sources.scratch import materialize, scratch_scope
-from latchwork.sources.store import Store, Transaction
-from latchwork.sources.tables import ACCESS, MESSAGE, OUTBOX, RECEIPTS, SENDS
+from latchwork.sources.store import Snapshot, Store, Transaction
+from latchwork.sources.tables import MESSAGE, OUTBOX, RECEIPTS, SENDS
 
 log = logging.getLogger(__name__)
 
-_ANSWER_SCHEMA = """message_no bigint, campaign_id string, user_id bigint, lock_id bigint, fcm_id string,
-    error_code string, sent_at timestamp"""
+# Answers hold nothing personal. They get their user and token from the outbox as it is when they are recorded.
+_ANSWER_SCHEMA = "message_no bigint, error_code string, error_text string, sent_at timestamp"
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How fast to send. The rate is at most `lanes * batch size / pause_seconds` messages per second.
+    """How fast to send. No setting follows the size of the cluster.
 
     Attributes:
-        pause_seconds: The wait between two batches of one lane.
-        lanes: Tasks that send side by side; by default as many as the cluster has cores.
-        wave_batches: Batches that each lane sends before the receipts are stored. A lost executor or a crash can
+        pause_seconds: The time from one batch to the next, over all lanes. The total rate is therefore at most
+            `batch size / pause_seconds` messages per second.
+        lanes: Tasks that take turns, so that a slow call does not hold up the next batch. They add nothing to the
+            rate; with fewer cores than lanes it is not reached.
+        wave_batches: Batches that are sent, in all, before their receipts are stored. A lost executor or a crash can
             repeat only messages of the wave in progress.
     """
 
     pause_seconds: float = PAUSE_SECONDS
-    lanes: int | None = None
-    wave_batches: int = 300
+    lanes: int = 8
+    wave_batches: int = 1000
 
     def __post_init__(self) -> None:
-        if self.pause_seconds < 0 or self.wave_batches < 1 or (self.lanes is not None and self.lanes < 1):
+        if self.pause_seconds < 0 or self.wave_batches < 1 or self.lanes < 1:
             raise ValueError(f"impossible pace: {self}")
 
 
@@ -58,34 +63,85 @@ class Clock:
         return datetime.now(UTC) + self.offset
 
 
+@dataclass(frozen=True)
+class Mailing:
+    """A stored outbox that is sent once, in waves.
+
+    Attributes:
+        name: Identifies it across restarts, and names the folder of its answers.
+        outbox: Reads its numbered and batched messages from a state of the store.
+    """
+
+    name: str
+    outbox: Callable[[Snapshot], DataFrame]
+
+    def progress(self, state: Snapshot) -> tuple[int, int]:
+        """The number of waves that are recorded, and the last message that they held."""
+        return tuple(state.marks.get(f"sent:{self.name}", (0, 0)))
+
+    def answers(self, state: Store | Snapshot) -> Editions:
+        """One edition for each wave that was sent, whether or not it is recorded yet."""
+        return Editions(state.spark, f"{state.root}/_answers/{quote(self.name, safe='')}")
+
+    def record_wave(self, change: Transaction) -> None:
+        """Store the receipts and log rows of the last wave that was sent, unless that is done.
+
+        Every message uses up one id of either table, so ids follow the outbox however it was cut into waves.
+        """
+        waves = self.answers(change)
+        if waves.number <= self.progress(change)[0]:
+            return
+        answers = change.spark.read.schema(_ANSWER_SCHEMA).parquet(waves.current)
+        first, last = answers.agg(F.min("message_no"), F.max("message_no")).first()
+        change.marks[f"sent:{self.name}"] = [waves.number, last or self.progress(change)[1]]
+        if first is None:
+            return
+        ids = {
+            table.id_column: F.col("message_no") - first + reserve_ids(change, table, last - first + 1)
+            for table in (RECEIPTS, SENDS)
+        }
+        rows = self.outbox(change).where(F.col("message_no").between(first, last)).join(answers, "message_no")
+        rows = rows.withColumns({**ids, "success": F.isnull("error_code"), "status": F.lit("sent")})
+        change.write(append={RECEIPTS: rows, SENDS: rows.where("success")})
+
+
 def send_outbox(store: Store, campaign_id: str, sender: Sender, pace: Pace = Pace(), clock: Clock = Clock()) -> None:
     """Hand `sender` the campaign's outbox messages that lack a receipt, storing receipts and log rows wave by wave."""
-    spark = store.spark
-    if spark.conf.get("spark.speculation", "false").lower() == "true":
-        log.warning("spark.speculation is on, so a slow task's messages may be handed to the sender twice")
-    lanes = pace.lanes or spark.sparkContext.defaultParallelism
-    send = partial(send_lane, sender=sender, pause_seconds=pace.pause_seconds, clock_offset=clock.offset)
+    mailing = Mailing(f"campaign-{campaign_id}", lambda state: state.read(OUTBOX, [campaign_id]))
+    send_mailing(store, mailing, sender, pace, clock, skipped=store.read(RECEIPTS, [campaign_id]).select(*MESSAGE))
+
 
+def send_mailing(
+    store: Store, mailing: Mailing, sender: Sender, pace: Pace, clock: Clock, skipped: DataFrame | None = None
+) -> None:
+    """Send what is left of `mailing`, but for the `skipped` messages. A wave that was answered is never sent again."""
+    if store.spark.conf.get("spark.speculation", "false").lower() == "true":
+        log.warning("spark.speculation is on, so a slow task's messages may be handed to the sender twice")
+    store.apply(mailing.record_wave)
     state = store.snapshot()
-    outbox, answered = state.read(OUTBOX, [campaign_id]), state.read(RECEIPTS, [campaign_id]).select(*ACCESS)
-    first, last = lacking(outbox, answered, ACCESS).agg(F.min("batch_no"), F.max("batch_no")).first()
+    unsent = mailing.outbox(state).where(F.col("message_no") > mailing.progress(state)[1])
+    first, last = unsent.agg(F.min("batch_no"), F.max("batch_no")).first()
     if first is None:
         return
-    waves = range(first, last + 1, lanes * pace.wave_batches)
+    waves = range(first, last + 1, pace.wave_batches)
 
     with scratch_scope():
-        if len(waves) > 1:
+        if skipped is not None and len(waves) > 1:
             # After a restart nearly all receipts belong to finished waves, and later ones need not read those again.
-            answered = materialize(matching(answered, outbox.where(F.col("batch_no") >= first), ACCESS))
+            skipped = materialize(matching(skipped, unsent, MESSAGE))
         for wave_no, start in enumerate(waves, start=1):
             if start > first:
                 time.sleep(pace.pause_seconds)
             # Reading the outbox afresh leaves out users erased meanwhile. It is sorted, so other waves are skipped.
-            due = store.read(OUTBOX, [campaign_id]).where(F.col("batch_no").between(start, start + waves.step - 1))
-            wave = lacking(due, answered, ACCESS)
-            # The sending tasks write their answers themselves, so no later failure makes Spark run them again.
-            store.apply(_record_answers, materialize(_in_lanes(wave, lanes).mapInArrow(send, _ANSWER_SCHEMA)))
-            log.info("campaign %s: wave %d of %d is sent and recorded", campaign_id, wave_no, len(waves))
+            end = min(start + pace.wave_batches - 1, last)
+            due = mailing.outbox(store.snapshot()).where(F.col("batch_no").between(start, end))
+            turns = Turns(time.time(), pace.pause_seconds, min(pace.lanes, end - start + 1))
+            lanes = _in_lanes(due if skipped is None else lacking(due, skipped, MESSAGE), turns.lanes)
+            send = partial(send_lane, sender=sender, turns=turns, clock_offset=clock.offset)
+            # The sending tasks write their answers themselves, so no later failure makes anything run them again.
+            mailing.answers(store).publish(lanes.mapInArrow(send, _ANSWER_SCHEMA).write.parquet)
+            store.apply(mailing.record_wave)
+            log.info("%s: wave %d of %d is sent and recorded", mailing.name, wave_no, len(waves))
 
 
 def _in_lanes(messages: DataFrame, lanes: int) -> DataFrame:
@@ -94,18 +150,5 @@ def _in_lanes(messages: DataFrame, lanes: int) -> DataFrame:
     return (
         messages.repartitionById(lanes, F.pmod("batch_no", F.lit(lanes)).cast("int"))
         .sortWithinPartitions("message_no")
-        .select("message_no", *MESSAGE, "fcm_id", "batch_no", message_id, "payload")
+        .select("message_no", "batch_no", message_id, "payload")
     )
-
-
-def _record_answers(change: Transaction, answers: DataFrame) -> None:
-    """Every message uses up one id of either table, so ids follow the outbox however it was cut into waves."""
-    first, last = answers.agg(F.min("message_no"), F.max("message_no")).first()
-    if first is None:
-        return
-    ids = {
-        table.id_column: F.col("message_no") - first + reserve_ids(change, table, last - first + 1)
-        for table in (RECEIPTS, SENDS)
-    }
-    rows = answers.withColumns({**ids, "success": F.isnull("error_code"), "status": F.lit("sent")})
-    change.write(append={RECEIPTS: rows, SENDS: rows.where("success")})

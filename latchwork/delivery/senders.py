@@ -1,7 +1,6 @@
 """The interface to a push service, and the loop that feeds it inside a Spark task."""
 
 import json
-import logging
 import sys
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -19,6 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCH_ERROR = "batch_error"
 INVALID_TOKEN = "invalid_token"
 UNREGISTERED_TOKEN = "unregistered_token"
+# The errors after which the same message may well get through.
+PASSING_ERRORS = ("unavailable", "rate_exceeded", BATCH_ERROR)
 
 
 class Push(NamedTuple):
@@ -37,34 +38,44 @@ def rehearsal_sender(fail_every: int | None = None) -> Sender:
 
     def send(batch_no: int, batch: Sequence[Push]) -> list[str | None]:
         if fail_every and batch_no % fail_every == 0:
-            raise ConnectionError("rehearsed outage")
+            raise TimeoutError(f"batch {batch_no} timed out")
         return [None if push.payload["token"] else INVALID_TOKEN for push in batch]
 
     return send
 
 
+class Turns(NamedTuple):
+    """A rota that lets many lanes share one rate: from `start` on, every `pause_seconds` belong to the next lane."""
+
+    start: float
+    pause_seconds: float
+    lanes: int
+
+    def wait(self, lane: int, now: float) -> float:
+        """The seconds from `now` until the lane's next turn. A turn that was missed is never made up for."""
+        cycle = self.lanes * self.pause_seconds
+        return (self.start + lane * self.pause_seconds - now) % cycle if cycle else 0.0
+
+
 def send_lane(
-    chunks: Iterable[pa.RecordBatch], sender: Sender, pause_seconds: float, clock_offset: timedelta
+    chunks: Iterable[pa.RecordBatch], sender: Sender, turns: Turns, clock_offset: timedelta
 ) -> Iterator[pa.RecordBatch]:
-    """Send a task's messages, which arrive sorted by batch, one whole batch per call.
+    """Send a task's messages, which arrive sorted by batch, one whole batch per call and turn.
 
-    Each row comes back with `error_code` and `sent_at` in place of its `batch_no`, `message_id` and `payload`. If the
-    sender raises or does not answer every message, that batch fails as a whole and the next one is tried.
+    Each row comes back with `error_code`, `error_text` and `sent_at` in place of its `batch_no`, `message_id` and
+    `payload`. If the sender raises or does not answer every message, that batch fails whole and the next one is tried.
     """
-    failures = []
-    for turn, (batch_no, batch) in enumerate(_whole_batches(chunks)):
-        if turn:
-            time.sleep(pause_seconds)
-        sent_at = pa.scalar(datetime.now(UTC) + clock_offset, pa.timestamp("us", "UTC"))
+    rest = 0.0
+    for batch_no, batch in _whole_batches(chunks):
+        time.sleep(max(turns.wait(batch_no % turns.lanes, time.time()), rest))
+        rest, sent_at = turns.pause_seconds, pa.scalar(datetime.now(UTC) + clock_offset, pa.timestamp("us", "UTC"))
         try:
-            codes = _send_batch(sender, batch_no, batch)
+            codes, failure = _send_batch(sender, batch_no, batch), None
         except Exception as error:
-            failures.append(repr(error))
-            codes = pa.repeat(BATCH_ERROR, len(batch))
+            codes, failure = pa.repeat(BATCH_ERROR, len(batch)), str(error) or type(error).__name__
         answered = batch.drop_columns(["batch_no", "message_id", "payload"]).append_column("error_code", codes)
+        answered = answered.append_column("error_text", pa.repeat(pa.scalar(failure, pa.string()), len(batch)))
         yield from answered.append_column("sent_at", pa.repeat(sent_at, len(batch))).to_batches()
-    if failures:
-        logging.getLogger(__name__).warning("%d batches failed, the last with %s", len(failures), failures[-1])
 
 
 def _whole_batches(chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:

@@ -5,7 +5,7 @@ continues it and never sends a message that has a receipt or a log row.
 """
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
@@ -57,6 +57,15 @@ class Campaign:
             raise ValueError(f"batch_size must be positive, got {self.batch_size}")
 
 
+def as_opened(state: Snapshot, campaign: Campaign) -> Campaign:
+    """`campaign` with the settings that it was opened with, if this store opened it. They hold until it is done."""
+    stored = state.marks.get(f"settings:{campaign.campaign_id}")
+    if not stored:
+        return campaign
+    typed = {"run_time": datetime.fromisoformat(stored["run_time"]), "style": Style(**stored["style"])}
+    return Campaign(**stored | typed)
+
+
 def campaign_outcomes(state: Snapshot, campaign_ids: list[str]) -> DataFrame:
     """The campaigns' messages that are done, by a receipt or a log row, each with its `success`."""
     return message_outcomes(state.read(RECEIPTS, campaign_ids), read_history(state, SENDS, campaign_ids))
@@ -94,7 +103,9 @@ def _checked(campaign: Campaign) -> Campaign:
     return replace(campaign, campaign_id=campaign_key(campaign.campaign_id))
 
 
-def _mark_running(change: Transaction, campaign: Campaign) -> None:
+def _open(change: Transaction, campaign: Campaign, for_review: bool = False) -> None:
+    change.marks[f"settings:{campaign.campaign_id}"] = asdict(campaign) | {"run_time": campaign.run_time.isoformat()}
+    campaigns.hold_for_review(change, campaign.campaign_id, for_review)
     campaigns.open_campaign(
         change, campaign.campaign_id, campaign.campaign_type, campaign.threshold_days, campaign.run_time
     )
@@ -105,12 +116,12 @@ def prepare_campaign(change: Transaction, campaign: Campaign) -> None:
     campaign = _checked(campaign)
     if campaigns.find_campaign(change, campaign.campaign_id):
         raise ValueError(f"campaign {campaign.campaign_id} exists already")
-    _mark_running(change, campaign)
+    _open(change, campaign, for_review=True)
     fill_outbox(change, campaign)
 
 
 def run_campaign(store: Store, campaign: Campaign, sender: Sender, pace: Pace = Pace()) -> Row:
-    """Run `campaign`, or continue it if it was begun before, and return its stored row.
+    """Run `campaign`, or continue it with its first settings if it was opened before, and return its stored row.
 
     A completed campaign is left alone. If a step raises, the campaign is closed as failed, with its totals so far, and
     the error is raised on.
@@ -123,7 +134,8 @@ def run_campaign(store: Store, campaign: Campaign, sender: Sender, pace: Pace =
 
     if stored and stored.status in (campaigns.RUNNING, campaigns.FAILED) and stored.created_at:
         campaign = replace(campaign, run_time=stored.created_at, threshold_days=stored.threshold_days)
-    store.apply(_mark_running, campaign)
+    campaign = as_opened(store.snapshot(), campaign)
+    store.apply(_open, campaign)
     return _carry_out(store, campaign, sender, pace, clock, repair_log=stored is not None)
 
 
@@ -138,6 +150,7 @@ def resume_campaign(
 ) -> Row | None:
     """Finish a campaign that was left running, by default the newest, with the cutoff that it started with.
 
+    `base_url` and `batch_size` only apply to a campaign that was opened elsewhere, whose settings the store lacks.
     Returns its stored row, or None if there is no such campaign. A campaign that is not running is left alone.
     """
     state = store.snapshot()
@@ -150,7 +163,8 @@ def resume_campaign(
     if stored.created_at is None:
         raise ValueError(f"campaign {stored.campaign_id} has no creation time, so its audience is unknown")
     campaign = Campaign(stored.campaign_id, stored.created_at, base_url, stored.threshold_days, batch_size)
-    return _carry_out(store, campaign, sender, pace, Clock.starting_at(as_of), repair_log=True)
+    store.apply(campaigns.hold_for_review, stored.campaign_id, False)
+    return _carry_out(store, as_opened(state, campaign), sender, pace, Clock.starting_at(as_of), repair_log=True)
 
 
 def _carry_out(store: Store, campaign: Campaign, sender: Sender, pace: Pace, clock: Clock, repair_log: bool) -> Row:

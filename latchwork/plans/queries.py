@@ -3,17 +3,29 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from latchwork.defaults import AS_OF, BASE_URL, BATCH_SIZE, CAMPAIGN_ID, THRESHOLD_DAYS
 from latchwork.delivery.dispatch import Pace
 from latchwork.delivery.senders import rehearsal_sender
 from latchwork.operators.joins import flag_matches, lookup
-from latchwork.plans import campaign
+from latchwork.plans import campaign, retries
 from latchwork.plans.report import publish_report, report_metrics
 from latchwork.plans.weekly_cycle import cycle_summary, run_weekly_cycle
+from latchwork.sources.ids import last_id
 from latchwork.sources.scratch import new_folder
 from latchwork.sources.store import open_tables, trial_store
-from latchwork.sources.tables import CAMPAIGNS, LOCKS, MAPPINGS, MESSAGE, OUTBOX, RECEIPTS, RELATIONAL_TABLES, SENDS
+from latchwork.sources.tables import (
+    CAMPAIGNS,
+    LOCKS,
+    MAPPINGS,
+    MESSAGE,
+    OUTBOX,
+    RECEIPTS,
+    RELATIONAL_TABLES,
+    RETRY_OUTBOX,
+    SENDS,
+)
 
 _NO_PAUSE = Pace(pause_seconds=0)
 
@@ -48,6 +60,16 @@ def resume_campaign(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
     )
 
 
+def retry_failed_messages(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Rehearse retrying the passing failures while every second batch times out, and show the new receipts."""
+    store = trial_store(spark, folder, MAPPINGS, CAMPAIGNS, SENDS, RECEIPTS)
+    last_before = store.apply(last_id, RECEIPTS)
+    retries.retry_failed_messages(store, as_of, BASE_URL, rehearsal_sender(fail_every=2), _NO_PAUSE)
+    receipts = store.read(RECEIPTS).where(F.col("receipt_id") > last_before)
+    answered = receipts.join(store.read(RETRY_OUTBOX).select(*MESSAGE, "batch_no"), MESSAGE)
+    return answered.select(*MESSAGE, "fcm_id", "batch_no", "success", "error_code", "error_text")
+
+
 def analytics_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None) -> DataFrame:
     """Export the overview, weekly trends, engagement and response time, and show every figure as a row."""
     output = output or new_folder(spark, "report")

@@ -1,5 +1,6 @@
 """Push payloads, send batches and digests for an audience."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -73,11 +74,13 @@ def payload_fields(outbox: DataFrame) -> DataFrame:
     )
 
 
-def assign_batches(members: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Add `message_no`, `batch_no` and `batch_size`, counting from 1 by lock and user. Only the last batch is short."""
+def assign_batches(
+    members: DataFrame, batch_size: int = BATCH_SIZE, order: Sequence[str] = ("lock_id", "user_id")
+) -> DataFrame:
+    """Add `message_no`, `batch_no` and `batch_size`, counting from 1 in `order`. Only the last batch is short."""
     if batch_size < 1:
         raise ValueError(f"batch_size must be positive, got {batch_size}")
-    numbered, total = number_rows(members, ["lock_id", "user_id"], "message_no")
+    numbered, total = number_rows(members, order, "message_no")
     earlier_batches = F.expr(f"(message_no - 1) DIV {batch_size}")
     size = F.least(F.lit(batch_size), total - earlier_batches * batch_size).cast("int")
     return numbered.withColumns({"batch_no": earlier_batches + 1, "batch_size": size})

@@ -15,9 +15,12 @@ from latchwork.delivery.dispatch import Pace
 from latchwork.delivery.receipts import log_deliveries
 from latchwork.delivery.senders import rehearsal_sender
 from latchwork.delivery.tokens import prune_dead_tokens
-from latchwork.maintenance.retention import erase_users
+from latchwork.maintenance.retention import archive_campaigns, erase_users
 from latchwork.plans import campaign as campaign_job
 from latchwork.plans.campaign import Campaign, prepare_campaign, resume_campaign, run_campaign
+from latchwork.plans.retries import retry_failed_messages
+from latchwork.sources.ids import reserve_ids
+from latchwork.sources.store import Transaction, read_history
 from latchwork.sources.tables import CAMPAIGNS, HOLDOUT, LOCKS, MAPPINGS, RECEIPTS, SENDS
 from latchwork.targeting.messages import Style
 from tests.support import A, B, C, at, bag, fill, frame, tuples
@@ -114,6 +117,8 @@ def test_a_prepared_campaign_sends_the_outbox_that_was_reviewed(store, recorder)
     assert tuples(reviewed, "status", "total_sent", "queued_messages", "queued_batches") == [("running", 0, 5, 3)]
     with pytest.raises(ValueError, match="exists already"):
         store.apply(prepare_campaign, CAMPAIGN)
+    store.apply(complete_running_campaigns, NOW)
+    assert resume_campaign(store, NOW, URL, recorder.sender(), FAST) is None
 
     fill(store, {MAPPINGS: [(9, 1, 100, "joined-later")]})
     assert run_campaign(store, CAMPAIGN, recorder.sender(), FAST).status == "completed"
@@ -158,16 +163,60 @@ def test_ids_follow_the_outbox_across_waves(store):
     assert sorted(tuples(store.read(RECEIPTS), "receipt_id")) == [(1,), (2,), (3,), (4,), (5,)]
 
 
-def test_a_user_who_is_erased_during_a_campaign_gets_no_later_wave(spark, store, recorder):
-    def erase_after_first_wave(state):
-        if RECEIPTS in state.tables() and len(recorder.calls()) == 1:
-            Store(spark, store.root).apply(erase_users, frame(spark, "user_id bigint", [(106,)]))
+@pytest.mark.parametrize("lanes", [2, 8])
+def test_rate_and_wave_size_do_not_follow_the_lanes(store, recorder, lanes):
+    locks = [(lock, "2023-01-01T00:00:00Z") for lock in range(12)]
+    fill(store, {LOCKS: locks, MAPPINGS: [(lock, lock, lock, "t") for lock, _ in locks]})
+    run_campaign(store, replace(CAMPAIGN, batch_size=1), recorder.sender(), Pace(0.25, lanes, wave_batches=8))
+    times = sorted(call["at"] for call in recorder.calls())
+    assert len(times) == 12 and len(store.snapshot().loads(RECEIPTS)) == 2
+    assert all(later - earlier >= 6 * 0.25 for earlier, later in zip(times, times[7:]))
+
+
+def test_users_who_are_erased_during_a_wave_are_neither_recorded_nor_sent_to(spark, store, recorder, monkeypatch):
+    write, pending = Transaction.write, [frame(spark, "user_id bigint", [(101,), (106,)])]
+
+    def erase_while_recording(change, append=None, replace=None):
+        write(change, append, replace)
+        if RECEIPTS in (append or {}) and pending:
+            Store(spark, store.root).apply(erase_users, pending.pop())
 
     fill(store, FLEET)
-    store.watch(erase_after_first_wave)
+    monkeypatch.setattr(Transaction, "write", erase_while_recording)
     stored = run_campaign(store, CAMPAIGN, recorder.sender(), Pace(0, lanes=1, wave_batches=1))
     assert recorder.batches() == [["101:1", "101:2"], ["102:2", "104:5"]]
-    assert (stored.status, stored.total_sent, stored.total_failed) == ("completed", 3, 1)
+    assert (stored.status, stored.total_sent, stored.total_failed) == ("completed", 1, 1)
+    assert bag(store.read(RECEIPTS), "user_id") + bag(store.read(SENDS), "user_id") == {(102,): 2, (104,): 1}
+
+
+def test_a_resumed_campaign_keeps_the_settings_that_it_was_opened_with(store, recorder, monkeypatch):
+    def stop(*_):
+        raise SystemExit
+
+    fill(store, {**FLEET, HOLDOUT: [(102, 1, 1, True)]})
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(campaign_job, "fill_outbox", stop)
+        run_campaign(store, replace(CAMPAIGN, spare_holdout=True, style=Style(title="Own")), recorder.sender(), FAST)
+    resume_campaign(store, at("03-07"), "https://other.example.test", recorder.sender(), FAST)
+    assert recorder.batches() == [["101:1", "101:2"], ["104:5", "106:5"]]
+    assert recorder.calls()[0]["pushes"][0]["payload"]["notification"]["title"] == "Own"
+
+
+def test_a_retry_sends_passing_failures_once_with_their_own_campaigns_payload(store, recorder):
+    campaigns = [(A, "x", NOW, None, 30, 0, 0, "running"), (C, "x", NOW, None, 45, 0, 0, "running"), OTHER]
+    failures = [(A, 101, 1, "unavailable"), (A, 102, 2, "invalid_token"), (B, 101, 1, "unavailable")]
+    failures += [(C, 106, 5, "batch_error"), (C, 103, 1, "unavailable")]
+    receipts = [(n, *message, "old", False, code, at("03-01")) for n, (*message, code) in enumerate(failures)]
+    fill(store, {**FLEET, CAMPAIGNS: campaigns, RECEIPTS: receipts})
+    for _ in range(2):
+        retry_failed_messages(store, NOW, URL, recorder.sender(failing_batch=2), FAST, batch_size=1)
+
+    assert recorder.batches() == [["101:1"], ["106:5"]]
+    payloads = [call["pushes"][0]["payload"] for call in recorder.calls()]
+    assert [(one["data"]["campaign_id"], "45" in one["notification"]["body"]) for one in payloads] == [(A, 0), (C, 1)]
+    new = store.read(RECEIPTS).where("fcm_id != 'old'")
+    assert bag(new, "fcm_id", "error_text") == {("t101", None): 1, ("t106", "TimeoutError"): 1}
+    assert store.read(RECEIPTS).count() == 7 and tuples(store.read(SENDS), "campaign_id", "status") == [(A, "sent")]
 
 
 def test_the_control_group_and_the_often_reminded_can_be_left_out(store, recorder):
@@ -203,23 +252,24 @@ def test_the_campaign_is_running_before_anything_is_sent(store, monkeypatch):
 def test_a_broken_run_closes_as_failed_and_continues_without_repeats(store, recorder, monkeypatch):
     fill(store, FLEET)
     one_by_one = Pace(0, lanes=1, wave_batches=1)
-    materialize = dispatch.materialize
 
-    def fail_after_first_wave(rows):
-        if recorder.calls():
+    def fail_to_record_second_wave(*args):
+        if len(recorder.calls()) == 2:
             raise OSError("storage is gone")
-        return materialize(rows)
+        return reserve_ids(*args)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="storage"):
-        patched.setattr(dispatch, "materialize", fail_after_first_wave)
+        patched.setattr(dispatch, "reserve_ids", fail_to_record_second_wave)
         run_campaign(store, CAMPAIGN, recorder.sender(), one_by_one)
     assert tuples(store.read(CAMPAIGNS), "status", "total_sent", "total_failed") == [("failed", 2, 0)]
 
+    store.apply(archive_campaigns, at("06-01"))
     fill(store, {MAPPINGS: [(9, 1, 100, "joined-later")]})
     stored = run_campaign(store, replace(CAMPAIGN, run_time=at("03-09")), recorder.sender(), one_by_one)
     assert (stored.status, stored.total_sent, stored.total_failed, stored.created_at.day) == ("completed", 4, 1, 6)
     assert recorder.batches() == [["101:1", "101:2"], ["102:2", "104:5"], ["106:5"]]
-    assert len(bag(store.read(SENDS), "id")) == store.read(SENDS).count() == 4
+    logged = read_history(store.snapshot(), SENDS)
+    assert len(bag(logged, "id")) == logged.count() == 4
 
 
 def test_resuming_sends_only_the_rest_and_repairs_the_log(store, recorder):

@@ -7,7 +7,7 @@ from itertools import pairwise
 import pyarrow as pa
 from hypothesis import given, settings, strategies
 
-from latchwork.delivery.senders import rehearsal_sender, send_lane
+from latchwork.delivery.senders import Turns, rehearsal_sender, send_lane
 
 MESSAGES = pa.RecordBatch.from_pylist(
     [
@@ -27,8 +27,14 @@ def test_batches_stay_whole_wherever_the_chunks_end(cuts):
         return rehearsal_sender(fail_every=3)(batch_no, batch)
 
     chunks = [MESSAGES[start:end] for start, end in pairwise([0, *sorted(cuts), len(MESSAGES)])]
-    answers = pa.Table.from_batches(send_lane(chunks, sender, 0, timedelta())).to_pydict()
+    answers = pa.Table.from_batches(send_lane(chunks, sender, Turns(0, 0, 1), timedelta())).to_pydict()
     assert calls == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11], [12, 13]]
     assert answers["message_no"] == list(range(14))
     refusals = {n: code for n, code in enumerate(answers["error_code"]) if code}
     assert refusals == dict.fromkeys([0, 5], "invalid_token") | dict.fromkeys([8, 9, 10, 11], "batch_error")
+    assert answers["error_text"] == [None] * 8 + ["batch 3 timed out"] * 4 + [None] * 2
+
+
+def test_lanes_take_turns_and_a_late_one_waits_for_its_next():
+    turns = Turns(start=100, pause_seconds=2, lanes=4)
+    assert [turns.wait(lane, now=103) for lane in range(4)] == [5, 7, 1, 3]
