@@ -22,10 +22,11 @@ from latchwork.delivery.dispatch import Pace
 from latchwork.delivery.receipts import log_deliveries
 from latchwork.delivery.tokens import prune_dead_tokens
 from latchwork.functions.identifiers import campaign_key
-from latchwork.maintenance import changes, retention
+from latchwork.maintenance import activity, changes, constraints, retention, scrubbing
 from latchwork.named_queries import named_queries
 from latchwork.plans.campaign import Campaign, prepare_campaign, resume_campaign, run_campaign
 from latchwork.plans.report import REPORT_KINDS, publish_report
+from latchwork.plans.retries import retry_failed_messages
 from latchwork.plans.weekly_cycle import cycle_summary, run_weekly_cycle
 from latchwork.session import build_session
 from latchwork.sources import dumps, tables
@@ -49,7 +50,7 @@ INGESTS = {
     "locks": (tables.LOCK_EXPORT, changes.merge_lock_export),
     "mappings": (tables.WRITES, changes.upsert_mappings),
     "signups": (tables.WRITES, changes.import_users),
-    "send-logs": (tables.WRITES, changes.conform_send_logs),
+    "send-logs": (tables.WRITES, changes.append_send_logs),
     "erasures": (tables.WRITES, retention.erase_queued_users),
 }
 
@@ -60,6 +61,7 @@ UPKEEP = {
     "complete-campaigns": complete_running_campaigns,
     "prune-tokens": prune_dead_tokens,
     "archive": lambda change, as_of: retention.archive_campaigns(change, report_start(as_of)),
+    "index-activity": lambda change, _: activity.index_activity(change),
     "compact": lambda change, _: retention.compact_tables(change),
 }
 
@@ -85,12 +87,13 @@ def _attach(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the six relational tables from a folder of CSV dumps, or from a jdbc: URL."""
-    store = Store(spark, args.store)
-    if args.origin.startswith("jdbc:"):
-        contents = {table: read_database_table(spark, table, args.origin) for table in tables.RELATIONAL_TABLES}
-        store.apply(dumps.load_tables, contents)
-    else:
-        store.apply(dumps.load_dumps, args.origin)
+    contents = {
+        table: read_database_table(spark, table, args.origin)
+        if args.origin.startswith("jdbc:")
+        else dumps.read_dump(spark, table, f"{args.origin}/{table.name}")
+        for table in tables.RELATIONAL_TABLES
+    }
+    Store(spark, args.store).apply(constraints.load_checked if args.enforce else dumps.load_tables, contents)
 
 
 def _dump(spark: SparkSession, args: Namespace) -> None:
@@ -109,6 +112,21 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     Store(spark, args.store).apply(job, spark.read.schema(raw.schema).parquet(args.input))
 
 
+def _scrub(spark: SparkSession, args: Namespace) -> None:
+    """Store an inbox's request logs and write queue without the rows of erased users, and copy them to a new one."""
+    store, cleaned = Store(spark, args.store), TableFolder(spark, args.output)
+    store.apply(scrubbing.scrub_raw_inputs, TableFolder(spark, args.inbox))
+    for table in tables.RAW_INPUTS:
+        store.read(table).write.parquet(cleaned.path_of(table))
+
+
+def _look_up(spark: SparkSession, args: Namespace) -> None:
+    """Print all activity of some users or locks as JSON lines, as of the last `upkeep index-activity`."""
+    found = activity.look_up(Store(spark, args.store).snapshot(), args.users, args.locks)
+    for line in found.toJSON().toLocalIterator():
+        print(line)
+
+
 def _upkeep(spark: SparkSession, args: Namespace) -> None:
     """Repair or tidy the stored tables."""
     Store(spark, args.store).apply(UPKEEP[args.kind], args.as_of)
@@ -148,6 +166,10 @@ def _campaign(args: Namespace) -> Campaign:
     return Campaign(campaign_id, args.as_of, args.base_url, **options)
 
 
+def _pace(args: Namespace) -> Pace:
+    return Pace(args.pause, args.lanes, args.wave_batches)
+
+
 def _print_campaign(stored: Row | None) -> None:
     print(json.dumps(stored.asDict() if stored else None, default=datetime.isoformat))
 
@@ -161,21 +183,28 @@ def _open_campaign(spark: SparkSession, args: Namespace) -> None:
 
 def _run_campaign(spark: SparkSession, args: Namespace) -> None:
     """Run a reminder campaign, or continue the one with the given id."""
-    store, pace = Store(spark, args.store), Pace(args.pause, args.lanes)
+    store, pace = Store(spark, args.store), _pace(args)
     _print_campaign(run_campaign(store, _campaign(args), args.sender(), pace))
 
 
 def _resume_campaign(spark: SparkSession, args: Namespace) -> None:
     """Finish a campaign that was left running, by default the newest."""
-    store, pace = Store(spark, args.store), Pace(args.pause, args.lanes)
+    store, pace = Store(spark, args.store), _pace(args)
     _print_campaign(
         resume_campaign(store, args.as_of, args.base_url, args.sender(), pace, args.campaign_id, args.batch_size)
     )
 
 
+def _retry(spark: SparkSession, args: Namespace) -> None:
+    """Send the passing failures of all running campaigns again. The same --as-of continues a retry."""
+    log.info("to continue after a stop, pass --as-of %s", args.as_of.isoformat())
+    store, pace = Store(spark, args.store), _pace(args)
+    retry_failed_messages(store, args.as_of, args.base_url, args.sender(), pace, args.batch_size)
+
+
 def _weekly_cycle(spark: SparkSession, args: Namespace) -> None:
     """Take in changes, run a campaign, load the request logs and report. The same campaign id continues a cycle."""
-    store, campaign, pace = Store(spark, args.store), _campaign(args), Pace(args.pause, args.lanes)
+    store, campaign, pace = Store(spark, args.store), _campaign(args), _pace(args)
     report = run_weekly_cycle(store, TableFolder(spark, args.inbox), campaign, args.sender(), args.output, pace)
     cycle_summary(store.snapshot(), campaign.campaign_id, report).show(SHOWN_ROWS, truncate=False)
 
@@ -199,7 +228,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _typed_like(default: Any, text: str) -> Any:
     if isinstance(default, tuple):
-        return tuple(_typed_like(default[0], part) for part in text.split(","))
+        return tuple(_typed_like(default[0] if default else 0, part) for part in text.split(","))
     if isinstance(default, datetime):
         return datetime.fromisoformat(text)
     return text if default is None else type(default)(text)
@@ -223,7 +252,6 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _add_message_options(parser: ArgumentParser) -> None:
     parser.add_argument("--base-url", required=True, help="where tracking links point")
-    parser.add_argument("--campaign-id", type=campaign_key)
     parser.add_argument("--batch-size", type=int, default=defaults.BATCH_SIZE)
 
 
@@ -234,8 +262,9 @@ def _add_sending_options(parser: ArgumentParser) -> None:
         type=pkgutil.resolve_name,
         help="module:function that makes the sender, such as latchwork.delivery.senders:rehearsal_sender",
     )
-    parser.add_argument("--pause", type=float, default=defaults.PAUSE_SECONDS, help="seconds between a lane's batches")
-    parser.add_argument("--lanes", type=int, help="tasks that send side by side (default: one per core)")
+    parser.add_argument("--pause", type=float, default=defaults.PAUSE_SECONDS, help="seconds between any two batches")
+    parser.add_argument("--lanes", type=int, default=Pace.lanes, help="tasks that take turns at sending")
+    parser.add_argument("--wave-batches", type=int, default=Pace.wave_batches, help="batches that a crash can repeat")
 
 
 def build_parser() -> ArgumentParser:
@@ -255,12 +284,17 @@ def build_parser() -> ArgumentParser:
         return sub
 
     attached = [table.name for table in (tables.LOCKS, *tables.RELATIONAL_TABLES, tables.RECEIPTS)]
-    command(_attach, "folder").add_argument("--tables", nargs="+", choices=attached, default=attached)
-    command(_load, "origin")
+    choices = [*attached, tables.TRIAL_CASES.name, tables.TRIAL_CHECKS.name]
+    command(_attach, "folder").add_argument("--tables", nargs="+", choices=choices, default=attached)
+    command(_load, "origin").add_argument("--enforce", action="store_true", help="refuse rows that break a constraint")
     command(_dump, "output")
     command(_scan_locks, "folder").add_argument("--dialect", choices=list(DIALECTS), default="plain")
     command(_ingest, "input", kinds=INGESTS)
     command(_upkeep, kinds=UPKEEP, dated=True)
+    command(_scrub, "inbox", "output")
+    lookup = command(_look_up)
+    for ids in ("--users", "--locks"):
+        lookup.add_argument(ids, nargs="+", type=int, default=[], metavar="ID")
     command(_superseded)
     command(_refresh_funnel, "folder")
     command(_refresh_reach)
@@ -270,9 +304,12 @@ def build_parser() -> ArgumentParser:
     cycle = command(_weekly_cycle, "inbox", "output", dated=True)
     stream = command(_stream, "inbox", kinds=STREAMS, dated=True)
     stream.add_argument("--every", help='keep running with this interval, such as "30 seconds" (default: catch up)')
+    retry = command(_retry, dated=True)
     for sub in (opening, campaign, resume, cycle):
+        sub.add_argument("--campaign-id", type=campaign_key)
+    for sub in (opening, campaign, resume, cycle, retry):
         _add_message_options(sub)
-    for sub in (campaign, resume, cycle):
+    for sub in (campaign, resume, cycle, retry):
         _add_sending_options(sub)
     for sub in (opening, campaign, cycle):
         sub.add_argument("--frequency-cap", type=int, help="skip whom this many campaigns reminded in four weeks")

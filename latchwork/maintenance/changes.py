@@ -7,14 +7,16 @@ from latchwork.functions.evaluation import not_null
 from latchwork.maintenance.conform import MAPPING_RULES, NULL_VALUE, SEND_RULES, USER_RULES, conform
 from latchwork.operators.joins import flag_known, lacking, lookup, matching, stack
 from latchwork.sources import tables
-from latchwork.sources.ids import assign_ids
+from latchwork.sources.ids import assign_ids, skip_erased_ids
 from latchwork.sources.intake import Intake, unseen
 from latchwork.sources.lock_documents import parse_lock_documents
 from latchwork.sources.scratch import materialize
 from latchwork.sources.store import Transaction
 from latchwork.sources.tables import ACCESS, Table
+from latchwork.tracking.requests import UNKNOWN_REFERENCE, reject_unknown
 
 SIGNUP_INTAKE = Intake(tables.USERS, tables.IMPORTED_SIGNUPS, tables.REJECTED_SIGNUPS)
+SEND_INTAKE = Intake(tables.SENDS, tables.APPENDED_SENDS, tables.REJECTED_SENDS)
 
 _ACCEPTED = "reject_reason IS NULL"
 _REJECTED = "reject_reason IS NOT NULL"
@@ -54,7 +56,7 @@ def _judge_mapping_writes(writes: DataFrame, users: DataFrame) -> DataFrame:
         .when(F.col("operation") == "delete", None)
         .when(F.col("operation") != "upsert", "unknown_operation")
         .when(F.expr(_REJECTED), F.col("reject_reason"))
-        .when(~F.col("has_user"), "unknown_reference")
+        .when(~F.col("has_user"), UNKNOWN_REFERENCE)
     )
     checked = conform(flag_known(writes, users, ["user_id"], "has_user"), MAPPING_RULES)
     return checked.withColumn("reject_reason", reason)
@@ -98,6 +100,7 @@ def upsert_mappings(change: Transaction, writes: DataFrame) -> None:
 def import_users(change: Transaction, writes: DataFrame) -> None:
     """Insert queued sign-ups in queue order; quarantine those that are invalid or whose email is taken."""
     signups = materialize(conform(SIGNUP_INTAKE.unseen(change, queued(writes, tables.USERS, "insert")), USER_RULES))
+    skip_erased_ids(change, signups)
     in_use = matching(change.read(tables.USERS).select("email"), signups, ["email"])
     claims = stack([signups.where(_ACCEPTED).select("email", "write_id"), in_use])
     # An address that a stored user has goes to nobody; any other to the first valid sign-up that names it.
@@ -114,3 +117,10 @@ def conform_send_logs(change: Transaction, writes: DataFrame) -> None:
     fresh = unseen(change, queued(writes, tables.SENDS, "insert"), "write_id", staged, quarantine)
     judged = materialize(conform(fresh, SEND_RULES, required_ids=ACCESS))
     change.write(append={staged: judged.where(_ACCEPTED), quarantine: judged.where(_REJECTED)})
+
+
+def append_send_logs(change: Transaction, writes: DataFrame) -> None:
+    """Append queued rows to the send log in queue order; quarantine those that break a rule or a foreign key."""
+    fresh = SEND_INTAKE.unseen(change, queued(writes, tables.SENDS, "insert"))
+    conformed = materialize(conform(fresh, SEND_RULES, required_ids=ACCESS))
+    SEND_INTAKE.settle(change, reject_unknown(conformed, change.read(tables.CAMPAIGNS), change.read(tables.USERS)))

@@ -1,6 +1,6 @@
-"""The column rules that a database would enforce, applied to the JSON payloads of queued writes."""
+"""The column rules that a database would enforce, applied to typed rows and to the payloads of queued writes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latchwork.functions.identifiers import parse_uuid
+from latchwork.functions.identifiers import is_ip_address, parse_uuid
 from latchwork.functions.instants import parse_instant
 from latchwork.functions.json_fields import IS_OBJECT, JsonField, with_json_fields
 
@@ -19,7 +19,7 @@ TOO_LONG = "too_long"
 
 @dataclass(frozen=True)
 class Rule:
-    """What one column accepts. In the payload it must be a string, null or absent.
+    """What one column accepts. In a payload it must be a string, null or absent.
 
     Attributes:
         name: The column, and the payload field that fills it.
@@ -36,7 +36,7 @@ class Rule:
     default: str = "NULL"
 
 
-# The constraints and defaults of the user, mapping and send-log tables.
+# The constraints and defaults of the six relational tables, beside their ids.
 USER_RULES = (
     Rule("name", max_length=255),
     Rule("email", max_length=255),
@@ -49,6 +49,31 @@ SEND_RULES = (
     Rule("sent_at", parse=parse_instant, default="queued_at"),
     Rule("status", max_length=20, default="'sent'"),
 )
+CAMPAIGN_RULES = (
+    Rule("campaign_id", parse=parse_uuid, required=True),
+    Rule("campaign_type", max_length=50, required=True),
+    Rule("threshold_days", parse=lambda value: value.try_cast("int"), required=True),
+    Rule("status", max_length=20, default="'pending'"),
+)
+CLICK_RULES = (
+    Rule("campaign_id", parse=parse_uuid),
+    Rule("ip_address", parse=lambda text: F.when(is_ip_address(text), text)),
+)
+CHECK_RULES = (Rule("campaign_id", parse=parse_uuid),)
+
+
+def broken_rule(rules: Sequence[Rule], required_ids: Sequence[str] = ()) -> Column:
+    """For a row that has the columns of `rules`, the first reason to reject it; null if there is none."""
+    violations = {
+        BAD_TYPE: [F.isnotnull(rule.name) & rule.parse(F.col(rule.name)).isNull() for rule in rules if rule.parse],
+        NULL_VALUE: [F.isnull(name) for name in (*required_ids, *(rule.name for rule in rules if rule.required))],
+        TOO_LONG: [F.length(rule.name) > rule.max_length for rule in rules if rule.max_length is not None],
+    }
+    return _first_reason(violations)
+
+
+def _first_reason(violations: Mapping[str, Sequence[Column]]) -> Column:
+    return F.coalesce(*(F.when(reduce(or_, tests), reason) for reason, tests in violations.items() if tests))
 
 
 def conform(writes: DataFrame, rules: Sequence[Rule], required_ids: Sequence[str] = ()) -> DataFrame:
@@ -68,6 +93,5 @@ def conform(writes: DataFrame, rules: Sequence[Rule], required_ids: Sequence[str
         if rule.max_length is not None:
             violations[TOO_LONG].append(F.length(field.string) > rule.max_length)
 
-    reasons = [F.when(reduce(or_, tests), reason) for reason, tests in violations.items() if tests]
     parsed = with_json_fields(writes, "payload", *fields).withColumns(values)
-    return parsed.select(*writes.columns, *values, F.coalesce(*reasons).alias("reject_reason"))
+    return parsed.select(*writes.columns, *values, _first_reason(violations).alias("reject_reason"))

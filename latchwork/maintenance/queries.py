@@ -1,12 +1,14 @@
 """Named queries on upkeep and data quality. Those that change tables do so in a trial store."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from latchwork.analytics.funnel import report_start
 from latchwork.defaults import AS_OF, THRESHOLD_DAYS
-from latchwork.maintenance import audits, changes, retention, user_history
+from latchwork.maintenance import activity, audits, changes, constraints, retention, scrubbing, user_history
 from latchwork.maintenance.conform import USER_RULES, conform
 from latchwork.operators.joins import stack
 from latchwork.sources.exports import export_json, read_export
@@ -22,6 +24,8 @@ from latchwork.sources.tables import (
     MAPPINGS,
     RECEIPTS,
     REJECTED_SENDS,
+    RELATIONAL_TABLES,
+    SCRUBBED_ROWS,
     SENDS,
     USERS,
     WRITES,
@@ -63,6 +67,40 @@ def conform_send_logs(spark: SparkSession, folder: str) -> DataFrame:
     return stack([store.read(REJECTED_SENDS).select("write_id", "reject_reason"), store.read(CONFORMED_SENDS)])
 
 
+def append_send_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the queued send-log rows that keep all rules and foreign keys, and show what became of each."""
+    store = trial_store(spark, folder, USERS, CAMPAIGNS, SENDS)
+    store.apply(changes.append_send_logs, read_table(spark, folder, WRITES))
+    return changes.SEND_INTAKE.outcomes(store.snapshot(), "appended").withColumnRenamed("id", "log_id")
+
+
+def enforce_store_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the six relational tables under their constraints, and show for each row whether it got in or why not."""
+    contents = dict(zip(RELATIONAL_TABLES, read_tables(spark, folder, *RELATIONAL_TABLES)))
+    judged = constraints.judge_tables(contents)
+    trial_store(spark, folder).apply(constraints.load_judged, contents, judged)
+    return constraints.outcomes(judged)
+
+
+def lookup_activity(
+    spark: SparkSession, folder: str, user_ids: Sequence[int] = (), lock_ids: Sequence[int] = ()
+) -> DataFrame:
+    """The grants, sends, clicks and checks of some users and locks; by default the least and greatest with a check."""
+    store = trial_store(spark, folder, *activity.ACTIVITY_TIMES)
+    store.apply(activity.index_activity)
+    if not user_ids and not lock_ids:
+        ends = [F.array_compact(F.array(F.min(name), F.max(name))) for name in ("user_id", "lock_id")]
+        user_ids, lock_ids = store.read(CHECKS).agg(*ends).first()
+    return activity.look_up(store.snapshot(), user_ids, lock_ids)
+
+
+def scrub_raw_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Clear the users who asked for erasure out of the request logs and the write queue, and show what was removed."""
+    store = trial_store(spark, folder, USERS)
+    store.apply(scrubbing.scrub_raw_inputs, open_tables(spark, folder))
+    return store.read(SCRUBBED_ROWS).withColumnRenamed("erased_id", "user_id")
+
+
 def erase_users(spark: SparkSession, folder: str) -> DataFrame:
     """Carry out the queued requests for erasure, and describe the personal data that remains."""
     personal = (USERS, MAPPINGS, *EVENT_TABLES, RECEIPTS)

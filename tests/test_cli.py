@@ -1,5 +1,6 @@
 import json
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -40,7 +41,25 @@ def test_a_store_is_attached_used_and_reported_on(store, odd_folder, tmp_path, c
 
     for kind, section in [("campaigns", "campaigns"), ("trends", "trends"), ("users", "engagement")]:
         main(["report", kind, store.root, str(tmp_path / kind), "--as-of", "2024-03-06"])
-        assert [folder.name for folder in (tmp_path / kind).iterdir()] == [section]
+        assert [folder.name for folder in (tmp_path / kind / kind / "000001").iterdir()] == [section]
+
+    main(["retry", store.root, *campaign[3:], "--sender", "latchwork.delivery.senders:rehearsal_sender"])
+    main(["scrub", store.root, odd_folder, str(tmp_path / "scrubbed")])
+    assert len(list((tmp_path / "scrubbed").iterdir())) == 3
+    main(["upkeep", "index-activity", store.root])
+    capsys.readouterr()
+    main(["look-up", store.root, "--users", "1", "2"])
+    assert {json.loads(line)["user_id"] for line in capsys.readouterr().out.splitlines()} == {1}
+
+
+def test_a_dump_can_be_loaded_under_the_constraints_again_and_again(store, odd_folder, tmp_path):
+    main(["dump", odd_folder, str(tmp_path / "dumps")])
+    outcomes = bag(run_sql(odd_folder, statement("enforce_store_constraints")), "table_name", "outcome")
+    for _ in range(2):
+        main(["load", store.root, str(tmp_path / "dumps"), "--enforce"])
+    for table, quarantine in tables.REFUSED.items():
+        stored = bag(store.read(quarantine), "reject_reason") + Counter({("loaded",): store.read(table).count()})
+        assert stored == {(outcome,): rows for (name, outcome), rows in outcomes.items() if name == table.name}
 
 
 def test_a_query_takes_typed_parameters(spark, odd_folder, tmp_path):

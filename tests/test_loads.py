@@ -1,10 +1,12 @@
 """Taking in requests, lock documents and queued writes. All requests, tokens and emails are made up for the tests."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from latchwork.maintenance import changes
+from latchwork.maintenance import activity, changes
 from latchwork.sources import tables
 from latchwork.sources.store import read_table, trial_store
 from latchwork.sources.tables import (
@@ -18,7 +20,7 @@ from latchwork.sources.tables import (
     WRITES,
 )
 from latchwork.tracking import loads
-from tests.support import A, B, at, bag, fill, frame, tuples
+from tests.support import A, B, at, bag, fill, frame, planned, settings, tuples
 
 
 def check_request(request_id, campaign, user, lock, received):
@@ -39,6 +41,7 @@ def contents(store) -> dict:
         (changes.upsert_mappings, WRITES, tables.REJECTED_MAPPING_WRITES),
         (changes.import_users, WRITES, tables.REJECTED_SIGNUPS),
         (changes.conform_send_logs, WRITES, tables.REJECTED_SENDS),
+        (changes.append_send_logs, WRITES, tables.REJECTED_SENDS),
     ],
 )
 def test_a_load_quarantines_raw_rows_once_and_can_be_repeated(spark, odd_folder, odd_rows, job, raw, quarantine):
@@ -139,3 +142,32 @@ def test_an_email_stays_unique_across_imports(spark, store):
         store.apply(changes.import_users, frame(spark, WRITES, [write]))
     users = dict(tuples(store.read(tables.USERS), "user_id", "email"))
     assert users == {10: None, 11: "a@example.test", 12: "A@example.test"}
+
+
+def test_junk_campaign_ids_open_no_files_and_outcomes_skip_older_rows(spark, store):
+    sends = [(user, campaign, user, 1, "t", at("03-01")) for user in (5, 3, 4) for campaign in (A, B)]
+    fill(store, {SENDS: sends, CHECKS: [(70, B, 5, 1)]})
+    (own,), (other,) = (Path(store.root).glob(f"{SENDS.name}/*/campaign={one}/*.parquet") for one in (A, B))
+    assert pq.ParquetFile(own).read()["user_id"].to_pylist() == [3, 4, 5]
+    other.write_bytes(b"deliberately corrupted, so that opening it fails the load")
+
+    junk = [check_request(n, f"{n:08x}{A[8:]}", 5, 1, "03-02") for n in range(1000)]
+    requests = [*junk, check_request(1000, A, 5, 1, "03-02"), check_request(1001, B, 0, 1, "03-02")]
+    store.apply(loads.record_checks, frame(spark, CHECK_REQUESTS, requests))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        accepted = loads.CHECK_INTAKE.accepted(store.snapshot())
+        assert "GreaterThanOrEqual(id,71)" in planned(accepted)
+    assert tuples(accepted, "request_id", "id") == [(1000, 71)]
+
+
+def test_a_lookup_pushes_its_ids_into_sorted_files(spark, store):
+    fill(store, {SENDS: [(n, A, n % 7, n % 5) for n in range(35)], CLICKS: [(1, None, 3)], MAPPINGS: [(1, 4, 3)]})
+    store.apply(activity.index_activity)
+    for file in Path(store.root).glob("activity_by_lock/*/*.parquet"):
+        locks = pq.ParquetFile(file).read()["lock_id"].to_pylist()
+        assert locks == sorted(locks)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        found = activity.look_up(store.snapshot(), [3, 3, 99], [4, 99])
+        assert "PushedFilters: [In(user_id" in planned(found) and "PushedFilters: [In(lock_id" in planned(found)
+    assert bag(found, "lookup_by") == {("user",): 5 + 1 + 1, ("lock",): 7 + 1}
+    assert activity.look_up(store.snapshot(), [99]).isEmpty()

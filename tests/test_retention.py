@@ -6,16 +6,17 @@ from pathlib import Path
 import pytest
 
 from latchwork.analytics import queries as analytics
-from latchwork.maintenance import retention
+from latchwork.maintenance import changes, retention
+from latchwork.maintenance.scrubbing import scrub_raw_inputs
 from latchwork.maintenance.user_history import ENTRY_KINDS, describe_histories, history_pages
-from latchwork.sources import tables
+from latchwork.sources import erasures, tables
 from latchwork.sources.exports import export_json
 from latchwork.sources.ids import last_id
 from latchwork.sources.store import Transaction, open_tables, read_history, read_table
 from latchwork.sources.tables import ARCHIVES, CAMPAIGNS, CHECKS, CLICKS, EVENT_TABLES, SENDS, USERS
 from latchwork.statements import statement
-from latchwork.tracking.loads import record_checks
-from tests.support import A, at, bag, exported, fill, frame, run_sql, tuples
+from latchwork.tracking.loads import record_checks, record_clicks
+from tests.support import A, at, bag, exported, fill, frame, run_sql, tuples, write_tables
 
 
 def test_erasure_reaches_archives_quarantines_and_derived_tables(spark, store):
@@ -38,14 +39,63 @@ def test_erasure_reaches_archives_quarantines_and_derived_tables(spark, store):
         store.apply(retention.erase_users, frame(spark, "user_id bigint", [(2,), (2,), (None,)]))
         assert bag(store.read(CLICKS)) == {clicks[0]: 1, (2, A, None, at("03-01"), None, None): 1}
         for table, row in rows_of(1).items():
-            assert bag(store.read(table)) == bag(frame(spark, table, [row])), table.name
+            handled = [(2, "app_users", "insert")] if table == tables.REJECTED_SIGNUPS else []
+            assert bag(store.read(table)) == bag(frame(spark, table, [row, *handled])), table.name
     assert store.apply(last_id, USERS) == 2
     assert store.apply(last_id, CHECKS) == 2
 
 
+def raw_input(first_id: int) -> dict:
+    """A write, a click and a check of user 7001 each, well-formed and not."""
+    ids, when, token = range(first_id, first_id + 3), at("03-01"), json.dumps({"campaign_id": A, "fcm_id": "secret"})
+    targets = [("lock_user_mapping", "upsert"), ("lock_user_mapping", "rename"), ("notification_logs", "insert")]
+    bodies = [{"campaignId": A, "userId": 7001, "lockId": 1}, {"userId": "7001"}]
+    return {
+        tables.WRITES: [(n, *target, 7001, 1, token, when) for n, target in zip(ids, targets)],
+        tables.CLICK_REQUESTS: [(n, f"/track-click/{c}/7001", "", "", "secret", when) for n, c in zip(ids, [A, "x"])],
+        tables.CHECK_REQUESTS: [(n, json.dumps(body), when) for n, body in zip(ids, bodies)],
+    }
+
+
+def test_no_load_brings_an_erased_person_back(spark, store):
+    signups = [(n, "app_users", "insert", None, None, json.dumps({"email": "secret"}), at("03-01")) for n in (1, 2)]
+
+    def load_everything(first_id: int) -> str:
+        raw = {table: frame(spark, table, rows) for table, rows in raw_input(first_id).items()}
+        store.apply(changes.import_users, frame(spark, tables.WRITES, signups))
+        for job in (changes.upsert_mappings, changes.append_send_logs):
+            store.apply(job, raw[tables.WRITES])
+        store.apply(record_clicks, raw[tables.CLICK_REQUESTS])
+        store.apply(record_checks, raw[tables.CHECK_REQUESTS])
+        return repr([tuples(store.read(table)) for table in store.snapshot().tables() if table != tables.ERASED_USERS])
+
+    fill(store, {USERS: [(7000,)], CAMPAIGNS: [(A,)]})
+    assert load_everything(10).count("7001") == 10
+    store.apply(retention.erase_users, frame(spark, "user_id bigint", [(7001,), (7002,)]))
+    for first_id in (10, 20):
+        stored = load_everything(first_id)
+        assert "7001" not in stored and "secret" not in stored
+
+    store.apply(changes.import_users, frame(spark, tables.WRITES, [(3, "app_users", "insert", None, None, "{}")]))
+    assert sorted(tuples(store.read(USERS), "user_id")) == [(7000,), (7003,)]
+
+
+def test_scrubbing_keeps_other_rows_and_the_requests_and_can_be_repeated(spark, store, tmp_path):
+    request, other = (1, "app_users", "delete", 7001), (2, "app_users", "insert", None, None, '{"email": "Secret"}')
+    inbox = raw_input(10)
+    inbox[tables.WRITES] += [request, other, other, (3, "app_users", "insert", None, None, '{"email": "secret"}')]
+    fill(store, {USERS: [(7001, None, "secret")], CAMPAIGNS: [(A,)]})
+    for _ in range(2):
+        store.apply(scrub_raw_inputs, open_tables(spark, write_tables(tmp_path / "inbox", inbox)))
+        assert bag(store.read(tables.WRITES)) == bag(frame(spark, tables.WRITES, [request, other, other]))
+        assert store.read(tables.SCRUBBED_ROWS).count() == 8 and tuples(store.read(tables.ERASED_USERS)) == [(7001,)]
+    store.apply(record_clicks, frame(spark, tables.CLICK_REQUESTS, inbox[tables.CLICK_REQUESTS]))
+    assert store.read(CLICKS).isEmpty() and store.read(tables.REJECTED_CLICKS).isEmpty()
+
+
 def test_an_incomplete_erasure_is_not_published(spark, store, monkeypatch):
     fill(store, {USERS: [(1,)]})
-    monkeypatch.setattr(retention, "_without_users", lambda table, rows, erased: rows)
+    monkeypatch.setattr(erasures, "without_users", lambda table, rows, erased: rows)
     with pytest.raises(retention.VerificationError):
         store.apply(retention.erase_users, store.read(USERS))
     assert store.snapshot().version == 1
