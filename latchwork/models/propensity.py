@@ -2,21 +2,19 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latchwork.analytics.reminders import checked_reminders
-from latchwork.functions.instants import instant, within
+from latchwork.functions.evaluation import not_null
+from latchwork.functions.instants import DAY, instant, period_no
 from latchwork.models import training
 from latchwork.models.training import Events, log_odds
 from latchwork.operators.joins import lookup, stack
 from latchwork.sources.scratch import materialize
 from latchwork.sources.tables import ACCESS, MESSAGE, RECIPIENT
 
-# The model learns from the reminders of this last period, described by what was known before it.
-LEARNING_PERIOD = timedelta(days=49)
-# The newest reminders have had too little time to be answered, so they are no examples.
-SETTLING_TIME = timedelta(days=7)
+SETTLING_DAYS = 7
 
 
 def _features() -> list[Column]:
@@ -28,54 +26,66 @@ def _features() -> list[Column]:
     ]
 
 
-def _checked_before(moment: datetime) -> Column:
-    return F.coalesce(F.col("first_checked_at") < instant(moment), F.lit(False))
+def _earlier_totals(facts: DataFrame, keys: list[str], **totals: str) -> DataFrame:
+    """For each key and each `day` of its `facts`, how many of each kind it had on earlier days."""
+    daily = facts.groupBy(*keys, "day").agg(*(F.count_if(F.col("kind") == kind).alias(n) for n, kind in totals.items()))
+    earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return daily.withColumns({name: F.sum(name).over(earlier) for name in totals})
 
 
-def _described(wanted: Column, reminders: DataFrame, clicks: DataFrame, moment: datetime) -> DataFrame:
-    """The `wanted` reminders with their user's record, overall and with that lock, as it was known at `moment`."""
-    per_lock = (
-        reminders.where(F.col("reminded_at") < instant(moment))
-        .groupBy(*ACCESS)
-        .agg(F.count("*").alias("lock_reminders"), F.count_if(_checked_before(moment)).alias("lock_checks"))
-    )
-    clicked = clicks.where(F.col("clicked_at") < instant(moment)).select(*RECIPIENT).distinct()
-    per_user = stack([per_lock, clicked]).groupBy("user_id").agg(
-        F.sum("lock_reminders").alias("user_reminders"),
-        F.sum("lock_checks").alias("user_checks"),
-        F.count("campaign_id").alias("campaigns_clicked"),
-        # A user saw at least the campaigns about their most reminded lock, and at least those that they clicked.
-        F.greatest(F.max("lock_reminders"), F.count("campaign_id")).alias("campaigns_seen"),
-    )
-    return lookup(lookup(reminders.where(wanted), per_lock, ACCESS), per_user, ["user_id"])
+def describe(reminders: DataFrame, clicks: DataFrame, until: datetime) -> DataFrame:
+    """All `checked_reminders` with the `features` and the `baseline` that their user's record gives them.
 
+    The record is what was known on the day before the reminder, but never more than was known before `until`. The
+    baseline is the user's smoothed conversion rate alone.
+    """
 
-def train(reminders: DataFrame, clicks: DataFrame, until: datetime, path: str) -> None:
-    """Fit the model on what `checked_reminders` and `clicks` held before `until`, and save it at `path`."""
-    start, features = until - LEARNING_PERIOD, _features()
-    examples = _described(within("reminded_at", start, until - SETTLING_TIME), reminders, clicks, start).select(
-        training.feature_vector(features), _checked_before(until).alias("label")
-    )
-    training.fit_classifier(examples, len(features), path)
+    def dated(rows: DataFrame, kind: str, time: Column) -> DataFrame:
+        return rows.where(time < instant(until)).withColumns({"kind": F.lit(kind), "day": period_no(time, DAY)})
 
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*RECIPIENT).agg(F.min("time").alias("time"))
 
-def score(reminders: DataFrame, clicks: DataFrame, since: datetime, path: str) -> DataFrame:
-    """Each of `checked_reminders` from `since` on with its `probability` by the model at `path`, and if it `converted`.
+    reminded_at, answered_at = F.col("reminded_at"), F.greatest("reminded_at", "first_checked_at")
+    day = F.when(reminded_at < instant(until), period_no(reminded_at, DAY))
+    asking = reminders.withColumn("day", day.otherwise(period_no(instant(until), DAY) + 1))
+    answered = dated(reminders.where(not_null("first_checked_at")), "check", answered_at)
+    of_locks = stack([asking, dated(reminders, "reminder", reminded_at), answered])
 
-    Only events before `since` describe a reminder. `baseline` is its user's smoothed conversion rate alone.
-    """
-    baseline = F.expr("(coalesce(user_checks, 0) + 1) / (coalesce(user_reminders, 0) + 20)")
-    described = _described(F.col("reminded_at") >= instant(since), reminders, clicks, since).select(
-        *MESSAGE, F.col("checked").alias("converted"), baseline.alias("baseline"), training.feature_vector(_features())
+    clicked = clicks.where(not_null("campaign_id")).withColumnRenamed("clicked_at", "time")
+    seen = first(stack([clicked, reminders.withColumnRenamed("reminded_at", "time")]))
+    of_users = stack([of_locks, dated(first(clicked), "click", F.col("time")), dated(seen, "campaign", F.col("time"))])
+
+    per_lock = _earlier_totals(of_locks, ACCESS, lock_reminders="reminder", lock_checks="check")
+    kinds = {"user_reminders": "reminder", "user_checks": "check", "campaigns_clicked": "click"}
+    per_user = _earlier_totals(of_users, ["user_id"], **kinds, campaigns_seen="campaign")
+    baseline = F.expr("(coalesce(user_checks, 0) + 1) / (coalesce(user_reminders, 0) + 20)").alias("baseline")
+    described = lookup(lookup(asking, per_lock, ["day", *ACCESS]), per_user, ["day", "user_id"])
+    return described.select(*reminders.columns, baseline, training.feature_vector(_features()))
+
+
+def train(described: DataFrame, until: datetime, path: str, settling_days: int = SETTLING_DAYS) -> None:
+    """Fit the model on every reminder that had `settling_days` to be answered before `until`, and save it."""
+    examples = described.where(F.col("reminded_at") < instant(until - timedelta(days=settling_days))).select(
+        "features",
+        F.coalesce(F.col("first_checked_at") < instant(until), F.lit(False)).alias("label"),
+        period_no("reminded_at", timedelta(weeks=1)).alias("period"),
     )
-    return training.classify(described, path, "probability")
+    training.fit_classifier(examples, path)
+
+
+def score(described: DataFrame, since: datetime, path: str) -> DataFrame:
+    """Each reminder from `since` on with its `probability` by the model at `path`, and whether it `converted`."""
+    later = described.where(F.col("reminded_at") >= instant(since)).withColumnRenamed("checked", "converted")
+    return training.classify(later.select(*MESSAGE, "converted", "baseline", "features"), path, "probability")
 
 
-def backtest(events: Events, split: datetime, output: str) -> DataFrame:
+def backtest(events: Events, split: datetime, output: str, settling_days: int = SETTLING_DAYS) -> DataFrame:
     """Train before `split` and score the reminders after it, leaving the model and its quality under `output`."""
     reminders = materialize(checked_reminders(events.sends, events.checks))
-    train(reminders, events.clicks, split, f"{output}/model")
-    scored = materialize(score(reminders, events.clicks, split, f"{output}/model"))
+    described = materialize(describe(reminders, events.clicks, split))
+    train(described, split, f"{output}/model", settling_days)
+    scored = score(described, split, f"{output}/model")
     scorers = {"model": F.col("probability"), "baseline": F.col("baseline")}
     training.report_quality(training.ranking_quality(scored, "converted", scorers), output)
     return scored.drop("baseline")

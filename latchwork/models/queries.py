@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from latchwork.analytics.engagement import user_engagement
-from latchwork.defaults import AS_OF, TRAINING_END
+from latchwork.defaults import TRAINING_END
+from latchwork.functions.instants import within
 from latchwork.models import (
     automation,
     campaign_effects,
@@ -28,11 +29,15 @@ from latchwork.sources.tables import CAMPAIGNS, CHECKS, CLICKS, EVENT_TABLES, SE
 
 
 def conversion_propensity(
-    spark: SparkSession, folder: str, split: datetime = TRAINING_END, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    split: datetime = TRAINING_END,
+    output: str | None = None,
+    settling_days: int = propensity.SETTLING_DAYS,
 ) -> DataFrame:
     """The chance of a battery check for each reminder after `split`, learned from what came before."""
     events = Events(*read_tables(spark, folder, *EVENT_TABLES))
-    return propensity.backtest(events, split, output or new_folder(spark, "model"))
+    return propensity.backtest(events, split, output or new_folder(spark, "model"), settling_days)
 
 
 def repeat_reminder_risk(
@@ -89,13 +94,16 @@ def detect_automated_clicks(spark: SparkSession, folder: str, output: str | None
     return automation.human_click_through(campaigns, scores)
 
 
-def reminder_uplift(spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None) -> DataFrame:
-    """The checks that reminders caused in four weeks, by users' earlier response. Each user's part is stored."""
-    locks, export, mappings, *history = read_tables(
-        spark, folder, tables.LOCKS, tables.LOCK_EXPORT, tables.MAPPINGS, *EVENT_TABLES
-    )
-    events = Events(*history)
-    study = materialize(uplift.study_locks(locks, export, mappings, events, as_of))
-    effect = uplift.estimate_effect(study)
-    save_table(tables.USER_UPLIFT, uplift.uplift_by_user(study, effect, events, as_of), output)
-    return uplift.uplift_by_segment(study, effect)
+def reminder_uplift(
+    spark: SparkSession,
+    folder: str,
+    since: datetime = datetime.min,
+    until: datetime = datetime.max,
+    window_days: int = uplift.WINDOW_DAYS,
+    output: str | None = None,
+) -> DataFrame:
+    """The checks that reminders caused in the randomised trial, by trait and month. Each user's part is stored."""
+    cases, reports, sends = read_tables(spark, folder, tables.TRIAL_CASES, tables.TRIAL_CHECKS, SENDS)
+    study = materialize(uplift.study_cases(cases.where(within("assigned_at", since, until)), reports, window_days))
+    save_table(tables.USER_UPLIFT, uplift.uplift_by_user(study), output)
+    return uplift.uplift_by_group(study, sends.where(within("sent_at", since, until)))

@@ -1,73 +1,79 @@
 """Which locks will need another reminder soon."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.functions.evaluation import not_null
-from latchwork.functions.instants import instant
+from latchwork.functions.instants import instant, micros
 from latchwork.models import training
 from latchwork.models.training import Events
 from latchwork.operators.joins import stack
 from latchwork.sources.scratch import materialize
 
-HORIZON = timedelta(days=28)
-QUARTER = timedelta(days=84)
+# Time is counted in fortnights from the day of the prediction, which starts fortnight 0.
 FORTNIGHT = timedelta(days=14)
-
-# Locks are described at several dates a fortnight apart, or the model would learn one month's calendar of campaigns.
-TRAINING_DATES = 3
+HORIZON_FORTNIGHTS = 2
+QUARTER_FORTNIGHTS = 6
 
 
 def _features() -> list[Column]:
     return [F.log1p("campaigns"), F.col("recent_campaigns"), F.log1p("answered_campaigns"), F.col("is_waiting")]
 
 
-def _locks_at(events: Events, moments: Sequence[datetime]) -> DataFrame:
-    """For each of `moments`, every lock reminded before it: its record until then, and if it was `reminded_again`.
+def _fortnight(time: str, origin: datetime) -> Column:
+    return F.floor((F.unix_micros(time) - F.unix_micros(instant(origin))) / micros(FORTNIGHT))
+
+
+def _histories(events: Events, origin: datetime) -> DataFrame:
+    """Each reminded lock with the `first` fortnight in which it was, and its `history`.
 
-    Each moment has columns of its own until the end, so that all of them share one pass over the events.
+    That has one entry per campaign and fortnight, with the last send and check, however many rows the lock has.
     """
-    sent_at, checked_at = F.col("sent_at"), F.col("checked_at")
-    per_campaign, per_lock = [], []
-    for index, moment in enumerate(moments):
-        now = instant(moment)
-        per_campaign += [
-            F.max(F.when(sent_at < now, sent_at)).alias(f"sent_{index}"),
-            F.max(F.when(checked_at < now, checked_at)).alias(f"checked_{index}"),
-            F.min(F.when(sent_at >= now, sent_at)).alias(f"next_{index}"),
-        ]
-        sent, checked, next_sent = (F.col(f"{name}_{index}") for name in ("sent", "checked", "next"))
-        is_unanswered = F.max(sent) == F.greatest(F.max(sent), F.max(checked))
-        record = F.struct(
-            F.count_if(sent.isNotNull() & F.isnotnull("campaign_id")).alias("campaigns"),
-            F.count_if((sent >= instant(moment - QUARTER)) & F.isnotnull("campaign_id")).alias("recent_campaigns"),
-            F.count(checked).alias("answered_campaigns"),
-            (is_unanswered & (F.max(sent) >= instant(moment - FORTNIGHT))).alias("is_waiting"),
-            (F.count_if(next_sent < instant(moment + HORIZON)) > 0).alias("reminded_again"),
-        )
-        per_lock.append(F.when(F.count(sent) > 0, record))
-    return (
-        stack([events.sends, events.checks])
-        .groupBy("lock_id", "campaign_id")
-        .agg(*per_campaign)
-        .groupBy("lock_id")
-        .agg(F.array(*per_lock).alias("records"))
-        .select("lock_id", F.inline("records"))
-        .where(not_null("campaigns"))
+    sends = events.sends.withColumn("fortnight", _fortnight("sent_at", origin))
+    checks = events.checks.withColumn("fortnight", _fortnight("checked_at", origin))
+    entries = stack([sends, checks]).where(not_null("fortnight")).groupBy("lock_id", "campaign_id", "fortnight")
+    entries = entries.agg(F.max("sent_at").alias("sent_at"), F.max("checked_at").alias("checked_at"))
+    histories = entries.groupBy("lock_id").agg(
+        F.min(F.when(F.isnotnull("sent_at"), F.col("fortnight"))).alias("first"),
+        F.collect_list(F.struct("campaign_id", "fortnight", "sent_at", "checked_at")).alias("history"),
     )
+    return histories.where(not_null("first"))
 
 
-def train(events: Events, until: datetime, path: str) -> None:
-    """Fit the model on horizons that ended by `until` and save it at `path`."""
-    moments = [until - HORIZON - step * FORTNIGHT for step in range(TRAINING_DATES)]
-    features = _features()
-    examples = _locks_at(events.before(until), moments).select(
-        training.feature_vector(features), F.col("reminded_again").alias("label")
+def _described(histories: DataFrame) -> DataFrame:
+    """Each lock's record at the start of the fortnight `period`, and whether it was `reminded_again` from then on."""
+    now = F.col("period")
+
+    def entries(time: str, start: Column | None, end: Column) -> Column:
+        earlier = F.filter("history", lambda entry: entry[time].isNotNull() & (entry["fortnight"] < end))
+        return earlier if start is None else F.filter(earlier, lambda entry: entry["fortnight"] >= start)
+
+    def campaigns(among: Column) -> Column:
+        return F.size(F.array_distinct(F.array_compact(among["campaign_id"])))
+
+    last_sent, last_checked = (F.array_max(entries(time, now - 1, now)[time]) for time in ("sent_at", "checked_at"))
+    return histories.select(
+        "lock_id",
+        "period",
+        campaigns(entries("sent_at", None, now)).alias("campaigns"),
+        campaigns(entries("sent_at", now - QUARTER_FORTNIGHTS, now)).alias("recent_campaigns"),
+        campaigns(entries("checked_at", None, now)).alias("answered_campaigns"),
+        F.coalesce(last_sent == F.greatest(last_sent, last_checked), F.lit(False)).alias("is_waiting"),
+        (F.size(entries("sent_at", now, now + HORIZON_FORTNIGHTS)) > 0).alias("reminded_again"),
     )
-    training.fit_classifier(examples, len(features), path)
+
+
+def train(events: Events, until: datetime, path: str) -> None:
+    """Fit the model and save it at `path`.
+
+    A lock is an example at every fortnight from its first reminder on whose horizon ended by `until`.
+    """
+    histories = _histories(events.before(until), until).where(F.col("first") < -HORIZON_FORTNIGHTS)
+    periods = F.explode(F.sequence(F.col("first") + 1, F.lit(-HORIZON_FORTNIGHTS)))
+    examples = _described(histories.withColumn("period", periods)).withColumnRenamed("reminded_again", "label")
+    training.fit_classifier(examples.select(training.feature_vector(_features()), "label", "period"), path)
 
 
 def score(events: Events, as_of: datetime, path: str) -> DataFrame:
@@ -76,9 +82,9 @@ def score(events: Events, as_of: datetime, path: str) -> DataFrame:
     `baseline` ranks locks by their number of campaigns in twelve weeks alone.
     """
     baseline = (F.col("recent_campaigns") / (F.col("recent_campaigns") + 1)).alias("baseline")
+    locks = _described(_histories(events, as_of).where("first < 0").withColumn("period", F.lit(0)))
     features = training.feature_vector(_features())
-    locks = _locks_at(events, [as_of]).select("lock_id", "reminded_again", baseline, features)
-    return training.classify(locks, path, "risk")
+    return training.classify(locks.select("lock_id", "reminded_again", baseline, features), path, "risk")
 
 
 def backtest(events: Events, split: datetime, output: str) -> DataFrame:

@@ -11,7 +11,8 @@ SHARES = ["click_share", "check_share"]
 
 # k-means can end in a poor optimum. It is started again until the segments explain this share of the variance.
 WANTED_FIT = 0.6
-MAX_STARTS = 10
+# The best of all starts may fall short of that, but not of this.
+LEAST_FIT = 0.5
 
 Centres = list[tuple[float, float]]
 
@@ -40,10 +41,11 @@ def assign_segments(shares: DataFrame, centres: Centres) -> DataFrame:
     return nearest.select(*shares.columns, "nearest.segment", "nearest.centre_click", "nearest.centre_check")
 
 
-def find_centres(shares: DataFrame, segments: int = 4) -> Centres:
+def find_centres(shares: DataFrame, segments: int = 4, starts: int = 25) -> Centres:
     """The centres of `segments` non-empty clusters, least clicking first; fewer if there are fewer distinct points.
 
     Shares are fractions of a few dozen campaigns, so k-means runs on the distinct points, weighted by their users.
+    Raises `RuntimeError` if none of so many `starts` fills all clusters and explains half of the variance.
     """
     points = materialize(shares.groupBy(*SHARES).agg(F.count("*").alias("users")).orderBy(*SHARES))
     some = points.select(*SHARES).take(segments + 1)
@@ -52,13 +54,15 @@ def find_centres(shares: DataFrame, segments: int = 4) -> Centres:
 
     vectors = points.withColumn("features", array_to_vector(F.array(*SHARES)))
     trials = []
-    for seed in range(MAX_STARTS):
+    for seed in range(starts):
         model = KMeans(k=segments, weightCol="users", initMode="random", seed=seed, maxIter=200, tol=1e-6).fit(vectors)
         centres = sorted((float(click), float(check)) for click, check in model.clusterCenters())
         trials.append((*_appraise(points, centres), centres))
         used, fit, best = max(trials)
         if used == segments and fit >= WANTED_FIT:
             break
+    if used < segments or fit < LEAST_FIT:
+        raise RuntimeError(f"the best of {starts} starts fills {used} segments and explains {fit:.0%} of the variance")
     return best
 
 

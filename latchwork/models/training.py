@@ -12,12 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latchwork.functions.instants import instant
+from latchwork.operators.joins import lookup
 from latchwork.sources.exports import Editions, export_json
+from latchwork.sources.files import Location
 from latchwork.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 RIDGE = 0.01
+# With only so many examples of its rarer label, or periods, a classifier counts as much as its baseline.
+HALF_TRUST_EXAMPLES = 100
+HALF_TRUST_PERIODS = 3
 # Scores are ranked at this many decimals, which bounds the rows that the area under the curve is summed over.
 SCORE_DECIMALS = 5
 
@@ -47,7 +52,7 @@ def feature_vector(features: Sequence[Column]) -> Column:
 
 
 def _training_set(examples: DataFrame, width: int) -> DataFrame:
-    """`examples` and a faint one of either label, which keep a fit defined on empty or one-sided data."""
+    """`examples` and a faint one of either label, which keep a regression defined on empty or constant data."""
     anchors = examples.sparkSession.range(2, numPartitions=1)
     anchors = anchors.select(F.array_repeat(F.lit(0.0), width), F.col("id").cast("double"), F.lit(1e-3))
     weighted = examples.select("features", F.col("label").cast("double"), F.lit(1.0).alias("weight"))
@@ -60,16 +65,43 @@ def _weighted_sum(model: LinearRegressionModel | LogisticRegressionModel) -> Col
     return sum(terms, F.lit(model.intercept))
 
 
-def fit_classifier(examples: DataFrame, width: int, path: str) -> None:
-    """Fit a logistic regression of `label` on `width` `features`, and save it as the current model at `path`."""
-    model = LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-4).fit(_training_set(examples, width))
-    Editions(examples.sparkSession, path).publish(model.save)
+def fit_classifier(examples: DataFrame, path: str) -> None:
+    """Fit a logistic regression of `label` on `features`, and save it at `path` with the trust that it deserves.
+
+    Examples are only compared within their `period` of the calendar: weights give every period the same share of
+    either label, so that a quiet month teaches nothing. Trust grows from 0 to 1 with the examples of each period's
+    rarer label, and with the number of periods that they are spread over. Without any trust nothing is fitted.
+    """
+    spark, examples, label = examples.sparkSession, materialize(examples), F.col("label")
+    periods = examples.groupBy("period").agg(F.count_if(label).alias("yes"), F.count_if(~label).alias("no"))
+    counts = [(yes, no) for _, yes, no in periods.collect() if yes and no]
+    rare = sum(map(min, counts))
+    spread = rare**2 / sum(min(pair) ** 2 for pair in counts) if counts else 0
+    trust = min(rare / (rare + HALF_TRUST_EXAMPLES), spread / (spread + HALF_TRUST_PERIODS))
+    if trust < 0.5:
+        log.warning("only %d examples of the rarer outcome in %d periods, so the baseline prevails", rare, len(counts))
+
+    def save(folder: str) -> None:
+        Location(spark, f"{folder}/trust.txt").write_text(repr(trust))
+        if trust:
+            share = sum(yes for yes, _ in counts) / sum(map(sum, counts))
+            weight = F.when(label, share * F.col("no")).otherwise((1 - share) * F.col("yes")) / F.expr("yes + no")
+            rows = lookup(examples, periods, ["period"]).select(
+                array_to_vector("features").alias("features"), label.cast("double"), weight.alias("weight")
+            )
+            LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-4).fit(rows).save(f"{folder}/regression")
+
+    Editions(spark, path).publish(save)
 
 
 def classify(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Replace `features` by `name`, the probability that the classifier saved at `path` gives."""
-    model = LogisticRegressionModel.load(Editions(rows.sparkSession, path).current)
-    return rows.withColumn(name, 1 / (1 + F.exp(-_weighted_sum(model)))).drop("features")
+    """Replace `features` by `name`: `baseline`, moved towards the classifier at `path` as far as it is trusted."""
+    folder = Editions(rows.sparkSession, path).current
+    probability = F.col("baseline")
+    if trust := float(Location(rows.sparkSession, f"{folder}/trust.txt").read_text()):
+        learned = 1 / (1 + F.exp(-_weighted_sum(LogisticRegressionModel.load(f"{folder}/regression"))))
+        probability = trust * learned + (1 - trust) * probability
+    return rows.withColumn(name, probability).drop("features")
 
 
 def fit_regressor(examples: DataFrame, width: int, path: str) -> None:

@@ -1,145 +1,110 @@
 """How many locks get checked because of reminders, beyond those that would be checked anyway.
 
-Comparing reminded locks with the rest would mislead, since only neglected locks are reminded. But some locks cannot be
-reminded because none of their users has a push token. If that says nothing about their habits, it is a natural
-experiment, and the effect on a reminded lock is the instrumental-variable ratio
-
-    (share checked if reachable - if not) / (share reminded if reachable - if not).
-
-Locks are compared only with locks that have as many users. "Checked" is what the devices themselves report, which is
-seen alike for both groups, whereas recorded checks exist only after a reminder.
+Comparing reminded locks with the rest would mislead, since only neglected locks are reminded. In the randomised trial
+a coin decided, so there the difference between the two arms' shares of checked locks is the effect. That also holds
+within any group that is defined by what was known before the coin fell, and each group gets its own error.
 """
 
-from collections.abc import Iterable
-from datetime import datetime, timedelta
-from math import sqrt
-from typing import NamedTuple
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latchwork.functions.instants import parse_instant, within
-from latchwork.models.training import Events
 from latchwork.operators.joins import lookup, stack
-from latchwork.sources.lock_documents import parse_lock_documents
-from latchwork.sources.scratch import materialize
-from latchwork.sources.tables import ACCESS
-from latchwork.targeting.selection import has_usable_token
-
-STUDY_PERIOD = timedelta(days=28)
-# Locks with this many users or more form one stratum.
-TOP_STRATUM = 3
-# What a user had done before the study, from least to most. A lock belongs to the segment of its keenest user.
-SEGMENTS = ("never_reminded", "ignored", "clicked", "checked")
-# Everyone's rate of answers weighs as much as this many locks of a user's own.
-PRIOR_LOCKS = 4
-
-
-class Effect(NamedTuple):
-    """The rise in the chance that a reminded lock is checked, and its standard error. Both are None if unknowable."""
-
-    uplift: float | None
-    error: float | None
-
-
-def study_locks(locks: DataFrame, export: DataFrame, mappings: DataFrame, events: Events, as_of: datetime) -> DataFrame:
-    """Each known lock with a user: whether it is `reachable`, and was `reminded`, `answered` and `checked` lately."""
-    start, yes = as_of - STUDY_PERIOD, F.lit(True)
-    levels = enumerate(events.before(start), start=1)
-    earlier = stack(rows.select("user_id", F.lit(level).alias("level")) for level, rows in levels)
-    users = earlier.groupBy("user_id").agg(F.max("level").alias("level"))
-    reported_at = parse_instant(F.col("battery_check_timestamp"))
-    reports = stack([locks, parse_lock_documents(export)]).withColumn("at", reported_at)
-    facts = [
-        lookup(mappings, users, ["user_id"]).select("lock_id", "level", has_usable_token().alias("reachable")),
-        reports.select("lock_id", yes.alias("known"), within("at", start, as_of).alias("checked")),
-        events.sends.where(within("sent_at", start, as_of)).select("lock_id", yes.alias("reminded")),
-        events.checks.where(within("checked_at", start, as_of)).select("lock_id", yes.alias("answered")),
-    ]
-    per_lock = stack(facts).groupBy("lock_id").agg(
-        F.least(F.count("reachable"), F.lit(TOP_STRATUM)).alias("stratum"),
-        F.lit(list(SEGMENTS))[F.coalesce(F.max("level"), F.lit(0))].alias("segment"),
-        *((F.count_if(flag) > 0).alias(flag) for flag in ("known", "reachable", "reminded", "answered", "checked")),
-    )
-    return per_lock.where(F.col("known") & (F.col("stratum") > 0)).drop("known")
+from latchwork.operators.spans import flag_events_within
 
+# The trial's waves were a fortnight apart, so a longer window would take in the effect of the next coin.
+WINDOW_DAYS = 14
+TRAITS = ("check_age_days", "lock_users", "platform")
+# Where the bands of the two numeric traits start.
+BANDS = {"check_age_days": (45, 60, 90), "lock_users": (2, 3)}
+# How far the true effects of users' groups are taken to lie from the overall one.
+EFFECT_SPREAD = 0.05
 
-def estimate_effect(study: DataFrame) -> Effect:
-    """The effect in `study_locks`, pooled over strata by how much each can tell."""
-    reminded, checked = (F.col(flag).cast("double") for flag in ("reminded", "checked"))
-    arms = study.groupBy("stratum", "reachable").agg(
-        F.count("*").alias("locks"),
-        F.avg(reminded).alias("reminded"),
-        F.avg(checked).alias("checked"),
-        F.covar_pop(reminded, checked).alias("covariance"),
-    )
-    return _pooled_ratio(arms.collect())
 
+def study_cases(cases: DataFrame, reports: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Each case of the trial with its `TRAITS` in bands, its `month`, and whether its lock was `checked` in time."""
+    window = timedelta(days=window_days)
+    followed = flag_events_within(cases, reports, ["lock_id"], F.col("assigned_at"), window, "checked_at", "checked")
+    traits = [F.coalesce(_band(name) if name in BANDS else name, F.lit("unknown")).alias(name) for name in TRAITS]
+    return followed.select("user_id", "reminded", "checked", _month("assigned_at").alias("month"), *traits)
 
-def _pooled_ratio(arms: Iterable[Row]) -> Effect:
-    by_key = {(arm.stratum, arm.reachable): arm for arm in arms}
-    strata = [
-        (1 / (1 / treated.locks + 1 / control.locks), treated, control)
-        for (stratum, reachable), treated in sorted(by_key.items())
-        if reachable and (control := by_key.get((stratum, False)))
-    ]
-    more_reminded = sum(weight * (treated.reminded - control.reminded) for weight, treated, control in strata)
-    if more_reminded <= 0:
-        return Effect(None, None)
-    uplift = sum(weight * (treated.checked - control.checked) for weight, treated, control in strata) / more_reminded
 
-    def noise(arm: Row) -> float:
-        """The variance of the arm's mean of `checked - uplift * reminded`."""
-        spread = arm.checked * (1 - arm.checked) + uplift**2 * arm.reminded * (1 - arm.reminded)
-        return max(spread - 2 * uplift * arm.covariance, 0) / arm.locks
+def uplift_by_group(study: DataFrame, sends: DataFrame) -> DataFrame:
+    """The effect on a reminded lock in each `segment` of each `trait`, in each month and over 'all' cases.
 
-    variance = sum(weight**2 * (noise(treated) + noise(control)) for weight, treated, control in strata)
-    return Effect(uplift, sqrt(variance) / more_reminded)
+    Campaigns remind every stale lock that they can. The months of their `sends` are listed under 'campaign_month', but
+    like any group that lacks an arm they are not `identified`, and their effect is null.
+    """
+    groups = F.create_map(F.lit("all"), F.lit("all"), *(c for name in (*TRAITS, "month") for c in (F.lit(name), name)))
+    tried = _effects(study.select("*", F.explode(groups).alias("trait", "segment")), "trait", "segment")
+    campaigns = sends.select("campaign_id", "lock_id", _month("sent_at").alias("segment")).distinct()
+    untried = campaigns.groupBy("segment").agg(F.count("*").alias("reminded_locks"))
+    untried = untried.withColumns({"trait": F.lit("campaign_month"), "control_locks": F.lit(0)})
+    caused = F.col("uplift") * F.col("reminded_locks")
+    return stack([tried, untried]).withColumns(
+        {"caused_checks": caused, "organic_checks": F.col("checked_locks") - caused, "identified": caused.isNotNull()}
+    )
 
 
-def uplift_by_segment(study: DataFrame, effect: Effect) -> DataFrame:
-    """For the reminded locks of each segment and of 'all': the checks caused, the rest, and the uplift per lock.
+def uplift_by_user(study: DataFrame) -> DataFrame:
+    """Each contact's `caused_checks` in the trial, and the `uplift` to expect of reminding them about a lock.
 
-    Unreachable users have no record of responding, so the experiment cannot be run within a segment. The caused checks
-    are shared out in proportion to each segment's recorded answers instead.
+    A case gets the effect of all cases with the same traits, drawn towards the overall one as far as it is uncertain.
+    A check after a reminder counts as caused by the share that this effect has of such checks, so no user has more
+    caused checks than checked locks. Both figures are null if the trial lacks an arm.
     """
-    reminded = study.where("reminded")
-    all_locks, all_answered = reminded.agg(F.count("*"), F.count_if("answered")).first()
-    answer_rate = F.col("answered_locks") / F.col("reminded_locks")
-    responsiveness = answer_rate / (all_answered / all_locks) if all_answered else F.lit(1.0)
-    uplift, error = (F.lit(value).cast("double") * responsiveness for value in effect)
+    cells, everyone = _effects(study, *TRAITS), Window.partitionBy()
+
+    def pooled(checked: str, locks: str) -> Column:
+        return F.try_divide(F.sum(checked).over(everyone), F.sum(locks).over(everyone))
+
+    overall = pooled("checked_locks", "reminded_locks") - pooled("control_checked_locks", "control_locks")
+    trust = EFFECT_SPREAD**2 / (EFFECT_SPREAD**2 + F.col("uplift_error") ** 2)
+    cells = cells.withColumn("effect", overall + F.zeroifnull(trust * (F.col("uplift") - overall)))
+    share = F.expr("least(greatest(effect * reminded_locks / greatest(checked_locks, 1), 0), 1)")
+    cells = cells.select(*TRAITS, "effect", F.when(F.isnotnull("effect"), share).alias("share"))
+    is_answer = F.col("reminded") & F.col("checked")
     return (
-        reminded.rollup("segment")
-        .agg(*(F.count_if(flag).alias(f"{flag}_locks") for flag in ("reminded", "answered", "checked")))
-        .fillna("all", ["segment"])
-        .withColumns({"uplift": uplift, "uplift_error": error, "caused_checks": uplift * F.col("reminded_locks")})
-        .withColumn("organic_checks", F.col("checked_locks") - F.col("caused_checks"))
+        lookup(study, cells, TRAITS)
+        .groupBy("user_id")
+        .agg(
+            F.count_if("reminded").alias("reminded_locks"),
+            F.count_if(is_answer).alias("checked_locks"),
+            F.sum(F.col("share") * is_answer.cast("int")).alias("caused_checks"),
+            F.avg("effect").alias("uplift"),
+        )
     )
 
 
-def uplift_by_user(study: DataFrame, effect: Effect, events: Events, as_of: datetime) -> DataFrame:
-    """Each reminded user's share of the `caused_checks`, and the `uplift` to expect of reminding them about a lock.
+def _month(time: str) -> Column:
+    return F.date_format(time, "yyyy-MM")
 
-    Shares follow the locks that a user answered for. The expectation draws that record towards everyone's, so one
-    ignored reminder does not write a user off.
-    """
-    start, yes = as_of - STUDY_PERIOD, F.lit(True)
-    reminded_locks = study.where("reminded")
-    facts = [
-        events.sends.where(within("sent_at", start, as_of)).select(*ACCESS, yes.alias("reminded")),
-        events.checks.where(within("checked_at", start, as_of)).select(*ACCESS, yes.alias("answered")),
-    ]
-    pairs = stack(facts).groupBy(*ACCESS).agg(*(F.bool_or(flag).alias(flag) for flag in ("reminded", "answered")))
-    users = materialize(
-        lookup(pairs.where("reminded"), reminded_locks.select("lock_id"), ["lock_id"], "left_semi")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("reminded_locks"), F.count("answered").alias("answered_locks"))
+
+def _band(trait: str) -> Column:
+    value, starts = F.col(trait), BANDS[trait]
+    band = F.when(value < starts[0], f"under {starts[0]}")
+    for start, end in zip(starts, starts[1:]):
+        band = band.when(value < end, f"{start} to under {end}")
+    return band.when(value >= starts[-1], f"{starts[-1]} or more")
+
+
+def _effects(cases: DataFrame, *keys: str) -> DataFrame:
+    """Both arms' sizes and checks in each group, the difference of their shares as `uplift`, and its standard error."""
+    reminded, checked = F.col("reminded"), F.col("checked")
+
+    def variance(hits: str, trials: str) -> Column:
+        """One more case of either outcome (Agresti and Caffo, 2000) keeps a small arm from seeming certain."""
+        share = (F.col(hits) + 1) / (F.col(trials) + 2)
+        return share * (1 - share) / (F.col(trials) + 2)
+
+    arms = cases.groupBy(*keys).agg(
+        F.count_if(reminded).alias("reminded_locks"),
+        F.count_if(reminded & checked).alias("checked_locks"),
+        F.count_if(~reminded).alias("control_locks"),
+        F.count_if(~reminded & checked).alias("control_checked_locks"),
     )
-    reminders, answers = users.agg(F.sum("reminded_locks"), F.sum("answered_locks")).first()
-    if effect.uplift is None or not answers:
-        return users.withColumns(dict.fromkeys(["caused_checks", "uplift"], F.lit(None).cast("double")))
-
-    per_answer = effect.uplift * reminded_locks.count() / answers
-    answered = F.col("answered_locks")
-    expected_rate = (answered + PRIOR_LOCKS * answers / reminders) / (F.col("reminded_locks") + PRIOR_LOCKS)
-    return users.withColumns({"caused_checks": per_answer * answered, "uplift": per_answer * expected_rate})
+    treated, control = ("checked_locks", "reminded_locks"), ("control_checked_locks", "control_locks")
+    uplift = F.try_divide(*treated) - F.try_divide(*control)
+    error = F.when(uplift.isNotNull(), F.sqrt(variance(*treated) + variance(*control)))
+    return arms.withColumns({"uplift": uplift, "uplift_error": error})

@@ -71,6 +71,25 @@ def test_repeat_risk_beats_counting_campaigns(spark, folder, tmp_path):
     assert reported(tmp_path)["baseline"]["auc"] == pytest.approx(auc(rows.again, rows.baseline), abs=1e-3)
 
 
+@pytest.mark.parametrize(
+    ("model", "kept"),
+    [
+        (propensity, "{0} < '2023-12-14' OR {0} >= '2024-01-25'"),
+        (propensity, "{0} >= '2023-12-14'"),
+        (propensity, "{0} >= '2024-01-20'"),
+        (repeat_risk, "{0} >= '2024-01-04'"),
+        (repeat_risk, "{0} >= '2023-12-14'"),
+        (repeat_risk, "{0} < '2023-12-14' OR {0} >= '2024-01-25'"),
+    ],
+)
+def test_models_hold_up_on_short_and_gapped_calendars(spark, folder, tmp_path, model, kept):
+    dated = zip(read_tables(spark, folder, *EVENT_TABLES), ("sent_at", "clicked_at", "checked_at"))
+    model.backtest(Events(*(rows.where(kept.format(time)) for rows, time in dated)), TRAINING_END, str(tmp_path))
+    own, baseline = (reported(tmp_path)[scorer] for scorer in ("model", "baseline"))
+    assert own["auc"] >= baseline["auc"] - 0.02
+    assert own["mean_squared_error"] <= 1.05 * baseline["mean_squared_error"] or model is repeat_risk
+
+
 def test_the_delay_model_is_as_good_as_the_users_own_mean(spark, folder, tmp_path):
     scored = queries.response_delay_model(spark, folder, output=str(tmp_path)).toPandas()
     sql = f"""
@@ -176,6 +195,12 @@ def test_few_distinct_points_are_a_segment_each(spark):
     assert bag(found, "click_share", "segment", "centre_click") == {(0, 0, 0): 3, (0.5, 1, 0.5): 3, (1, 2, 1): 3}
 
 
+def test_a_poor_clustering_raises(spark):
+    shares = spark.range(9).selectExpr("id AS user_id", "id % 3 / 2 AS click_share", "id DIV 3 / 2 AS check_share")
+    with pytest.raises(RuntimeError, match="explains"):
+        segments.find_centres(shares, segments=2, starts=1)
+
+
 def test_campaign_effects_equal_the_updates_done_user_by_user(spark, odd_folder):
     pairs = [row for row in records(run_sql(odd_folder, statement("recipients"))) if row["campaign_id"] is not None]
     rows = pd.DataFrame(pairs).assign(effect=1.0)
@@ -250,25 +275,25 @@ def test_scanners_are_told_from_proxies_fleets_and_quick_people(spark):
     assert tuples(automation.human_click_through(campaigns, scored)) == [(A, 500, 399, 39, 360, 301, 79.8, 72)]
 
 
-def test_a_planted_uplift_is_found_although_only_neglected_locks_are_reminded(spark, store, tmp_path):
-    either, tenths, fleet = (False, True), range(10), defaultdict(list)
-    for lock, (reachable, neglected, keen, mood, habit) in enumerate(product(either, either, either, tenths, tenths)):
-        reminded = reachable and neglected
-        answered = reminded and mood < (5 if keen else 1)
-        checked = answered or habit < (2 if neglected else 9)
-        fleet[tables.LOCKS].append((lock, "2024-03-01T00:00:00Z" if checked else "2023-12-01T00:00:00Z"))
-        fleet[tables.MAPPINGS].append((lock, lock, lock, "t" if reachable else None))
-        fleet[CLICKS] += [(lock, A, lock, at("01-01"))] * (keen and reachable)
-        fleet[SENDS] += [(lock, A, lock, lock, "t", at("02-25"))] * reminded
-        fleet[CHECKS] += [(lock, A, lock, lock, at("03-01"))] * answered
-
-    by_segment = queries.reminder_uplift(spark, write_tables(tmp_path, fleet), output=store.root)
-    found = {row["segment"]: row for row in records(by_segment)}
-    planted = {"all": 0.3 * 0.8, "clicked": 0.5 * 0.8, "never_reminded": 0.1 * 0.8}
-    assert {segment: row["uplift"] for segment, row in found.items()} == pytest.approx(planted)
-    reachable_variance = (0.44 * 0.56 + 0.9 * 0.1) / 2 + 0.35**2
-    assert found["all"]["uplift_error"] == pytest.approx(np.sqrt((reachable_variance + 0.55 * 0.45) / 400) / 0.5)
-    assert sum(row["caused_checks"] for row in found.values()) == pytest.approx(2 * found["all"]["caused_checks"])
-
-    users = bag(store.read(tables.USER_UPLIFT).drop("user_id"))
-    assert users == {(1, 1, 0.8, 0.352): 60, (1, 0, 0, 0.192): 140}
+def test_a_planted_uplift_is_found_where_it_is_and_not_where_answers_are(spark, store, tmp_path):
+    # Of twenty cases, so many are checked without and with a reminder.
+    checks_of = {"ios": (18, 18), "android": (2, 10)}
+    fleet, start = defaultdict(list, {SENDS: [(1, A, 1, 1, "t", at("03-03"))]}), at("01-07")
+    for lock, (platform, reminded, habit, _) in enumerate(product(checks_of, (False, True), range(20), range(50))):
+        fleet[tables.TRIAL_CASES].append((lock, lock, lock // 4, start, reminded, 50, None, platform))
+        wait = timedelta(days=0 if habit < checks_of[platform][reminded] else 14)
+        fleet[tables.TRIAL_CHECKS] += [(lock, lock, start + wait)] * 2
+
+    by_group = queries.reminder_uplift(spark, write_tables(tmp_path, fleet), output=store.root)
+    found = {row["segment"]: row for row in records(by_group)}
+    planted = {"ios": 0, "android": 0.4, "2024-03": None} | dict.fromkeys(["all", "45 to under 60", "unknown"], 0.2)
+    assert {segment: row["uplift"] for segment, row in found.items()} == pytest.approx(planted | {"2024-01": 0.2})
+    assert [segment for segment, row in found.items() if not row["identified"]] == ["2024-03"]
+    assert found["ios"]["uplift_error"] == pytest.approx(np.sqrt(2 * 0.9 * 0.1 / 1000), rel=0.01)
+    assert (found["all"]["caused_checks"], found["all"]["organic_checks"]) == pytest.approx((400, 1000))
+
+    users = store.read(tables.USER_UPLIFT).toPandas()
+    assert users.caused_checks.between(0, users.checked_locks).all()
+    assert users.caused_checks.sum() == pytest.approx(400, rel=0.05)
+    assert list(users.groupby(users.user_id >= 500).uplift.mean()) == pytest.approx([0, 0.4], abs=0.03)
+    assert queries.reminder_uplift(spark, str(tmp_path), since=at("02-01")).count() == 1
