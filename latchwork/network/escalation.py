@@ -1,43 +1,91 @@
-"""Whom to ask about an overdue lock when none of its own users can be reached."""
+"""Whom to ask about an overdue lock when none of its own users can be reached.
 
-from itertools import count
+A shortest way to a reachable user leads only through users who are not. The search therefore runs on the graph of
+those users and their locks, outwards from all locks that have a reachable user at once. Where the graph is a mere
+chain, arcs that double in length with every pass carry the answers along it, so a chain of n links takes log n passes.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latchwork.operators.joins import flag_matches, lacking, lookup, stack
-from latchwork.sources.scratch import materialize
+from latchwork.operators.joins import flag_matches, flag_members, lacking, lookup, matching, stack
+from latchwork.sources.scratch import discard, materialize
 from latchwork.sources.tables import ACCESS
 from latchwork.targeting.selection import has_usable_token
 
 
-def _smallest_contact(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.min("contact_user_id").alias("contact_user_id"))
+def escalation_contacts(stale: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Each of the `stale` locks that has no usable token, with its nearest reachable user if there is one."""
+    usable = mappings.where(has_usable_token())
+    stranded = lacking(stale.select("lock_id"), usable, ["lock_id"])
+    access = flag_matches(mappings.select(*ACCESS), usable, ["user_id"], "reachable")
+    direct = materialize(access.where("reachable").groupBy("lock_id").agg(F.min("user_id").alias("contact_user_id")))
+    stranded = materialize(stranded.join(direct, "lock_id", "left").withColumn("node", _node("lock_id")))
+
+    arcs = _arcs(access.where(~F.col("reachable")), direct)
+    at_hand = F.struct(F.lit(0).cast("long").alias("steps"), "contact_user_id")
+    starts = matching(direct.select(_node("lock_id").alias("far"), at_hand.alias("label")), arcs, ["far"])
+    labels = _spread(starts.toDF("node", "label"), arcs, stranded.where("contact_user_id IS NULL").select("node"))
+    discard(direct, arcs)
+
+    label = F.when(F.isnotnull("contact_user_id"), at_hand).otherwise(F.col("label"))
+    answered = stranded.join(labels, "node", "left").withColumn("label", label)
+    return answered.selectExpr("lock_id", "label.contact_user_id", "INT(label.steps / 2) AS hops")
+
+
+def _node(column: str) -> Column:
+    return F.struct(F.col(column).alias("id"), F.lit(column == "lock_id").alias("is_lock"))
+
 
+def _arcs(access: DataFrame, direct: DataFrame) -> DataFrame:
+    """From each `node` that needs an answer to each neighbour `far`. Users with a single lock lead nowhere."""
+    access = access.select(*ACCESS).distinct()
+    bridges = matching(access, access.groupBy("user_id").count().where("count > 1"), ["user_id"])
+    from_locks = lacking(bridges, direct, ["lock_id"]).select(_node("lock_id"), _node("user_id"))
+    return materialize(from_locks.union(bridges.select(_node("user_id"), _node("lock_id"))).toDF("node", "far"))
 
-def nearest_contacts(mappings: DataFrame) -> DataFrame:
-    """Each lock that is connected to a reachable user, with the nearest such user and the `hops` to them.
 
-    One breadth-first search spreads from all reachable users at once. A shortest path passes only through users who
-    cannot be reached, so after the first step only their mappings take part, and fewer of those with every step.
+def _spread(starts: DataFrame, arcs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each node's least `label`: its steps from one of the `starts`, then that one's contact. Final for the `wanted`.
+
+    Any further improvement must start from a label that just changed, and every step adds to it. So once the nearest
+    change is no nearer than the furthest wanted node, none of those can improve.
     """
-    access = flag_matches(mappings.select(*ACCESS), mappings.where(has_usable_token()), ["user_id"], "reachable")
-    direct = access.where("reachable").withColumnRenamed("user_id", "contact_user_id")
-    frontier = materialize(_smallest_contact(direct, "lock_id"))
-    unvisited = access.where(~F.col("reachable")).select(*ACCESS)
-
-    levels = []
-    for hops in count():
-        levels.append(frontier.withColumn("hops", F.lit(hops)))
-        unvisited = materialize(unvisited)
-        users = _smallest_contact(lookup(unvisited, frontier, ["lock_id"], "inner"), "user_id")
-        unvisited = lookup(unvisited, frontier, ["lock_id"], "left_anti")
-        frontier = materialize(_smallest_contact(lookup(unvisited, users, ["user_id"], "inner"), "lock_id"))
-        if frontier.isEmpty():
-            return stack(levels)
+    wanted = materialize(matching(wanted, arcs, ["node"]).distinct())
+    waiting, longest = wanted.count(), arcs.count()
+    neighbours = arcs.selectExpr("node", "far AS via", "far", "node AS before_far", "1L AS steps")
+    links = neighbours.groupBy("node").count().where("count = 2")
+    jumps = materialize(flag_members(neighbours, links, ["node"], "is_link"))
+    labels = materialize(starts.withColumn("is_new", F.lit(True)))
 
+    while not _is_settled(labels, wanted, waiting):
+        ways = stack([neighbours, jumps.where("steps > 1")])
+        offers = lookup(ways, labels.withColumnRenamed("node", "far"), ["far"], "inner")
+        offers = offers.select("node", F.col("label").withField("steps", F.expr("label.steps + steps")).alias("offer"))
+        best = stack([labels, offers]).groupBy("node").agg(F.min("label").alias("held"), F.min("offer").alias("offer"))
+        superseded = labels, jumps
+        labels = materialize(best.selectExpr("node", "least(held, offer) AS label", "NOT label <=> held AS is_new"))
+        jumps = materialize(_doubled(jumps).where(F.col("steps") <= longest))
+        discard(*superseded)
+    discard(wanted, jumps)
+    return labels
 
-def escalation_contacts(stale: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Each of the `stale` locks that has no usable token, with its nearest reachable user if there is one."""
-    stranded = lacking(stale.select("lock_id"), mappings.where(has_usable_token()), ["lock_id"])
-    return stranded.join(nearest_contacts(mappings), "lock_id", "left")
+
+def _is_settled(labels: DataFrame, wanted: DataFrame, waiting: int) -> bool:
+    steps = F.col("label.steps")
+    nearest_change, furthest_wanted, answered = (
+        flag_members(labels, wanted, ["node"], "is_wanted")
+        .agg(F.min(F.when(F.col("is_new"), steps)), F.max(F.when(F.col("is_wanted"), steps)), F.count_if("is_wanted"))
+        .first()
+    )
+    return nearest_change is None or answered == waiting and nearest_change >= (furthest_wanted or 0)
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Extend each jump that ends on a link of a chain by that link's own jump in the same direction."""
+    onward = F.struct("via", "far", "before_far", "steps")
+    both_ways = jumps.where("is_link").groupBy("node").agg(F.min(onward), F.max(onward)).toDF("far", "one", "other")
+    ahead = F.when(F.col("one.via") == F.col("before_far"), F.col("other")).otherwise(F.col("one"))
+    extended = {name: F.coalesce(ahead[name], name) for name in ("far", "before_far")}
+    extended["steps"] = F.col("steps") + F.zeroifnull(ahead["steps"])
+    return lookup(jumps, both_ways, ["far"]).withColumns(extended).select(*jumps.columns)

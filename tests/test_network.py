@@ -2,9 +2,11 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
+from latchwork.network import escalation
 from latchwork.network.escalation import escalation_contacts
 from latchwork.network.groups import access_groups, device_identities
 from latchwork.sources.tables import MAPPINGS, SENDS
@@ -70,3 +72,18 @@ def test_escalation_contacts(spark, mappings):
 
     found = escalation_contacts(spark.range(210).toDF("lock_id"), frame(spark, MAPPINGS, mappings))
     assert sorted(tuples(found)) == expected
+
+
+@pytest.mark.parametrize("stale, most_tables", [([1], 12), ([1, 333, 1000, 2001], 34)])
+def test_a_long_chain_takes_few_passes_and_none_if_no_lock_needs_it(spark, monkeypatch, stale, most_tables):
+    chain = [(link + end, link, None) for link in range(1000) for end in (0, 1)]
+    ring = [(2000 + (link + end) % 3, 2000 + link, None) for link in range(3) for end in (0, 1)]
+    mappings = [(n, *row) for n, row in enumerate([(0, 5000, "t"), *chain, *ring])]
+    written, freed = Mock(wraps=escalation.materialize), Mock(wraps=escalation.discard)
+    monkeypatch.setattr(escalation, "materialize", written)
+    monkeypatch.setattr(escalation, "discard", freed)
+
+    found = escalation_contacts(frame(spark, "lock_id bigint", zip(stale)), frame(spark, MAPPINGS, mappings))
+    assert sorted(tuples(found)) == [(lock, 5000, lock) if lock < 2000 else (lock, None, None) for lock in stale]
+    assert written.call_count <= most_tables
+    assert written.call_count - sum(len(call.args) for call in freed.call_args_list) == 2
