@@ -6,6 +6,7 @@ others need to know. Results never depend on where the cuts fall, and without a
 """
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,8 +19,8 @@ from latchwork.operators.joins import finest_first
 PIECE_ROWS_SETTING = "spark.latchwork.pieceRows"
 DEFAULT_PIECE_ROWS = 300_000
 
-# Beyond this many cuts the pieces grow instead, which bounds the sample, the cuts and the summaries.
-MAX_CUTS = 8192
+# If the hot groups alone would need more cuts, their pieces grow instead, which bounds the broadcast summaries.
+MAX_CUTS = 131_072
 SAMPLES_PER_PIECE = 16
 
 _PLACE = "_place"
@@ -184,13 +185,16 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def _find_cuts(places: DataFrame) -> list[list[int | None]]:
     """Evenly spaced places inside the hot groups, in order: about `MAX_CUTS` at most."""
     total = places.count()
-    wanted = int(places.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-    piece_rows = max(wanted, total // MAX_CUTS)
+    piece_rows = int(places.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
     if total <= piece_rows:
         return []
 
     step = min(SAMPLES_PER_PIECE, piece_rows)
     group = F.col(_PLACE)[0]
+    if total > MAX_CUTS * piece_rows:
+        sampled = places.sample(step / piece_rows, seed=1).groupBy(group).count()
+        (needed_cuts,) = sampled.agg(F.sum(F.floor(F.col("count") / step))).first()
+        piece_rows = max(piece_rows, math.ceil(piece_rows * (needed_cuts or 0) / MAX_CUTS))
     rank = F.row_number().over(Window.partitionBy(group).orderBy(_PLACE))
     ranked = places.sample(step / piece_rows, seed=1).select(group, rank.alias("rank"), _PLACE)
     return [place for _, _, place in sorted(ranked.where(F.col("rank") % step == 0).collect())]

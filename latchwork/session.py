@@ -23,10 +23,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Partitions and files get one megabyte per core within these limits: a small cluster needs small pieces to keep all its
-# cores busy, and a large one needs large files.
-MIN_PARTITION_MB = 8
-MAX_PARTITION_MB = 128
+# One machine needs small partitions to keep its cores busy. A cluster needs large files, and may start with few cores.
+LOCAL_PARTITION_SIZE = "8m"
+CLUSTER_PARTITION_SIZE = "128m"
+# Spark merges partitions that turn out small, but never splits those of an aggregate.
+CLUSTER_SHUFFLE_PARTITIONS = 8192
 
 LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,7 +55,7 @@ def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
 
 def _tuned_settings(spark: SparkSession) -> dict[str, str]:
     cores = spark.sparkContext.defaultParallelism
-    partition_size = f"{min(max(cores, MIN_PARTITION_MB), MAX_PARTITION_MB)}m"
+    partition_size = LOCAL_PARTITION_SIZE if is_local(spark) else CLUSTER_PARTITION_SIZE
     settings = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_size,
         # A hot key's rows compress to a few bytes each, so tens of millions would pass under Spark's own limits.
@@ -66,6 +67,9 @@ def _tuned_settings(spark: SparkSession) -> dict[str, str]:
     if is_local(spark):
         # A stream opens a state store for every partition, and Spark's default of 200 is meant for a cluster.
         settings["spark.sql.shuffle.partitions"] = str(cores)
+    elif spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        initial_partitions = max(CLUSTER_SHUFFLE_PARTITIONS, 4 * cores)
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(initial_partitions)
     return settings
 
 

@@ -10,6 +10,7 @@ from latchwork.defaults import BATCH_SIZE, THRESHOLD_DAYS
 from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import iso_text, utc
 from latchwork.operators.joins import lookup, matching, stack
+from latchwork.sources.scratch import materialize
 
 SWEEP_THRESHOLDS = (7, 14, 30, 45, 60, 90)
 
@@ -51,6 +52,7 @@ def audience(locks: DataFrame, mappings: DataFrame, as_of: datetime, threshold_d
 
 def with_message_counts(members: DataFrame) -> DataFrame:
     """An audience with how many of its messages go to each row's user and concern each row's lock."""
+    members = materialize(members)
     per_user = members.groupBy("user_id").agg(F.count("*").alias("user_messages"))
     per_lock = members.groupBy("lock_id").agg(F.count("*").alias("lock_recipients"))
     return lookup(lookup(members, per_user, ["user_id"]), per_lock, ["lock_id"])
