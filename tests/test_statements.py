@@ -7,7 +7,7 @@ import pytest
 from latchwork.named_queries import named_queries
 from latchwork.operators.ordered import PIECE_ROWS_SETTING
 from latchwork.statements import has_statement, statement
-from tests.support import bag, planned, run_sql
+from tests.support import bag, executed_plans, run_sql
 
 QUERIES = named_queries()
 
@@ -27,15 +27,20 @@ def folders(data_dir, odd_folder, empty_folder):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def plans(spark):
+    with executed_plans(spark) as executed:
+        yield executed
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders, plans):
     """The selected cases, started a few at a time, since one small query leaves most cores idle."""
 
     def run(tables, name):
         session = spark.newSession()
         for key, value in (AS_IF_LARGE if tables == "hostile" else {}).items():
             session.conf.set(key, value)
-        rows = QUERIES[name](session, folders[tables])
-        return rows.toArrow(), planned(rows)
+        return QUERIES[name](session, folders[tables]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -45,9 +50,12 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["ordinary", "hostile", "empty"])
-def test_query_runs_and_equals_its_statement(results, folders, tables, name):
-    found, plan = results[tables, name].result()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_query_runs_and_equals_its_statement(results, plans, folders, tables, name):
+    found = results[tables, name].result()
+    # These are the plans of all tables written and all results fetched since the last case.
+    while plans:
+        plan = plans.pop()
+        assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
     if has_statement(name):
         expected = run_sql(folders[tables], statement(name))
         assert found.column_names == expected.column_names
