@@ -27,6 +27,7 @@ from latchwork.llm.corpus import agreed_labels, with_labels
 from latchwork.llm.lexicon import MAX_EDITS, MAX_TERM_CHARS, NO_TERM, Lexicon
 from latchwork.llm.tiling import KarpRabin
 from latchwork.llm.words import Words, in_chunks, map_texts, split_words
+from latchwork.operators.joins import lookup
 from latchwork.sources.scratch import discard, materialize
 
 THRESHOLD = 0.3
@@ -39,6 +40,8 @@ EDIT_FACTOR = 0.7
 
 # Characters that stand in for a letter inside a word, as in "st*pid".
 _MASKS = b"*@$!"
+_KIND_OF_HIT = ("term", "edits", "context", "is_doubtful")
+_STEM_CHARS = 5
 _MIN_PRECISION = 0.4
 # Lookalikes that would weigh less than this are ignored, or they would add up in a long text.
 _MIN_LOOKALIKE_WEIGHT = 0.2
@@ -51,6 +54,7 @@ class Hits(NamedTuple):
     term: np.ndarray
     edits: np.ndarray
     context: np.ndarray
+    is_doubtful: np.ndarray
     strength: np.ndarray
 
 
@@ -63,6 +67,8 @@ class ToxicityModel:
         weights: For each term and distance, the chance that such a hit makes a text toxic. A word with a digit or a
             mask in it cannot be an ordinary one, so it keeps the term's own weight but for `EDIT_FACTOR`.
         exempt: Ordinary words that are not taken for misspellings.
+        confusable: The numbers of the terms that resemble ordinary words, and may thus be slips of the pen.
+        doubt_factor: What is left of the weight of such a term if it is a text's only hit.
         factors: What each `Context` leaves of a weight.
         base_rate: The score of a text without hits.
     """
@@ -70,6 +76,8 @@ class ToxicityModel:
     lexicon: Lexicon
     weights: np.ndarray
     exempt: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
+    confusable: Sequence[int] = ()
+    doubt_factor: float = 1.0
     factors: Sequence[float] = CONTEXT_FACTORS
     base_rate: float = 0.0
 
@@ -82,9 +90,10 @@ class ToxicityModel:
         data = memoryview(words.data)
         context = np.array([context_of(data[a:b], start - a, end - a) for a, b, start, end in bounds.tolist()], int)
         term, edits, weight = (of_word[words.codes[places]] for of_word in (terms, edits, weights))
-        strength = weight * np.array(self.factors)[context]
+        is_doubtful = (np.bincount(text)[text] == 1) & np.isin(term, self.confusable) & (context == Context.PLAIN)
+        strength = weight * np.array(self.factors)[context] * np.where(is_doubtful, self.doubt_factor, 1)
         order = np.lexsort((term, -strength, text))
-        return Hits(*(part[order] for part in (text, term, edits, context, strength)))
+        return Hits(*(part[order] for part in (text, term, edits, context, is_doubtful, strength)))
 
     def scores(self, texts: pa.Array) -> pa.StructArray:
         """Each text's `score` and the `terms` behind it. A term counts once, and so do all mere mentions together."""
@@ -98,11 +107,11 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([pa.array(1 - harmless), terms], ["score", "terms"])
 
     def strongest(self, texts: pa.Array) -> pa.StructArray:
-        """The `term`, `edits` and `context` of each text's strongest hit; all -1 if it has none."""
-        hits, fields = self.hits(texts), np.full((3, len(texts)), NO_TERM)
+        """The `_KIND_OF_HIT` of each text's strongest one; all -1 if it has none."""
+        hits, fields = self.hits(texts), np.full((len(_KIND_OF_HIT), len(texts)), NO_TERM)
         text, first = np.unique(hits.text, return_index=True)
-        fields[:, text] = hits.term[first], hits.edits[first], hits.context[first]
-        return pa.StructArray.from_arrays(list(map(pa.array, fields)), ["term", "edits", "context"])
+        fields[:, text] = [getattr(hits, name)[first] for name in _KIND_OF_HIT]
+        return pa.StructArray.from_arrays(list(map(pa.array, fields)), _KIND_OF_HIT)
 
     def _weigh(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's closest term, their distance and the word's weight, which is 0 unless it is a hit."""
@@ -184,27 +193,32 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 def _candidates(counts: DataFrame, max_terms: int) -> pd.DataFrame:
     """The likeliest terms in order, each with the `belief` that it is one and whether that `is_certain`.
 
-    A word's evidence is the log-likelihood ratio of its own toxic share to that of all words. About one ordinary word
-    reaches the logarithm of the number of words by chance; half of that makes a candidate.
+    Evidence is the log-likelihood ratio of a word's own toxic share to that of all words. About one ordinary word
+    reaches the logarithm of the number of words by chance; half of that makes a candidate. A rare form of a term can
+    instead borrow the evidence of all words with its stem.
     """
     toxic, clean, seen = F.col("families"), F.col("clean"), F.col("families") + F.col("clean")
     in_toxic, in_all, words = counts.agg(F.sum(toxic), F.sum(seen), F.count_if(seen > 1)).first()
     base, bar = ((in_toxic or 0) + 1) / ((in_all or 0) + 2), math.log(words + 2)
     share = toxic / seen
     evidence = toxic * F.log(share / base) + F.when(clean > 0, clean * F.log((1 - share) / (1 - base))).otherwise(0)
-    ranked = counts.where((share > max(base, _MIN_PRECISION)) & (evidence >= bar / 2)).orderBy(evidence.desc(), "word")
-    chosen = ranked.limit(max_terms).select(
-        "word",
-        (share / (1 + F.exp(bar - evidence))).alias("belief"),
-        ((evidence >= bar) & (2 * F.col("families") >= F.col("toxic"))).alias("is_certain"),
-    )
-    return chosen.toArrow().to_pandas()
+    is_certain = (evidence >= bar) & (2 * F.col("families") >= F.col("toxic"))
+    verdict = F.struct(is_certain.alias("is_certain"), (share / (1 + F.exp(bar - evidence))).alias("belief"))
+
+    is_suspect, stem = share > max(base, _MIN_PRECISION), F.substring("word", 1, _STEM_CHARS).alias("stem")
+    stems = counts.groupBy(stem).agg(*(F.sum(name).alias(name) for name in ("families", "toxic", "clean")))
+    stems = stems.where(is_suspect & is_certain).select("stem", verdict.alias("borrowed"))
+    suspects = lookup(counts.where(is_suspect).select("*", stem), stems, ["stem"])
+    ranked = suspects.where((evidence >= bar / 2) | F.isnotnull("borrowed"))
+    ranked = ranked.select("word", evidence.alias("evidence"), F.greatest(verdict, "borrowed").alias("verdict"))
+    chosen = ranked.orderBy(F.desc("verdict.is_certain"), F.desc("evidence"), "word").limit(max_terms)
+    return chosen.select("word", "verdict.*").toArrow().to_pandas()
 
 
 def _credits(examples: DataFrame, model: ToxicityModel) -> pd.DataFrame:
-    """For each `term`, `edits` and `context`, the `documents` whose strongest hit that is, and the `toxic` ones."""
-    hit = map_texts(model.strongest, F.col("text"), "term long, edits long, context long")
-    grouped = examples.select(hit.alias("hit"), "label").groupBy("hit.term", "hit.edits", "hit.context")
+    """For each `_KIND_OF_HIT`, the `documents` whose strongest hit that is, and the `toxic` ones."""
+    hit = map_texts(model.strongest, F.col("text"), ", ".join(f"{name} long" for name in _KIND_OF_HIT))
+    grouped = examples.select(hit.alias("hit"), "label").select("hit.*", "label").groupBy(*_KIND_OF_HIT)
     return grouped.agg(F.count("*").alias("documents"), F.sum("label").alias("toxic")).toArrow().to_pandas()
 
 
@@ -238,13 +252,21 @@ def _with_lookalikes(model: ToxicityModel, counts: DataFrame, max_exempt_words:
         # One rare word may well stand in a toxic document by chance.
         abusive[term, edits] = max(abusive_words - 1, 0)
     weights = (abusive + model.weights) / (abusive + ordinary + 1)
-    return replace(model, weights=weights * (weights >= _MIN_LOOKALIKE_WEIGHT), exempt=exempt.combine_chunks())
+    weights[weights < _MIN_LOOKALIKE_WEIGHT] = 0
+    return replace(model, weights=weights, exempt=exempt.combine_chunks(), confusable=np.flatnonzero(ordinary[:, 1]))
 
 
 def _calibrated(model: ToxicityModel, credits: pd.DataFrame) -> ToxicityModel:
-    """Each context's factor becomes what its documents show, with its present value counted as one more of them."""
-    unexplained, hit = credits[credits.term == NO_TERM], credits[credits.term != NO_TERM]
-    expected = np.bincount(hit.context, hit.documents * model.weights[hit.term, hit.edits], len(Context))
-    factors = (np.bincount(hit.context, hit.toxic, len(Context)) + model.factors) / (expected + 1)
-    base_rate = float(unexplained.toxic.sum() / (unexplained.documents.sum() + 1))
-    return replace(model, factors=tuple(np.minimum(factors, 1).tolist()), base_rate=base_rate)
+    """Each factor becomes what its documents show, with its present value counted as one more of them."""
+
+    def factor(hits: pd.DataFrame, present: float) -> float:
+        expected = (hits.documents * model.weights[hits.term, hits.edits]).sum()
+        return min(float((hits.toxic.sum() + present) / (expected + 1)), 1.0)
+
+    unexplained, sure, doubtful = (credits[credits.is_doubtful == value] for value in (NO_TERM, 0, 1))
+    return replace(
+        model,
+        doubt_factor=factor(doubtful, model.doubt_factor),
+        factors=tuple(factor(sure[sure.context == context], model.factors[context]) for context in Context),
+        base_rate=float(unexplained.toxic.sum() / (unexplained.documents.sum() + 1)),
+    )
