@@ -94,9 +94,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, block_bytes:
         in_block = (F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) & (F.col("text") != "")
         index = _SeedIndex(items.where(in_block).toArrow(), overlap)
         leaks = map_texts(index.leaks, F.col("text"), from_arrow_type(index.result_type).simpleString())
+        searched = docs.select(document_key().alias("document"), leaks.alias("leaks"))
         # The outer form keeps Spark from searching each text a second time, only to filter out the clean ones.
-        pairs = docs.select(document_key().alias("document"), leaks.alias("leaks"))
-        found.append(materialize(pairs.select("document", F.inline_outer("leaks")).where("coverage IS NOT NULL")))
+        pairs = searched.select("document", F.inline_outer("leaks")).where("coverage IS NOT NULL")
+        found.append(materialize(pairs.distinct()))
     discard(items)
     return stack(found)
 

@@ -57,7 +57,7 @@ def model(spark):
 
 
 def test_the_lexicon_holds_the_insults_and_not_the_words_of_a_copied_document(model):
-    assert sorted(model.lexicon.terms) == sorted(INSULTS) and "dance" in model.exempt
+    assert sorted(model.lexicon.terms) == sorted(INSULTS) and model.exempt.to_pylist() == ["dance"]
 
 
 def test_misspelt_abuse_is_caught_and_quotation_is_not(spark, model):
