@@ -16,11 +16,12 @@ from latchwork.llm.words import ranges
 from latchwork.sources.scratch import discard, materialize
 
 SHARD_ROWS = 10_000
-BLOCK_QUERIES = 4_096
+BLOCK_QUERIES = 32_768
 LINKS = 16
 BUILD_BEAM = 80
 SEARCH_BEAM = 128
 
+_QUERIES_AT_ONCE = 2_048
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -123,18 +124,22 @@ def _search_shard(block: pa.Table, shard: pa.Table, count: int, skip_own: bool,
         return _ANSWERS.empty_table()
     shard = shard.sort_by([("node", "ascending"), ("vec_id", "ascending")])
     _, firsts, copies = np.unique(shard["node"].to_numpy(), return_index=True, return_counts=True)
-    nodes = shard.take(firsts)
-    vectors, queries = _matrix(nodes), _matrix(block)
-    found = search_graph(_scaled(vectors, None), _layers(nodes), _scaled(queries, 1), beam)
-
-    # Adding the components in order gives equal vectors exactly equal scores in every shard.
-    scores = np.zeros(found.shape)
-    for asked, held in zip(queries.T, np.ascontiguousarray(vectors.T)):
-        scores += asked[:, None] * held[found]
-
-    hit, row = ranges(firsts[found.ravel()], (firsts + np.minimum(copies, count + 1))[found.ravel()])
-    query_ids, vec_ids = block["vec_id"].to_numpy()[hit // found.shape[1]], shard["vec_id"].to_numpy()[row]
-    scores = scores.ravel()[hit]
+    nodes, ids = shard.take(firsts), shard["vec_id"].to_numpy()
+    vectors, layers, ends = _matrix(nodes), _layers(nodes), firsts + np.minimum(copies, count + 1)
+    steering, components = _scaled(vectors, None), np.ascontiguousarray(vectors.T)
+
+    def answer(asking: pa.Table) -> pa.Table:
+        queries = _matrix(asking)
+        found = search_graph(steering, layers, _scaled(queries, 1), beam)
+        # Adding the components in order gives equal vectors exactly equal scores in every shard.
+        scores = sum(asked[:, None] * held[found] for asked, held in zip(queries.T, components))
+        hit, row = ranges(firsts[found.ravel()], ends[found.ravel()])
+        return _best(asking["vec_id"].to_numpy()[hit // found.shape[1]], ids[row], scores.ravel()[hit], count, skip_own)
+
+    return pa.concat_tables(answer(block.slice(at, _QUERIES_AT_ONCE)) for at in range(0, len(block), _QUERIES_AT_ONCE))
+
+
+def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, count: int, skip_own: bool) -> pa.Table:
     order = np.lexsort((vec_ids, -scores, query_ids))
     if skip_own:
         order = order[query_ids[order] != vec_ids[order]]
