@@ -24,9 +24,9 @@ MIN_SIMILARITY = 0.7
 # The templates are broadcast, one row per word. All licenses of the SPDX list together stay below this.
 MAX_TEMPLATE_WORDS = 1_000_000
 
-# After A-Z are lower-cased, a word is a run of a-z, 0-9 and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The others are listed one by one, because Java
+# looks single characters up in a table but tries ranges in turn.
+WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 @dataclass(frozen=True)
@@ -125,7 +125,7 @@ def summarise_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATE
         listed(label).alias("labels"),
         F.max("similarity").alias("score"),
     )
-    n_words = F.regexp_count("text", F.lit(_WORD_IN_ANY_CASE)).cast("long")
+    n_words = F.regexp_count("text", F.lit(WORD)).cast("long")
     summary = lookup(docs.select(document_key().alias("document"), n_words.alias("n_words")), found, ["document"])
     summary = summary.select("document.doc_id", *summary.drop("document").columns)
     return summary.fillna({"n_words": 0, "n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
