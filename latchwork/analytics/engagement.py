@@ -75,7 +75,8 @@ def engagement_summary(engagement: DataFrame) -> DataFrame:
 
 def ordered_funnel(sends: DataFrame, clicks: DataFrame, checks: DataFrame) -> DataFrame:
     """Per campaign: users notified, who then clicked, who then checked, and who checked without such a click."""
-    notified = recipients(sends, clicks.limit(0), checks).where(not_null("campaign_id", "first_sent_at"))
+    # With the filter that the join below would add anyway, both uses of these rows share one scan and one shuffle.
+    notified = recipients(sends, clicks.limit(0), checks).where(not_null(*RECIPIENT, "first_sent_at"))
     clickers = (
         lookup(clicks.select(*RECIPIENT, "clicked_at"), notified, RECIPIENT, "inner")
         .where(F.col("clicked_at") >= F.col("first_sent_at"))

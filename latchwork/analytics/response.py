@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latchwork.analytics.reminders import reminders
+from latchwork.functions.evaluation import not_null
 from latchwork.functions.instants import DAY, SECOND, elapsed, instant
 from latchwork.functions.rates import percent
 from latchwork.operators.joins import lookup, stack
@@ -64,7 +65,8 @@ def first_answers(reminded: DataFrame, checks: DataFrame) -> DataFrame:
 def survival_curve(sends: DataFrame, checks: DataFrame, as_of: datetime) -> DataFrame:
     """The Kaplan-Meier share of reminders answered by each day. One still open at `as_of` counts until then only."""
     now = instant(as_of)
-    reminded = reminders(sends.where(F.col("sent_at") < now))
+    # With the filter that the join would add anyway, both uses of the reminders share one scan and one shuffle.
+    reminded = reminders(sends.where(not_null(*MESSAGE) & (F.col("sent_at") < now)))
     answers = first_answers(reminded, checks.where(F.col("checked_at") < now))
 
     def tally(end: Column, answered: int, censored: int) -> Column:

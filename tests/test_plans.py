@@ -5,7 +5,7 @@ import re
 import pytest
 
 from latchwork.named_queries import named_queries
-from tests.support import planned, settings
+from tests.support import executed_plans, final_plan, planned, settings
 
 QUERIES = named_queries()
 UNABRIDGED = {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -61,3 +61,15 @@ def test_shuffles_are_few_and_rows_are_combined_before_each(plan_of, name, shuff
     inputs = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line]
     assert len(inputs) == shuffles
     assert all("partial_" in below for below in inputs)
+
+
+@pytest.mark.parametrize("name", ["ordered_funnel", "response_survival_curve"])
+def test_rows_that_are_used_twice_come_from_one_scan_of_the_send_log(spark, odd_folder, name):
+    with settings(spark, UNABRIDGED):
+        assert scan_of(final_plan(QUERIES[name](spark, odd_folder)), "notification_logs")
+
+
+def test_the_audience_preview_scans_each_table_once(spark, odd_folder):
+    with settings(spark, UNABRIDGED), executed_plans(spark) as plans:
+        QUERIES["campaign_audience"](spark, odd_folder).toArrow()
+    assert all(scan_of("".join(plans), table) for table in ("smart_locks", "lock_user_mapping"))
