@@ -284,7 +284,7 @@ def build_parser() -> ArgumentParser:
         return sub
 
     attached = [table.name for table in (tables.LOCKS, *tables.RELATIONAL_TABLES, tables.RECEIPTS)]
-    choices = [*attached, tables.TRIAL_CASES.name, tables.TRIAL_CHECKS.name]
+    choices = [*attached, tables.TRIAL_CASES.name, tables.TRIAL_CHECKS.name, tables.CLICK_REVIEWS.name]
     command(_attach, "folder").add_argument("--tables", nargs="+", choices=choices, default=attached)
     command(_load, "origin").add_argument("--enforce", action="store_true", help="refuse rows that break a constraint")
     command(_dump, "output")

@@ -1,7 +1,8 @@
 """Telling link scanners from people.
 
-No click is labelled, so a two-class naive Bayes model is fitted by expectation-maximisation. Spark reduces the clicks
-to counts of the few combinations of signals, and the fit needs only those.
+A two-class naive Bayes model is fitted without labels, by expectation-maximisation. Spark reduces the clicks to counts
+of the few combinations of signals, and the fit needs only those. People's verdicts, which favour suspicious clicks, are
+kept for judging the model.
 """
 
 from datetime import timedelta
@@ -116,3 +117,21 @@ def human_click_through(campaigns: DataFrame, scored: DataFrame) -> DataFrame:
         .withColumn("click_through_rate", response_rate("total_clicks", "total_sent"))
         .withColumn("human_click_through_rate", response_rate("human_clicks", "total_sent"))
     )
+
+
+def agreement_with_verdicts(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For either `verdict`: the clicks that people last gave it, those that the model did, and how far the two agree.
+
+    Only clicks with a verdict of 'human' or 'automated' count.
+    """
+    decided = reviews.where(F.col("verdict").isin("human", "automated"))
+    latest = decided.groupBy("click_id").agg(F.max_by(F.col("verdict") == "automated", "review_id").alias("by_people"))
+    sides = scored.join(latest, "click_id").withColumn("verdict", F.explode(F.lit(["human", "automated"])))
+    people, model = (F.col(judge) == (F.col("verdict") == "automated") for judge in ("by_people", "is_automated"))
+    counts = sides.groupBy("verdict").agg(
+        F.count_if(people).alias("judged_clicks"),
+        F.count_if(model).alias("predicted_clicks"),
+        F.count_if(people & model).alias("agreed_clicks"),
+    )
+    shares = {"precision": "predicted_clicks", "recall": "judged_clicks"}
+    return counts.withColumns({name: F.try_divide("agreed_clicks", total) for name, total in shares.items()})

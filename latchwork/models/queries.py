@@ -94,6 +94,12 @@ def detect_automated_clicks(spark: SparkSession, folder: str, output: str | None
     return automation.human_click_through(campaigns, scores)
 
 
+def click_score_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """The precision and recall of the click scores, held against people's latest verdict on each click."""
+    clicks, sends, reviews = read_tables(spark, folder, CLICKS, SENDS, tables.CLICK_REVIEWS)
+    return automation.agreement_with_verdicts(automation.score_clicks(clicks, sends), reviews)
+
+
 def reminder_uplift(
     spark: SparkSession,
     folder: str,

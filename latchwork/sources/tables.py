@@ -119,6 +119,8 @@ TRIAL_CASES = _define(
     lock_users int, platform string""",
 )
 TRIAL_CHECKS = _define("trial_checks", "report_id bigint, lock_id bigint, checked_at timestamp")
+# People's verdicts on some clicks: 'human', 'automated' or 'unsure'. A later review has a greater id.
+CLICK_REVIEWS = _define("click_reviews", "review_id bigint, click_id bigint, verdict string, reviewed_at timestamp")
 
 # Raw input. Rows with the same value in the first column are copies of one another.
 

@@ -187,4 +187,7 @@ def odd_fleet(seed: int) -> dict[tables.Table, list[tuple]]:
             for row_id, _, user, lock in messages(200)
         ],
         tables.TRIAL_CHECKS: dice.with_copies([(row_id, dice.lock(), maybe(time())) for row_id in ids(30)]),
+        tables.CLICK_REVIEWS: dice.with_copies(
+            [(n, click, maybe(dice.choice(["human", "automated", "unsure"]))) for n, click in enumerate(ids(60) * 2)]
+        ),
     }

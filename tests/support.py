@@ -26,6 +26,7 @@ INPUT_TABLES = (
     tables.WRITES,
     tables.TRIAL_CASES,
     tables.TRIAL_CHECKS,
+    tables.CLICK_REVIEWS,
 )
 ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -275,6 +275,14 @@ def test_scanners_are_told_from_proxies_fleets_and_quick_people(spark):
     assert tuples(automation.human_click_through(campaigns, scored)) == [(A, 500, 399, 39, 360, 301, 79.8, 72)]
 
 
+def test_scores_are_held_against_each_clicks_latest_decided_verdict(spark):
+    scored = frame(spark, "click_id bigint, is_automated boolean", [(1, True), (2, True), (3, False), (4, True)])
+    verdicts = [(1, "human"), (1, "automated"), (1, "unsure"), (2, "human"), (3, "human"), (4, None), (9, "automated")]
+    reviews = frame(spark, tables.CLICK_REVIEWS, [(n, *verdict) for n, verdict in enumerate(verdicts)] * 2)
+    found = automation.agreement_with_verdicts(scored, reviews)
+    assert sorted(tuples(found)) == [("automated", 1, 2, 1, 0.5, 1), ("human", 2, 1, 1, 1, 0.5)]
+
+
 def test_a_planted_uplift_is_found_where_it_is_and_not_where_answers_are(spark, store, tmp_path):
     # Of twenty cases, so many are checked without and with a reminder.
     checks_of = {"ios": (18, 18), "android": (2, 10)}
