@@ -6,7 +6,8 @@ and by number, and each string probes with the few substrings that could be such
 
 A bucket of the index can be huge. Near copies are therefore first held against their bucket's earliest member alone.
 A bucket that stays crowded, such as the lines of a template, loses the text that all its members share and is
-partitioned again. What is left is compared in tiles of bounded size. None of these steps loses a match.
+partitioned again. What is left is screened in tiles of bounded size, by a few bit operations for each pair. A string's
+likeliest candidate is verified first, and its others only if that fails. None of these steps loses a match.
 """
 
 from collections.abc import Callable
@@ -24,6 +25,7 @@ TILE_ROWS = 1024
 # Buckets with more members than this are first held against their earliest one.
 _FEW = 16
 _REPARTITIONS = 2
+_TAG_BITS = 56
 
 
 def segment_keys(text: Column, max_edits: int, coarseness: int) -> Column:
@@ -42,7 +44,8 @@ def earlier_matches(strings: DataFrame, max_edits: int, tile_rows: int = TILE_RO
     """
     member = F.struct("place", F.length("text").alias("length"), _bigram_parity(F.col("text")).alias("parity"))
     strings = materialize(strings.select("place", "text", member.alias("member"), F.lit(0).cast("long").alias("scope")))
-    settled = materialize(_verified(_pairs_with_earliest(strings, max_edits), strings, max_edits))
+    is_match = F.col("edits") <= max_edits
+    settled = materialize(_closest(_all_of(_with_earliest(strings, max_edits)), strings, max_edits).where(is_match))
 
     rests, scratch, buckets = flag_members(strings, settled, ["place"], "is_settled"), [strings, settled], []
     for repartitions_left in reversed(range(_REPARTITIONS + 1)):
@@ -53,8 +56,12 @@ def earlier_matches(strings: DataFrame, max_edits: int, tile_rows: int = TILE_RO
             break
         scratch.append(rests := materialize(_without_shared_text(entries.where(is_crowded), rests)))
 
-    found = _verified(_pairs_in_tiles(stack(buckets), max_edits, tile_rows), strings, max_edits)
-    matches = materialize(settled.unionByName(found))
+    entries = stack(buckets)
+    likely = _in_tiles(entries.where(~F.col("is_settled")), entries, max_edits, tile_rows)
+    scratch.append(tried := materialize(_closest(_likeliest_of(likely), strings, max_edits)))
+    doubtful = lookup(entries.select("*", "member.place"), tried.where(~is_match), ["place"], "left_semi")
+    retried = _closest(_all_of(_in_tiles(doubtful, entries, max_edits, tile_rows)), strings, max_edits)
+    matches = materialize(stack([settled, tried, retried]).where(is_match))
     discard(*scratch)
     return matches
 
@@ -133,26 +140,28 @@ def _bigram_parity(text: Column) -> Column:
     return let(characters(text), fold)
 
 
-def _may_repeat(later: Column, earlier: Column, max_edits: int) -> Column:
-    """A test that no match fails: a substitution flips at most four bits of the parity, and any other edit three."""
-    gap = F.abs(later["length"] - earlier["length"])
-    flipped = F.bit_count(later["parity"].bitwiseXOR(earlier["parity"]))
-    return (gap <= max_edits) & (flipped + gap <= 4 * max_edits) & (earlier["place"] < later["place"])
+def _flipped_bits() -> Column:
+    return F.bit_count(F.col("member.parity").bitwiseXOR(F.col("earlier.parity")))
 
 
-def _as_pairs(joined: DataFrame, max_edits: int) -> DataFrame:
-    likely = joined.where(_may_repeat(F.col("member"), F.col("earlier"), max_edits))
-    return likely.select("member.place", F.col("earlier.place").alias("source")).distinct()
+def _may_repeat(max_edits: int) -> Column:
+    """A test that no match fails: a substitution flips at most four bits of the parity, and any other edit three."""
+    gap = F.abs(F.col("member.length") - F.col("earlier.length"))
+    return (gap <= max_edits) & (_flipped_bits() + gap <= 4 * max_edits) & F.expr("earlier.place < member.place")
 
 
-def _pairs_with_earliest(strings: DataFrame, max_edits: int) -> DataFrame:
+def _with_earliest(strings: DataFrame, max_edits: int) -> DataFrame:
+    """Each `member` of a large bucket beside the bucket's earliest, as `earlier`, if it may repeat that."""
     entries = _entries(strings, max_edits)
     earliest = entries.groupBy("bucket").agg(F.min("member").alias("earlier"), F.count("*").alias("size"))
-    return _as_pairs(lookup(entries, earliest.where(F.col("size") > _FEW), ["bucket"], "inner"), max_edits)
+    return lookup(entries, earliest.where(F.col("size") > _FEW), ["bucket"], "inner").where(_may_repeat(max_edits))
+
 
+def _in_tiles(asking: DataFrame, entries: DataFrame, max_edits: int, tile_rows: int) -> DataFrame:
+    """Each `member` of `asking` beside every `earlier` one of its buckets that it may repeat.
 
-def _pairs_in_tiles(entries: DataFrame, max_edits: int, tile_rows: int) -> DataFrame:
-    """A bucket is a grid: its unsettled members are dealt to rows, all members to columns, and each tile is a key."""
+    A bucket is a grid: those who ask are dealt to its rows, all its entries to its columns, and each tile is a key.
+    """
 
     def dealt(count: str) -> Column:
         return F.pmod(F.xxhash64("member"), F.ceil(F.col(count) / tile_rows))
@@ -160,19 +169,35 @@ def _pairs_in_tiles(entries: DataFrame, max_edits: int, tile_rows: int) -> DataF
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(count) / tile_rows) - 1))
 
-    later = entries.where(~F.col("is_settled")).select(
-        "bucket", dealt("unsettled").alias("row"), every("size").alias("column"), "member", "is_own"
-    )
+    tile = ["bucket", "row", "column"]
+    later = asking.select("bucket", dealt("unsettled"), every("size"), "member", "is_own")
     earlier = entries.select("bucket", every("unsettled"), dealt("size"), "member", "is_own")
-    earlier = earlier.toDF("bucket", "row", "column", "earlier", "is_segment")
-    return _as_pairs(later.join(earlier, ["bucket", "row", "column"]).where("is_own OR is_segment"), max_edits)
+    met = later.toDF(*tile, "member", "is_own").join(earlier.toDF(*tile, "earlier", "is_segment"), tile)
+    return met.where(F.expr("is_own OR is_segment") & _may_repeat(max_edits))
+
+
+def _tag(place: str) -> Column:
+    """A short stand-in for a place. Two places with the same tag only make for another pair to verify."""
+    return F.shiftrightunsigned(F.xxhash64(place), 64 - _TAG_BITS)
+
+
+def _all_of(likely: DataFrame) -> DataFrame:
+    return likely.select(_tag("member.place").alias("tag"), _tag("earlier.place").alias("source_tag")).distinct()
+
+
+def _likeliest_of(likely: DataFrame) -> DataFrame:
+    """Each member's pair with the fewest flipped bits. As a minimum of longs, it needs no sort of the pairs."""
+    ranked = F.shiftleft(_flipped_bits().cast("long"), _TAG_BITS) + _tag("earlier.place")
+    best = F.min(ranked).bitwiseAND((1 << _TAG_BITS) - 1)
+    return likely.groupBy(_tag("member.place").alias("tag")).agg(best.alias("source_tag"))
 
 
-def _verified(pairs: DataFrame, strings: DataFrame, max_edits: int) -> DataFrame:
-    """For each place its closest source among `pairs`, the earliest on ties, if that is close enough."""
-    texts = strings.select("place", "text")
-    both = lookup(lookup(pairs, texts, ["place"], "inner"), texts.toDF("source", "source_text"), ["source"], "inner")
-    edits = banded_edit_distance(F.col("text"), F.col("source_text"), max_edits)
+def _closest(pairs: DataFrame, strings: DataFrame, max_edits: int) -> DataFrame:
+    """For each place among `pairs` its closest earlier `source`, and the `edits` to it up to one too many."""
+    texts = strings.select(_tag("place").alias("tag"), "place", "text")
+    sources = texts.toDF("source_tag", "source", "source_text")
+    both = lookup(lookup(pairs, texts, ["tag"], "inner"), sources, ["source_tag"], "inner")
+    earlier_text = F.when(F.col("source") < F.col("place"), F.col("source_text"))
+    edits = banded_edit_distance(F.col("text"), earlier_text, max_edits)
     measured = both.select("place", F.struct(edits.alias("edits"), "source").alias("match"))
-    closest = measured.groupBy("place").agg(F.min("match").alias("match"))
-    return closest.select("place", "match.source", "match.edits").where(F.col("edits") <= max_edits)
+    return measured.groupBy("place").agg(F.min("match").alias("match")).select("place", "match.source", "match.edits")

@@ -82,11 +82,13 @@ def test_odd_rows_have_defined_results(spark):
     ]
 
 
-def test_thousands_of_near_copies_of_a_line_leave_the_first(spark):
+@pytest.mark.parametrize("first_ending, kept", [("", [0]), (" and so on", [0, 1])])
+def test_thousands_of_near_copies_of_a_line_leave_the_first(spark, first_ending, kept):
     rng = random.Random(4)
     line = prose(rng, 30)
-    docs = table(spark, DOCS, [(n, mistyped(rng, line, 1, "abcdefghijklmnop")) for n in range(3000)])
-    assert rows_of(dedup_lines(docs).where("text != ''"), "doc_id") == [(0,)]
+    first = line[: len(line) - len(first_ending)] + first_ending
+    docs = table(spark, DOCS, enumerate([first, *(mistyped(rng, line, 1, "abcdefghijklmnop") for _ in range(3000))]))
+    assert rows_of(dedup_lines(docs).where("text != ''"), "doc_id") == list(zip(kept))
 
 
 def test_an_empty_table_stays_empty(spark):
