@@ -119,7 +119,8 @@ def send_mailing(
         log.warning("spark.speculation is on, so a slow task's messages may be handed to the sender twice")
     store.apply(mailing.record_wave)
     state = store.snapshot()
-    unsent = mailing.outbox(state).where(F.col("message_no") > mailing.progress(state)[1])
+    is_unsent = F.col("message_no") > mailing.progress(state)[1]
+    unsent = mailing.outbox(state).where(is_unsent)
     first, last = unsent.agg(F.min("batch_no"), F.max("batch_no")).first()
     if first is None:
         return
@@ -134,7 +135,7 @@ def send_mailing(
                 time.sleep(pace.pause_seconds)
             # Reading the outbox afresh leaves out users erased meanwhile. It is sorted, so other waves are skipped.
             end = min(start + pace.wave_batches - 1, last)
-            due = mailing.outbox(store.snapshot()).where(F.col("batch_no").between(start, end))
+            due = mailing.outbox(store.snapshot()).where(is_unsent & F.col("batch_no").between(start, end))
             turns = Turns(time.time(), pace.pause_seconds, min(pace.lanes, end - start + 1))
             lanes = _in_lanes(due if skipped is None else lacking(due, skipped, MESSAGE), turns.lanes)
             send = partial(send_lane, sender=sender, turns=turns, clock_offset=clock.offset)
