@@ -51,7 +51,7 @@ def build_graph(vectors: np.ndarray, links: int, beam: int) -> list[np.ndarray]:
             if len(joining):
                 found = Candidates(*(part[: len(joining)] for part in found)).joined(_each_other(vectors, joining))
                 _connect(vectors, layer, joining, _diverse(vectors, found.best(beam), links))
-    return [np.column_stack([layer, np.roll(np.arange(len(layer), dtype=np.int32), -1)]) for layer in layers]
+    return list(map(_with_ring, layers))
 
 
 def search_graph(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int) -> np.ndarray:
@@ -66,6 +66,12 @@ def search_graph(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndar
     return np.vstack(found)
 
 
+def _with_ring(layer: np.ndarray) -> np.ndarray:
+    """Link each node to the next, unless it is already. A search would find a node twice that a row lists twice."""
+    following = np.roll(np.arange(len(layer), dtype=np.int32), -1)[:, None]
+    return np.hstack([layer, np.where((layer == following).any(axis=1, keepdims=True), NO_NODE, following)])
+
+
 def _searches_at_once(nodes: int) -> int:
     return max(1, min(_WAVE, _VISITED_BYTES // nodes))
 

@@ -26,6 +26,14 @@ def test_one_graph_recalls_the_largest_inner_products(kind):
     assert all(NO_NODE <= layer.min() and layer.max() < len(layer) for layer in layers)
     found, best = search_graph(vectors, layers, vectors[:300], 128), np.argsort(-vectors[:300] @ vectors.T)[:, :20]
     assert np.mean([np.isin(wanted, got).mean() for wanted, got in zip(best, found)]) >= 0.95
+    assert all(len(set(got) - {NO_NODE}) == 128 for got in found)
+
+
+@pytest.mark.parametrize("count", [1, 2, 17, 33, 128, 257, 300])
+def test_a_wide_search_finds_every_node_once(count):
+    vectors = cloud("uneven", count).astype(np.float32)
+    found = search_graph(vectors, build_graph(vectors, 16, 80), vectors, 300)
+    assert (np.sort(found) == np.arange(count)).all()
 
 
 def test_shards_and_blocks_merge_into_exact_scores_in_order(spark, tmp_path):
