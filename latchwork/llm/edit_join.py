@@ -47,25 +47,30 @@ def earlier_matches(strings: DataFrame, max_edits: int, tile_rows: int = TILE_RO
     is_match = F.col("edits") <= max_edits
     settled = materialize(_closest(_all_of(_with_earliest(strings, max_edits)), strings, max_edits).where(is_match))
 
-    rests, scratch, buckets = flag_members(strings, settled, ["place"], "is_settled"), [strings, settled], []
-    for repartitions_left in reversed(range(_REPARTITIONS + 1)):
-        scratch.append(entries := materialize(_shared_entries(rests, max_edits)))
-        is_crowded = (F.col("unsettled") > tile_rows) & F.lit(repartitions_left > 0)
-        buckets.append(entries.where(~is_crowded))
-        if entries.where(is_crowded).isEmpty():
-            break
-        scratch.append(rests := materialize(_without_shared_text(entries.where(is_crowded), rests)))
-
-    entries = stack(buckets)
+    levels, entries = _repartitioned(flag_members(strings, settled, ["place"], "is_settled"), max_edits, tile_rows)
     likely = _in_tiles(entries.where(~F.col("is_settled")), entries, max_edits, tile_rows)
-    scratch.append(tried := materialize(_closest(_likeliest_of(likely), strings, max_edits)))
+    tried = materialize(_closest(_likeliest_of(likely), strings, max_edits))
+
     doubtful = lookup(entries.select("*", "member.place"), tried.where(~is_match), ["place"], "left_semi")
     retried = _closest(_all_of(_in_tiles(doubtful, entries, max_edits, tile_rows)), strings, max_edits)
     matches = materialize(stack([settled, tried, retried]).where(is_match))
-    discard(*scratch)
+    discard(strings, settled, tried, *levels)
     return matches
 
 
+def _repartitioned(strings: DataFrame, max_edits: int, tile_rows: int) -> tuple[list[DataFrame], DataFrame]:
+    """The scratch tables of all levels, and the entries of those buckets that are not partitioned any further."""
+    is_crowded = F.col("unsettled") > tile_rows
+    rests, entries = strings, materialize(_shared_entries(strings, max_edits))
+    tables, finished = [entries], []
+    while len(finished) < _REPARTITIONS and not entries.where(is_crowded).isEmpty():
+        finished.append(entries.where(~is_crowded))
+        rests = materialize(_without_shared_text(entries.where(is_crowded), rests))
+        entries = materialize(_shared_entries(rests, max_edits))
+        tables += [rests, entries]
+    return tables, stack([*finished, entries])
+
+
 def _probes(text: Column, max_edits: int, coarseness: int, describe: Callable[..., Column]) -> Column:
     """`describe(key, start, width, is_own)` for the text's own segments and for the substrings it probes with.
 

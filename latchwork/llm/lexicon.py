@@ -37,6 +37,8 @@ class Lexicon:
         parents = [nodes[prefix[:-1]] for prefix in nodes if prefix]
         self._first_child = np.searchsorted(parents, np.arange(len(nodes) + 1)) + 1
         self._letter = np.searchsorted(self._alphabet, [ord(prefix[-1]) if prefix else 0 for prefix in nodes])
+        # For each node: the term that ends there, the most edits of a term below, and a bit for each length that a word
+        # may have to match one.
         self._term, self._reach = np.full(len(nodes), NO_TERM), np.zeros(len(nodes), np.int64)
         self._lengths = np.zeros(len(nodes), np.uint64)
         for number, (term, most) in reversed(list(enumerate(zip(terms, edits)))):
@@ -48,7 +50,7 @@ class Lexicon:
     def closest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word its closest matching term, the first on ties, and their distance; else `NO_TERM`."""
         lengths = pc.utf8_length(words).to_numpy().astype(np.uint64)
-        possible = np.flatnonzero((lengths < 64) & ((_ONE << lengths) & self._lengths[0] != 0))
+        possible = np.flatnonzero((lengths < 64) & (((_ONE << lengths) & self._lengths[0]) != 0))
         terms, distances = np.full(len(words), NO_TERM), np.zeros(len(words), np.int64)
         for first in range(0, len(possible), _WORDS_AT_ONCE):
             some = possible[first : first + _WORDS_AT_ONCE]
@@ -85,6 +87,6 @@ class Lexicon:
             word, node, states = word[alive], node[alive], states.take(alive, axis=1)
 
             ends = np.flatnonzero(self._term[node] != NO_TERM)
-            term, distance = self._term[node[ends]], (states[:, ends] & final[word[ends]] == 0).sum(axis=0)
+            term, distance = self._term[node[ends]], ((states[:, ends] & final[word[ends]]) == 0).sum(axis=0)
             matches.append(np.stack([word[ends], term, distance])[:, distance <= self._edits[term]])
         return np.hstack(matches)

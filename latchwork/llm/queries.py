@@ -5,8 +5,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latchwork.llm import decontamination, language, licenses, line_dedup, mixing, neighbours, quality, simhash
-from latchwork.llm import toxicity, warc
+from latchwork.llm import (
+    decontamination,
+    language,
+    licenses,
+    line_dedup,
+    mixing,
+    neighbours,
+    quality,
+    simhash,
+    toxicity,
+    warc,
+)
 from latchwork.llm.corpus import is_held_out, read_table
 from latchwork.sources.scratch import materialize, new_folder
 

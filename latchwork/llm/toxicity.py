@@ -1,8 +1,6 @@
-"""Scoring toxicity by the abusive terms that a text uses, however they are spelt, and by the context of each.
+"""Learning a `ToxicityModel` from labelled documents, and scoring a corpus with it.
 
-A hit is a word within a few edits of a term of the lexicon. Its strength is the weight of that term at that distance
-times the factor of its context, and a text is toxic unless all its hits fail to make it so. The lexicon, the weights
-and the factors are all counted from labelled documents:
+Lexicon, weights and factors are all counted over every labelled document:
 
 1. Words that toxic documents hold far more often than others do become candidates.
 2. Each document is credited to its strongest candidate, which weeds out those that merely stand beside real terms.
@@ -11,9 +9,8 @@ and the factors are all counted from labelled documents:
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -22,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latchwork.llm.contexts import Context, context_of
+from latchwork.llm.contexts import Context
 from latchwork.llm.corpus import agreed_labels, with_labels
-from latchwork.llm.lexicon import MAX_EDITS, MAX_TERM_CHARS, NO_TERM, Lexicon
+from latchwork.llm.lexicon import MAX_TERM_CHARS, NO_TERM, Lexicon
 from latchwork.llm.tiling import KarpRabin
+from latchwork.llm.toxicity_model import KIND_OF_HIT, MASKS, ToxicityModel, model_of_terms
 from latchwork.llm.words import Words, in_chunks, map_texts, split_words
 from latchwork.operators.joins import lookup
 from latchwork.sources.scratch import discard, materialize
@@ -34,102 +32,12 @@ THRESHOLD = 0.3
 MAX_TERMS = 20_000
 MAX_EXEMPT_WORDS = 200_000
 
-# What holds until labels say otherwise: the factor of each `Context`, and of each edit.
-CONTEXT_FACTORS = (0.1, 0.2, 0.9, 1.0)
-EDIT_FACTOR = 0.7
-
-# Characters that stand in for a letter inside a word, as in "st*pid".
-_MASKS = b"*@$!"
-_KIND_OF_HIT = ("term", "edits", "context", "is_doubtful")
 _STEM_CHARS = 5
 _MIN_PRECISION = 0.4
 # Lookalikes that would weigh less than this are ignored, or they would add up in a long text.
 _MIN_LOOKALIKE_WEIGHT = 0.2
 
 
-class Hits(NamedTuple):
-    """Parallel arrays, ordered by text and then from the strongest hit to the weakest."""
-
-    text: np.ndarray
-    term: np.ndarray
-    edits: np.ndarray
-    context: np.ndarray
-    is_doubtful: np.ndarray
-    strength: np.ndarray
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """A lexicon and what its hits mean.
-
-    Attributes:
-        lexicon: The terms, the best attested first.
-        weights: For each term and distance, the chance that such a hit makes a text toxic. A word with a digit or a
-            mask in it cannot be an ordinary one, so it keeps the term's own weight but for `EDIT_FACTOR`.
-        exempt: Ordinary words that are not taken for misspellings.
-        confusable: The numbers of the terms that resemble ordinary words, and may thus be slips of the pen.
-        doubt_factor: What is left of the weight of such a term if it is a text's only hit.
-        factors: What each `Context` leaves of a weight.
-        base_rate: The score of a text without hits.
-    """
-
-    lexicon: Lexicon
-    weights: np.ndarray
-    exempt: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
-    confusable: Sequence[int] = ()
-    doubt_factor: float = 1.0
-    factors: Sequence[float] = CONTEXT_FACTORS
-    base_rate: float = 0.0
-
-    def hits(self, texts: pa.Array) -> Hits:
-        words = split_words(texts, _MASKS)
-        terms, edits, weights = self._weigh(words.distinct)
-        places = np.flatnonzero((weights > 0)[words.codes])
-        text = np.searchsorted(words.firsts, places, side="right") - 1
-        bounds = np.column_stack([*words.text_offsets[[text, text + 1]], words.starts[places], words.ends[places]])
-        data = memoryview(words.data)
-        context = np.array([context_of(data[a:b], start - a, end - a) for a, b, start, end in bounds.tolist()], int)
-        term, edits, weight = (of_word[words.codes[places]] for of_word in (terms, edits, weights))
-        is_doubtful = (np.bincount(text)[text] == 1) & np.isin(term, self.confusable) & (context == Context.PLAIN)
-        strength = weight * np.array(self.factors)[context] * np.where(is_doubtful, self.doubt_factor, 1)
-        order = np.lexsort((term, -strength, text))
-        return Hits(*(part[order] for part in (text, term, edits, context, is_doubtful, strength)))
-
-    def scores(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's `score` and the `terms` behind it. A term counts once, and so do all mere mentions together."""
-        hits, count = self.hits(texts), len(self.lexicon.terms)
-        cause = np.where(hits.context >= Context.PLAIN, hits.term, count)
-        counted = np.sort(np.unique(hits.text * (count + 1) + cause, return_index=True)[1])
-        harmless = np.full(len(texts), 1 - self.base_rate)
-        np.multiply.at(harmless, hits.text[counted], 1 - hits.strength[counted])
-        offsets = np.searchsorted(hits.text[counted], np.arange(len(texts) + 1))
-        terms = pa.ListArray.from_arrays(offsets, pa.array(self.lexicon.terms, pa.string()).take(hits.term[counted]))
-        return pa.StructArray.from_arrays([pa.array(1 - harmless), terms], ["score", "terms"])
-
-    def strongest(self, texts: pa.Array) -> pa.StructArray:
-        """The `_KIND_OF_HIT` of each text's strongest one; all -1 if it has none."""
-        hits, fields = self.hits(texts), np.full((len(_KIND_OF_HIT), len(texts)), NO_TERM)
-        text, first = np.unique(hits.text, return_index=True)
-        fields[:, text] = [getattr(hits, name)[first] for name in _KIND_OF_HIT]
-        return pa.StructArray.from_arrays(list(map(pa.array, fields)), _KIND_OF_HIT)
-
-    def _weigh(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's closest term, their distance and the word's weight, which is 0 unless it is a hit."""
-        terms, edits = self.lexicon.closest(words)
-        found, weights = np.flatnonzero(terms != NO_TERM), np.zeros(len(words))
-        term, distance, spelt = terms[found], edits[found], words.take(found)
-        is_exempt, is_plain = np.array(pc.is_in(spelt, self.exempt)), np.array(pc.utf8_is_alpha(spelt))
-        disguised = self.weights[term, 0] * EDIT_FACTOR**distance
-        weights[found] = np.select([is_exempt, is_plain], [0, self.weights[term, distance]], disguised)
-        return terms, edits, weights
-
-
-def model_of_terms(weights: dict[str, float]) -> ToxicityModel:
-    """A model of lower-case terms and their weights. Terms allow one edit from five characters, two from eight."""
-    lexicon = Lexicon(list(weights), [(len(term) >= 5) + (len(term) >= 8) for term in weights])
-    return ToxicityModel(lexicon, np.outer(list(weights.values()), EDIT_FACTOR ** np.arange(MAX_EDITS + 1)))
-
-
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS, max_exempt_words: int = MAX_EXEMPT_WORDS
 ) -> ToxicityModel:
@@ -166,7 +74,7 @@ def _families(words: Words) -> np.ndarray:
 def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many documents hold a word: clean ones in all, under a null family, and toxic ones one by one."""
     for chunk in in_chunks(batches):
-        clean, toxic = (split_words(chunk["text"].filter(pc.equal(chunk["label"], label)), _MASKS) for label in (0, 1))
+        clean, toxic = (split_words(chunk["text"].filter(pc.equal(chunk["label"], label)), MASKS) for label in (0, 1))
         documents = np.bincount(clean.counts()[1], minlength=len(clean.distinct))
         yield pa.record_batch({"word": clean.distinct, "family": pa.nulls(len(documents), pa.int64()), "n": documents})
         text, code, _ = toxic.counts()
@@ -216,9 +124,9 @@ def _candidates(counts: DataFrame, max_terms: int) -> pd.DataFrame:
 
 
 def _credits(examples: DataFrame, model: ToxicityModel) -> pd.DataFrame:
-    """For each `_KIND_OF_HIT`, the `documents` whose strongest hit that is, and the `toxic` ones."""
-    hit = map_texts(model.strongest, F.col("text"), ", ".join(f"{name} long" for name in _KIND_OF_HIT))
-    grouped = examples.select(hit.alias("hit"), "label").select("hit.*", "label").groupBy(*_KIND_OF_HIT)
+    """For each `KIND_OF_HIT`, the `documents` whose strongest hit that is, and the `toxic` ones."""
+    hit = map_texts(model.strongest, F.col("text"), ", ".join(f"{name} long" for name in KIND_OF_HIT))
+    grouped = examples.select(hit.alias("hit"), "label").select("hit.*", "label").groupBy(*KIND_OF_HIT)
     return grouped.agg(F.count("*").alias("documents"), F.sum("label").alias("toxic")).toArrow().to_pandas()
 
 

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from latchwork.llm.contexts import Context, context_of
 from latchwork.llm.lexicon import NO_TERM, Lexicon
-from latchwork.llm.toxicity import fit_toxicity, model_of_terms, score_toxicity
+from latchwork.llm.toxicity import fit_toxicity, score_toxicity
+from latchwork.llm.toxicity_model import model_of_terms
 from tests.llm.support import DOCS, levenshtein, prose, rows_of, table
 
 LABELS = "doc_id long, toxic int"
