@@ -171,7 +171,8 @@ def _calibrated(model: ToxicityModel, credits: pd.DataFrame) -> ToxicityModel:
         expected = (hits.documents * model.weights[hits.term, hits.edits]).sum()
         return min(float((hits.toxic.sum() + present) / (expected + 1)), 1.0)
 
-    unexplained, sure, doubtful = (credits[credits.is_doubtful == value] for value in (NO_TERM, 0, 1))
+    unexplained = credits[credits.term == NO_TERM]
+    sure, doubtful = credits[credits.is_doubtful == 0], credits[credits.is_doubtful == 1]
     return replace(
         model,
         doubt_factor=factor(doubtful, model.doubt_factor),
