@@ -51,13 +51,16 @@ _BATCH_BYTES = 4 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None, salvage: bool = False) -> DataFrame:
     """One row per record of the `.warc.gz` files at `path`, which is a file, a folder or a pattern.
 
     The columns are those of `RECORD_SCHEMA`. `payload_digest` is the base32 SHA-1 of the payload as it was read, which
     is empty in a revisit. A header that a record lacks is null. Files are read in ranges of `split_bytes`, by default
-    64 MB or less if that would leave cores idle; any size gives the same rows. Empty files and folders have no rows,
-    and a damaged file raises `DamagedArchive`. A record must fit into a task's memory.
+    64 MB or less if that would leave cores idle; any size gives the same rows. Empty files and folders have no rows.
+    A record must fit into a task's memory.
+
+    A damaged file raises `DamagedArchive`. With `salvage`, all its readable records are returned instead, and each
+    stretch between them is a row with the `record_type` "damaged" and its `offset` and `length`.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
     files = listing.where("length > 0").select("path", "length")
@@ -69,7 +72,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) ->
 
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long"))
     ranges = files.withColumn("start", F.explode(starts)).repartition(total // max(task_bytes, split_bytes) + 1)
-    return ranges.mapInArrow(partial(_read_ranges, split_bytes=split_bytes), from_arrow_schema(RECORD_SCHEMA))
+    read = partial(_read_ranges, split_bytes=split_bytes, salvage=salvage)
+    return ranges.mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
 
 
 def write_warc(pages: DataFrame, path: str, captured_at: datetime, level: int = COMPRESSION_LEVEL) -> None:
@@ -122,10 +126,10 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _read_ranges(batches: Iterable[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
+def _read_ranges(batches: Iterable[pa.RecordBatch], split_bytes: int, salvage: bool) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for part in chain.from_iterable(batch.to_pylist() for batch in batches):
-        for record in _read_range(**part, split_bytes=split_bytes):
+        for record in _read_range(**part, split_bytes=split_bytes, salvage=salvage):
             rows.append(_as_row(part["path"], record))
             held += len(record.block) + record.end - record.offset
             if held >= _BATCH_BYTES:
@@ -135,11 +139,11 @@ def _read_ranges(batches: Iterable[pa.RecordBatch], split_bytes: int) -> Iterato
         yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
 
 
-def _read_range(path: str, length: int, start: int, split_bytes: int) -> Iterator[Record]:
+def _read_range(path: str, length: int, start: int, split_bytes: int, salvage: bool) -> Iterator[Record]:
     system, name = _file_system(path)
     with io.BufferedReader(system.open_input_file(name), _BUFFER_BYTES) as file:
         try:
-            yield from records_in_range(file, length, start, start + split_bytes)
+            yield from records_in_range(file, length, start, start + split_bytes, salvage)
         except DamagedArchive as error:
             raise DamagedArchive(f"{path} has {error}") from None
 

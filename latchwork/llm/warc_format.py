@@ -1,16 +1,24 @@
 """WARC 1.1 records, each in a gzip member of its own, and finding them from any byte of a file."""
 
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
+# The type given to a stretch of bytes that holds no readable record.
+DAMAGED = "damaged"
 
 _GZIP = zlib.MAX_WBITS | 16
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 1 << 14
 # Deflate stores at most this many bytes verbatim before it puts a block header of its own between them.
 _STORED_BLOCK_BYTES = 65_535
+# A member that holds more than this beside its record's block is not one record, and is not inflated any further.
+_MAX_FRAME_BYTES = 16 << 20
+
+_IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 class DamagedArchive(ValueError):
@@ -26,9 +34,11 @@ class Record(NamedTuple):
     block: bytes
 
     def payload(self) -> bytes:
-        """The block without its HTTP headers, if it is an HTTP message. Transfer and content codings stay."""
-        is_http = self.headers.get("content-type", "").lower().startswith("application/http")
-        return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
+        """The block, or the body if it is an HTTP message. Chunks are joined, but a content coding stays."""
+        if not self.headers.get("content-type", "").lower().startswith("application/http"):
+            return self.block
+        head, _, body = self.block.partition(_BLANK_LINE)
+        return _joined_chunks(body) if _IS_CHUNKED.search(head) else body
 
 
 def encode_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
@@ -39,21 +49,22 @@ def encode_record(headers: Mapping[str, object], block: bytes, level: int) -> by
     return zlib.compress(b"".join([head, _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP)
 
 
-def records_in_range(file: BinaryIO, size: int, start: int, end: int) -> Iterator[Record]:
+def records_in_range(file: BinaryIO, size: int, start: int, end: int, salvage: bool = False) -> Iterator[Record]:
     """The records whose member starts at or after `start` and before `end`. The last may reach beyond `end`.
 
-    A range trusts the first candidate that begins an unbroken chain of records. It also makes sure that the next range
-    will find such a chain where this one ends, so damage anywhere raises instead of losing records in silence.
+    A range trusts the first candidate that begins an unbroken chain of records. Shortly before damage none does, so
+    the range before reads on until one does again, and no byte goes unaccounted for. Damage raises `DamagedArchive`,
+    or with `salvage` becomes an empty record of the type `DAMAGED` that reaches to the next readable one.
     """
     position = start and next((at for at in _candidates(file, start, end) if _begins_chain(file, at, size)), size)
-    while position < min(end, size):
-        record = _record_at(file, position)
-        if record is None:
-            raise DamagedArchive(f"no record at byte {position}")
+    while position < min(end, size) or not _begins_chain(file, position, size):
+        if (record := _record_at(file, position)) is None:
+            if not salvage:
+                raise DamagedArchive(f"no record at byte {position}")
+            readable = (at for at in _candidates(file, position + 1, size) if _record_at(file, at))
+            record = Record(position, next(readable, size), {"warc-type": DAMAGED}, b"")
         yield record
         position = record.end
-    if not _begins_chain(file, position, size):
-        raise DamagedArchive(f"a damaged record at or shortly after byte {position}")
 
 
 def _candidates(file: BinaryIO, start: int, end: int) -> Iterator[int]:
@@ -82,6 +93,7 @@ def _record_at(file: BinaryIO, offset: int) -> Record | None:
     """The record at `offset`, if a member with a right checksum starts there and holds exactly one."""
     file.seek(offset)
     inflater, content, position = zlib.decompressobj(_GZIP), bytearray(), offset
+    headers, block = None, slice(0, 0)
     while not inflater.eof:
         compressed = file.read(_READ_BYTES)
         position += len(compressed)
@@ -91,13 +103,31 @@ def _record_at(file: BinaryIO, offset: int) -> Record | None:
             return None
         if not compressed or not b"WARC/".startswith(content[:5]):
             return None
+        if headers is None and (head_end := content.find(_BLANK_LINE)) >= 0:
+            headers, first = _parse_headers(content[:head_end].decode(errors="replace")), head_end + len(_BLANK_LINE)
+            if "warc-type" not in headers or not headers.get("content-length", "").isdecimal():
+                return None
+            block = slice(first, first + int(headers["content-length"]))
+        if len(content) > block.stop + _MAX_FRAME_BYTES:
+            return None
 
-    head, _, rest = content.partition(_BLANK_LINE)
-    headers = _parse_headers(head.decode(errors="replace"))
-    length = headers.get("content-length", "")
-    if "warc-type" not in headers or not length.isdecimal() or len(rest) < int(length) or rest[int(length) :].strip():
+    if headers is None or len(content) < block.stop or content[block.stop :].strip():
         return None
-    return Record(offset, position - len(inflater.unused_data), headers, bytes(memoryview(rest)[: int(length)]))
+    return Record(offset, position - len(inflater.unused_data), headers, bytes(memoryview(content)[block]))
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """A chunked HTTP body in one piece. Some crawlers join it but keep the header, so any other stays as it is."""
+    chunks, position = [], 0
+    while size_line := _CHUNK_SIZE.match(body, position):
+        end = size_line.end() + int(size_line[1], 16)
+        if end == size_line.end():
+            return b"".join(chunks)
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[size_line.end() : end])
+        position = end + 2
+    return body
 
 
 def _parse_headers(head: str) -> dict[str, str]:

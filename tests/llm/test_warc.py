@@ -4,12 +4,13 @@ import hashlib
 import io
 import random
 from datetime import UTC, datetime
+from itertools import accumulate
 
 import pytest
 
 from latchwork.llm.queries import archived_pages
 from latchwork.llm.warc import read_warc, resolve_revisits, write_warc
-from latchwork.llm.warc_format import GZIP_MAGIC, DamagedArchive, encode_record, records_in_range
+from latchwork.llm.warc_format import DAMAGED, GZIP_MAGIC, DamagedArchive, Record, encode_record, records_in_range
 from tests.llm.support import ordered, rows_of, table
 
 PAGES = "page_id long, url string, html string"
@@ -50,6 +51,54 @@ def test_damage_raises_wherever_it_falls(split, damaged):
         read_in_ranges(bytes(archive), split)
 
 
+@pytest.mark.parametrize("split", [211, 5_000, 70_001, 10**6])
+def test_salvage_finds_every_whole_record_once_and_accounts_for_every_byte(split):
+    # A deliberately corrupted archive, which is also cut off.
+    rng, lost = random.Random(3), {0, 7, 8, 40, 99}
+    blocks = [rng.randbytes(3000) for _ in range(100)]
+    members = list(map(member, blocks))
+    archive, offsets = bytearray(b"".join(members)[:-10]), [0, *accumulate(map(len, members))]
+    for number in lost - {99}:
+        archive[offsets[number] + 500] ^= 0xFF
+    file, size = io.BytesIO(archive), len(archive)
+    found = [one for at in range(0, size, split) for one in records_in_range(file, size, at, at + split, salvage=True)]
+
+    assert [one.offset for one in found] + [size] == [0] + [one.end for one in found]
+    assert [one.block for one in found if one.block] == [block for n, block in enumerate(blocks) if n not in lost]
+    assert [one.offset for one in found if one.headers["warc-type"] == DAMAGED] == [offsets[n] for n in (0, 7, 40, 99)]
+
+
+def test_salvaged_damage_is_a_row(spark, tmp_path):
+    # A deliberately corrupted archive.
+    (tmp_path / "a.warc.gz").write_bytes(member(b"one") + b"junk" + member(b"two"))
+    size = len(member(b"one"))
+    rows = rows_of(read_warc(spark, str(tmp_path), 40, salvage=True), "offset", "length", "record_type", "payload")
+    assert rows == [(0, size, "resource", b"one"), (size, 4, DAMAGED, b""), (size + 4, size, "resource", b"two")]
+
+
+def test_a_file_that_was_gzipped_whole_is_refused_before_it_fills_the_memory():
+    record = gzip.decompress(member(bytes(1 << 20)))
+    file = io.BytesIO(archive := gzip.compress(record * 64, 0))
+    with pytest.raises(DamagedArchive):
+        next(records_in_range(file, len(archive), 0, 1))
+    assert file.tell() < len(archive) / 3
+
+
+@pytest.mark.parametrize(
+    "body, payload",
+    [
+        (b"3;note=x\r\nabc\r\nA\r\n0\r\n\r\n56789\r\n0\r\nTrailer: y\r\n\r\n", b"abc0\r\n\r\n56789"),
+        (b"0\r\n\r\n", b""),
+        (b"<p>joined by the crawler</p>", b"<p>joined by the crawler</p>"),
+        (b"ff\r\ncut off", b"ff\r\ncut off"),
+    ],
+)
+def test_chunks_are_joined_if_they_are_whole(body, payload):
+    http = {"content-type": "application/http; msgtype=response"}
+    assert Record(0, 0, http, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n" + body).payload() == payload
+    assert Record(0, 0, http, b"HTTP/1.1 200 OK\r\nX-Old-Transfer-Encoding: chunked\r\n\r\n" + body).payload() == body
+
+
 def test_an_archive_of_another_writer_is_read(spark, tmp_path):
     block = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nbody\r\n\r\nmore"
     head = b"WARC/1.0\r\nwarc-type: response\r\nX-Note: a\r\n b\r\nContent-Type: application/http\r\nContent-Length: %d"
