@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # The model, which every task holds, has a number for each language and piece.
 MAX_LANGUAGES = 300
+# A longer run of letters, such as an encoded file, counts as several words, so that no lattice grows with the text.
+WORD_BYTES = 1024
 
 # Each language is credited with so many pieces drawn from all languages together, so that none is impossible.
 _SHARED_PIECES = 50.0
@@ -42,7 +44,7 @@ class LanguageModel:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """For each text a row with its log-probability in each language."""
-        words = split_words(texts)
+        words = split_words(texts, word_bytes=WORD_BYTES)
         parts = text_slices(words.distinct, _LATTICE_CELLS // len(self.languages))
         lattices = (self.vocabulary.lattice(words.distinct[part]) for part in parts)
         of_word = np.vstack([one.log_likelihoods(self.log_probabilities.take(one.pieces, axis=0)) for one in lattices])
@@ -111,7 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
-        words = split_words(chunk["text"])
+        words = split_words(chunk["text"], word_bytes=WORD_BYTES)
         pairs = words.codes.astype(np.int64) * MAX_LANGUAGES + chunk["language"].to_numpy()[words.owners()]
         pairs, counts = np.unique(pairs, return_counts=True)
         codes, languages = np.divmod(pairs, MAX_LANGUAGES)

@@ -86,10 +86,11 @@ class Words:
         return *np.divmod(pairs, width), counts
 
 
-def split_words(texts: pa.Array, joiners: bytes = b"") -> Words:
+def split_words(texts: pa.Array, joiners: bytes = b"", word_bytes: int | None = None) -> Words:
     """Lower-case `texts` and take the runs of letters, marks and digits of any script. Null has no words.
 
-    One of the ASCII characters in `joiners` belongs to a word if it stands between two word characters.
+    One of the ASCII characters in `joiners` belongs to a word if it stands between two word characters. A run that is
+    longer than `word_bytes`, at least 4, is cut between characters into several words of about that length.
     """
     lines = pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), "", "\n")
     data, text_offsets = flat_bytes(lines)
@@ -99,6 +100,8 @@ def split_words(texts: pa.Array, joiners: bytes = b"") -> Words:
 
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, ends = edges[::2], edges[1::2]
+    if word_bytes and (ends - starts > word_bytes).any():
+        starts, ends = _cut_runs(data, starts, ends, word_bytes)
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[in_word]))
     encoded = words.dictionary_encode()
@@ -116,6 +119,14 @@ def classify_characters(utf8: np.ndarray, classify: Callable[[str], int]) -> np.
     return table[points]
 
 
+def _cut_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    run, part = ranges(np.zeros_like(starts), (ends - starts - 1) // length + 1)
+    cuts = starts[run] + part * length
+    while (is_inside_character := data[cuts] >> 6 == 0b10).any():
+        cuts -= is_inside_character
+    return cuts, np.minimum(ends[run], np.append(cuts[1:], len(data)))
+
+
 def _is_word_byte(data: np.ndarray) -> np.ndarray:
     in_word = ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
     places = np.flatnonzero(data >= 0x80)

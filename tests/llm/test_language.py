@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,14 @@ def test_odd_texts_have_defined_results_and_long_ones_count_whole(spark, model):
     assert set(rows_of(found.where("lang_pred = 'und'"), "score")) == {(0.0,)}
 
 
+def test_megabytes_without_a_space_count_whole_in_little_memory(model):
+    text = pa.array(["the" * 100_000 + "пра" * 1_000_000])
+    tracemalloc.start()
+    guess, (_, peak) = model.predict(text), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert guess[0]["lang_pred"].as_py() == "cc" and peak < 40 * text.nbytes
+
+
 @pytest.mark.parametrize("rows, guess", [([], ("und", 0.0)), ([(1, "", "aa")], ("aa", 1.0))])
 def test_learning_from_nothing(spark, rows, guess):
     model = fit_languages(table(spark, LABELLED, rows))

@@ -23,6 +23,17 @@ def test_words_are_the_runs_of_letters_marks_and_digits(texts):
     assert {(n, words.distinct[code].as_py()): count for n, code, count in zip(*words.counts())} == Counter(expected)
 
 
+@settings(deadline=None)
+@given(TEXTS)
+def test_long_runs_are_cut_between_characters_and_lose_none(texts):
+    words = split_words(pa.array(texts, pa.string()), word_bytes=4)
+    parts = list(zip(words.owners(), words.distinct.take(words.codes).to_pylist()))
+    assert all(0 < len(part.encode()) <= 7 for _, part in parts)
+    for n, text in enumerate(texts):
+        letters = regex.sub(r"[^\pL\pM\pN]", "", text or "").lower()
+        assert "".join(part for owner, part in parts if owner == n) == letters
+
+
 def test_a_joiner_counts_only_inside_a_word():
     assert split_words(pa.array(["st*r *a b** c*"]), b"*").distinct.to_pylist() == ["st*r", "a", "b", "c"]
 
