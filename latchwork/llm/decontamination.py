@@ -26,6 +26,9 @@ from latchwork.sources.scratch import discard, materialize
 
 BLOCK_BYTES = 16 << 20
 
+# The number of a token or seed that no item has.
+_UNKNOWN = -1
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -112,8 +115,10 @@ class _SeedIndex:
 
         places, hashes = self._seeds(self._tokens, self._firsts)
         order = np.argsort(hashes, kind="stable")
-        distinct, starts = np.unique(hashes[order], return_index=True)
+        distinct, starts, seeds = np.unique(hashes[order], return_index=True, return_inverse=True)
         self._hashes, self._bounds, self._places = pd.Index(distinct), np.append(starts, len(order)), places[order]
+        self._seed_at = np.full(len(self._tokens), _UNKNOWN, np.int32)
+        self._seed_at[self._places] = seeds
 
         tiles = pa.list_(pa.struct(dict.fromkeys(Tile._fields, pa.int64())))
         leak = pa.struct({"item_id": items["item_id"].type, "coverage": pa.float64(), "tiles": tiles})
@@ -121,7 +126,7 @@ class _SeedIndex:
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        tokens = pc.index_in(words.distinct, self._vocabulary).fill_null(-1).to_numpy()[words.codes]
+        tokens = pc.index_in(words.distinct, self._vocabulary).fill_null(_UNKNOWN).to_numpy()[words.codes]
         places, hashes = self._seeds(tokens, words.firsts)
         seeds = self._hashes.get_indexer(hashes)
         places, seeds = places[seeds >= 0], seeds[seeds >= 0]
@@ -129,8 +134,8 @@ class _SeedIndex:
 
         found = [[] for _ in range(len(texts))]
         for text in np.flatnonzero(np.diff(bounds)):
-            own_tokens = tokens[words.firsts[text] : words.firsts[text + 1]]
-            found[text].extend(self._tiled(own_tokens, self._candidates(seeds[bounds[text] : bounds[text + 1]])))
+            (first, end), own = words.firsts[text : text + 2], slice(*bounds[text : text + 2])
+            found[text].extend(self._tiled(tokens[first:end], places[own] - first, seeds[own]))
         return pa.array(found, self.result_type)
 
     def _seeds(self, tokens: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,10 +154,29 @@ class _SeedIndex:
         lengths = self._firsts[items + 1] - self._firsts[items]
         return items[self._overlap.is_reached(np.add.reduceat(covered, starts), lengths)]
 
-    def _tiled(self, text: np.ndarray, items: np.ndarray) -> Iterator[tuple]:
+    def _tiled(self, text: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> Iterator[tuple]:
+        """The leaks of a `text` that has these `seeds` at these `places`.
+
+        Each item meets only the passages that its own seeds cover. A dump of a whole benchmark thus costs its length
+        once, not once for every item.
+        """
+        if not len(items := self._candidates(seeds)):
+            return
+        order = np.argsort(seeds)
+        places, seeds = places[order], seeds[order]
         for item in items:
-            tokens = self._tokens[self._firsts[item] : self._firsts[item + 1]]
-            tiles = greedy_tiles(text, tokens, self._overlap.min_match)
+            own = slice(*self._firsts[item : item + 2])
+            tokens, wanted = self._tokens[own], np.unique(self._seed_at[own]).astype(seeds.dtype)
+            _, shared = ranges(np.searchsorted(seeds, wanted), np.searchsorted(seeds, wanted, side="right"))
+            tiles = _tile_passages(text, places[shared], tokens, self._overlap.min_match)
             covered = sum(tile.length for tile in tiles)
             if self._overlap.is_reached(covered, len(tokens)):
                 yield self._ids[item], covered / len(tokens), sorted(tiles)
+
+
+def _tile_passages(text: np.ndarray, starts: np.ndarray, item: np.ndarray, min_match: int) -> list[Tile]:
+    """The tiles of `text` and `item`, given the `starts` in `text` of all seeds that the two share."""
+    places = np.unique(starts[:, None] + np.arange(min_match))
+    gaps = np.flatnonzero(np.diff(places) > 1) + 1
+    passages, places = np.insert(text[places], gaps, _UNKNOWN), np.insert(places, gaps, _UNKNOWN)
+    return [tile._replace(text_start=int(places[tile.text_start])) for tile in greedy_tiles(passages, item, min_match)]

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from latchwork.llm.decontamination import Overlap, drop_contaminated, find_leaks, flag_contaminated
-from latchwork.llm.tiling import greedy_tiles
+from latchwork.llm.tiling import Tile, greedy_tiles
 from tests.llm.support import CLASHING, DOCS, prose, rows_of, table
 
 ITEMS = "item_id long, text string"
@@ -40,13 +40,14 @@ def test_leaks_equal_tiling_every_document_with_every_item_in_any_number_of_bloc
     expected = []
     for doc_id, doc in enumerate(docs):
         for item_id, item in enumerate(items):
-            covered = sum(length for _, _, length in plain_tiles(doc, item, 3))
+            tiles = [Tile(*tile)._asdict() for tile in sorted(plain_tiles(doc, item, 3))]
+            covered = sum(tile["length"] for tile in tiles)
             if covered / len(item) >= 0.6 and covered >= min(len(item), 6):
-                expected.append((doc_id, item_id, covered / len(item)))
+                expected.append((doc_id, item_id, covered / len(item), tiles))
     tables = table(spark, DOCS, enumerate(map(" ".join, docs))), table(spark, ITEMS, enumerate(map(" ".join, items)))
     assert len(expected) > 20
     for block_bytes in (150, 10**6):
-        assert rows_of(find_leaks(*tables, overlap, block_bytes).drop("tiles")) == expected
+        assert rows_of(find_leaks(*tables, overlap, block_bytes)) == expected
 
 
 def test_reordered_passages_are_caught_and_odd_rows_have_defined_results(spark):
@@ -76,6 +77,12 @@ def test_reordered_passages_are_caught_and_odd_rows_have_defined_results(spark):
     assert leak.tiles == [(0, 16, 8), (9, 0, 8), (18, 8, 8)]
 
 
+def test_a_dump_of_the_whole_benchmark_leaks_every_item(spark):
+    items = [" ".join(f"w{item}x{word}" for word in range(40)) for item in range(3000)]
+    leaks = find_leaks(table(spark, DOCS, [(1, "\n".join(items))]), table(spark, ITEMS, enumerate(items)))
+    assert rows_of(leaks.selectExpr("item_id", "inline(tiles)")) == [(item, 40 * item, 0, 40) for item in range(3000)]
+
+
 def test_empty_tables(spark):
     some = [(1, "a b c d e")]
     assert rows_of(drop_contaminated(table(spark, DOCS, some), table(spark, ITEMS, []))) == some
