@@ -107,7 +107,7 @@ def clicks_by_platform(clicks: DataFrame, checks: DataFrame) -> DataFrame:
         .groupBy(*RECIPIENT, platform(F.col("user_agent")).alias("platform"))
         .count()
     )
-    return flag_matches(clickers, checks, RECIPIENT, "checked").groupBy("campaign_id", "platform").agg(
+    return flag_matches(clickers, checks, RECIPIENT, "checked", hot=False).groupBy("campaign_id", "platform").agg(
         F.sum("count").alias("total_clicks"),
         F.count("user_id").alias("unique_clickers"),
         F.count_if("checked").alias("checking_clickers"),

@@ -82,8 +82,8 @@ def upsert_mappings(change: Transaction, writes: DataFrame) -> None:
         .where(operation.isNotNull())
     )
     stored = change.read(tables.MAPPINGS)
-    rows = lookup(stored, deciding, ACCESS).where(~operation.eqNullSafe("delete"))
-    grants = lacking(deciding.where(operation == "upsert"), matching(stored, valid, ACCESS), ACCESS)
+    rows = lookup(stored, deciding, ACCESS, hot=False).where(~operation.eqNullSafe("delete"))
+    grants = lacking(deciding.where(operation == "upsert"), matching(stored, valid, ACCESS), ACCESS, hot=False)
     if (granted := assign_ids(change, tables.MAPPINGS, grants, ["write.write_id"])) is not None:
         rows = stack([rows, granted.withColumn("created_at", queued_at)])
 

@@ -29,7 +29,7 @@ class VerificationError(RuntimeError):
 def remember_erased(change: Transaction, users: DataFrame) -> None:
     """Keep each `user_id` of `users`, and nothing else about them, so that the store refuses their rows from now on."""
     requested = users.select(F.col("user_id").alias("erased_id")).where(not_null("erased_id")).distinct()
-    change.append(ERASED_USERS, lacking(requested, change.read(ERASED_USERS), ["erased_id"]))
+    change.append(ERASED_USERS, lacking(requested, change.read(ERASED_USERS), ["erased_id"], hot=False))
 
 
 def erase_users(change: Transaction, users: DataFrame) -> None:
@@ -43,7 +43,7 @@ def erase_users(change: Transaction, users: DataFrame) -> None:
     run_together(change.spark, [partial(last_id, change, table) for table in tables.NUMBERED_TABLES])
     contents = {table: change.read(table) for table in change.tables() if names_users(table)}
     if tables.REJECTED_SIGNUPS in contents:
-        accounts = matching(change.read(tables.USERS), erased, ["user_id"])
+        accounts = matching(change.read(tables.USERS), erased, ["user_id"], hot=False)
         signups = flag_matches(with_signup_email(contents[tables.REJECTED_SIGNUPS]), accounts, ["email"], "is_erased")
         contents[tables.REJECTED_SIGNUPS] = signups.withColumn("payload", F.expr("IF(is_erased, NULL, payload)"))
     remember_erased(change, erased)

@@ -19,7 +19,7 @@ def adjusted_effects(sends: DataFrame, clicks: DataFrame, iterations: int = 10)
     they are throughout, so an iteration shuffles only one sum per task and campaign.
     """
     notified = sends.where(not_null("campaign_id")).select(*RECIPIENT).distinct()
-    pairs = materialize(flag_matches(notified, clicks, RECIPIENT, "clicked"))
+    pairs = materialize(flag_matches(notified, clicks, RECIPIENT, "clicked", hot=False))
     counts = F.count("*").alias("notified_users"), F.count_if("clicked").alias("clicked_users")
     campaigns = materialize(pairs.groupBy("campaign_id").agg(*counts, F.lit(1.0).alias("effect")))
     all_pairs, clicked_pairs = campaigns.agg(F.sum("notified_users"), F.sum("clicked_users")).first()

@@ -17,14 +17,14 @@ from latchwork.targeting.selection import has_usable_token
 def escalation_contacts(stale: DataFrame, mappings: DataFrame) -> DataFrame:
     """Each of the `stale` locks that has no usable token, with its nearest reachable user if there is one."""
     usable = mappings.where(has_usable_token())
-    stranded = lacking(stale.select("lock_id"), usable, ["lock_id"])
+    stranded = lacking(stale.select("lock_id"), usable, ["lock_id"], hot=False)
     access = flag_matches(mappings.select(*ACCESS), usable, ["user_id"], "reachable")
     direct = materialize(access.where("reachable").groupBy("lock_id").agg(F.min("user_id").alias("contact_user_id")))
     stranded = materialize(stranded.join(direct, "lock_id", "left").withColumn("node", _node("lock_id")))
 
     arcs = _arcs(access.where(~F.col("reachable")), direct)
     at_hand = F.struct(F.lit(0).cast("long").alias("steps"), "contact_user_id")
-    starts = matching(direct.select(_node("lock_id").alias("far"), at_hand.alias("label")), arcs, ["far"])
+    starts = matching(direct.select(_node("lock_id").alias("far"), at_hand.alias("label")), arcs, ["far"], hot=False)
     labels = _spread(starts.toDF("node", "label"), arcs, stranded.where("contact_user_id IS NULL").select("node"))
     discard(direct, arcs)
 
@@ -51,7 +51,7 @@ def _spread(starts: DataFrame, arcs: DataFrame, wanted: DataFrame) -> DataFrame:
     Any further improvement must start from a label that just changed, and every step adds to it. So once the nearest
     change is no nearer than the furthest wanted node, none of those can improve.
     """
-    wanted = materialize(matching(wanted, arcs, ["node"]).distinct())
+    wanted = materialize(matching(wanted, arcs, ["node"], hot=False).distinct())
     waiting, longest = wanted.count(), arcs.count()
     neighbours = arcs.selectExpr("node", "far AS via", "far", "node AS before_far", "1L AS steps")
     links = neighbours.groupBy("node").count().where("count = 2")
@@ -74,7 +74,7 @@ def _spread(starts: DataFrame, arcs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _is_settled(labels: DataFrame, wanted: DataFrame, waiting: int) -> bool:
     steps = F.col("label.steps")
     nearest_change, furthest_wanted, answered = (
-        flag_members(labels, wanted, ["node"], "is_wanted")
+        flag_members(labels, wanted, ["node"], "is_wanted", hot=False)
         .agg(F.min(F.when(F.col("is_new"), steps)), F.max(F.when(F.col("is_wanted"), steps)), F.count_if("is_wanted"))
         .first()
     )

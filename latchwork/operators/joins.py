@@ -15,38 +15,38 @@ def finest_first(keys: Sequence[str]) -> list[str]:
     return list(reversed(keys))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: bool = True) -> DataFrame:
     """Join `rows`, where one key may hold any share, to a `table` that has one row per key, or a few.
 
     Spark broadcasts `table` if it measures small enough. Otherwise it shuffles both sides and splits the oversized
     partitions of `rows`, but only if both come straight from a shuffle; a `table` that was just aggregated by `keys`
     would reuse that partitioning and rule the split out. Joining on `greatest(key, key)`, which is the key, gives it a
-    shuffle of its own.
+    shuffle of its own. Where `rows` too has only a few rows per key, `hot=False` saves that shuffle.
     """
     aliases = {key: f"_lookup_{key}" for key in finest_first(keys)}
-    condition = [F.col(key) == F.greatest(alias, alias) for key, alias in aliases.items()]
+    condition = [F.col(key) == (F.greatest(alias, alias) if hot else F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], hot: bool = True) -> DataFrame:
     """The `rows` whose `keys` occur in `others`. Null matches nothing."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi", hot)
 
 
-def lacking(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lacking(rows: DataFrame, others: DataFrame, keys: Sequence[str], hot: bool = True) -> DataFrame:
     """The `rows` whose `keys` do not occur in `others`."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti", hot)
 
 
-def flag_members(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def flag_members(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str, hot: bool = True) -> DataFrame:
     """`rows` with a boolean column `flag` that says whether their `keys` occur in `table`, where they are unique."""
     found = table.select(*keys, F.lit(True).alias(flag))
-    return lookup(rows, found, keys).withColumn(flag, F.col(flag).isNotNull())
+    return lookup(rows, found, keys, hot=hot).withColumn(flag, F.col(flag).isNotNull())
 
 
-def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str, hot: bool = True) -> DataFrame:
     """`flag_members` for `others` in which the `keys` may repeat."""
-    return flag_members(rows, others.select(*keys).distinct(), keys, flag)
+    return flag_members(rows, others.select(*keys).distinct(), keys, flag, hot)
 
 
 def flag_known(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

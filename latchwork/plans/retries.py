@@ -22,7 +22,7 @@ def due_messages(receipts: DataFrame, sends: DataFrame, mappings: DataFrame) ->
     """The messages that never got through and last failed for a passing reason, with their current token if any."""
     failed = settle_receipts(receipts).where(F.col("error_code").isin(*PASSING_ERRORS)).select(*MESSAGE)
     tokens = mappings.groupBy(*ACCESS).agg(F.max_by("fcm_id", "mapping_id").alias("fcm_id"))
-    return lookup(lacking(failed, sends, MESSAGE), tokens.where("fcm_id IS NOT NULL"), ACCESS, "inner")
+    return lookup(lacking(failed, sends, MESSAGE, hot=False), tokens.where("fcm_id IS NOT NULL"), ACCESS, "inner")
 
 
 def retry_failed_messages(

@@ -66,6 +66,15 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark, how):
         assert "skew=true" in final_plan(joined.agg(F.max(F.hash(*joined.columns))))
 
 
+def test_a_join_without_hot_keys_shuffles_each_side_once(spark):
+    rows = spark.range(500, numPartitions=3).selectExpr("id % 50 AS a", "id % 4 AS b").distinct()
+    others = spark.range(300, numPartitions=2).selectExpr("id % 30 AS a", "id % 4 AS b")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plain, split = (flag_matches(rows, others, ["a", "b"], "found", hot) for hot in (False, True))
+        assert [final_plan(joined).count("ShuffleQueryStage") for joined in (plain, split)] == [2, 3]
+        assert sorted(plain.collect()) == sorted(split.collect())
+
+
 @pytest.mark.parametrize("piece_rows", [1, 40])
 def test_scans_of_cut_groups_equal_plain_windows(spark, piece_rows):
     dice = random.Random(5)
