@@ -13,6 +13,9 @@ NO_NODE = -1
 _WAVE = 256
 _EXPANDED_PER_STEP = 4
 _VISITED_BYTES = 1 << 25
+_EXPANDED = 1
+# As a packed candidate this ranks last, names `NO_NODE` and counts as expanded.
+_UNUSED = np.iinfo(np.int64).max
 
 
 class Candidates(NamedTuple):
@@ -77,37 +80,65 @@ def _searches_at_once(nodes: int) -> int:
 
 
 def _scored(vectors: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> Candidates:
-    scores = (vectors[nodes] @ queries[:, :, None])[:, :, 0]
+    scores = (vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
     return Candidates(nodes, np.where(nodes == NO_NODE, -np.inf, scores))
 
 
+def _sortable(bits: np.ndarray) -> np.ndarray:
+    """Turn the bits of single-precision numbers into integers of the same order, or turn those back."""
+    return bits ^ (bits >> 31 & 0x7FFFFFFF)
+
+
+def _packed(nodes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Score and node in one long, so that a plain sort puts the best first. The lowest bit is left for `_EXPANDED`."""
+    rank = _sortable(np.negative(scores, dtype=np.float32).view(np.int32))
+    return rank.astype(np.int64) << 32 | nodes.astype(np.int64) << 1
+
+
+def _node_of(packed: np.ndarray) -> np.ndarray:
+    return packed.astype(np.int32) >> 1
+
+
+def _unpacked(packed: np.ndarray) -> Candidates:
+    scores = -_sortable((packed >> 32).astype(np.int32)).view(np.float32)
+    return Candidates(_node_of(packed), np.where(packed == _UNUSED, -np.inf, scores))
+
+
 def _search_layer(
     vectors: np.ndarray, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> Candidates:
     """Best-first search from each query's entry node, until its best `beam` nodes have all been expanded."""
-    start = np.full((len(queries), beam), NO_NODE, np.int32)
-    start[:, 0] = entries
-    nodes, scores = _scored(vectors, queries, start)
-    is_open = nodes != NO_NODE
-    # The extra column is where `NO_NODE` points.
-    visited = np.zeros((len(queries), len(layer) + 1), bool)
-    visited[:, NO_NODE] = visited[np.arange(len(queries)), entries] = True
-
-    while len(active := np.flatnonzero(is_open.any(axis=1))):
-        reached = []
+
+    def measured(searches: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return _packed(nodes, np.einsum("ij,ij->i", vectors.take(nodes, axis=0), queries.take(searches, axis=0)))
+
+    everyone = np.arange(len(queries))
+    best = np.full((len(queries), beam), _UNUSED)
+    best[:, 0] = measured(everyone, entries)
+    # The cell before a search's first node is where `NO_NODE` points.
+    origins = everyone * (len(layer) + 1) + 1
+    is_new = np.ones(len(queries) * (len(layer) + 1), bool)
+    is_new[origins + NO_NODE] = is_new[origins + entries] = False
+
+    while (is_open := (best & _EXPANDED) == 0).any():
+        offers = []
         for _ in range(min(_EXPANDED_PER_STEP, beam)):
-            place = is_open[active].argmax(axis=1)
-            neighbours = np.where(is_open[active, place, None], layer[nodes[active, place]], NO_NODE)
-            is_open[active, place] = False
-            reached.append(np.where(visited[active[:, None], neighbours], NO_NODE, neighbours))
-            visited[active[:, None], neighbours] = True
-        fresh = _scored(vectors, queries[active], np.hstack(reached))
-        merged = Candidates(nodes[active], scores[active]).joined(fresh)
-        still_open = np.hstack([is_open[active], fresh.nodes != NO_NODE])
-        order = np.argsort(-merged.scores, axis=1)[:, :beam]
-        for kept, widened in zip((nodes, scores, is_open), (*merged, still_open)):
-            kept[active] = np.take_along_axis(widened, order, axis=1)
-    return Candidates(nodes, scores)
+            places = is_open.argmax(axis=1)
+            active = np.flatnonzero(is_open[everyone, places])
+            chosen = active, places[active]
+            is_open[chosen] = False
+            best[chosen] |= _EXPANDED
+            cells = (layer.take(_node_of(best[chosen]), axis=0) + origins[active, None]).ravel()
+            fresh = np.flatnonzero(is_new.take(cells))
+            cells, searches = cells.take(fresh), active.take(fresh // layer.shape[1])
+            is_new[cells] = False
+            offer = np.full((len(queries), layer.shape[1]), _UNUSED)
+            offer[searches, fresh % layer.shape[1]] = measured(searches, cells - origins.take(searches))
+            offers.append(offer)
+        offered = np.hstack(offers)
+        improved = np.flatnonzero(offered.min(axis=1) < best[:, -1])
+        best[improved] = np.sort(np.hstack([best[improved], offered[improved]]), axis=1)[:, :beam]
+    return _unpacked(best)
 
 
 def _each_other(vectors: np.ndarray, wave: np.ndarray) -> Candidates:
@@ -120,7 +151,7 @@ def _each_other(vectors: np.ndarray, wave: np.ndarray) -> Candidates:
 
 def _diverse(vectors: np.ndarray, ranked: Candidates, count: int) -> Candidates:
     """`count` of the `ranked` candidates: first those nearer to the node than to any chosen before, then the rest."""
-    points = vectors[ranked.nodes]
+    points = vectors.take(ranked.nodes, axis=0)
     shadows = points @ points.transpose(0, 2, 1) > ranked.scores[:, None, :]
     is_shadowed = ranked.nodes == NO_NODE
     for place in range(ranked.nodes.shape[1] - 1):
