@@ -42,8 +42,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item or more. Null and empty texts stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, a passage of one, or what cutting lines has left of either.
+
+    Null and empty texts stay.
+    """
+    benchmark, originals = read_table(spark, sf_dir, "benchmark"), read_table(spark, sf_dir, "documents")
+    return drop_contaminated(docs, benchmark, originals=originals)
 
 
 def mix_to_even_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

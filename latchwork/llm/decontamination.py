@@ -2,13 +2,14 @@
 
 Every run of a few words of a document is a seed, and is joined to the items' seeds. Where the shared seeds could cover
 enough of an item, the two are tiled: the longest common runs are marked, none overlapping another, in any order. The
-document is contaminated if the tiles cover enough of the item. Case and punctuation do not matter.
+document is contaminated if the tiles cover enough of the item, as a part of it or in words. Case and punctuation do not
+matter.
 
 The benchmark is sent to the tasks in blocks of bounded size, so no text of the corpus is shuffled.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from latchwork.llm.expressions import document_key
 from latchwork.llm.tiling import KarpRabin, Tile, greedy_tiles
 from latchwork.llm.words import map_texts, ranges, split_words
-from latchwork.operators.joins import lacking, lookup, stack
+from latchwork.operators.joins import lacking, lookup, matching, stack
 from latchwork.sources.scratch import discard, materialize
 
 BLOCK_BYTES = 16 << 20
@@ -38,18 +39,23 @@ class Overlap:
         min_match: The words of a seed, and of the shortest tile. An item with fewer words is never found.
         min_coverage: The part of the item's words that tiles must cover.
         min_words: The words that they must cover in any case, or all of a shorter item. Less is shared by chance.
+        passage_words: One tile of so many words is enough, however long the item is.
+        total_words: So are tiles of so many words together.
     """
 
     min_match: int = 4
     min_coverage: float = 0.5
     min_words: int = 8
+    passage_words: int = 8
+    total_words: int = 13
 
     def __post_init__(self) -> None:
-        if self.min_match < 1 or not 0 < self.min_coverage <= 1:
+        if min(self.min_match, self.passage_words, self.total_words) < 1 or not 0 < self.min_coverage <= 1:
             raise ValueError(f"impossible overlap: {self}")
 
-    def is_reached(self, covered: np.ndarray, item_words: np.ndarray) -> np.ndarray:
-        return (covered / item_words >= self.min_coverage) & (covered >= np.minimum(item_words, self.min_words))
+    def is_reached(self, covered: np.ndarray, longest: np.ndarray, item_words: np.ndarray) -> np.ndarray:
+        is_covered = (covered / item_words >= self.min_coverage) & (covered >= np.minimum(item_words, self.min_words))
+        return is_covered | (longest >= self.passage_words) | (covered >= self.total_words)
 
 
 def find_leaks(
@@ -83,10 +89,27 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The rows of `docs`, unchanged, for which `find_leaks` finds nothing."""
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), originals: DataFrame | None = None
+) -> DataFrame:
+    """The rows of `docs`, unchanged, for which `find_leaks` finds nothing.
+
+    Cutting lines out of a text can leave too little of a leak to be told from chance. Given the uncut `originals`, a
+    document also goes if it keeps a single tile of an item that the original with its `doc_id`, if not null, leaked.
+    """
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
-    return lacking(rows, _leaks(docs, benchmark, overlap, BLOCK_BYTES), ["document"]).select("row.*")
+    leaks = _leaks(docs, benchmark, overlap, BLOCK_BYTES)
+    if originals is not None:
+        leaks = stack([leaks, _remnants(docs, originals, benchmark, overlap)])
+    return lacking(rows, leaks, ["document"]).select("row.*")
+
+
+def _remnants(docs: DataFrame, originals: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each `document` that still shares a tile with an item that its original leaked."""
+    leaked = find_leaks(originals, benchmark, overlap).withColumn("pair", F.struct("doc_id", "item_id"))
+    suspects = matching(docs.select("doc_id", "text"), leaked, ["doc_id"])
+    tiled = _leaks(suspects, benchmark, replace(overlap, passage_words=overlap.min_match), BLOCK_BYTES)
+    return matching(tiled.select("document", F.struct("document.doc_id", "item_id").alias("pair")), leaked, ["pair"])
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, block_bytes: int) -> DataFrame:
@@ -150,9 +173,10 @@ class _SeedIndex:
         seeds = np.unique(seeds)
         places = np.sort(self._places[ranges(self._bounds[seeds], self._bounds[seeds + 1])[1]])
         items, starts = np.unique(np.searchsorted(self._firsts, places, side="right") - 1, return_index=True)
-        covered = np.minimum(np.diff(places, append=len(self._tokens)), self._overlap.min_match)
+        steps = np.minimum(np.diff(places, append=len(self._tokens)), self._overlap.min_match)
+        covered = np.add.reduceat(steps, starts)
         lengths = self._firsts[items + 1] - self._firsts[items]
-        return items[self._overlap.is_reached(np.add.reduceat(covered, starts), lengths)]
+        return items[self._overlap.is_reached(covered, covered, lengths)]
 
     def _tiled(self, text: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> Iterator[tuple]:
         """The leaks of a `text` that has these `seeds` at these `places`.
@@ -170,7 +194,7 @@ class _SeedIndex:
             _, shared = ranges(np.searchsorted(seeds, wanted), np.searchsorted(seeds, wanted, side="right"))
             tiles = _tile_passages(text, places[shared], tokens, self._overlap.min_match)
             covered = sum(tile.length for tile in tiles)
-            if self._overlap.is_reached(covered, len(tokens)):
+            if self._overlap.is_reached(covered, max((tile.length for tile in tiles), default=0), len(tokens)):
                 yield self._ids[item], covered / len(tokens), sorted(tiles)
 
 

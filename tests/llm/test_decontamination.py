@@ -87,3 +87,12 @@ def test_empty_tables(spark):
     some = [(1, "a b c d e")]
     assert rows_of(drop_contaminated(table(spark, DOCS, some), table(spark, ITEMS, []))) == some
     assert flag_contaminated(table(spark, DOCS, []), table(spark, ITEMS, some)).isEmpty()
+
+
+def test_a_passage_counts_however_long_its_item_is(spark):
+    words = [f"q{n}" for n in range(200)]
+    scattered = [*words[:4], *words[50:54], *words[100:105]]
+    texts = [words[30:120], words[30:38], scattered, words[30:37], scattered[:-1]]
+    docs, benchmark = table(spark, DOCS, enumerate(map(" ".join, texts))), table(spark, ITEMS, [(1, " ".join(words))])
+    found = rows_of(flag_contaminated(docs, benchmark), "doc_id", "contaminated", "coverage")
+    assert found == [(0, True, 90 / 200), (1, True, 8 / 200), (2, True, 13 / 200), (3, False, 0.0), (4, False, 0.0)]

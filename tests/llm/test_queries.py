@@ -1,5 +1,6 @@
 """The named corpus queries and the pipeline on whole tables."""
 
+import random
 import zlib
 
 import numpy as np
@@ -8,7 +9,8 @@ import pytest
 
 import corpus_pipeline
 from latchwork.llm import queries
-from tests.llm.support import CLASHING, rows_of, table
+from latchwork.sources.scratch import materialize
+from tests.llm.support import CLASHING, prose, rows_of, table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -83,3 +85,18 @@ def test_stages_take_odd_rows_and_empty_tables(spark, data_dir, number, kept):
     assert set(CLASHING) <= set(result.columns)
     assert ids == kept if kept else not {3, 4} & set(ids)
     assert stage(spark, table(spark, DOCUMENTS, []), folder).isEmpty()
+
+
+def test_cutting_repeated_lines_does_not_hide_the_rest_of_a_leak(spark, tmp_path):
+    # The benchmark item and the documents are made up for this test.
+    rng, words = random.Random(1), [f"q{n}" for n in range(52)]
+    head, middle, tail = " ".join(words[:6]), " ".join(words[6:36]), " ".join(words[36:])
+    held = [f"{head}\n{middle}\n{tail}"] * 2 + [f"{head}\n{middle}\n", f"\n{middle}\n", head]
+    rows = [(n, f"{prose(rng, 90)} {part} {prose(rng, 90)}") for n, part in enumerate(held)]
+    docs = table(spark, DOCUMENTS, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, "item_id long, text string", [(1, held[0])]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        assert docs.count() == len(rows)
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert rows_of(docs, "doc_id") == [(3,), (4,)]
