@@ -11,12 +11,13 @@ Lexicon, weights and factors are all counted over every labelled document:
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.llm.contexts import Context
@@ -43,12 +44,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole text of all `docs` for which `labels` agrees on a value of `toxic`.
 
-    All counts cover all of them; `max_terms` and `max_exempt_words` only bound the model, which every task holds.
+    All counts cover all of them, and every candidate is tried. Every task holds the model, so one that needs more than
+    `max_terms` or `max_exempt_words` raises a `ValueError`.
     Without toxic examples the model has no terms and scores every text 0.
     """
+    if max_terms < 1:
+        raise ValueError(f"max_terms must be positive, not {max_terms}")
     examples = with_labels(docs, agreed_labels(labels, "toxic"))
     counts = materialize(_word_counts(examples))
-    model = model_of_terms(_confirmed_terms(examples, _candidates(counts, max_terms)))
+    model = model_of_terms(_confirmed_terms(examples, _candidates(counts), max_terms))
     model = _with_lookalikes(model, counts, max_exempt_words)
     discard(counts)
     return _calibrated(model, _credits(examples, model))
@@ -98,8 +102,8 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(counts: DataFrame, max_terms: int) -> pd.DataFrame:
-    """The likeliest terms in order, each with the `belief` that it is one and whether that `is_certain`.
+def _candidates(counts: DataFrame) -> DataFrame:
+    """All likely terms, the best first, each with the `belief` that it is one and whether that `is_certain`.
 
     Evidence is the log-likelihood ratio of a word's own toxic share to that of all words. About one ordinary word
     reaches the logarithm of the number of words by chance; half of that makes a candidate. A rare form of a term can
@@ -119,21 +123,47 @@ def _candidates(counts: DataFrame, max_terms: int) -> pd.DataFrame:
     suspects = lookup(counts.where(is_suspect).select("*", stem), stems, ["stem"])
     ranked = suspects.where((evidence >= bar / 2) | F.isnotnull("borrowed"))
     ranked = ranked.select("word", evidence.alias("evidence"), F.greatest(verdict, "borrowed").alias("verdict"))
-    chosen = ranked.orderBy(F.desc("verdict.is_certain"), F.desc("evidence"), "word").limit(max_terms)
-    return chosen.select("word", "verdict.*").toArrow().to_pandas()
+    return ranked.orderBy(F.desc("verdict.is_certain"), F.desc("evidence"), "word").select("word", "verdict.*")
+
+
+def _strongest_hit(model: ToxicityModel) -> Column:
+    return map_texts(model.strongest, F.col("text"), ", ".join(f"{name} long" for name in KIND_OF_HIT))
 
 
 def _credits(examples: DataFrame, model: ToxicityModel) -> pd.DataFrame:
     """For each `KIND_OF_HIT`, the `documents` whose strongest hit that is, and the `toxic` ones."""
-    hit = map_texts(model.strongest, F.col("text"), ", ".join(f"{name} long" for name in KIND_OF_HIT))
+    hit = _strongest_hit(model)
     grouped = examples.select(hit.alias("hit"), "label").select("hit.*", "label").groupBy(*KIND_OF_HIT)
     return grouped.agg(F.count("*").alias("documents"), F.sum("label").alias("toxic")).toArrow().to_pandas()
 
 
-def _confirmed_terms(examples: DataFrame, candidates: pd.DataFrame) -> dict[str, float]:
-    """The weights of the candidates that explain a toxic document which no better one does, or are certain anyway."""
-    exact, is_use = Lexicon(list(candidates.word), [0] * len(candidates)), [one >= Context.PLAIN for one in Context]
-    credits = _credits(examples, ToxicityModel(exact, np.ones((len(candidates), 1)), factors=is_use))
+def _confirmed_terms(examples: DataFrame, candidates: DataFrame, max_terms: int) -> dict[str, float]:
+    """The weights of the candidates that explain a toxic document which no better one does, or are certain anyway.
+
+    They are tried `max_terms` at a time, each block on the documents that use no word of an earlier one.
+    """
+    rows, terms, unexplained, earlier = candidates.toLocalIterator(), {}, examples, None
+    while block := list(islice(rows, max_terms)):
+        if earlier is not None:
+            unexplained, before = materialize(_without_uses(unexplained, earlier)), unexplained
+            if before is not examples:
+                discard(before)
+        exact, is_use = Lexicon([row.word for row in block], [0] * len(block)), [c >= Context.PLAIN for c in Context]
+        earlier = ToxicityModel(exact, np.ones((len(block), 1)), factors=is_use)
+        terms |= _term_weights(pd.DataFrame(block, columns=candidates.columns), _credits(unexplained, earlier))
+        if len(terms) > max_terms:
+            raise ValueError(f"the labels confirm more than {max_terms} terms; raise max_terms")
+    if unexplained is not examples:
+        discard(unexplained)
+    return terms
+
+
+def _without_uses(examples: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The examples that have no hit, or whose strongest is a mere mention."""
+    return examples.select("text", "label").where(_strongest_hit(model)["context"] < int(Context.PLAIN))
+
+
+def _term_weights(candidates: pd.DataFrame, credits: pd.DataFrame) -> dict[str, float]:
     used = credits[credits.context >= Context.PLAIN].groupby("term").sum().reindex(candidates.index, fill_value=0)
     weights = (used.toxic + candidates.belief) / (used.documents + 1)
     is_term = (candidates.is_certain | (used.toxic > 0)) & (weights >= _MIN_PRECISION)
@@ -150,7 +180,9 @@ def _with_lookalikes(model: ToxicityModel, counts: DataFrame, max_exempt_words:
     matched = counts.withColumn("near", map_texts(closest, F.col("word"), "term long, edits long"))
     matched = materialize(matched.selectExpr("word", "clean", "clean > families AS is_ordinary", "near.*"))
     near = matched.where("edits > 0")
-    exempt = near.where("is_ordinary").orderBy(F.desc("clean"), "word").limit(max_exempt_words).toArrow()["word"]
+    exempt = near.where("is_ordinary").orderBy(F.desc("clean"), "word").limit(max_exempt_words + 1).toArrow()["word"]
+    if len(exempt) > max_exempt_words:
+        raise ValueError(f"more than {max_exempt_words} ordinary words resemble a term; raise max_exempt_words")
     kinds = near.groupBy("term", "edits").agg(F.count_if("is_ordinary"), F.count_if(~F.col("is_ordinary"))).collect()
     discard(matched)
 

@@ -81,3 +81,24 @@ def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity(table(spark, DOCS, []), table(spark, LABELS, []))
     assert rows_of(score_toxicity(table(spark, DOCS, [(1, "dunce")]), model), "score", "predicted") == [(0.0, 0)]
     assert score_toxicity(table(spark, DOCS, []), model).isEmpty()
+
+
+def fitted(spark, toxic: list[str], clean: list[str], **bounds):
+    """A model of one document around each of the phrases, and of 400 more that are clean."""
+    rng = random.Random(3)
+    phrases = [*toxic, *clean, *[""] * 400]
+    docs = table(spark, DOCS, enumerate(f"{prose(rng, 15)} {phrase} {prose(rng, 15)}" for phrase in phrases))
+    return fit_toxicity(docs, table(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(phrases))]), **bounds)
+
+
+def test_a_term_that_ranks_below_many_bystanders_is_learnt(spark):
+    toxic = ["blockhead"] * 30 + ["blockhead apples melons lemons"] * 3 + ["nitwit"] * 2
+    whole, in_blocks = (fitted(spark, toxic, ["apples melons lemons"], max_terms=most) for most in (1000, 4))
+    assert "nitwit" in in_blocks.lexicon.terms and in_blocks.lexicon.terms == whole.lexicon.terms
+    assert in_blocks.weights == pytest.approx(whole.weights)
+
+
+@pytest.mark.parametrize("bound", ["max_terms", "max_exempt_words"])
+def test_a_model_beyond_its_bounds_is_refused(spark, bound):
+    with pytest.raises(ValueError, match=bound):
+        fitted(spark, ["dunce", "nitwit"] * 20, ["dance", "ounce"], **{bound: 1})
