@@ -4,9 +4,6 @@ The recurrence is that of Hyyrö, "A bit-vector algorithm for computing Levensht
 One long holds the differences between the cells of a column of the band, and the band slides down the diagonal.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,29 +38,50 @@ def banded_edit_distance(left: Column, right: Column, limit: int) -> Column:
     """The Levenshtein distance in code points, or `limit + 1` if it is greater than `limit` or a string is null."""
     if not 0 <= limit <= MAX_LIMIT:
         raise ValueError(f"the limit must lie between 0 and {MAX_LIMIT}, not {limit}")
+    return F.least(_within_band(_cores(left, right), F.lit(limit)), F.lit(limit + 1))
+
+
+def edit_distance_within(left: Column, right: Column, limit: Column) -> Column:
+    """The Levenshtein distance in code points, or null if it is greater than the row's `limit` or a string is null.
+
+    Strings that are allowed, and need, more edits than the widest band holds are measured by Spark's own function.
+    """
+
+    def measure(cores: Column) -> Column:
+        beyond = F.when(limit > MAX_LIMIT, F.call_function("levenshtein", cores[0], cores[1], limit))
+        return F.coalesce(_within_band(cores, F.least(limit, F.lit(MAX_LIMIT))), beyond)
+
+    return let(let(_cores(left, right), measure), lambda distance: F.when(distance >= 0, distance))
+
+
+def _cores(left: Column, right: Column) -> Column:
+    """Both strings without what they start or end with alike, which costs nothing and is usually most of them."""
 
     def trimmed_and_reversed(pair: Column) -> Column:
         shared = common_prefix(pair[0], pair[1])
         return let(shared, lambda length: F.transform(pair, lambda text: F.reverse(F.substr(text, length + 1))))
 
-    # What both strings start or end with costs nothing, and is usually most of them.
-    cores = let(let(F.array(left, right), trimmed_and_reversed), trimmed_and_reversed)
+    return let(let(F.array(left, right), trimmed_and_reversed), trimmed_and_reversed)
+
+
+def _within_band(cores: Column, limit: Column) -> Column:
     distance = let(F.transform(cores, characters), lambda pair: _slide_band(pair[0], pair[1], limit))
-    return F.least(distance, F.lit(limit + 1))
+    return let(distance, lambda edits: F.when(edits <= limit, edits))
 
 
-def _slide_band(rows: Column, columns: Column, limit: int) -> Column:
+def _slide_band(rows: Column, columns: Column, limit: Column) -> Column:
     """Bit k of column j stands for row j - limit + k. The distance is followed along the diagonal of the last cell."""
-    width = 2 * limit + 1
-    band, above_first_row = (1 << width) - 1, (1 << limit) - 1
+    band, above_first_row = bit(2 * limit + 1) - 1, bit(limit) - 1
     surplus = F.size(rows) - F.size(columns)
 
     def state(rises: Column, falls: Column, distance: Column) -> Column:
         return F.array(rises.cast("long"), falls.cast("long"), distance.cast("long"))
 
     def matches(character: Column, j: Column) -> Column:
-        cells = (F.when(F.get(rows, j + (k - limit)) == character, 1 << k).otherwise(0) for k in range(width))
-        return reduce(operator.add, cells, F.lit(0).cast("long"))
+        def add(cells: Column, row: Column) -> Column:
+            return F.shiftleft(cells, 1) + F.get(rows, row).eqNullSafe(character).cast("long")
+
+        return F.aggregate(F.sequence(j + limit, j - limit), F.lit(0).cast("long"), add)
 
     def step(before: Column, equal: Column) -> Column:
         rises, falls, distance = before[0], before[1], before[2]
@@ -80,5 +98,5 @@ def _slide_band(rows: Column, columns: Column, limit: int) -> Column:
         carried = (equal.bitwiseAND(rises) + rises).bitwiseXOR(rises)
         return let(carried.bitwiseOR(equal).bitwiseOR(falls).bitwiseAND(band), advance)
 
-    start = state(F.lit(band ^ above_first_row), F.lit(above_first_row), F.abs(surplus))
+    start = state(band.bitwiseXOR(above_first_row), above_first_row, F.abs(surplus))
     return F.when(F.abs(surplus) <= limit, F.aggregate(F.transform(columns, matches), start, step)[2].cast("int"))

@@ -8,14 +8,18 @@ A bucket of the index can be huge. Near copies are therefore first held against
 A bucket that stays crowded, such as the lines of a template, loses the text that all its members share and is
 partitioned again. What is left is screened in tiles of bounded size, by a few bit operations for each pair. A string's
 likeliest candidate is verified first, and its others only if that fails. None of these steps loses a match.
+
+Where the edits grow with the length, segments have one width and grow in number instead. Their keys start at a word, so
+that most shifts of a probe share one. Those buckets are tiled without being partitioned again.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latchwork.llm.edit_distance import banded_edit_distance, characters, common_prefix
+from latchwork.llm.edit_distance import banded_edit_distance, characters, common_prefix, edit_distance_within
 from latchwork.llm.expressions import bit, let
 from latchwork.operators.joins import flag_members, lookup, stack
 from latchwork.sources.scratch import discard, materialize
@@ -26,6 +30,7 @@ TILE_ROWS = 1024
 _FEW = 16
 _REPARTITIONS = 2
 _TAG_BITS = 56
+_LETTER_GROUPS = 16
 
 
 def segment_keys(text: Column, max_edits: int, coarseness: int) -> Column:
@@ -44,17 +49,102 @@ def earlier_matches(strings: DataFrame, max_edits: int, tile_rows: int = TILE_RO
     """
     member = F.struct("place", F.length("text").alias("length"), _bigram_parity(F.col("text")).alias("parity"))
     strings = materialize(strings.select("place", "text", member.alias("member"), F.lit(0).cast("long").alias("scope")))
-    is_match = F.col("edits") <= max_edits
-    settled = materialize(_closest(_all_of(_with_earliest(strings, max_edits)), strings, max_edits).where(is_match))
+    is_match, may_repeat = F.col("edits") <= max_edits, _may_repeat(max_edits)
+    closest = partial(_closest, strings=strings, distance=partial(banded_edit_distance, limit=max_edits))
+    settled = materialize(closest(_all_of(_with_earliest(_entries(strings, max_edits), may_repeat))).where(is_match))
 
     levels, entries = _repartitioned(flag_members(strings, settled, ["place"], "is_settled"), max_edits, tile_rows)
-    likely = _in_tiles(entries.where(~F.col("is_settled")), entries, max_edits, tile_rows)
-    tried = materialize(_closest(_likeliest_of(likely), strings, max_edits))
+    matches = _with_tiled_matches(settled, entries, may_repeat, closest, is_match, tile_rows)
+    discard(strings, settled, *levels)
+    return matches
+
+
+def proportional_keys(text: Column, chars_per_edit: int, min_edits: int) -> Column:
+    """Hashes of which two texts share at least one if they are within one edit per `chars_per_edit` of the shorter.
+
+    That holds for texts long enough to be allowed `min_edits`. A segment's key is the run of characters after its first
+    space, or at its start if no space comes early enough.
+    """
+    width = chars_per_edit * min_edits // (min_edits + 1)
+    half, lead = width // 2, width // 3
+
+    def around(both: Column, number: Column) -> Column:
+        # From this number on the shifts of neighbouring segments touch, so their probes serve one another.
+        reach = F.least(number, F.lit(half))
+
+        def anchor(start: Column) -> Column:
+            return let(F.position(F.lit(" "), both, start + 1), lambda space: at_word(space, start))
+
+        first, final = half - reach, F.least(half + reach, F.length(both) - width)
+        starts = F.when(first <= final, F.sequence(first, final)).otherwise(F.array())
+        anchors = F.array_distinct(F.transform(starts, anchor))
+        return F.transform(anchors, lambda at: F.xxhash64(reach, F.substr(both, at + 1, F.lit(width - lead))))
+
+    def at_word(space: Column, start: Column) -> Column:
+        return F.when((space > 0) & (space <= start + lead), space).otherwise(start)
+
+    def of_pieces(pieces: Column) -> Column:
+        def of_segment(number: Column) -> Column:
+            both = F.concat_ws("", F.get(pieces, number), F.get(pieces, number + 1))
+            return let(both, lambda bound: around(bound, number))
+
+        return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), last), of_segment)))
+
+    def in_classes(keys: Column) -> Column:
+        """A text enters its own class of lengths, and that of the shortest text that it can match."""
+        classes = F.sequence(*(F.floor(F.log(1 + 16 / chars_per_edit, one)) for one in (length - edits, length)))
+        return F.flatten(F.transform(classes, lambda number: F.transform(keys, lambda key: F.xxhash64(number, key))))
+
+    length = F.length(text)
+    edits = (length / chars_per_edit).cast("int")
+    last = edits + ((edits + half) / width).cast("int")
+    cut = F.regexp_extract_all(F.concat(F.lit(" " * half), text), F.lit(f"(?s).{{1,{width}}}"), 0)
+    return let(let(cut, of_pieces), in_classes)
+
+
+def earlier_proportional_matches(
+    strings: DataFrame, chars_per_edit: int, min_edits: int, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """`earlier_matches` where two strings are allowed one edit for every `chars_per_edit` of the shorter.
+
+    All `strings` must be long enough to be allowed `min_edits`, which is one or more.
+    """
+    text, length = F.col("text"), F.length("text")
+    member = F.struct("place", length.alias("length"), _bigram_parity(text).alias("parity"), _letter_counts(text))
+    keys = proportional_keys(text, chars_per_edit, min_edits)
+    strings = materialize(strings.select("place", "text", member.alias("member"), keys.alias("keys")))
+
+    def allowed(*lengths: str | Column) -> Column:
+        return (F.least(*lengths) / chars_per_edit).cast("int")
+
+    def distance(left: Column, right: Column) -> Column:
+        return let(allowed(F.length(left), F.length(right)), lambda most: edit_distance_within(left, right, most))
+
+    limit, is_match = allowed("member.length", "earlier.length"), F.isnotnull("edits")
+    may_repeat = _may_repeat(limit) & _has_similar_letters(limit)
+    closest = partial(_closest, strings=strings, distance=distance)
+    bucket = F.explode("keys").alias("bucket")
+    probes = strings.select("member", bucket)
+    settled = materialize(closest(_all_of(_with_earliest(probes, may_repeat))).where(is_match))
+
+    flagged = flag_members(strings, settled, ["place"], "is_settled")
+    entries = materialize(_shared(flagged.select("member", "is_settled", bucket, F.lit(True).alias("is_own"))))
+    matches = _with_tiled_matches(settled, entries, may_repeat, closest, is_match, tile_rows)
+    discard(strings, settled, entries)
+    return matches
+
+
+def _with_tiled_matches(
+    settled: DataFrame, entries: DataFrame, may_repeat: Column, closest: Callable, is_match: Column, tile_rows: int
+) -> DataFrame:
+    """The `settled` matches, and those that `closest` verifies for the other members of `entries`."""
+    likely = _in_tiles(entries.where(~F.col("is_settled")), entries, may_repeat, tile_rows)
+    tried = materialize(closest(_likeliest_of(likely)))
 
     doubtful = lookup(entries.select("*", "member.place"), tried.where(~is_match), ["place"], "left_semi")
-    retried = _closest(_all_of(_in_tiles(doubtful, entries, max_edits, tile_rows)), strings, max_edits)
+    retried = closest(_all_of(_in_tiles(doubtful, entries, may_repeat, tile_rows)))
     matches = materialize(stack([settled, tried, retried]).where(is_match))
-    discard(strings, settled, tried, *levels)
+    discard(tried)
     return matches
 
 
@@ -110,8 +200,11 @@ def _rest_id() -> Column:
 
 
 def _shared_entries(rests: DataFrame, max_edits: int) -> DataFrame:
+    return _shared(_entries(rests, max_edits, "is_settled", _rest_id()))
+
+
+def _shared(entries: DataFrame) -> DataFrame:
     """The entries of the buckets in which something is left to compare, with their `size` and `unsettled` count."""
-    entries = _entries(rests, max_edits, "is_settled", _rest_id())
     unsettled = F.count_if(~F.col("is_settled")).alias("unsettled")
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), unsettled)
     return lookup(entries, sizes.where("size > 1 AND unsettled > 0"), ["bucket"], "inner")
@@ -145,24 +238,40 @@ def _bigram_parity(text: Column) -> Column:
     return let(characters(text), fold)
 
 
+def _letter_counts(text: Column) -> Column:
+    """The `counts` of the text's characters in each of a few groups."""
+
+    def count(groups: Column) -> Column:
+        others = (F.octet_length(F.replace(groups, F.lit(chr(group)))) for group in range(_LETTER_GROUPS))
+        return F.array(*(F.octet_length(groups) - rest for rest in others))
+
+    grouped = F.transform(characters(text), lambda letter: F.char(F.pmod(F.ascii(letter), F.lit(_LETTER_GROUPS))))
+    return let(F.array_join(grouped, ""), count).alias("counts")
+
+
+def _has_similar_letters(max_edits: Column) -> Column:
+    """A test that no match fails, and that still tells when the edits could flip all bits: each moves two counts."""
+    own, earlier = F.col("member.counts"), F.col("earlier.counts")
+    return sum(F.abs(own[group] - earlier[group]) for group in range(_LETTER_GROUPS)) <= 2 * max_edits
+
+
 def _flipped_bits() -> Column:
     return F.bit_count(F.col("member.parity").bitwiseXOR(F.col("earlier.parity")))
 
 
-def _may_repeat(max_edits: int) -> Column:
+def _may_repeat(max_edits: int | Column) -> Column:
     """A test that no match fails: a substitution flips at most four bits of the parity, and any other edit three."""
     gap = F.abs(F.col("member.length") - F.col("earlier.length"))
     return (gap <= max_edits) & (_flipped_bits() + gap <= 4 * max_edits) & F.expr("earlier.place < member.place")
 
 
-def _with_earliest(strings: DataFrame, max_edits: int) -> DataFrame:
+def _with_earliest(entries: DataFrame, may_repeat: Column) -> DataFrame:
     """Each `member` of a large bucket beside the bucket's earliest, as `earlier`, if it may repeat that."""
-    entries = _entries(strings, max_edits)
     earliest = entries.groupBy("bucket").agg(F.min("member").alias("earlier"), F.count("*").alias("size"))
-    return lookup(entries, earliest.where(F.col("size") > _FEW), ["bucket"], "inner").where(_may_repeat(max_edits))
+    return lookup(entries, earliest.where(F.col("size") > _FEW), ["bucket"], "inner").where(may_repeat)
 
 
-def _in_tiles(asking: DataFrame, entries: DataFrame, max_edits: int, tile_rows: int) -> DataFrame:
+def _in_tiles(asking: DataFrame, entries: DataFrame, may_repeat: Column, tile_rows: int) -> DataFrame:
     """Each `member` of `asking` beside every `earlier` one of its buckets that it may repeat.
 
     A bucket is a grid: those who ask are dealt to its rows, all its entries to its columns, and each tile is a key.
@@ -178,7 +287,7 @@ def _in_tiles(asking: DataFrame, entries: DataFrame, max_edits: int, tile_rows:
     later = asking.select("bucket", dealt("unsettled"), every("size"), "member", "is_own")
     earlier = entries.select("bucket", every("unsettled"), dealt("size"), "member", "is_own")
     met = later.toDF(*tile, "member", "is_own").join(earlier.toDF(*tile, "earlier", "is_segment"), tile)
-    return met.where(F.expr("is_own OR is_segment") & _may_repeat(max_edits))
+    return met.where(F.expr("is_own OR is_segment") & may_repeat)
 
 
 def _tag(place: str) -> Column:
@@ -197,12 +306,15 @@ def _likeliest_of(likely: DataFrame) -> DataFrame:
     return likely.groupBy(_tag("member.place").alias("tag")).agg(best.alias("source_tag"))
 
 
-def _closest(pairs: DataFrame, strings: DataFrame, max_edits: int) -> DataFrame:
-    """For each place among `pairs` its closest earlier `source`, and the `edits` to it up to one too many."""
+def _closest(pairs: DataFrame, strings: DataFrame, distance: Callable[[Column, Column], Column]) -> DataFrame:
+    """For each place among `pairs` its closest earlier `source` and the `edits` to it, if `distance` gives any."""
     texts = strings.select(_tag("place").alias("tag"), "place", "text")
     sources = texts.toDF("source_tag", "source", "source_text")
     both = lookup(lookup(pairs, texts, ["tag"], "inner"), sources, ["source_tag"], "inner")
     earlier_text = F.when(F.col("source") < F.col("place"), F.col("source_text"))
-    edits = banded_edit_distance(F.col("text"), earlier_text, max_edits)
-    measured = both.select("place", F.struct(edits.alias("edits"), "source").alias("match"))
+
+    def as_match(edits: Column) -> Column:
+        return F.when(edits.isNotNull(), F.struct(edits.alias("edits"), "source"))
+
+    measured = both.select("place", let(distance(F.col("text"), earlier_text), as_match).alias("match"))
     return measured.groupBy("place").agg(F.min("match").alias("match")).select("place", "match.source", "match.edits")

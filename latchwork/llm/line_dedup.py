@@ -7,13 +7,20 @@ their place in the text. Everything here is DataFrame operations; no Python runs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latchwork.llm.edit_join import TILE_ROWS, earlier_matches, segment_keys
+from latchwork.llm.edit_join import (
+    TILE_ROWS,
+    earlier_matches,
+    earlier_proportional_matches,
+    proportional_keys,
+    segment_keys,
+)
 from latchwork.llm.expressions import document_key, let
-from latchwork.operators.joins import lookup
+from latchwork.operators.joins import lacking, lookup, stack
 from latchwork.sources.scratch import discard, materialize
 
 MAX_EDITS = 2
 MIN_FUZZY_CHARS = 24
+CHARS_PER_EDIT = 50
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 # The pass over all lines only looks for shared segments, and coarse classes of length give it the fewest probes.
@@ -21,9 +28,15 @@ _SCREEN_COARSENESS = 8
 
 
 def repeated_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS, tile_rows: int = TILE_ROWS
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_fuzzy_chars: int = MIN_FUZZY_CHARS,
+    tile_rows: int = TILE_ROWS,
+    chars_per_edit: int | None = CHARS_PER_EDIT,
 ) -> DataFrame:
-    """Every line that is within `max_edits` of an earlier line, whether or not that one is itself a repeat.
+    """Every line that is within the allowed edits of an earlier line, whether or not that one is itself a repeat.
+
+    Two lines are allowed `max_edits`, or one for every `chars_per_edit` of the shorter if that is given and makes more.
 
     Returns `doc_id` and `line_no`, from 0, and one such earlier line: `source_doc_id`, `source_line_no` and the `edits`
     between them. Lines shorter than `min_fuzzy_chars` only match their exact copies, and blank lines match nothing.
@@ -31,7 +44,7 @@ def repeated_lines(
     Null and empty texts have no lines. A null `doc_id` comes first. Rows that are equal in `doc_id` and `text` are one
     document; different texts under one id are different documents, in an arbitrary but fixed order.
     """
-    return _repeats(docs, max_edits, min_fuzzy_chars, tile_rows).select(
+    return _repeats(docs, max_edits, min_fuzzy_chars, tile_rows, chars_per_edit).select(
         "place.doc_id",
         "place.line_no",
         F.col("source.doc_id").alias("source_doc_id"),
@@ -40,13 +53,18 @@ def repeated_lines(
     )
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_fuzzy_chars: int = MIN_FUZZY_CHARS,
+    chars_per_edit: int | None = CHARS_PER_EDIT,
+) -> DataFrame:
     """Every row of `docs` with its `repeated_lines` cut out of `text`, and their numbers in `removed_lines`.
 
     A text without repeats, a null one included, is unchanged, and so are all other columns but one that is already
     called `removed_lines`. Repeated rows stay repeated.
     """
-    repeats = _repeats(docs, max_edits, min_fuzzy_chars, TILE_ROWS)
+    repeats = _repeats(docs, max_edits, min_fuzzy_chars, TILE_ROWS, chars_per_edit)
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
     removed = F.coalesce("line_nos", F.array())
 
@@ -59,11 +77,20 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: in
     return _with_line_numbers(rows, _by_document(repeats), "left").select(row.alias("row")).select("row.*")
 
 
-def _repeats(docs: DataFrame, max_edits: int, min_fuzzy_chars: int, tile_rows: int) -> DataFrame:
+def _repeats(
+    docs: DataFrame, max_edits: int, min_fuzzy_chars: int, tile_rows: int, chars_per_edit: int | None
+) -> DataFrame:
     """`place`, `source` and `edits`. Only digests travel, but for the text of lines that share a segment."""
+    if chars_per_edit is not None and chars_per_edit < 2:
+        raise ValueError(f"an edit needs two characters or more, not {chars_per_edit}")
     line = F.col("line")
     coarseness = max(1, min(_SCREEN_COARSENESS, (min_fuzzy_chars - max_edits) // (max_edits + 1)))
-    keys = F.when(F.length(line) >= min_fuzzy_chars, segment_keys(line, max_edits, coarseness))
+    keys = segment_keys(line, max_edits, coarseness)
+    if chars_per_edit:
+        is_short, is_long = _sides(line, max_edits, chars_per_edit)
+        long_keys = F.when(is_long, proportional_keys(line, chars_per_edit, max_edits + 1)).otherwise(F.array())
+        keys = F.concat(F.when(is_short, keys).otherwise(F.array()), long_keys)
+    keys = F.when(F.length(line) >= min_fuzzy_chars, keys)
     digests = materialize(_lines(docs).select("place", F.unhex(F.md5(line)).alias("digest"), keys.alias("keys")))
     distinct = materialize(
         digests.groupBy("digest").agg(
@@ -75,11 +102,27 @@ def _repeats(docs: DataFrame, max_edits: int, min_fuzzy_chars: int, tile_rows: i
     contenders = materialize(_by_document(_sharing_a_key(distinct.select(F.col("source").alias("place"), "keys"))))
     discard(digests, distinct)
 
-    near = earlier_matches(_chosen_lines(docs, contenders), max_edits, tile_rows)
+    near = _near_repeats(_chosen_lines(docs, contenders), max_edits, tile_rows, chars_per_edit)
     discard(contenders)
     return exact.unionByName(near)
 
 
+def _near_repeats(lines: DataFrame, max_edits: int, tile_rows: int, chars_per_edit: int | None) -> DataFrame:
+    if not chars_per_edit:
+        return earlier_matches(lines, max_edits, tile_rows)
+    lines, (is_short, is_long) = materialize(lines), _sides(F.col("text"), max_edits, chars_per_edit)
+    short = earlier_matches(lines.where(is_short), max_edits, tile_rows)
+    long = earlier_proportional_matches(lines.where(is_long), chars_per_edit, max_edits + 1, tile_rows)
+    discard(lines)
+    return stack([short, lacking(long, short, ["place"], hot=False)])
+
+
+def _sides(line: Column, max_edits: int, chars_per_edit: int) -> tuple[Column, Column]:
+    """Whether a line can be in a pair that is allowed `max_edits`, and in one that is allowed more. It can be both."""
+    border = (max_edits + 1) * chars_per_edit
+    return F.length(line) < border + max_edits, F.length(line) >= border
+
+
 def _place(line_no: Column) -> Column:
     return F.struct("document.doc_id", "document.variant", line_no.alias("line_no")).alias("place")
 

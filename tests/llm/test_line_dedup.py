@@ -56,6 +56,29 @@ def test_repeated_lines_equal_brute_force_without_python_on_executors(spark):
     assert plans and not [plan for plan in plans if "EvalPython" in plan or "InArrow" in plan or "InPandas" in plan]
 
 
+def test_the_allowed_edits_grow_with_the_line(spark):
+    rng, lines = random.Random(5), []
+    for length in (147, 149, 150, 151, 199, 200, 260, 734, 1000, 1700, 2500):
+        for space in (" ", "", "😀"):
+            for edits in (length // 50, length // 50 + 1):
+                # Made-up damage: at random, all in front, and spread so that it spares as few segments as it can.
+                one, two, three = (prose(rng, length).replace(" ", space)[: length - 1] + "." for _ in range(3))
+                spread = "".join("#" * (n % 37 == 18 and n < 37 * edits) + letter for n, letter in enumerate(three))
+                lines += [one, mistyped(rng, one, edits).strip(), two, "#" * edits + two, three, spread]
+    crowded = prose(rng, 50)
+    lines += [mistyped(rng, crowded, rng.randrange(9)).strip() for _ in range(60)]
+    rng.shuffle(lines)
+    docs = table(spark, DOCS, enumerate(lines))
+    allowed = "greatest(2, int(least(length(text), length(other)) / 50))"
+    pairs = docs.join(docs.toDF("source", "other"), F.expr("source < doc_id"))
+    measured = pairs.selectExpr("doc_id", "source", f"levenshtein(text, other, {allowed}) AS edits")
+    expected = rows_of(measured.where("edits >= 0"))
+
+    found = rows_of(repeated_lines(docs, tile_rows=16), "doc_id", "source_doc_id", "edits")
+    assert [row[0] for row in found] == sorted({row[0] for row in expected})
+    assert set(found) <= set(expected) and {3, 14, 34, 50} <= {row[2] for row in found}
+
+
 def test_odd_rows_have_defined_results(spark):
     footer, long_line = "Subscribe to our newsletter today", prose(random.Random(3), 30_000)
     rows = [
