@@ -5,7 +5,7 @@ Each word has a Levenshtein automaton, whose states are kept as one bit vector f
 automaton has no state within the edits that any term below allows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,17 @@ _ONE = np.uint64(1)
 
 
 class Lexicon:
-    """A trie of `terms`, each of which matches the words within its own number of `edits`, in code points."""
+    """A trie of `terms`, each of which matches the words within its own number of `edits`, in code points.
 
-    def __init__(self, terms: Sequence[str], edits: Sequence[int]):
+    The `guarded` terms are so short that most words near them are ordinary. Besides itself, such a term only matches a
+    word that holds something other than letters, or that doubles one of the term's letters.
+    """
+
+    def __init__(self, terms: Sequence[str], edits: Sequence[int], guarded: Container[str] = ()):
         if not all(0 < len(term) <= MAX_TERM_CHARS and 0 <= most <= MAX_EDITS for term, most in zip(terms, edits)):
             raise ValueError(f"a term has 1 to {MAX_TERM_CHARS} characters and allows up to {MAX_EDITS} edits")
         self.terms, self._edits = tuple(terms), np.array(edits, np.int64)
+        self._is_guarded = np.array([term in guarded for term in terms], bool)
         self._alphabet = np.array(sorted({ord(letter) for term in terms for letter in term}), np.int64)
 
         # In this order the children of a node are neighbours, and so are the children of neighbouring nodes.
@@ -54,12 +59,21 @@ class Lexicon:
         terms, distances = np.full(len(words), NO_TERM), np.zeros(len(words), np.int64)
         for first in range(0, len(possible), _WORDS_AT_ONCE):
             some = possible[first : first + _WORDS_AT_ONCE]
-            word, term, distance = self._intersect(words.take(some), lengths[some])
+            spelt = words.take(some)
+            word, term, distance = self._admitted(spelt, self._intersect(spelt, lengths[some]))
             order = np.lexsort((term, distance, word))
             best = order[np.unique(word[order], return_index=True)[1]]
             terms[some[word[best]]], distances[some[word[best]]] = term[best], distance[best]
         return terms, distances
 
+    def _admitted(self, words: pa.Array, matches: np.ndarray) -> np.ndarray:
+        """`matches` without the words that are near a guarded term but are no disguise of it."""
+        word, term, distance = matches
+        doubtful = np.flatnonzero(self._is_guarded[term] & (distance > 0))
+        pairs = zip(words.take(word[doubtful]).to_pylist(), term[doubtful])
+        is_disguise = np.array([_is_disguise(spelt, self.terms[number]) for spelt, number in pairs], bool)
+        return np.delete(matches, doubtful[~is_disguise], axis=1)
+
     def _occurrences(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
         """For each word and letter of the alphabet, the states that reading the letter can lead to without an edit."""
         points = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
@@ -90,3 +104,7 @@ class Lexicon:
             term, distance = self._term[node[ends]], ((states[:, ends] & final[word[ends]]) == 0).sum(axis=0)
             matches.append(np.stack([word[ends], term, distance])[:, distance <= self._edits[term]])
         return np.hstack(matches)
+
+
+def _is_disguise(word: str, term: str) -> bool:
+    return not word.isalpha() or any(word == term[: at + 1] + term[at:] for at in range(len(term)))

@@ -4,7 +4,7 @@ Lexicon, weights and factors are all counted over every labelled document:
 
 1. Words that toxic documents hold far more often than others do become candidates.
 2. Each document is credited to its strongest candidate, which weeds out those that merely stand beside real terms.
-3. Ordinary words that resemble a term are exempted. The more there are, the less an unknown lookalike weighs.
+3. Ordinary words that resemble a term are exempted. The commoner they are, the less an unknown lookalike weighs.
 4. Crediting again, now with misspellings, gives the factors of the contexts and the score of a text without hits.
 """
 
@@ -37,6 +37,8 @@ _STEM_CHARS = 5
 _MIN_PRECISION = 0.4
 # Lookalikes that would weigh less than this are ignored, or they would add up in a long text.
 _MIN_LOOKALIKE_WEIGHT = 0.2
+# The part of a term's uses that is expected to be misspelt.
+_SLIP_RATE = 0.1
 
 
 def fit_toxicity(
@@ -171,19 +173,26 @@ def _term_weights(candidates: pd.DataFrame, credits: pd.DataFrame) -> dict[str,
 
 
 def _with_lookalikes(model: ToxicityModel, counts: DataFrame, max_exempt_words: int) -> ToxicityModel:
-    """Exempt the ordinary words near each term, and expect unknown words near it to be like the known ones."""
+    """Exempt the ordinary words near each term, and expect unknown words near it to be like the known ones.
+
+    An ordinary word counts by its rate: in full if it is as common as the term's expected misspellings, and in
+    proportion if it is rarer. The stray words that a growing corpus gathers thus do not silence those misspellings.
+    """
     lexicon = model.lexicon
 
     def closest(words: pa.Array) -> pa.StructArray:
         return pa.StructArray.from_arrays(list(map(pa.array, lexicon.closest(words))), ["term", "edits"])
 
     matched = counts.withColumn("near", map_texts(closest, F.col("word"), "term long, edits long"))
-    matched = materialize(matched.selectExpr("word", "clean", "clean > families AS is_ordinary", "near.*"))
+    matched = materialize(matched.selectExpr("word", "clean", "families", "clean > families AS is_ordinary", "near.*"))
     near = matched.where("edits > 0")
     exempt = near.where("is_ordinary").orderBy(F.desc("clean"), "word").limit(max_exempt_words + 1).toArrow()["word"]
     if len(exempt) > max_exempt_words:
         raise ValueError(f"more than {max_exempt_words} ordinary words resemble a term; raise max_exempt_words")
-    kinds = near.groupBy("term", "edits").agg(F.count_if("is_ordinary"), F.count_if(~F.col("is_ordinary"))).collect()
+    uses = matched.where(f"edits = 0 AND term != {NO_TERM}").selectExpr("term", "clean + families AS uses")
+    share = F.least(F.col("clean") / (F.col("uses") * _SLIP_RATE), F.lit(1.0))
+    rate = F.sum(F.when(F.col("is_ordinary"), share).otherwise(0))
+    kinds = lookup(near, uses, ["term"]).groupBy("term", "edits").agg(rate, F.count_if(~F.col("is_ordinary"))).collect()
     discard(matched)
 
     ordinary, abusive = np.zeros((2, *model.weights.shape))

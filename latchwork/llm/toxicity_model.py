@@ -102,8 +102,12 @@ class ToxicityModel:
 
 
 def model_of_terms(weights: dict[str, float]) -> ToxicityModel:
-    """A model of lower-case terms and their weights. Terms allow one edit from five characters, two from eight."""
-    lexicon = Lexicon(list(weights), [(len(term) >= 5) + (len(term) >= 8) for term in weights])
+    """A model of lower-case terms and their weights. Terms allow one edit from five characters, two from eight.
+
+    A term of four letters allows one edit too, if that is a mask, a digit or a doubled letter.
+    """
+    short = {term for term in weights if len(term) == 4 and term.isalpha()}
+    lexicon = Lexicon(list(weights), [(term in short or len(term) >= 5) + (len(term) >= 8) for term in weights], short)
     return ToxicityModel(lexicon, np.outer(list(weights.values()), EDIT_FACTOR ** np.arange(MAX_EDITS + 1)))
 
 

@@ -102,3 +102,16 @@ def test_a_term_that_ranks_below_many_bystanders_is_learnt(spark):
 def test_a_model_beyond_its_bounds_is_refused(spark, bound):
     with pytest.raises(ValueError, match=bound):
         fitted(spark, ["dunce", "nitwit"] * 20, ["dance", "ounce"], **{bound: 1})
+
+
+def test_a_four_letter_term_is_found_in_disguise_but_not_in_ordinary_words():
+    disguised, ordinary = ["scum", "sc*m", "scumm", "5cum", "sccum", "sc*um"], ["scam", "sum", "scrum", "s*am", "doll"]
+    scores = model_of_terms({"scum": 1, "dolt": 1, "slump": 1}).scores(pa.array([*disguised, *ordinary, "slum"]))
+    assert scores.field("terms").to_pylist() == [["scum"]] * len(disguised) + [[]] * len(ordinary) + [["slump"]]
+
+
+def test_rare_lookalikes_do_not_silence_misspellings_and_common_ones_do(spark):
+    rare, common = ["dance", "ounce", "dunces"], ["boron", "maroon", "mormon"]
+    model = fitted(spark, ["dunce", "moron"] * 30, rare + common * 40)
+    scores = model.scores(pa.array(["you dunse", "you moran", "you dance"])).field("score").to_pylist()
+    assert [score >= 0.3 for score in scores] == [True, False, False]
