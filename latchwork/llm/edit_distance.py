@@ -12,6 +12,8 @@ from latchwork.llm.expressions import bit, let
 # The band has 2 * limit + 1 cells, and adding two of its vectors must not overflow a long.
 MAX_LIMIT = 30
 
+_POWERS_OF_TWO = ", ".join(str(1 << power) for power in reversed(range(31)))
+
 
 def characters(text: Column) -> Column:
     """The code points of `text`, as strings."""
@@ -26,7 +28,7 @@ def common_prefix(left: Column, right: Column) -> Column:
             agree = F.substr(pair[0], known + 1, step) == F.substr(pair[1], known + 1, step)
             return F.when((step <= shorter - known) & agree, known + step).otherwise(known)
 
-        return F.aggregate(F.expr("transform(sequence(30, 0), power -> shiftleft(1, power))"), F.lit(0), extend)
+        return F.aggregate(F.expr(f"array({_POWERS_OF_TWO})"), F.lit(0), extend)
 
     def measure(pair: Column) -> Column:
         return let(F.least(F.length(pair[0]), F.length(pair[1])), lambda shorter: bisect(pair, shorter))
@@ -98,5 +100,14 @@ def _slide_band(rows: Column, columns: Column, limit: Column) -> Column:
         carried = (equal.bitwiseAND(rises) + rises).bitwiseXOR(rises)
         return let(carried.bitwiseOR(equal).bitwiseOR(falls).bitwiseAND(band), advance)
 
+    def visit(before: Column, j: Column) -> Column:
+        """A column with a single valley stays as it is while the strings agree there. The distance never falls."""
+        rises, falls, distance = before[0], before[1], before[2]
+        has_one_valley = (rises + falls == band) & (falls.bitwiseAND(falls + 1) == 0)
+        agrees = F.get(rows, j - limit + F.bit_count(falls)) == columns[j]
+        after = let(matches(columns[j], j), lambda equal: step(before, equal))
+        return F.when((distance > limit) | has_one_valley & agrees, before).otherwise(after)
+
     start = state(band.bitwiseXOR(above_first_row), above_first_row, F.abs(surplus))
-    return F.when(F.abs(surplus) <= limit, F.aggregate(F.transform(columns, matches), start, step)[2].cast("int"))
+    numbers = F.when(F.size(columns) > 0, F.sequence(F.lit(0), F.size(columns) - 1)).otherwise(F.array())
+    return F.when(F.abs(surplus) <= limit, F.aggregate(numbers, start, visit)[2].cast("int"))

@@ -9,8 +9,9 @@ A bucket that stays crowded, such as the lines of a template, loses the text tha
 partitioned again. What is left is screened in tiles of bounded size, by a few bit operations for each pair. A string's
 likeliest candidate is verified first, and its others only if that fails. None of these steps loses a match.
 
-Where the edits grow with the length, segments have one width and grow in number instead. Their keys start at a word, so
-that most shifts of a probe share one. Those buckets are tiled without being partitioned again.
+Where the edits grow with the length, segments have one width and grow in number instead, from both ends. Their keys
+start at a word, so that most shifts of a probe share one. Near copies have most of their many buckets in common, so
+they meet in a single bucket instead, their home. Those buckets are tiled without being partitioned again.
 """
 
 from collections.abc import Callable
@@ -30,7 +31,9 @@ TILE_ROWS = 1024
 _FEW = 16
 _REPARTITIONS = 2
 _TAG_BITS = 56
-_LETTER_GROUPS = 16
+_MAX_RANK = (1 << 63 - _TAG_BITS) - 1
+_LETTER_GROUPS = 32
+_PARITY_LONGS = 4
 
 
 def segment_keys(text: Column, max_edits: int, coarseness: int) -> Column:
@@ -49,12 +52,12 @@ def earlier_matches(strings: DataFrame, max_edits: int, tile_rows: int = TILE_RO
     """
     member = F.struct("place", F.length("text").alias("length"), _bigram_parity(F.col("text")).alias("parity"))
     strings = materialize(strings.select("place", "text", member.alias("member"), F.lit(0).cast("long").alias("scope")))
-    is_match, may_repeat = F.col("edits") <= max_edits, _may_repeat(max_edits)
+    is_match, may_repeat = F.col("edits") <= max_edits, _may_repeat(max_edits, _flipped_bits())
     closest = partial(_closest, strings=strings, distance=partial(banded_edit_distance, limit=max_edits))
     settled = materialize(closest(_all_of(_with_earliest(_entries(strings, max_edits), may_repeat))).where(is_match))
 
     levels, entries = _repartitioned(flag_members(strings, settled, ["place"], "is_settled"), max_edits, tile_rows)
-    matches = _with_tiled_matches(settled, entries, may_repeat, closest, is_match, tile_rows)
+    matches = _with_tiled_matches(settled, entries, may_repeat, _flipped_bits(), closest, is_match, tile_rows)
     discard(strings, settled, *levels)
     return matches
 
@@ -62,44 +65,36 @@ def earlier_matches(strings: DataFrame, max_edits: int, tile_rows: int = TILE_RO
 def proportional_keys(text: Column, chars_per_edit: int, min_edits: int) -> Column:
     """Hashes of which two texts share at least one if they are within one edit per `chars_per_edit` of the shorter.
 
-    That holds for texts long enough to be allowed `min_edits`. A segment's key is the run of characters after its first
-    space, or at its start if no space comes early enough.
+    That holds for texts long enough to be allowed `min_edits`. Half of the segments are counted from either end. At one
+    end there are fewer edits than segments, so one survives there, shifted by no more than its number. A segment's key
+    is the run of characters after its first space, or after its first character if no space comes early enough.
     """
     width = chars_per_edit * min_edits // (min_edits + 1)
-    half, lead = width // 2, width // 3
+    half, lead = width // 2, max(1, width // 3)
+    # Each match passes over all the shifts that have the same key.
+    next_key = F.lit(rf"(?s)\G(?=.{{{width}}})(?:[^ ]{{0,{lead - 1}}}+ |.)(?=(.{{{width - lead}}}))")
 
-    def around(both: Column, number: Column) -> Column:
-        # From this number on the shifts of neighbouring segments touch, so their probes serve one another.
-        reach = F.least(number, F.lit(half))
-
-        def anchor(start: Column) -> Column:
-            return let(F.position(F.lit(" "), both, start + 1), lambda space: at_word(space, start))
-
-        first, final = half - reach, F.least(half + reach, F.length(both) - width)
-        starts = F.when(first <= final, F.sequence(first, final)).otherwise(F.array())
-        anchors = F.array_distinct(F.transform(starts, anchor))
-        return F.transform(anchors, lambda at: F.xxhash64(reach, F.substr(both, at + 1, F.lit(width - lead))))
-
-    def at_word(space: Column, start: Column) -> Column:
-        return F.when((space > 0) & (space <= start + lead), space).otherwise(start)
-
-    def of_pieces(pieces: Column) -> Column:
+    def from_end(end: int, inwards: Column, last: Column) -> Column:
         def of_segment(number: Column) -> Column:
-            both = F.concat_ws("", F.get(pieces, number), F.get(pieces, number + 1))
-            return let(both, lambda bound: around(bound, number))
+            # From `half` on the shifts of neighbouring segments touch, so one stretch of probes serves them all.
+            start, final = number * (width - 1), F.when(number < half, number).otherwise(last) * (width + 1)
+            runs = F.regexp_extract_all(F.substr(inwards, start + 1, final + width - start), next_key, 1)
+            return F.transform(runs, lambda run: F.xxhash64(2 * number + end, run))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.least(last, F.lit(half))), of_segment))
 
-        return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), last), of_segment)))
+    def of_length(length: Column) -> Column:
+        def in_classes(keys: Column) -> Column:
+            """A text enters its own class of lengths, and that of the shortest text that it can match."""
+            classes = F.sequence(*(F.floor(F.log(1 + 16 / chars_per_edit, one)) for one in (length - edits, length)))
+            return F.flatten(F.transform(classes, lambda number: F.transform(keys, lambda key: key.bitwiseXOR(number))))
 
-    def in_classes(keys: Column) -> Column:
-        """A text enters its own class of lengths, and that of the shortest text that it can match."""
-        classes = F.sequence(*(F.floor(F.log(1 + 16 / chars_per_edit, one)) for one in (length - edits, length)))
-        return F.flatten(F.transform(classes, lambda number: F.transform(keys, lambda key: F.xxhash64(number, key))))
+        edits = (length / chars_per_edit).cast("int")
+        front = from_end(0, text, F.shiftright(edits, 1))
+        back = let(F.reverse(text), lambda backwards: from_end(1, backwards, F.shiftright(edits - 1, 1)))
+        return let(F.array_distinct(F.concat(front, back)), in_classes)
 
-    length = F.length(text)
-    edits = (length / chars_per_edit).cast("int")
-    last = edits + ((edits + half) / width).cast("int")
-    cut = F.regexp_extract_all(F.concat(F.lit(" " * half), text), F.lit(f"(?s).{{1,{width}}}"), 0)
-    return let(let(cut, of_pieces), in_classes)
+    return let(F.length(text), of_length)
 
 
 def earlier_proportional_matches(
@@ -107,12 +102,9 @@ def earlier_proportional_matches(
 ) -> DataFrame:
     """`earlier_matches` where two strings are allowed one edit for every `chars_per_edit` of the shorter.
 
-    All `strings` must be long enough to be allowed `min_edits`, which is one or more.
+    All `strings` must be long enough to be allowed `min_edits`, which is one or more. They are read several times, so
+    they should be a scan or a materialized table.
     """
-    text, length = F.col("text"), F.length("text")
-    member = F.struct("place", length.alias("length"), _bigram_parity(text).alias("parity"), _letter_counts(text))
-    keys = proportional_keys(text, chars_per_edit, min_edits)
-    strings = materialize(strings.select("place", "text", member.alias("member"), keys.alias("keys")))
 
     def allowed(*lengths: str | Column) -> Column:
         return (F.least(*lengths) / chars_per_edit).cast("int")
@@ -121,25 +113,68 @@ def earlier_proportional_matches(
         return let(allowed(F.length(left), F.length(right)), lambda most: edit_distance_within(left, right, most))
 
     limit, is_match = allowed("member.length", "earlier.length"), F.isnotnull("edits")
-    may_repeat = _may_repeat(limit) & _has_similar_letters(limit)
+    flipped = sum(_flipped_bits(f"parity_{number}") for number in range(_PARITY_LONGS))
+    may_repeat = _may_repeat(limit, flipped) & _has_similar_letters(limit)
     closest = partial(_closest, strings=strings, distance=distance)
-    bucket = F.explode("keys").alias("bucket")
-    probes = strings.select("member", bucket)
-    settled = materialize(closest(_all_of(_with_earliest(probes, may_repeat))).where(is_match))
-
-    flagged = flag_members(strings, settled, ["place"], "is_settled")
-    entries = materialize(_shared(flagged.select("member", "is_settled", bucket, F.lit(True).alias("is_own"))))
-    matches = _with_tiled_matches(settled, entries, may_repeat, closest, is_match, tile_rows)
-    discard(strings, settled, entries)
+
+    homes = _homes(strings, proportional_keys(F.col("text"), chars_per_edit, min_edits))
+    sketched = lookup(_sketches(strings), homes.select("place", "home"), ["place"], "inner", hot=False)
+    members = materialize(sketched.select("place", F.struct("*").alias("member")))
+    led = lookup(homes.select("place", F.explode("leaders").alias("leader")), members, ["place"], "inner")
+    led = lookup(led, members.toDF("leader", "earlier"), ["leader"], "inner")
+    settled = materialize(closest(_all_of(led.where(may_repeat))).where(is_match))
+
+    seats = materialize(flag_members(_seats(homes), settled, ["place"], "is_settled"))
+    entries = materialize(lookup(_shared(seats), members, ["place"], "inner").drop("place"))
+    discard(homes, members, seats)
+    may_meet = F.expr("bucket = member.home OR member.home != earlier.home") & may_repeat
+    segments = entries.withColumn("is_own", F.lit(True))
+    matches = _with_tiled_matches(settled, segments, may_meet, flipped, closest, is_match, tile_rows)
+    discard(settled, entries)
     return matches
 
 
+def _homes(strings: DataFrame, keys: Column) -> DataFrame:
+    """A scratch table of each `place` that shares `buckets`, with the `leaders`, or earliest, of the large ones.
+
+    Strings have the same `home` if the earliest string in all their buckets is the same.
+    """
+    keyed = materialize(strings.select("place", keys.alias("keys")))
+    probes = keyed.select("place", F.explode("keys").alias("bucket"))
+    buckets = probes.groupBy("bucket").agg(F.min("place").alias("leader"), F.count("*").alias("size"))
+    homes = materialize(
+        lookup(probes, buckets.where("size > 1"), ["bucket"], "inner")
+        .groupBy("place")
+        .agg(
+            F.xxhash64(F.min("leader")).alias("home"),
+            F.collect_list("bucket").alias("buckets"),
+            F.collect_set(F.when(F.col("size") > _FEW, F.col("leader"))).alias("leaders"),
+        )
+    )
+    discard(keyed)
+    return homes
+
+
+def _seats(homes: DataFrame) -> DataFrame:
+    """Each `place` with its home as a `bucket`, and with those of its buckets that hold strings of another home."""
+    probes = homes.select("place", "home", F.explode("buckets").alias("bucket"))
+    mixed = probes.groupBy("bucket").agg((F.min("home") != F.max("home")).alias("is_mixed")).where("is_mixed")
+    away = lookup(probes, mixed, ["bucket"], "left_semi")
+    return stack([homes.select("place", F.col("home").alias("bucket")), away.drop("home")])
+
+
 def _with_tiled_matches(
-    settled: DataFrame, entries: DataFrame, may_repeat: Column, closest: Callable, is_match: Column, tile_rows: int
+    settled: DataFrame,
+    entries: DataFrame,
+    may_repeat: Column,
+    flipped: Column,
+    closest: Callable,
+    is_match: Column,
+    tile_rows: int,
 ) -> DataFrame:
     """The `settled` matches, and those that `closest` verifies for the other members of `entries`."""
     likely = _in_tiles(entries.where(~F.col("is_settled")), entries, may_repeat, tile_rows)
-    tried = materialize(closest(_likeliest_of(likely)))
+    tried = materialize(closest(_likeliest_of(likely, flipped)))
 
     doubtful = lookup(entries.select("*", "member.place"), tried.where(~is_match), ["place"], "left_semi")
     retried = closest(_all_of(_in_tiles(doubtful, entries, may_repeat, tile_rows)))
@@ -238,31 +273,41 @@ def _bigram_parity(text: Column) -> Column:
     return let(characters(text), fold)
 
 
-def _letter_counts(text: Column) -> Column:
-    """The `counts` of the text's characters in each of a few groups."""
-
-    def count(groups: Column) -> Column:
-        others = (F.octet_length(F.replace(groups, F.lit(chr(group)))) for group in range(_LETTER_GROUPS))
-        return F.array(*(F.octet_length(groups) - rest for rest in others))
+def _sketches(strings: DataFrame) -> DataFrame:
+    """For each `place` its text's `length`, a bigram parity of several longs and the `counts` of groups of letters.
 
-    grouped = F.transform(characters(text), lambda letter: F.char(F.pmod(F.ascii(letter), F.lit(_LETTER_GROUPS))))
-    return let(F.array_join(grouped, ""), count).alias("counts")
+    The characters become rows, which Spark folds in compiled code and before the shuffle. Each sum holds two counts.
+    """
+    spelt = strings.select("place", characters(F.col("text")).alias("letters"))
+    letters = spelt.select("*", F.posexplode_outer("letters").alias("at", "letter")).selectExpr(
+        "place",
+        f"coalesce(ascii(letter), 0) & {_LETTER_GROUPS - 1} AS kind",
+        f"hash(letter, get(letters, at + 1)) & {64 * _PARITY_LONGS - 1} AS bigram",
+    )
+    flips = [f"bit_xor(shiftleft(bigint(bigram >> 6 = {n}), bigram)) AS parity_{n}" for n in range(_PARITY_LONGS)]
+    sums = [f"sum(shiftleft(bigint(shiftright(kind, 1) = {n}), kind << 5))" for n in range(_LETTER_GROUPS // 2)]
+    counts = ", ".join(f"int({both} & {(1 << 32) - 1}), int(shiftright({both}, 32))" for both in sums)
+    return letters.groupBy("place").agg(*map(F.expr, ["count(*) AS length", *flips, f"array({counts}) AS counts"]))
 
 
 def _has_similar_letters(max_edits: Column) -> Column:
-    """A test that no match fails, and that still tells when the edits could flip all bits: each moves two counts."""
-    own, earlier = F.col("member.counts"), F.col("earlier.counts")
-    return sum(F.abs(own[group] - earlier[group]) for group in range(_LETTER_GROUPS)) <= 2 * max_edits
+    """A test that no match fails, even of many edits: each moves two counts, or one count and the length."""
+    moved = " + ".join(f"abs(member.counts[{group}] - earlier.counts[{group}])" for group in range(_LETTER_GROUPS))
+    return F.expr(moved) + _length_gap() <= 2 * max_edits
+
+
+def _length_gap() -> Column:
+    return F.abs(F.col("member.length") - F.col("earlier.length"))
 
 
-def _flipped_bits() -> Column:
-    return F.bit_count(F.col("member.parity").bitwiseXOR(F.col("earlier.parity")))
+def _flipped_bits(parity: str = "parity") -> Column:
+    return F.bit_count(F.col("member")[parity].bitwiseXOR(F.col("earlier")[parity]))
 
 
-def _may_repeat(max_edits: int | Column) -> Column:
+def _may_repeat(max_edits: int | Column, flipped: Column) -> Column:
     """A test that no match fails: a substitution flips at most four bits of the parity, and any other edit three."""
-    gap = F.abs(F.col("member.length") - F.col("earlier.length"))
-    return (gap <= max_edits) & (_flipped_bits() + gap <= 4 * max_edits) & F.expr("earlier.place < member.place")
+    gap = _length_gap()
+    return (gap <= max_edits) & (flipped + gap <= 4 * max_edits) & F.expr("earlier.place < member.place")
 
 
 def _with_earliest(entries: DataFrame, may_repeat: Column) -> DataFrame:
@@ -299,9 +344,9 @@ def _all_of(likely: DataFrame) -> DataFrame:
     return likely.select(_tag("member.place").alias("tag"), _tag("earlier.place").alias("source_tag")).distinct()
 
 
-def _likeliest_of(likely: DataFrame) -> DataFrame:
+def _likeliest_of(likely: DataFrame, flipped: Column) -> DataFrame:
     """Each member's pair with the fewest flipped bits. As a minimum of longs, it needs no sort of the pairs."""
-    ranked = F.shiftleft(_flipped_bits().cast("long"), _TAG_BITS) + _tag("earlier.place")
+    ranked = F.shiftleft(F.least(flipped, F.lit(_MAX_RANK)).cast("long"), _TAG_BITS) + _tag("earlier.place")
     best = F.min(ranked).bitwiseAND((1 << _TAG_BITS) - 1)
     return likely.groupBy(_tag("member.place").alias("tag")).agg(best.alias("source_tag"))
 

@@ -1,10 +1,12 @@
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from latchwork.llm import edit_join
 from latchwork.llm.edit_distance import banded_edit_distance
-from latchwork.llm.edit_join import earlier_matches
+from latchwork.llm.edit_join import earlier_matches, earlier_proportional_matches, proportional_keys
 from latchwork.llm.line_dedup import dedup_lines, repeated_lines
 from tests.llm.support import CLASHING, DOCS, levenshtein, mistyped, prose, rows_of, table
 from tests.support import executed_plans
@@ -79,6 +81,48 @@ def test_the_allowed_edits_grow_with_the_line(spark):
     assert set(found) <= set(expected) and {3, 14, 34, 50} <= {row[2] for row in found}
 
 
+def test_a_long_line_has_few_keys(spark):
+    rng = random.Random(6)
+    lines = table(spark, DOCS, enumerate(prose(rng, 200)[:600] for _ in range(200)))
+    (keys,) = lines.select(F.avg(F.size(proportional_keys(F.col("text"), 50, 3)))).first()
+    # A line of this length has 13 segments, and enters two classes of lengths.
+    assert 13 <= keys / 2 < 30
+
+
+@pytest.mark.parametrize("chars_per_edit, min_edits", [(50, 3), (20, 1), (7, 2), (2, 1)])
+def test_texts_within_the_edits_share_a_key_wherever_those_fall(spark, chars_per_edit, min_edits):
+    rng, pairs = random.Random(7), []
+    width = chars_per_edit * min_edits // (min_edits + 1)
+    for _ in range(1500):
+        edits = rng.choice([min_edits, min_edits + 1, rng.randint(min_edits, 90)])
+        length = edits * chars_per_edit + rng.randrange(chars_per_edit)
+        text = prose(rng, length).replace(" ", rng.choice([" ", "", "😀"]))[:length]
+        # Made-up damage: one edit in each of so many segments from the front, and in the others from the back.
+        front, letters, change = rng.randint(0, edits), list(text), rng.choice(["#{}", "#"])
+        for n in range(edits):
+            at = n * width + width // 2 if n < front else length - 1 - (n - front) * width - width // 2
+            letters[at] = change.format(letters[at])
+        pairs.append((text, "".join(letters)))
+    keys = [proportional_keys(F.col(name), chars_per_edit, min_edits) for name in "ab"]
+    assert rows_of(table(spark, "a string, b string", pairs).where(~F.arrays_overlap(*keys))) == []
+
+
+def test_variants_of_a_long_line_meet_once_however_many_segments_they_share(spark):
+    rng, in_tiles, meetings = random.Random(8), edit_join._in_tiles, []
+    line = prose(rng, 120)
+    texts = [mistyped(rng, line, 2) for _ in range(12)]
+
+    def counting(*args):
+        met = in_tiles(*args)
+        meetings.append(met.count())
+        return met
+
+    with patch.object(edit_join, "_in_tiles", counting):
+        found = earlier_proportional_matches(table(spark, "place long, text string", enumerate(texts)), 50, 3)
+    assert rows_of(found, "place") == list(zip(range(1, 12)))
+    assert sum(meetings) == 12 * 11 // 2
+
+
 def test_odd_rows_have_defined_results(spark):
     footer, long_line = "Subscribe to our newsletter today", prose(random.Random(3), 30_000)
     rows = [
