@@ -99,8 +99,12 @@ def _repeats(
     )
     copies = lookup(digests.drop("keys"), distinct.where("copies > 1").select("digest", "source"), ["digest"], "inner")
     exact = materialize(copies.where("place != source").select("place", "source", F.lit(0).alias("edits")))
-    contenders = materialize(_by_document(_sharing_a_key(distinct.select(F.col("source").alias("place"), "keys"))))
-    discard(digests, distinct)
+    discard(digests)
+
+    entries = distinct.select(F.col("source").alias("place"), F.explode(F.array_distinct("keys")).alias("key"))
+    shared = materialize(entries.groupBy("key").count().where("count > 1").select("key"))
+    contenders = materialize(_by_document(lookup(entries, shared, ["key"], "left_semi")))
+    discard(distinct, shared)
 
     near = _near_repeats(_chosen_lines(docs, contenders), max_edits, tile_rows, chars_per_edit)
     discard(contenders)
@@ -154,11 +158,6 @@ def _with_line_numbers(texts: DataFrame, lists: DataFrame, how: str) -> DataFram
     return lookup(texts, lists.hint("shuffle_hash"), ["document"], how)
 
 
-def _sharing_a_key(lines: DataFrame) -> DataFrame:
-    entries = lines.select("place", F.explode(F.array_distinct("keys")).alias("key"))
-    return lookup(entries, entries.groupBy("key").count().where("count > 1"), ["key"], "left_semi")
-
-
 def _by_document(lines: DataFrame) -> DataFrame:
     document = F.struct("place.doc_id", "place.variant").alias("document")
     return lines.groupBy(document).agg(F.sort_array(F.collect_set("place.line_no")).alias("line_nos"))

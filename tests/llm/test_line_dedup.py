@@ -4,12 +4,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from latchwork.llm import edit_join
+from latchwork.llm import edit_join, line_dedup
 from latchwork.llm.edit_distance import banded_edit_distance
 from latchwork.llm.edit_join import earlier_matches, earlier_proportional_matches, proportional_keys
 from latchwork.llm.line_dedup import dedup_lines, repeated_lines
+from latchwork.sources.files import Location
+from latchwork.sources.scratch import materialize
 from tests.llm.support import CLASHING, DOCS, levenshtein, mistyped, prose, rows_of, table
-from tests.support import executed_plans
+from tests.support import executed_plans, planned
 
 
 def is_within(left: str, right: str, edits: int) -> bool:
@@ -123,6 +125,23 @@ def test_variants_of_a_long_line_meet_once_however_many_segments_they_share(spar
     assert sum(meetings) == 12 * 11 // 2
 
 
+def test_the_keys_of_all_lines_are_stored_once_while_they_are_shuffled_once(spark):
+    files, copies = [], []
+
+    def watching(rows):
+        if shuffles := planned(rows).count("Generate explode(array_distinct(keys"):
+            copies.append((sum(Location(spark, file).exists() for file in files), shuffles))
+        written = materialize(rows)
+        files.extend(written.inputFiles()[:1] if "keys" in written.columns else [])
+        return written
+
+    line = prose(random.Random(9), 20)
+    with patch.object(line_dedup, "materialize", watching):
+        found = repeated_lines(table(spark, DOCS, enumerate([line, f"{line}!"])), chars_per_edit=None)
+    assert rows_of(found) == [(1, 0, 0, 0, 1)]
+    assert set(copies) == {(1, 1)}
+
+
 def test_odd_rows_have_defined_results(spark):
     footer, long_line = "Subscribe to our newsletter today", prose(random.Random(3), 30_000)
     rows = [
