@@ -1,5 +1,6 @@
 """Spark sessions with the settings that the library's results and plans depend on."""
 
+import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -8,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from latchwork.sources.files import Location
+
 T = TypeVar("T")
 
 REQUIRED_SETTINGS = {
@@ -28,6 +31,13 @@ LOCAL_PARTITION_SIZE = "8m"
 CLUSTER_PARTITION_SIZE = "128m"
 # Spark merges partitions that turn out small, but never splits those of an aggregate.
 CLUSTER_SHUFFLE_PARTITIONS = 8192
+# Rows that are sorted or hashed take some thirty times the room that they have in Parquet.
+TABLE_BYTES_PER_PARTITION = 4 << 20
+
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Tells a value that `fit_shuffles` chose from one that it must leave alone.
+_FITTED_PARTITIONS = "spark.latchwork.fittedPartitions"
+_fitting = threading.Lock()
 
 LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -68,8 +78,7 @@ def _tuned_settings(spark: SparkSession) -> dict[str, str]:
         # A stream opens a state store for every partition, and Spark's default of 200 is meant for a cluster.
         settings["spark.sql.shuffle.partitions"] = str(cores)
     elif spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        initial_partitions = max(CLUSTER_SHUFFLE_PARTITIONS, 4 * cores)
-        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(initial_partitions)
+        settings[INITIAL_PARTITIONS] = str(max(CLUSTER_SHUFFLE_PARTITIONS, 4 * cores))
     return settings
 
 
@@ -81,6 +90,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fit_shuffles(spark: SparkSession, *paths: str) -> None:
+    """Let shuffles start with enough partitions for the table at `paths`, so that tasks do not grow with the table.
+
+    The number only rises, and Spark merges partitions that turn out small. A session's own initial number stays.
+    """
+    with _fitting:
+        initial = spark.conf.get(INITIAL_PARTITIONS, None)
+        if initial not in (None, spark.conf.get(_FITTED_PARTITIONS, None)):
+            return
+        size = sum(found.size() for path in paths for found in Location(spark, path).matches())
+        needed = min(size // TABLE_BYTES_PER_PARTITION, CLUSTER_SHUFFLE_PARTITIONS)
+        if needed > int(initial or spark.conf.get("spark.sql.shuffle.partitions")):
+            for key in (INITIAL_PARTITIONS, _FITTED_PARTITIONS):
+                spark.conf.set(key, str(needed))
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("latchwork").config(map={**LAUNCH_SETTINGS, **(settings or {})})

@@ -31,6 +31,11 @@ class Location:
         """Bytes in the file, or in all files under the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def matches(self) -> list["Location"]:
+        """The files and folders that exist at this path, which may be a pattern."""
+        found = self._system.globStatus(self._path) or []
+        return [Location(self._spark, entry.getPath().toString()) for entry in found]
+
     def names(self) -> list[str]:
         """The folder's entries; none if it does not exist."""
         if not self.exists():

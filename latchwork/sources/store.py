@@ -17,7 +17,7 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from latchwork.functions.evaluation import not_null
-from latchwork.session import configure, run_together
+from latchwork.session import configure, fit_shuffles, run_together
 from latchwork.sources import erasures, layout
 from latchwork.sources.files import Location
 from latchwork.sources.scratch import new_folder, scratch_scope
@@ -44,6 +44,7 @@ class TableFolder:
 
     def read(self, table: Table, campaigns: Sequence[str] | None = None) -> DataFrame:
         """The table with its declared schema, or only the rows of `campaigns`."""
+        fit_shuffles(self.spark, self.path_of(table))
         return layout.of_campaigns(self.spark.read.schema(table.schema).parquet(self.path_of(table)), campaigns)
 
 
