@@ -29,6 +29,8 @@ REQUIRED_SETTINGS = {
 # One machine needs small partitions to keep its cores busy. A cluster needs large files, and may start with few cores.
 LOCAL_PARTITION_SIZE = "8m"
 CLUSTER_PARTITION_SIZE = "128m"
+# A task that aggregates what it reads holds every distinct key of its split.
+LOCAL_SPLIT_SIZE = "16m"
 # Spark merges partitions that turn out small, but never splits those of an aggregate.
 CLUSTER_SHUFFLE_PARTITIONS = 8192
 # Rows that are sorted or hashed take some thirty times the room that they have in Parquet.
@@ -77,6 +79,7 @@ def _tuned_settings(spark: SparkSession) -> dict[str, str]:
     if is_local(spark):
         # A stream opens a state store for every partition, and Spark's default of 200 is meant for a cluster.
         settings["spark.sql.shuffle.partitions"] = str(cores)
+        settings["spark.sql.files.maxPartitionBytes"] = LOCAL_SPLIT_SIZE
     elif spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         settings[INITIAL_PARTITIONS] = str(max(CLUSTER_SHUFFLE_PARTITIONS, 4 * cores))
     return settings

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latchwork.operators.joins import stack
-from latchwork.session import run_together
+from latchwork.session import fit_shuffles, run_together
 from latchwork.sources.ids import forget_ids
 from latchwork.sources.layout import empty
 from latchwork.sources.store import Tables, Transaction, read_history
@@ -45,6 +45,7 @@ def read_dump(spark: SparkSession, table: Table, path: str) -> DataFrame:
 
     A file whose fields may span lines cannot be split, so a large dump should come as many files.
     """
+    fit_shuffles(spark, path)
     # Spark turns any field that equals `nullValue` into null, quoted or not. With a value that no text can equal,
     # only unquoted empty fields become null.
     strict = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}

@@ -6,10 +6,11 @@ import pytest
 
 from latchwork import session
 from latchwork.maintenance import queries as maintenance
+from latchwork.sources.dumps import load_dumps, profile_tables, write_dump
 from latchwork.sources.files import Location
-from latchwork.sources.store import read_table
+from latchwork.sources.store import Store, read_table
 from latchwork.sources.tables import CAMPAIGNS, SENDS
-from tests.support import executed_plans
+from tests.support import executed_plans, planned
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 PARTITIONS = 20
@@ -43,3 +44,17 @@ def test_a_small_table_does_not_lower_the_partitions_and_a_chosen_number_stays(f
     fresh.conf.set(INITIAL_PARTITIONS, "5")
     read_table(fresh, odd_folder, SENDS)
     assert fresh.conf.get(INITIAL_PARTITIONS) == "5"
+
+
+def test_a_dump_is_loaded_and_profiled_in_as_many_partitions_as_it_needs(spark, fresh, odd_folder, tmp_path):
+    write_dump(spark.read.parquet(f"{odd_folder}/{SENDS.name}.parquet"), str(tmp_path / SENDS.name))
+    store = Store(fresh, str(tmp_path / "store"))
+    with executed_plans(fresh) as plans:
+        store.apply(load_dumps, str(tmp_path), [SENDS])
+    assert fewest_partitions([*plans, planned(profile_tables(store.snapshot(), [SENDS]))]) >= PARTITIONS
+
+
+def test_a_single_core_reads_a_large_file_in_several_splits(fresh, tmp_path):
+    (tmp_path / "large.txt").write_bytes(b"line\n" * (10 << 20))
+    session.configure(fresh).conf.set("spark.sql.files.minPartitionNum", "1")
+    assert fresh.read.text(str(tmp_path / "large.txt")).rdd.getNumPartitions() == 4
