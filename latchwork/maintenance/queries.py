@@ -117,9 +117,9 @@ def archive_old_campaigns(spark: SparkSession, folder: str, as_of: datetime = AS
 
 
 def export_user_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export every user's account and history as JSON under `output`, and describe each exported history."""
+    """Export every user's account and history as gzipped JSON under `output`, and describe each exported history."""
     path = f"{output or new_folder(spark, 'export')}/user_history"
-    export_json(user_history.history_pages(open_tables(spark, folder)), path)
+    export_json(user_history.history_pages(open_tables(spark, folder)), path, gzip=True)
     return user_history.describe_histories(read_export(spark, path, user_history.OUTLINE_SCHEMA))
 
 

@@ -13,6 +13,7 @@ from latchwork.sources.store import Tables, read_history
 from latchwork.sources.tables import Table
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 class Editions:
@@ -44,13 +45,13 @@ class Editions:
         return self._folder / f"{number:06d}"
 
 
-def export_json(rows: DataFrame, path: str) -> DataFrame:
+def export_json(rows: DataFrame, path: str, gzip: bool = False) -> DataFrame:
     """Publish `rows` as JSON lines in place of the previous export at `path`, and return what the export holds.
 
     Nulls are written out and timestamps keep their microseconds. Sorted rows stay sorted across the files, taken in
-    the order of their names.
+    the order of their names. With `gzip`, the files are compressed and end in `.json.gz`.
     """
-    Editions(rows.sparkSession, path).publish(rows.write.options(**JSON_OPTIONS).json)
+    Editions(rows.sparkSession, path).publish(rows.write.options(**JSON_OPTIONS, **(_GZIP_OPTIONS if gzip else {})).json)
     return read_export(rows.sparkSession, path, rows.schema)
 
 

@@ -1,5 +1,6 @@
 """Erasure, archiving and history exports. All personal data is made up for the tests."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 
 from latchwork.analytics import queries as analytics
 from latchwork.maintenance import changes, retention
+from latchwork.maintenance.queries import export_user_history
 from latchwork.maintenance.scrubbing import scrub_raw_inputs
 from latchwork.maintenance.user_history import ENTRY_KINDS, describe_histories, history_pages
 from latchwork.sources import erasures, tables
@@ -143,3 +145,12 @@ def test_long_histories_are_exported_whole_in_ordered_pages(spark, odd_folder, o
         assert all(len(page["entries"]) <= 7 for page in own)
         assert [entry["entry_no"] for entry in entries] == list(range(1, len(entries) + 1))
         assert all(list(entry[entry["kind"]]) == ENTRY_KINDS[entry["kind"]][0].columns for entry in entries)
+
+
+def test_exported_histories_hold_everything_in_a_fraction_of_the_room(spark, odd_folder, tmp_path):
+    export_user_history(spark, odd_folder, str(tmp_path))
+    export_json(history_pages(open_tables(spark, odd_folder)), str(tmp_path / "plain"))
+    packed = b"".join(file.read_bytes() for file in tmp_path.glob("user_history/*/part-*"))
+    plain = b"".join(file.read_bytes() for file in tmp_path.glob("plain/*/part-*"))
+    assert len(packed) < len(plain) / 4
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
