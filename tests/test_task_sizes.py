@@ -5,6 +5,7 @@ import re
 import pytest
 
 from latchwork import session
+from latchwork.analytics import queries as analytics
 from latchwork.maintenance import queries as maintenance
 from latchwork.sources.dumps import load_dumps, profile_tables, write_dump
 from latchwork.sources.files import Location
@@ -58,3 +59,7 @@ def test_a_single_core_reads_a_large_file_in_several_splits(fresh, tmp_path):
     (tmp_path / "large.txt").write_bytes(b"line\n" * (10 << 20))
     session.configure(fresh).conf.set("spark.sql.files.minPartitionNum", "1")
     assert fresh.read.text(str(tmp_path / "large.txt")).rdd.getNumPartitions() == 4
+
+
+def test_shared_locks_are_counted_in_as_many_partitions_as_the_send_log_needs(fresh, odd_folder):
+    assert fewest_partitions([planned(analytics.shared_lock_response(fresh, odd_folder))]) >= PARTITIONS
