@@ -79,6 +79,8 @@ class Snapshot:
         if attached := self.attached(table):
             parts.append(read_history(open_tables(self.spark, attached), table, campaigns))
         if loads := self.loads(table):
+            if campaigns is None:
+                fit_shuffles(self.spark, *(f"{self._folder(table)}/{load}" for load in loads))
             parts.append(layout.read_loads(self.spark, table, self._folder(table), loads, campaigns))
         return reduce(DataFrame.unionByName, parts) if parts else layout.empty(self.spark, table)
 

@@ -7,9 +7,10 @@ import pytest
 from latchwork import session
 from latchwork.analytics import queries as analytics
 from latchwork.maintenance import queries as maintenance
+from latchwork.maintenance.activity import index_activity
 from latchwork.sources.dumps import load_dumps, profile_tables, write_dump
 from latchwork.sources.files import Location
-from latchwork.sources.store import Store, read_table
+from latchwork.sources.store import Store, Transaction, read_table
 from latchwork.sources.tables import CAMPAIGNS, SENDS
 from tests.support import executed_plans, planned
 
@@ -63,3 +64,18 @@ def test_a_single_core_reads_a_large_file_in_several_splits(fresh, tmp_path):
 
 def test_shared_locks_are_counted_in_as_many_partitions_as_the_send_log_needs(fresh, odd_folder):
     assert fewest_partitions([planned(analytics.shared_lock_response(fresh, odd_folder))]) >= PARTITIONS
+
+
+def test_activity_is_sorted_in_as_many_ranges_as_the_tables_need(fresh, odd_folder):
+    with executed_plans(fresh) as plans:
+        maintenance.lookup_activity(fresh, odd_folder)
+    assert fewest_partitions(plans, "range") >= PARTITIONS
+
+
+def test_the_ranges_also_follow_tables_that_an_earlier_session_stored(spark, fresh, odd_folder, store):
+    sends = spark.read.parquet(f"{odd_folder}/{SENDS.name}.parquet")
+    for _ in range(2):
+        store.apply(Transaction.append, SENDS, sends)
+    with executed_plans(fresh) as plans:
+        Store(fresh, store.root).apply(index_activity)
+    assert fewest_partitions(plans, "range") >= PARTITIONS
