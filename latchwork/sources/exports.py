@@ -51,7 +51,8 @@ def export_json(rows: DataFrame, path: str, gzip: bool = False) -> DataFrame:
     Nulls are written out and timestamps keep their microseconds. Sorted rows stay sorted across the files, taken in
     the order of their names. With `gzip`, the files are compressed and end in `.json.gz`.
     """
-    Editions(rows.sparkSession, path).publish(rows.write.options(**JSON_OPTIONS, **(_GZIP_OPTIONS if gzip else {})).json)
+    options = JSON_OPTIONS | (_GZIP_OPTIONS if gzip else {})
+    Editions(rows.sparkSession, path).publish(rows.write.options(**options).json)
     return read_export(rows.sparkSession, path, rows.schema)
 
 
