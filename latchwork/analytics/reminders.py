@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from latchwork.functions.evaluation import not_null
 from latchwork.functions.rates import percent
 from latchwork.operators.joins import flag_matches, lookup, stack
+from latchwork.session import partitions_for
 from latchwork.sources.tables import ACCESS, MESSAGE, RECIPIENT
 
 _CASE = ["campaign_id", "lock_id"]
@@ -101,15 +102,23 @@ def audience_churn(campaigns: DataFrame, sends: DataFrame) -> DataFrame:
 
 
 def shared_lock_response(sends: DataFrame, checks: DataFrame) -> DataFrame:
-    """How often a reminded lock gets checked, and checked twice over, by the number of people reminded about it."""
+    """How often a reminded lock gets checked, and checked twice over, by the number of people reminded about it.
+
+    Nearly every row is a group of its own, so combining before a shuffle would save little and hold a whole split.
+    Rows are dealt to tasks by their number first. A task keeps one entry per message or case, however often it occurs.
+    """
     yes = F.lit(True)
-    people = (
-        stack([sends.select(*MESSAGE, yes.alias("reminded")), checks.select(*MESSAGE, yes.alias("checked"))])
-        .where(not_null("campaign_id"))
+    events = stack([sends.select(*MESSAGE, yes.alias("reminded")), checks.select(*MESSAGE, yes.alias("checked"))])
+    partitions = partitions_for(events)
+    cases = (
+        events.where(not_null("campaign_id"))
+        .repartition(partitions, *MESSAGE)
         .groupBy(*MESSAGE)
         .agg(F.max("reminded").alias("reminded"), F.max("checked").alias("checked"))
+        .repartition(partitions, *_CASE)
+        .groupBy(*_CASE)
+        .agg(F.count("reminded").alias("recipients"), F.count("checked").alias("checkers"))
     )
-    cases = people.groupBy(*_CASE).agg(F.count("reminded").alias("recipients"), F.count("checked").alias("checkers"))
     return (
         cases.where(F.col("recipients") > 0)
         .groupBy("recipients")

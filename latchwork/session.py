@@ -7,7 +7,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from latchwork.sources.files import Location
 
@@ -35,6 +35,8 @@ LOCAL_SPLIT_SIZE = "16m"
 CLUSTER_SHUFFLE_PARTITIONS = 8192
 # Rows that are sorted or hashed take some thirty times the room that they have in Parquet.
 TABLE_BYTES_PER_PARTITION = 4 << 20
+# So many narrow rows make a hash table of some 50 MB if no two have the same key.
+ROWS_PER_PARTITION = 400_000
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Tells a value that `fit_shuffles` chose from one that it must leave alone.
@@ -109,6 +111,16 @@ def fit_shuffles(spark: SparkSession, *paths: str) -> None:
                 spark.conf.set(key, str(needed))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """How many partitions `rows`, which are counted, need if a task is to hold all of its share. They should be a scan.
+
+    Spark sizes splits and merges partitions by compressed bytes, but keeps a number that is given to `repartition`.
+    """
+    spark = rows.sparkSession
+    fitted = int(spark.conf.get(_FITTED_PARTITIONS, "1"))
+    return max(rows.count() // ROWS_PER_PARTITION + 1, fitted, spark.sparkContext.defaultParallelism)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("latchwork").config(map={**LAUNCH_SETTINGS, **(settings or {})})

@@ -6,6 +6,7 @@ import pytest
 
 from latchwork import session
 from latchwork.analytics import queries as analytics
+from latchwork.analytics.reminders import shared_lock_response
 from latchwork.maintenance import queries as maintenance
 from latchwork.maintenance.activity import index_activity
 from latchwork.sources.dumps import load_dumps, profile_tables, write_dump
@@ -66,6 +67,18 @@ def test_shared_locks_are_counted_in_as_many_partitions_as_the_send_log_needs(fr
     assert fewest_partitions([planned(analytics.shared_lock_response(fresh, odd_folder))]) >= PARTITIONS
 
 
+def test_shared_locks_are_grouped_only_in_partitions_that_are_sized_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 10, raising=False)
+    sends = spark.range(900).selectExpr("string(id % 2) AS campaign_id", "id AS user_id", "id div 6 AS lock_id")
+    response = shared_lock_response(sends, sends.where("user_id < 90"))
+    assert [tuple(row) for row in response.collect()] == [(3, 300, 30, 30, 10.0)]
+
+    plan = planned(shared_lock_response(sends, sends))
+    shuffles = re.findall(r"Exchange hashpartitioning\(campaign_id.*, (\d+)\), (\w+)", plan)
+    assert shuffles and all(int(count) >= 180 and origin == "REPARTITION_BY_NUM" for count, origin in shuffles)
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+
+
 def test_activity_is_sorted_in_as_many_ranges_as_the_tables_need(fresh, odd_folder):
     with executed_plans(fresh) as plans:
         maintenance.lookup_activity(fresh, odd_folder)
