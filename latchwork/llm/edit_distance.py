@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from latchwork.llm.expressions import bit, let
 
-# The band has 2 * limit + 1 cells, and adding two of its vectors must not overflow a long.
-MAX_LIMIT = 30
+# The band has up to limit + 1 cells, and adding two of its vectors must not overflow a long.
+MAX_LIMIT = 60
 
+# Where the strings agree, the band passes over so many columns at once.
+_STRIDES = (64, 8)
 _POWERS_OF_TWO = ", ".join(str(1 << power) for power in reversed(range(31)))
 
 
 def characters(text: Column) -> Column:
     """The code points of `text`, as strings."""
-    return F.array_remove(F.split(text, ""), "")
+    return F.when(text == "", F.array()).otherwise(F.split(text, ""))
 
 
 def common_prefix(left: Column, right: Column) -> Column:
@@ -67,47 +69,69 @@ def _cores(left: Column, right: Column) -> Column:
 
 
 def _within_band(cores: Column, limit: Column) -> Column:
-    distance = let(F.transform(cores, characters), lambda pair: _slide_band(pair[0], pair[1], limit))
-    return let(distance, lambda edits: F.when(edits <= limit, edits))
+    """A path must end on the diagonal of the last cell, so it can stray by only half the edits it has to spare."""
 
+    def measure(pair: Column) -> Column:
+        surplus = F.size(pair[0]) - F.size(pair[1])
+        above, below = F.shiftright(limit - surplus, 1), F.shiftright(limit + surplus, 1)
+        rows = F.concat(F.array_repeat(F.lit(""), above), pair[0], F.array_repeat(F.lit(""), below - surplus))
+        cells = above + below + 1
+        fields = {"rows": rows, "columns": pair[1], "cells": cells, "band": bit(cells) - 1}
+        fields |= {"last_cell": bit(cells - 1), "diagonal": bit(surplus + above)}
+        grid = F.struct(*(value.alias(name) for name, value in fields.items()))
+        start = F.array(bit(cells) - bit(above), bit(above) - 1, F.abs(surplus).cast("long"))
+        return F.when(F.abs(surplus) <= limit, let(grid, lambda bound: _slide_band(bound, start)))
+
+    return let(let(F.transform(cores, characters), measure), lambda edits: F.when(edits <= limit, edits))
 
-def _slide_band(rows: Column, columns: Column, limit: Column) -> Column:
-    """Bit k of column j stands for row j - limit + k. The distance is followed along the diagonal of the last cell."""
-    band, above_first_row = bit(2 * limit + 1) - 1, bit(limit) - 1
-    surplus = F.size(rows) - F.size(columns)
 
-    def state(rises: Column, falls: Column, distance: Column) -> Column:
-        return F.array(rises.cast("long"), falls.cast("long"), distance.cast("long"))
+def _slide_band(grid: Column, start: Column) -> Column:
+    """Bit k of column j stands for padded row j + k. A state is the cells that rise, those that fall, and a distance.
+
+    That is followed along the diagonal of the last cell. It never falls, so it is left once it outgrows the band.
+    """
+    rows, columns, cells, band = (grid[name] for name in ("rows", "columns", "cells", "band"))
+    nothing = F.lit(0).cast("long")
 
     def matches(character: Column, j: Column) -> Column:
-        def add(cells: Column, row: Column) -> Column:
-            return F.shiftleft(cells, 1) + F.get(rows, row).eqNullSafe(character).cast("long")
+        def add(equal: Column, row: Column) -> Column:
+            higher = F.shiftright(equal, 1)
+            return F.call_function("if", row == character, higher.bitwiseOR(grid["last_cell"]), higher)
 
-        return F.aggregate(F.sequence(j + limit, j - limit), F.lit(0).cast("long"), add)
+        return F.aggregate(F.slice(rows, j + 1, cells), nothing, add)
 
-    def step(before: Column, equal: Column) -> Column:
+    def step(before: Column, j: Column) -> Column:
         rises, falls, distance = before[0], before[1], before[2]
 
+        def level_cells(equal: Column) -> Column:
+            carried = (equal.bitwiseAND(rises) + rises).bitwiseXOR(rises)
+            return carried.bitwiseOR(equal).bitwiseOR(falls).bitwiseAND(band)
+
         def advance(level: Column) -> Column:
             grows, shrinks = falls.bitwiseOR(F.bitwise_not(level.bitwiseOR(rises))), level.bitwiseAND(rises)
             below = F.shiftright(level, 1)
-            return state(
+            return F.array(
                 shrinks.bitwiseOR(F.bitwise_not(below.bitwiseOR(grows))).bitwiseAND(band),
                 below.bitwiseAND(grows),
-                distance + (level.bitwiseAND(bit(surplus + limit)) == 0).cast("long"),
+                distance + (level.bitwiseAND(grid["diagonal"]) == 0).cast("long"),
             )
 
-        carried = (equal.bitwiseAND(rises) + rises).bitwiseXOR(rises)
-        return let(carried.bitwiseOR(equal).bitwiseOR(falls).bitwiseAND(band), advance)
-
-    def visit(before: Column, j: Column) -> Column:
-        """A column with a single valley stays as it is while the strings agree there. The distance never falls."""
-        rises, falls, distance = before[0], before[1], before[2]
-        has_one_valley = (rises + falls == band) & (falls.bitwiseAND(falls + 1) == 0)
-        agrees = F.get(rows, j - limit + F.bit_count(falls)) == columns[j]
-        after = let(matches(columns[j], j), lambda equal: step(before, equal))
-        return F.when((distance > limit) | has_one_valley & agrees, before).otherwise(after)
-
-    start = state(band.bitwiseXOR(above_first_row), above_first_row, F.abs(surplus))
-    numbers = F.when(F.size(columns) > 0, F.sequence(F.lit(0), F.size(columns) - 1)).otherwise(F.array())
-    return F.when(F.abs(surplus) <= limit, F.aggregate(numbers, start, visit)[2].cast("int"))
+        return let(let(let(columns[j], lambda character: matches(character, j)), level_cells), advance)
+
+    def cross(state: Column, first: Column, count: Column, stride: int, *finer: int) -> Column:
+        def visit(before: Column, j: Column) -> Column:
+            """A column with a single valley stays as it is while the strings agree there."""
+            rises, falls, distance = before[0], before[1], before[2]
+            has_one_valley = (rises.bitwiseOR(falls) == band) & (falls.bitwiseAND(falls + 1) == 0)
+            valley = j + F.bit_count(falls)
+            if finer:
+                agrees = F.slice(rows, valley + 1, stride) == F.slice(columns, j + 1, stride)
+                after = cross(before, j, F.least(F.lit(stride), F.size(columns) - j), *finer)
+            else:
+                agrees, after = F.get(rows, valley) == columns[j], step(before, j)
+            return F.when((distance > cells) | has_one_valley & agrees, before).otherwise(after)
+
+        return F.aggregate(F.sequence(first, first + count - 1, F.lit(stride)), state, visit)
+
+    crossed = F.when(F.size(columns) > 0, cross(start, F.lit(0), F.size(columns), *_STRIDES, 1)).otherwise(start)
+    return crossed[2].cast("int")

@@ -72,27 +72,27 @@ def proportional_keys(text: Column, chars_per_edit: int, min_edits: int) -> Colu
     width = chars_per_edit * min_edits // (min_edits + 1)
     half, lead = width // 2, max(1, width // 3)
     # Each match passes over all the shifts that have the same key.
-    next_key = F.lit(rf"(?s)\G(?=.{{{width}}})(?:[^ ]{{0,{lead - 1}}}+ |.)(?=(.{{{width - lead}}}))")
+    next_key = F.lit(rf"(?s)\G(?:\A|(?=.{{{width}}}))(?:[^ ]{{0,{lead - 1}}}+ |.)(?=(.{{{width - lead}}}))")
 
-    def from_end(end: int, inwards: Column, last: Column) -> Column:
-        def of_segment(number: Column) -> Column:
-            # From `half` on the shifts of neighbouring segments touch, so one stretch of probes serves them all.
-            start, final = number * (width - 1), F.when(number < half, number).otherwise(last) * (width + 1)
-            runs = F.regexp_extract_all(F.substr(inwards, start + 1, final + width - start), next_key, 1)
-            return F.transform(runs, lambda run: F.xxhash64(2 * number + end, run))
+    def of_length(length: Column) -> Column:
+        edits = (length / chars_per_edit).cast("int")
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), F.least(last, F.lit(half))), of_segment))
+        def of_segment(segment: Column) -> Column:
+            """Even segments are counted from the front, and odd ones from the back."""
+            number, end = F.shiftright(segment, 1), segment.bitwiseAND(1)
+            # From `half` on the shifts of neighbouring segments touch, so one stretch of probes serves them all.
+            last = F.when(number < half, number).otherwise(F.shiftright(edits - end, 1))
+            near, far = number * (width - 1), last * (width + 1) + width
+            stretch = _substring(text, length, F.when(end == 0, near + 1).otherwise(-far), far - near)
+            return F.transform(F.regexp_extract_all(stretch, next_key, 1), lambda run: F.xxhash64(segment, run))
 
-    def of_length(length: Column) -> Column:
         def in_classes(keys: Column) -> Column:
             """A text enters its own class of lengths, and that of the shortest text that it can match."""
             classes = F.sequence(*(F.floor(F.log(1 + 16 / chars_per_edit, one)) for one in (length - edits, length)))
             return F.flatten(F.transform(classes, lambda number: F.transform(keys, lambda key: key.bitwiseXOR(number))))
 
-        edits = (length / chars_per_edit).cast("int")
-        front = from_end(0, text, F.shiftright(edits, 1))
-        back = let(F.reverse(text), lambda backwards: from_end(1, backwards, F.shiftright(edits - 1, 1)))
-        return let(F.array_distinct(F.concat(front, back)), in_classes)
+        segments = F.sequence(F.lit(0), F.least(edits, F.lit(2 * half + 1)))
+        return let(F.flatten(F.transform(segments, of_segment)), in_classes)
 
     return let(F.length(text), of_length)
 
@@ -134,12 +134,18 @@ def earlier_proportional_matches(
     return matches
 
 
+def _substring(text: Column, length: Column, position: Column, size: Column) -> Column:
+    """Spark walks a string from its start to find a character. Where each is one byte, the bytes can be cut at once."""
+    in_bytes = F.substring(text.cast("binary"), position, size).cast("string")
+    return F.when(F.octet_length(text) == length, in_bytes).otherwise(F.substring(text, position, size))
+
+
 def _homes(strings: DataFrame, keys: Column) -> DataFrame:
     """A scratch table of each `place` that shares `buckets`, with the `leaders`, or earliest, of the large ones.
 
     Strings have the same `home` if the earliest string in all their buckets is the same.
     """
-    keyed = materialize(strings.select("place", keys.alias("keys")))
+    keyed = materialize(strings.select("place", F.array_distinct(keys).alias("keys")))
     probes = keyed.select("place", F.explode("keys").alias("bucket"))
     buckets = probes.groupBy("bucket").agg(F.min("place").alias("leader"), F.count("*").alias("size"))
     homes = materialize(
@@ -174,12 +180,14 @@ def _with_tiled_matches(
 ) -> DataFrame:
     """The `settled` matches, and those that `closest` verifies for the other members of `entries`."""
     likely = _in_tiles(entries.where(~F.col("is_settled")), entries, may_repeat, tile_rows)
-    tried = materialize(closest(_likeliest_of(likely, flipped)))
+    likeliest = materialize(_likeliest_of(likely, flipped))
+    tried = materialize(closest(likeliest))
 
     doubtful = lookup(entries.select("*", "member.place"), tried.where(~is_match), ["place"], "left_semi")
-    retried = closest(_all_of(_in_tiles(doubtful, entries, may_repeat, tile_rows)))
+    others = _all_of(_in_tiles(doubtful, entries, may_repeat, tile_rows))
+    retried = closest(lookup(others, likeliest, ["source_tag", "tag"], "left_anti", hot=False))
     matches = materialize(stack([settled, tried, retried]).where(is_match))
-    discard(tried)
+    discard(likeliest, tried)
     return matches
 
 

@@ -14,7 +14,7 @@ from latchwork.llm.edit_join import (
     proportional_keys,
     segment_keys,
 )
-from latchwork.llm.expressions import document_key, let
+from latchwork.llm.expressions import bit, document_key, let
 from latchwork.operators.joins import lacking, lookup, stack
 from latchwork.sources.scratch import discard, materialize
 
@@ -84,16 +84,11 @@ def _repeats(
     if chars_per_edit is not None and chars_per_edit < 2:
         raise ValueError(f"an edit needs two characters or more, not {chars_per_edit}")
     line = F.col("line")
-    coarseness = max(1, min(_SCREEN_COARSENESS, (min_fuzzy_chars - max_edits) // (max_edits + 1)))
-    keys = segment_keys(line, max_edits, coarseness)
-    if chars_per_edit:
-        is_short, is_long = _sides(line, max_edits, chars_per_edit)
-        long_keys = F.when(is_long, proportional_keys(line, chars_per_edit, max_edits + 1)).otherwise(F.array())
-        keys = F.concat(F.when(is_short, keys).otherwise(F.array()), long_keys)
-    keys = F.when(F.length(line) >= min_fuzzy_chars, keys)
-    digests = materialize(_lines(docs).select("place", F.unhex(F.md5(line)).alias("digest"), keys.alias("keys")))
+    keys = let(line, lambda bound: _screen_keys(bound, max_edits, min_fuzzy_chars, chars_per_edit)).alias("keys")
+    length_class = _length_class(line, max_edits, chars_per_edit).alias("length_class")
+    digests = materialize(_lines(docs).select("place", F.unhex(F.md5(line)).alias("digest"), length_class, keys))
     distinct = materialize(
-        digests.groupBy("digest").agg(
+        digests.groupBy("digest", "length_class").agg(
             F.min("place").alias("source"), F.count("*").alias("copies"), F.first("keys").alias("keys")
         )
     )
@@ -101,16 +96,46 @@ def _repeats(
     exact = materialize(copies.where("place != source").select("place", "source", F.lit(0).alias("edits")))
     discard(digests)
 
-    entries = distinct.select(F.col("source").alias("place"), F.explode(F.array_distinct("keys")).alias("key"))
-    shared = materialize(entries.groupBy("key").count().where("count > 1").select("key"))
-    contenders = materialize(_by_document(lookup(entries, shared, ["key"], "left_semi")))
-    discard(distinct, shared)
+    contenders = _contenders(distinct)
+    discard(distinct)
 
     near = _near_repeats(_chosen_lines(docs, contenders), max_edits, tile_rows, chars_per_edit)
     discard(contenders)
     return exact.unionByName(near)
 
 
+def _screen_keys(line: Column, max_edits: int, min_fuzzy_chars: int, chars_per_edit: int | None) -> Column:
+    """Hashes of which two lines within the allowed edits share at least one."""
+    coarseness = max(1, min(_SCREEN_COARSENESS, (min_fuzzy_chars - max_edits) // (max_edits + 1)))
+    keys = segment_keys(line, max_edits, coarseness)
+    if chars_per_edit:
+        is_short, is_long = _sides(line, max_edits, chars_per_edit)
+        long_keys = F.when(is_long, proportional_keys(line, chars_per_edit, max_edits + 1)).otherwise(F.array())
+        keys = F.concat(F.when(is_short, keys).otherwise(F.array()), long_keys)
+    return F.when(F.length(line) >= min_fuzzy_chars, keys)
+
+
+def _length_class(line: Column, max_edits: int, chars_per_edit: int | None) -> Column:
+    """A narrow class of lengths. Two lines within the allowed edits are in the same or in neighbouring ones."""
+    if not chars_per_edit:
+        return F.floor(F.length(line) / (max_edits + 1))
+    return F.floor(F.log(1 + 1 / chars_per_edit, F.length(line) + float((max_edits + 1) * chars_per_edit)))
+
+
+def _contenders(distinct: DataFrame) -> DataFrame:
+    """A scratch table of the `line_nos` of each `document` that share a key with another line of about their length."""
+    classes = F.bit_or(bit(F.col("length_class").cast("int")))
+    # The bits stand for classes modulo 64, so the first and the last are neighbours.
+    neighbours = F.shiftleft(classes, 1).bitwiseOR(F.shiftrightunsigned(classes, 63))
+    is_shared = (F.count("*") > F.bit_count(classes)) | (classes.bitwiseAND(neighbours) != 0)
+    key = F.explode(F.array_distinct("keys")).alias("key")
+    entries = distinct.select(F.col("source").alias("place"), "length_class", key)
+    shared = materialize(entries.groupBy("key").agg(is_shared.alias("is_shared")).where("is_shared").select("key"))
+    contenders = materialize(_by_document(lookup(entries, shared, ["key"], "left_semi")))
+    discard(shared)
+    return contenders
+
+
 def _near_repeats(lines: DataFrame, max_edits: int, tile_rows: int, chars_per_edit: int | None) -> DataFrame:
     if not chars_per_edit:
         return earlier_matches(lines, max_edits, tile_rows)
@@ -132,7 +157,10 @@ def _place(line_no: Column) -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_WHITE_SPACE))
+    """Trimming walks the whole line, so it is spared those whose first and last bytes are no white space."""
+    raw = line.cast("binary")
+    outermost = F.least(F.substring(raw, 1, 1), F.substring(raw, -1, 1))
+    return F.when(outermost > F.lit(max(_WHITE_SPACE).encode()), line).otherwise(F.btrim(line, F.lit(_WHITE_SPACE)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:

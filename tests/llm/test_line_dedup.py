@@ -142,6 +142,38 @@ def test_the_keys_of_all_lines_are_stored_once_while_they_are_shuffled_once(spar
     assert set(copies) == {(1, 1)}
 
 
+@pytest.mark.parametrize("limit", [3, 14, 45, 60])
+def test_the_band_holds_sixty_edits_also_in_texts_that_repeat_themselves(spark, limit):
+    rng, pairs = random.Random(limit), []
+    for _ in range(600):
+        text = rng.choice([prose(rng, 90), prose(rng, 1) * 90, "a" * 300])[: rng.randrange(400)]
+        edits, moved = rng.randint(limit // 2, limit + limit // 3 + 1), rng.randint(0, limit)
+        # Made-up damage: at random, and such that the best path runs along an edge of the band.
+        other = rng.choice([mistyped(rng, text, edits), "#" * moved + text[: max(0, len(text) - limit + moved)]])
+        pairs.append(rng.sample([text, other], 2))
+    found = banded_edit_distance(F.col("a"), F.col("b"), limit).alias("found")
+    expected = F.least(F.levenshtein("a", "b"), F.lit(limit + 1)).alias("expected")
+    distances = rows_of(table(spark, "a string, b string", pairs).select(found, expected))
+    assert all(one == other for one, other in distances) and (limit, limit) in distances
+
+
+def test_lines_that_share_a_segment_are_fetched_only_if_their_lengths_are_close(spark):
+    rng, fetched = random.Random(10), []
+    start = prose(rng, 30)[:80]
+    lines = [(start + prose(rng, 200))[: length - 1] + "." for length in (470, 520, 570)]
+    for length in range(150, 1500):
+        line = prose(rng, length // 2)[: length - 1] + "."
+        lines += [line, line + "!" * (length // 50)]
+
+    def watching(chosen, *_):
+        fetched.extend(rows_of(chosen, "place.doc_id"))
+        return chosen.select("place", F.col("place").alias("source"), F.lit(0).alias("edits"))
+
+    with patch.object(line_dedup, "_near_repeats", watching):
+        repeated_lines(table(spark, DOCS, enumerate(lines)))
+    assert fetched == list(zip(range(3, len(lines))))
+
+
 def test_odd_rows_have_defined_results(spark):
     footer, long_line = "Subscribe to our newsletter today", prose(random.Random(3), 30_000)
     rows = [
