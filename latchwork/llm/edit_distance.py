@@ -4,6 +4,8 @@ The recurrence is that of Hyyrö, "A bit-vector algorithm for computing Levensht
 One long holds the differences between the cells of a column of the band, and the band slides down the diagonal.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ MAX_LIMIT = 60
 # Where the strings agree, the band passes over so many columns at once.
 _STRIDES = (64, 8)
 _POWERS_OF_TWO = ", ".join(str(1 << power) for power in reversed(range(31)))
+# In UTF-32 every character has so many bytes, and is found without walking the string.
+_CHAR = 4
+_UP_AND_DOWN = ", ".join(str(_CHAR << power) for power in (*range(29), *reversed(range(29))))
 
 
 def characters(text: Column) -> Column:
@@ -42,30 +47,116 @@ def banded_edit_distance(left: Column, right: Column, limit: int) -> Column:
     """The Levenshtein distance in code points, or `limit + 1` if it is greater than `limit` or a string is null."""
     if not 0 <= limit <= MAX_LIMIT:
         raise ValueError(f"the limit must lie between 0 and {MAX_LIMIT}, not {limit}")
-    return F.least(_within_band(_cores(left, right), F.lit(limit)), F.lit(limit + 1))
+    return F.least(let(_cores(left, right), lambda cores: _within_band(cores, F.lit(limit))), F.lit(limit + 1))
 
 
 def edit_distance_within(left: Column, right: Column, limit: Column) -> Column:
     """The Levenshtein distance in code points, or null if it is greater than the row's `limit` or a string is null.
 
-    Strings that are allowed, and need, more edits than the widest band holds are measured by Spark's own function.
+    Strings that are allowed, and need, more edits than the widest band holds are followed along their diagonals.
     """
 
     def measure(cores: Column) -> Column:
-        beyond = F.when(limit > MAX_LIMIT, F.call_function("levenshtein", cores[0], cores[1], limit))
+        beyond = F.when(limit > MAX_LIMIT, _beyond_band(cores, limit))
         return F.coalesce(_within_band(cores, F.least(limit, F.lit(MAX_LIMIT))), beyond)
 
-    return let(let(_cores(left, right), measure), lambda distance: F.when(distance >= 0, distance))
+    return let(_cores(left, right), measure)
 
 
 def _cores(left: Column, right: Column) -> Column:
-    """Both strings without what they start or end with alike, which costs nothing and is usually most of them."""
+    """Both strings without what they start or end with alike, which costs nothing and is usually most of them.
+
+    They are bisected as bytes, since Spark would walk a string from its start at every step.
+    """
+
+    def trimmed(one: Column, other: Column) -> Column:
+        shorter = F.least(F.length(one), F.length(other))
+
+        def shared(most: Column, position: Callable[[Column, Column], Column]) -> Column:
+            def extend(known: Column, step: Column) -> Column:
+                agree = F.substring(one, position(known, step), step) == F.substring(other, position(known, step), step)
+                return F.when((step <= most - known) & agree, known + step).otherwise(known)
+
+            count = F.log2(most + 1).cast("int") + 1
+            return F.aggregate(F.slice(F.expr(f"array({_POWERS_OF_TWO})"), -count, count), F.lit(0), extend)
+
+        def after(head: Column) -> Column:
+            def cut(tail: Column) -> Column:
+                cores = (F.substring(raw, head + 1, F.length(raw) - head - tail) for raw in (one, other))
+                return F.array(*(core.cast("string") for core in cores))
+
+            end = F.length(one) - shared(shorter - head, lambda known, step: -known - step)
+            return let(F.length(one) - _boundary(one, end, 1), cut)
+
+        return let(_boundary(one, shared(shorter, lambda known, step: known + 1), -1), after)
+
+    return let(left.cast("binary"), lambda one: let(right.cast("binary"), lambda other: trimmed(one, other)))
+
+
+def _boundary(raw: Column, offset: Column, direction: int) -> Column:
+    """The nearest offset in that `direction` that does not cut a character of the UTF-8 in `raw`."""
+
+    def move(at: Column, step: Column) -> Column:
+        return F.when(F.substring(raw, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")), at + step).otherwise(at)
+
+    return F.aggregate(F.array_repeat(F.lit(direction), _CHAR - 1), offset, move)
+
+
+def _beyond_band(cores: Column, limit: Column) -> Column:
+    """The distance, if it is within `limit`, from how far each diagonal gets with each further edit (Ukkonen, 1985).
+
+    That costs the square of the edits. Spark's `levenshtein` costs the square of the length, even with a threshold.
+    Positions and diagonals are counted in bytes.
+    """
+
+    def measure(left: Column, right: Column) -> Column:
+        height, width = F.length(left), F.length(right)
+        goal = width - height
+
+        def front(edits: Column, lowest: Column, reach: Column) -> Column:
+            return F.struct(edits.alias("edits"), lowest.alias("lowest"), reach.alias("reach"))
+
+        def has_arrived(state: Column) -> Column:
+            return F.get(state["reach"], ((goal - state["lowest"]) / _CHAR).cast("int")) == height
+
+        def advance(before: Column, edits: Column) -> Column:
+            spent, spare = edits * _CHAR, (limit - edits) * _CHAR
+            lowest, highest = F.greatest(-spent, goal - spare, -height), F.least(spent, goal + spare, width)
+
+            def furthest(diagonal: Column, index: Column) -> Column:
+                lower, same, higher = (F.get(before["reach"], at) for at in (index - 1, index, index + 1))
+                row = F.least(F.greatest(lower, F.greatest(same, higher) + _CHAR), height, width - diagonal)
+                return let(row, lambda start: _follow(left, right, start, diagonal))
+
+            def reach(offset: Column) -> Column:
+                return F.transform(F.sequence(lowest, highest, F.lit(_CHAR)), lambda one, i: furthest(one, offset + i))
+
+            after = front(edits, lowest, let(((lowest - before["lowest"]) / _CHAR).cast("int"), reach))
+            return F.when(has_arrived(before), before).otherwise(after)
+
+        zero = F.lit(0)
+        start = front(zero, zero, F.array(_follow(left, right, zero, zero)))
+        last = F.aggregate(F.sequence(F.lit(1), limit), start, advance)
+        return F.when(F.abs(goal) <= limit * _CHAR, let(last, lambda end: F.when(has_arrived(end), end["edits"])))
+
+    one, other = (F.encode(cores[side], "UTF-32") for side in (0, 1))
+    return let(one, lambda left: let(other, lambda right: measure(left, right)))
+
+
+def _follow(left: Column, right: Column, start: Column, diagonal: Column) -> Column:
+    """The byte of `left` up to which it agrees with `right` on `diagonal`, from `start` on. Most runs end at once."""
+
+    def agree(at: Column, size: Column) -> Column:
+        return F.substring(left, at + 1, size) == F.substring(right, at + diagonal + 1, size)
 
-    def trimmed_and_reversed(pair: Column) -> Column:
-        shared = common_prefix(pair[0], pair[1])
-        return let(shared, lambda length: F.transform(pair, lambda text: F.reverse(F.substr(text, length + 1))))
+    def extend(at: Column, step: Column) -> Column:
+        is_due = (step <= at - start + _CHAR) & (step <= F.length(left) - at)
+        return F.when(is_due & agree(at, step), at + step).otherwise(at)
 
-    return let(let(F.array(left, right), trimmed_and_reversed), trimmed_and_reversed)
+    end = F.aggregate(F.expr(f"array({_UP_AND_DOWN})"), start, extend)
+    for size in range(4 * _CHAR, 0, -_CHAR):
+        end = F.call_function("if", agree(start, F.lit(size)), end, start + (size - _CHAR))
+    return end
 
 
 def _within_band(cores: Column, limit: Column) -> Column:
@@ -77,18 +168,19 @@ def _within_band(cores: Column, limit: Column) -> Column:
         rows = F.concat(F.array_repeat(F.lit(""), above), pair[0], F.array_repeat(F.lit(""), below - surplus))
         cells = above + below + 1
         fields = {"rows": rows, "columns": pair[1], "cells": cells, "band": bit(cells) - 1}
-        fields |= {"last_cell": bit(cells - 1), "diagonal": bit(surplus + above)}
+        fields |= {"last_cell": bit(cells - 1), "diagonal": bit(surplus + above), "limit": limit.cast("long")}
         grid = F.struct(*(value.alias(name) for name, value in fields.items()))
         start = F.array(bit(cells) - bit(above), bit(above) - 1, F.abs(surplus).cast("long"))
         return F.when(F.abs(surplus) <= limit, let(grid, lambda bound: _slide_band(bound, start)))
 
-    return let(let(F.transform(cores, characters), measure), lambda edits: F.when(edits <= limit, edits))
+    spelt = F.array(characters(cores[0]), characters(cores[1]))
+    return let(let(spelt, measure), lambda edits: F.when(edits <= limit, edits))
 
 
 def _slide_band(grid: Column, start: Column) -> Column:
     """Bit k of column j stands for padded row j + k. A state is the cells that rise, those that fall, and a distance.
 
-    That is followed along the diagonal of the last cell. It never falls, so it is left once it outgrows the band.
+    That is followed along the diagonal of the last cell. It never falls, so it is left once it exceeds the limit.
     """
     rows, columns, cells, band = (grid[name] for name in ("rows", "columns", "cells", "band"))
     nothing = F.lit(0).cast("long")
@@ -129,7 +221,7 @@ def _slide_band(grid: Column, start: Column) -> Column:
                 after = cross(before, j, F.least(F.lit(stride), F.size(columns) - j), *finer)
             else:
                 agrees, after = F.get(rows, valley) == columns[j], step(before, j)
-            return F.when((distance > cells) | has_one_valley & agrees, before).otherwise(after)
+            return F.when((distance > grid["limit"]) | has_one_valley & agrees, before).otherwise(after)
 
         return F.aggregate(F.sequence(first, first + count - 1, F.lit(stride)), state, visit)
 

@@ -9,7 +9,7 @@ A bucket that stays crowded, such as the lines of a template, loses the text tha
 partitioned again. What is left is screened in tiles of bounded size, by a few bit operations for each pair. A string's
 likeliest candidate is verified first, and its others only if that fails. None of these steps loses a match.
 
-Where the edits grow with the length, segments have one width and grow in number instead, from both ends. Their keys
+Where the edits grow with the length, segments have set widths and grow in number instead, from both ends. Their keys
 start at a word, so that most shifts of a probe share one. Near copies have most of their many buckets in common, so
 they meet in a single bucket instead, their home. Those buckets are tiled without being partitioned again.
 """
@@ -34,14 +34,23 @@ _TAG_BITS = 56
 _MAX_RANK = (1 << 63 - _TAG_BITS) - 1
 _LETTER_GROUPS = 32
 _PARITY_LONGS = 4
+# A long holds four counts of letters. They cannot overflow, as a text is counted in pieces of 2^14 characters.
+_COUNT_BITS = 16
+_PIECE_BITS = 14
+# The two ends of a text are as long as a multiple of this can be, so that texts of about one length have equal ones.
+_END_STEP = 32
+# Stretches of up to so many shifts, which are most, have a pattern for their size.
+_FEW_SHIFTS = 10
 
 
-def segment_keys(text: Column, max_edits: int, coarseness: int) -> Column:
+def segment_keys(text: Column, max_edits: int, coarseness: int, length: Column | None = None) -> Column:
     """Hashes of which any two texts within `max_edits` of each other share at least one.
 
-    Segment lengths are multiples of `coarseness`. A larger one gives fewer hashes, which more texts share.
+    Segment lengths are multiples of `coarseness`. A larger one gives fewer hashes, which more texts share. A column
+    with the text's `length` spares counting its characters again.
     """
-    return _probes(text, max_edits, coarseness, lambda key, start, width, is_own: key)
+    length = F.length(text) if length is None else length
+    return _probes(text, length, max_edits, coarseness, lambda key, start, width, is_own: key)
 
 
 def earlier_matches(strings: DataFrame, max_edits: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -62,7 +71,7 @@ def earlier_matches(strings: DataFrame, max_edits: int, tile_rows: int = TILE_RO
     return matches
 
 
-def proportional_keys(text: Column, chars_per_edit: int, min_edits: int) -> Column:
+def proportional_keys(text: Column, chars_per_edit: int, min_edits: int, length: Column | None = None) -> Column:
     """Hashes of which two texts share at least one if they are within one edit per `chars_per_edit` of the shorter.
 
     That holds for texts long enough to be allowed `min_edits`. Half of the segments are counted from either end. At one
@@ -70,40 +79,50 @@ def proportional_keys(text: Column, chars_per_edit: int, min_edits: int) -> Colu
     is the run of characters after its first space, or after its first character if no space comes early enough.
     """
     width = chars_per_edit * min_edits // (min_edits + 1)
-    half, lead = width // 2, max(1, width // 3)
-    # Each match passes over all the shifts that have the same key.
-    next_key = F.lit(rf"(?s)\G(?:\A|(?=.{{{width}}}))(?:[^ ]{{0,{lead - 1}}}+ |.)(?=(.{{{width - lead}}}))")
+    length = F.length(text) if length is None else length
+    edits = (length / chars_per_edit).cast("int")
+    stretches = _stretches(edits, width, chars_per_edit, min_edits)
 
-    def of_length(length: Column) -> Column:
-        edits = (length / chars_per_edit).cast("int")
+    def class_of(size: Column) -> Column:
+        return F.floor(F.log(1 + 16 / chars_per_edit, size))
 
-        def of_segment(segment: Column) -> Column:
-            """Even segments are counted from the front, and odd ones from the back."""
-            number, end = F.shiftright(segment, 1), segment.bitwiseAND(1)
-            # From `half` on the shifts of neighbouring segments touch, so one stretch of probes serves them all.
-            last = F.when(number < half, number).otherwise(F.shiftright(edits - end, 1))
-            near, far = number * (width - 1), last * (width + 1) + width
-            stretch = _substring(text, length, F.when(end == 0, near + 1).otherwise(-far), far - near)
-            return F.transform(F.regexp_extract_all(stretch, next_key, 1), lambda run: F.xxhash64(segment, run))
+    def in_classes(own: Column) -> Column:
+        """A text enters its own class of lengths, and the one below if it can match a text of that."""
 
-        def in_classes(keys: Column) -> Column:
-            """A text enters its own class of lengths, and that of the shortest text that it can match."""
-            classes = F.sequence(*(F.floor(F.log(1 + 16 / chars_per_edit, one)) for one in (length - edits, length)))
-            return F.flatten(F.transform(classes, lambda number: F.transform(keys, lambda key: key.bitwiseXOR(number))))
+        def hashed(cut: Callable[[Column], Column]) -> Column:
+            def of_stretch(one: Column) -> Column:
+                runs = _runs(cut(one), one["size"], width)
+                return F.transform(runs, lambda run: F.xxhash64(one["segment"], run).bitwiseXOR(own))
 
-        segments = F.sequence(F.lit(0), F.least(edits, F.lit(2 * half + 1)))
-        return let(F.flatten(F.transform(segments, of_segment)), in_classes)
+            return F.flatten(F.transform(stretches, of_stretch))
 
-    return let(F.length(text), of_length)
+        def of_bytes(raw: Column) -> Column:
+            return hashed(lambda one: F.substring(raw, one["start"], one["size"]).cast("string"))
+
+        def of_ends(ends: Column) -> Column:
+            return hashed(lambda one: F.substring(ends[one["segment"].bitwiseAND(1)], one["start"], one["size"]))
+
+        def with_class_below(keys: Column) -> Column:
+            below = F.transform(keys, lambda key: key.bitwiseXOR(own).bitwiseXOR(own - 1))
+            return F.when(class_of(length - edits) < own, F.concat(below, keys)).otherwise(keys)
+
+        # Spark walks a string from its start to find a character. Where each is one byte, the bytes can be cut at once.
+        # Elsewhere the back is cut off first, so that its segments need not walk the front.
+        back = F.substr(text, F.greatest(length + F.array_min(stretches["start"]), F.lit(0)) + 1)
+        plain = F.when(F.octet_length(text) == length, let(text.cast("binary"), of_bytes))
+        return let(plain.otherwise(let(F.array(text, back), of_ends)), with_class_below)
+
+    return let(class_of(length), in_classes)
 
 
 def earlier_proportional_matches(
-    strings: DataFrame, chars_per_edit: int, min_edits: int, tile_rows: int = TILE_ROWS
+    strings: DataFrame, chars_per_edit: int, min_edits: int, tile_rows: int = TILE_ROWS, probes: DataFrame | None = None
 ) -> DataFrame:
     """`earlier_matches` where two strings are allowed one edit for every `chars_per_edit` of the shorter.
 
     All `strings` must be long enough to be allowed `min_edits`, which is one or more. They are read several times, so
-    they should be a scan or a materialized table.
+    they should be a scan or a materialized table. A caller that already has their `proportional_keys` can give them as
+    `probes`: each `place` once with each such `bucket`. Those that cannot lead to a match may be left out.
     """
 
     def allowed(*lengths: str | Column) -> Column:
@@ -117,7 +136,10 @@ def earlier_proportional_matches(
     may_repeat = _may_repeat(limit, flipped) & _has_similar_letters(limit)
     closest = partial(_closest, strings=strings, distance=distance)
 
-    homes = _homes(strings, proportional_keys(F.col("text"), chars_per_edit, min_edits))
+    if probes is None:
+        keys = let(F.col("text"), lambda text: proportional_keys(text, chars_per_edit, min_edits))
+        probes = strings.select("place", F.explode(F.array_distinct(keys)).alias("bucket"))
+    homes = _homes(probes)
     sketched = lookup(_sketches(strings), homes.select("place", "home"), ["place"], "inner", hot=False)
     members = materialize(sketched.select("place", F.struct("*").alias("member")))
     led = lookup(homes.select("place", F.explode("leaders").alias("leader")), members, ["place"], "inner")
@@ -134,19 +156,56 @@ def earlier_proportional_matches(
     return matches
 
 
-def _substring(text: Column, length: Column, position: Column, size: Column) -> Column:
-    """Spark walks a string from its start to find a character. Where each is one byte, the bytes can be cut at once."""
-    in_bytes = F.substring(text.cast("binary"), position, size).cast("string")
-    return F.when(F.octet_length(text) == length, in_bytes).otherwise(F.substring(text, position, size))
+def _stretches(edits: Column, width: int, chars_per_edit: int, min_edits: int) -> Column:
+    """The `start` and `size` of what each `segment` probes. Even ones count from the front, and odd ones from the back.
+
+    Each edit comes with more characters than the `width` of a probe. Those lengthen the segments, and each spares one
+    shift, as two texts may then meet anywhere within the segment. From `half` on the shifts of neighbouring segments
+    touch, so one stretch serves them all.
+    """
+    half, covered, listed = width // 2, [0, 0], []
+    for segment in range(2 * half):
+        (number, end), least_edits = divmod(segment, 2), max(segment, min_edits)
+        spare = min(number, chars_per_edit * least_edits - sum(covered) - (least_edits + 1 - segment) * width)
+        near, far = covered[end] - number + spare, covered[end] + number + width
+        listed.append(f"({segment}, {-far if end else near + 1}, {far - near})")
+        covered[end] += width + spare
+
+    def touching(end: int) -> Column:
+        last = F.shiftright(edits - end, 1)
+        near, far = covered[end] - half, covered[end] + (last - half + 1) * width + last
+        return F.struct(F.lit(2 * half + end), -far if end else F.lit(near + 1), far - near).cast(fields)
+
+    fields = "struct<segment: int, start: int, size: int>"
+    apart = F.expr(f"array({', '.join(listed)})").cast(f"array<{fields}>")
+    every = F.when(edits < 2 * half, apart).otherwise(F.concat(apart, F.array(touching(0), touching(1))))
+    return F.slice(every, 1, edits + 1)
+
+
+def _runs(stretch: Column, size: Column, width: int) -> Column:
+    """The keys, as text, of all shifts in a `stretch` of that `size`. Each match passes over those with one key.
+
+    Counting the few shifts behind a match is cheaper than seeing a whole probe ahead. Java may count too few of them
+    beside a character above U+FFFF, which only adds keys.
+    """
+    lead = max(1, width // 3)
+
+    def as_long_as(is_shift: str) -> Column:
+        next_key = rf"(?s)\G{is_shift}(?:[^ ]{{0,{lead - 1}}}+ |.)(?=(.{{{width - lead}}}))"
+        return F.regexp_extract_all(stretch, F.lit(next_key), 1)
+
+    runs = as_long_as(rf"(?:\A|(?=.{{{width}}}))")
+    for shifts in range(_FEW_SHIFTS, 0, -1):
+        runs = F.call_function("if", size == width + shifts - 1, as_long_as(f"(?<!.{{{shifts}}})"), runs)
+    return runs
 
 
-def _homes(strings: DataFrame, keys: Column) -> DataFrame:
+def _homes(probes: DataFrame) -> DataFrame:
     """A scratch table of each `place` that shares `buckets`, with the `leaders`, or earliest, of the large ones.
 
     Strings have the same `home` if the earliest string in all their buckets is the same.
     """
-    keyed = materialize(strings.select("place", F.array_distinct(keys).alias("keys")))
-    probes = keyed.select("place", F.explode("keys").alias("bucket"))
+    probes = materialize(probes)
     buckets = probes.groupBy("bucket").agg(F.min("place").alias("leader"), F.count("*").alias("size"))
     homes = materialize(
         lookup(probes, buckets.where("size > 1"), ["bucket"], "inner")
@@ -157,7 +216,7 @@ def _homes(strings: DataFrame, keys: Column) -> DataFrame:
             F.collect_set(F.when(F.col("size") > _FEW, F.col("leader"))).alias("leaders"),
         )
     )
-    discard(keyed)
+    discard(probes)
     return homes
 
 
@@ -204,14 +263,14 @@ def _repartitioned(strings: DataFrame, max_edits: int, tile_rows: int) -> tuple[
     return tables, stack([*finished, entries])
 
 
-def _probes(text: Column, max_edits: int, coarseness: int, describe: Callable[..., Column]) -> Column:
+def _probes(text: Column, length: Column, max_edits: int, coarseness: int, describe: Callable[..., Column]) -> Column:
     """`describe(key, start, width, is_own)` for the text's own segments and for the substrings it probes with.
 
     Some segment survives with exactly as many edits before it as its number says. That limits its shift from either
     end, and pins the last segment to the end. Only the longer text needs to probe, in its own class of lengths and,
     if it is among the shortest there, in the one below.
     """
-    length, class_size = F.length(text), (max_edits + 1) * coarseness
+    class_size = (max_edits + 1) * coarseness
 
     def in_class(length_class: Column, is_own_class: bool) -> Column:
         width = length_class * coarseness
@@ -235,7 +294,7 @@ def _entries(rests: DataFrame, max_edits: int, *carried: str | Column) -> DataFr
         bucket = F.xxhash64("scope", key).alias("bucket")
         return F.struct(bucket, start.alias("start"), width.alias("width"), F.lit(is_own).alias("is_own"))
 
-    return rests.select("member", *carried, F.inline(_probes(F.col("text"), max_edits, 1, describe)))
+    return rests.select("member", *carried, F.inline(_probes(F.col("text"), F.length("text"), max_edits, 1, describe)))
 
 
 def _rest_id() -> Column:
@@ -284,24 +343,55 @@ def _bigram_parity(text: Column) -> Column:
 def _sketches(strings: DataFrame) -> DataFrame:
     """For each `place` its text's `length`, a bigram parity of several longs and the `counts` of groups of letters.
 
-    The characters become rows, which Spark folds in compiled code and before the shuffle. Each sum holds two counts.
+    `end_counts` has those of the first and of the last `end_length` characters. The characters become rows, which Spark
+    folds in compiled code and before the shuffle.
     """
+
+    def end_length(length: str) -> str:
+        return f"int({length} DIV {2 * _END_STEP}) * {_END_STEP} AS end_length"
+
+    def counts(where: str) -> str:
+        fields = [f"shiftright(pack_{n}, {shift})" for n in packs for shift in range(0, 64, _COUNT_BITS)]
+        return ", ".join(f"int(sum(if({where}, {field} & {(1 << _COUNT_BITS) - 1}, 0)))" for field in fields)
+
     spelt = strings.select("place", characters(F.col("text")).alias("letters"))
+    spelt = spelt.selectExpr("*", "size(letters) AS length", end_length("size(letters)"))
     letters = spelt.select("*", F.posexplode_outer("letters").alias("at", "letter")).selectExpr(
         "place",
+        "if(at < end_length, 0, if(at < length - end_length, 1, 2)) AS part",
+        f"coalesce(at, 0) >> {_PIECE_BITS} AS piece",
         f"coalesce(ascii(letter), 0) & {_LETTER_GROUPS - 1} AS kind",
         f"hash(letter, get(letters, at + 1)) & {64 * _PARITY_LONGS - 1} AS bigram",
     )
     flips = [f"bit_xor(shiftleft(bigint(bigram >> 6 = {n}), bigram)) AS parity_{n}" for n in range(_PARITY_LONGS)]
-    sums = [f"sum(shiftleft(bigint(shiftright(kind, 1) = {n}), kind << 5))" for n in range(_LETTER_GROUPS // 2)]
-    counts = ", ".join(f"int({both} & {(1 << 32) - 1}), int(shiftright({both}, 32))" for both in sums)
-    return letters.groupBy("place").agg(*map(F.expr, ["count(*) AS length", *flips, f"array({counts}) AS counts"]))
+    packs = range(_LETTER_GROUPS // 4)
+    sums = [f"sum(shiftleft(bigint(kind >> 2 = {n}), kind * {_COUNT_BITS})) AS pack_{n}" for n in packs]
+    pieces = letters.groupBy("place", "part", "piece").agg(*map(F.expr, ["count(*) AS length", *flips, *sums]))
+
+    totals = [
+        "sum(length) AS length",
+        end_length("sum(length)"),
+        *(f"bit_xor(parity_{n}) AS parity_{n}" for n in range(_PARITY_LONGS)),
+        f"array({counts('true')}) AS counts",
+        f"array({counts('part = 0')}, {counts('part = 2')}) AS end_counts",
+    ]
+    return pieces.groupBy("place").agg(*map(F.expr, totals))
 
 
 def _has_similar_letters(max_edits: Column) -> Column:
-    """A test that no match fails, even of many edits: each moves two counts, or one count and the length."""
-    moved = " + ".join(f"abs(member.counts[{group}] - earlier.counts[{group}])" for group in range(_LETTER_GROUPS))
-    return F.expr(moved) + _length_gap() <= 2 * max_edits
+    """A test that no match fails, even of many edits: each moves two counts, or one count and the length.
+
+    Edits at opposite ends can undo each other's moves, so ends of one length are compared as well. There an edit moves
+    two counts, or one and that of the letter which it pushes over the border.
+    """
+
+    def moved(counts: str) -> Column:
+        """Spelt out as one sum, this would make the code of a join too long for the JVM to compile."""
+        moves = F.zip_with(f"member.{counts}", f"earlier.{counts}", lambda one, other: F.abs(one - other))
+        return F.aggregate(moves, F.lit(0), lambda total, move: total + move)
+
+    has_similar_ends = F.expr("member.end_length != earlier.end_length") | (moved("end_counts") <= 2 * max_edits)
+    return (moved("counts") + _length_gap() <= 2 * max_edits) & has_similar_ends
 
 
 def _length_gap() -> Column:

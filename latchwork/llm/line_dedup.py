@@ -4,7 +4,7 @@ Lines end at a line feed and are compared without the white space around them. T
 their place in the text. Everything here is DataFrame operations; no Python runs on the executors.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latchwork.llm.edit_join import (
@@ -15,7 +15,8 @@ from latchwork.llm.edit_join import (
     segment_keys,
 )
 from latchwork.llm.expressions import bit, document_key, let
-from latchwork.operators.joins import lacking, lookup, stack
+from latchwork.operators.joins import lacking, lookup, matching, stack
+from latchwork.operators.numbering import number_rows
 from latchwork.sources.scratch import discard, materialize
 
 MAX_EDITS = 2
@@ -25,6 +26,9 @@ CHARS_PER_EDIT = 50
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 # The pass over all lines only looks for shared segments, and coarse classes of length give it the fewest probes.
 _SCREEN_COARSENESS = 8
+# One line in so many is enough to spot the keys that would crowd a task. Both numbers only spread the work.
+_LINES_PER_SPOTTER = 64
+_MAX_COMMON_KEYS = 50_000
 
 
 def repeated_lines(
@@ -83,73 +87,112 @@ def _repeats(
     """`place`, `source` and `edits`. Only digests travel, but for the text of lines that share a segment."""
     if chars_per_edit is not None and chars_per_edit < 2:
         raise ValueError(f"an edit needs two characters or more, not {chars_per_edit}")
-    line = F.col("line")
-    keys = let(line, lambda bound: _screen_keys(bound, max_edits, min_fuzzy_chars, chars_per_edit)).alias("keys")
-    length_class = _length_class(line, max_edits, chars_per_edit).alias("length_class")
-    digests = materialize(_lines(docs).select("place", F.unhex(F.md5(line)).alias("digest"), length_class, keys))
-    distinct = materialize(
-        digests.groupBy("digest", "length_class").agg(
-            F.min("place").alias("source"), F.count("*").alias("copies"), F.first("keys").alias("keys")
+    line, length = F.col("line"), F.col("length")
+    digests = materialize(
+        _lines(docs)
+        .withColumn("length", F.length(line))
+        .select(
+            "place",
+            F.unhex(F.md5(line)).alias("digest"),
+            _length_class(length, max_edits, chars_per_edit).alias("length_class"),
+            _screen_keys(line, length, max_edits, min_fuzzy_chars, chars_per_edit).alias("keys"),
         )
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    copies = lookup(digests.drop("keys"), distinct.where("copies > 1").select("digest", "source"), ["digest"], "inner")
-    exact = materialize(copies.where("place != source").select("place", "source", F.lit(0).alias("edits")))
+    # A repeated row has its lines at the same places under other ids. Only one id searches, and it is no repeat.
+    first = F.min(F.struct("place", "id")).alias("first")
+    firsts = digests.groupBy("digest").agg(first, F.count("*").alias("copies")).where("copies > 1")
+    copies = lookup(digests, firsts, ["digest"], "inner").where("id != first.id")
+    exact = materialize(copies.select("id", "place", F.col("first.place").alias("source"), F.lit(0).alias("edits")))
+
+    shared = _shared_keys(lookup(digests, exact.select("id"), ["id"], "left_anti", hot=False))
+    contenders = matching(digests.select("id", "place"), shared, ["id"], hot=False)
+    contenders, _ = number_rows(contenders, ["place.doc_id", "place.variant", "place.line_no"], "number")
     discard(digests)
 
-    contenders = _contenders(distinct)
-    discard(distinct)
-
-    near = _near_repeats(_chosen_lines(docs, contenders), max_edits, tile_rows, chars_per_edit)
-    discard(contenders)
-    return exact.unionByName(near)
+    near = _near_repeats(_chosen_lines(docs, contenders), shared, max_edits, tile_rows, chars_per_edit)
+    discard(shared)
+    return exact.where("place != source").drop("id").unionByName(near)
 
 
-def _screen_keys(line: Column, max_edits: int, min_fuzzy_chars: int, chars_per_edit: int | None) -> Column:
+def _screen_keys(
+    line: Column, length: Column, max_edits: int, min_fuzzy_chars: int, chars_per_edit: int | None
+) -> Column:
     """Hashes of which two lines within the allowed edits share at least one."""
     coarseness = max(1, min(_SCREEN_COARSENESS, (min_fuzzy_chars - max_edits) // (max_edits + 1)))
-    keys = segment_keys(line, max_edits, coarseness)
+    keys = segment_keys(line, max_edits, coarseness, length)
     if chars_per_edit:
-        is_short, is_long = _sides(line, max_edits, chars_per_edit)
-        long_keys = F.when(is_long, proportional_keys(line, chars_per_edit, max_edits + 1)).otherwise(F.array())
+        is_short, is_long = _sides(length, max_edits, chars_per_edit)
+        long_keys = F.when(is_long, proportional_keys(line, chars_per_edit, max_edits + 1, length)).otherwise(F.array())
         keys = F.concat(F.when(is_short, keys).otherwise(F.array()), long_keys)
-    return F.when(F.length(line) >= min_fuzzy_chars, keys)
+    return F.when(length >= min_fuzzy_chars, keys)
 
 
-def _length_class(line: Column, max_edits: int, chars_per_edit: int | None) -> Column:
+def _length_class(length: Column, max_edits: int, chars_per_edit: int | None) -> Column:
     """A narrow class of lengths. Two lines within the allowed edits are in the same or in neighbouring ones."""
     if not chars_per_edit:
-        return F.floor(F.length(line) / (max_edits + 1))
-    return F.floor(F.log(1 + 1 / chars_per_edit, F.length(line) + float((max_edits + 1) * chars_per_edit)))
-
-
-def _contenders(distinct: DataFrame) -> DataFrame:
-    """A scratch table of the `line_nos` of each `document` that share a key with another line of about their length."""
-    classes = F.bit_or(bit(F.col("length_class").cast("int")))
-    # The bits stand for classes modulo 64, so the first and the last are neighbours.
-    neighbours = F.shiftleft(classes, 1).bitwiseOR(F.shiftrightunsigned(classes, 63))
-    is_shared = (F.count("*") > F.bit_count(classes)) | (classes.bitwiseAND(neighbours) != 0)
-    key = F.explode(F.array_distinct("keys")).alias("key")
-    entries = distinct.select(F.col("source").alias("place"), "length_class", key)
-    shared = materialize(entries.groupBy("key").agg(is_shared.alias("is_shared")).where("is_shared").select("key"))
-    contenders = materialize(_by_document(lookup(entries, shared, ["key"], "left_semi")))
-    discard(shared)
-    return contenders
+        return F.floor(length / (max_edits + 1))
+    return F.floor(F.log(1 + 1 / chars_per_edit, length + float((max_edits + 1) * chars_per_edit)))
 
 
-def _near_repeats(lines: DataFrame, max_edits: int, tile_rows: int, chars_per_edit: int | None) -> DataFrame:
-    if not chars_per_edit:
-        return earlier_matches(lines, max_edits, tile_rows)
-    lines, (is_short, is_long) = materialize(lines), _sides(F.col("text"), max_edits, chars_per_edit)
-    short = earlier_matches(lines.where(is_short), max_edits, tile_rows)
-    long = earlier_proportional_matches(lines.where(is_long), chars_per_edit, max_edits + 1, tile_rows)
+def _shared_keys(distinct: DataFrame) -> DataFrame:
+    """A scratch table of each line's `id` with each `key` of it that two lines of about one length have.
+
+    All keys are shuffled once. A common key is known to be shared beforehand, so its lines need not meet in one task.
+    """
+
+    def is_shared(lines: Column, classes: Column) -> Column:
+        # The bits stand for classes modulo 64, so the first and the last are neighbours.
+        neighbours = F.shiftleft(classes, 1).bitwiseOR(F.shiftrightunsigned(classes, 63))
+        return (lines > F.bit_count(classes)) | (classes.bitwiseAND(neighbours) != 0)
+
+    def entries(lines: DataFrame) -> DataFrame:
+        return lines.select("id", "length_class", F.explode(F.array_distinct("keys")).alias("key"))
+
+    lines, classes = F.count("*"), F.bit_or(bit(F.col("length_class").cast("int")))
+    spotted = entries(distinct.where(F.xxhash64("id") % _LINES_PER_SPOTTER == 0)).groupBy("key")
+    spotted = spotted.agg(lines.alias("lines"), is_shared(lines, classes).alias("is_common")).where("is_common")
+    common = materialize(spotted.orderBy(F.desc("lines")).limit(_MAX_COMMON_KEYS).select("key", "is_common"))
+
+    # The entries of a common key travel without their class, and with the key salted.
+    is_common = F.isnull("length_class")
+    salted = F.col("key").bitwiseXOR(F.when(is_common, F.xxhash64("id")).otherwise(0))
+    dealt = entries(distinct).join(F.broadcast(common), "key", "left")
+    dealt = dealt.withColumn("length_class", F.when(F.isnull("is_common"), F.col("length_class")))
+    of_key = Window.partitionBy("key")
+    met = dealt.withColumn("key", salted).withColumns({"lines": lines.over(of_key), "classes": classes.over(of_key)})
+    kept = met.where(is_common | is_shared(F.col("lines"), F.col("classes")))
+    shared = materialize(kept.select("id", salted.alias("key")))
+    discard(common)
+    return shared
+
+
+def _near_repeats(
+    lines: DataFrame, shared: DataFrame, max_edits: int, tile_rows: int, chars_per_edit: int | None
+) -> DataFrame:
+    """The joins know a line by its `number`, since Spark hashes longs where it would have to sort places."""
+    lines = materialize(lines.withColumn("length", F.length("text")))
+    strings = lines.select(F.col("number").alias("place"), "id", "text", "length")
+    if chars_per_edit:
+        is_short, is_long = _sides(F.col("length"), max_edits, chars_per_edit)
+        probes = lookup(shared, strings.where(is_long), ["id"], "inner").select("place", F.col("key").alias("bucket"))
+        short = earlier_matches(strings.where(is_short), max_edits, tile_rows)
+        long = earlier_proportional_matches(strings.where(is_long), chars_per_edit, max_edits + 1, tile_rows, probes)
+        matches = stack([short, lacking(long, short, ["place"], hot=False)])
+    else:
+        matches = earlier_matches(strings, max_edits, tile_rows)
+    for name in ("place", "source"):
+        places = lines.select("number", F.col("place").alias(name))
+        matches = lookup(matches.withColumnRenamed(name, "number"), places, ["number"], "inner").drop("number")
+    matches = materialize(matches)
     discard(lines)
-    return stack([short, lacking(long, short, ["place"], hot=False)])
+    return matches
 
 
-def _sides(line: Column, max_edits: int, chars_per_edit: int) -> tuple[Column, Column]:
+def _sides(length: Column, max_edits: int, chars_per_edit: int) -> tuple[Column, Column]:
     """Whether a line can be in a pair that is allowed `max_edits`, and in one that is allowed more. It can be both."""
     border = (max_edits + 1) * chars_per_edit
-    return F.length(line) < border + max_edits, F.length(line) >= border
+    return length < border + max_edits, length >= border
 
 
 def _place(line_no: Column) -> Column:
@@ -172,12 +215,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _chosen_lines(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The `place` and the trimmed `text` of the `line_nos` that `chosen` lists for each `document`."""
+    """The rows of `chosen`, each with the trimmed `text` of the line at its `place`."""
 
     def pick(lines: Column) -> Column:
-        return F.transform("line_nos", lambda number: F.struct(_place(number), _trimmed(lines[number]).alias("text")))
+        return F.transform("rows", lambda row: row.withField("text", _trimmed(lines[row["place"]["line_no"]])))
 
-    wanted = _with_line_numbers(docs.select(document_key().alias("document"), "text"), chosen, "inner")
+    lists = chosen.groupBy(_document()).agg(F.collect_list(F.struct(*chosen.columns)).alias("rows"))
+    wanted = _with_line_numbers(docs.select(document_key().alias("document"), "text"), lists, "inner")
     return wanted.select(F.inline(let(F.split("text", "\n"), pick))).distinct()
 
 
@@ -186,6 +230,9 @@ def _with_line_numbers(texts: DataFrame, lists: DataFrame, how: str) -> DataFram
     return lookup(texts, lists.hint("shuffle_hash"), ["document"], how)
 
 
+def _document() -> Column:
+    return F.struct("place.doc_id", "place.variant").alias("document")
+
+
 def _by_document(lines: DataFrame) -> DataFrame:
-    document = F.struct("place.doc_id", "place.variant").alias("document")
-    return lines.groupBy(document).agg(F.sort_array(F.collect_set("place.line_no")).alias("line_nos"))
+    return lines.groupBy(_document()).agg(F.sort_array(F.collect_set("place.line_no")).alias("line_nos"))

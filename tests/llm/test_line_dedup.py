@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from latchwork.llm import edit_join, line_dedup
-from latchwork.llm.edit_distance import banded_edit_distance
+from latchwork.llm.edit_distance import banded_edit_distance, edit_distance_within
 from latchwork.llm.edit_join import earlier_matches, earlier_proportional_matches, proportional_keys
 from latchwork.llm.line_dedup import dedup_lines, repeated_lines
 from latchwork.sources.files import Location
@@ -174,6 +174,92 @@ def test_lines_that_share_a_segment_are_fetched_only_if_their_lengths_are_close(
     assert fetched == list(zip(range(3, len(lines))))
 
 
+def test_lines_are_keyed_once_and_never_measured_in_the_square_of_their_length(spark):
+    line = prose(random.Random(11), 1500)[:4999] + "."
+    # Made-up damage: more edits than the band holds.
+    changed = "".join("#" if n % 60 == 30 else letter for n, letter in enumerate(line))
+    with executed_plans(spark) as plans:
+        found = rows_of(repeated_lines(table(spark, DOCS, enumerate([line, changed]))))
+    assert found == [(1, 0, 0, 0, 83)]
+    assert sum("regexp_extract_all" in plan for plan in plans) == 1
+    assert not [plan for plan in plans if "levenshtein" in plan]
+
+
+def test_spare_characters_halve_the_shifts_of_a_segment(spark):
+    lines = table(spark, DOCS, [(0, prose(random.Random(12), 300).replace(" ", "")[:700])])
+    (keys,) = lines.select(F.size(proportional_keys(F.col("text"), 50, 3))).first()
+    # Without spaces every shift has a key. The 15 segments are numbered from both ends.
+    assert keys == sum(segment // 2 + 1 for segment in range(15))
+
+
+@pytest.mark.parametrize("chars_per_edit, min_edits", [(50, 3), (20, 1), (7, 2)])
+def test_texts_share_a_key_if_a_single_segment_survives_at_its_furthest_shift(spark, chars_per_edit, min_edits):
+    rng, pairs = random.Random(13), []
+    width = chars_per_edit * min_edits // (min_edits + 1)
+    for _ in range(3000):
+        edits = rng.randint(min_edits, rng.choice([12, 45]))
+        length = edits * chars_per_edit + rng.choice([edits, rng.randint(edits, edits + chars_per_edit)])
+        text = prose(rng, length // 2).replace(" ", rng.choice([" ", "", "é", "😀"]))[:length]
+        # Made-up damage: one edit in each segment but one, where segments lengthen by their number.
+        front, letters, change = rng.randint(0, edits), list(text), rng.choice(["#{}", "#", ""])
+        for n in range(edits):
+            at = width // 2 + sum(width + k * (k < width // 2) for k in range(n if n < front else n - front))
+            at = (at if n < front else -1 - at) % length
+            letters[at] = change.format(letters[at])
+        pairs.append((text, "".join(letters)))
+    keys = [proportional_keys(F.col(name), chars_per_edit, min_edits) for name in "ab"]
+    assert rows_of(table(spark, "a string, b string", pairs).where(~F.arrays_overlap(*keys))) == []
+
+
+def test_distances_beyond_the_band_equal_the_full_table(spark):
+    rng, pairs = random.Random(14), [("", "é" * 70, 70), ("a" * 70, "", 69), ("ab" * 40, "cd" * 35, 500)]
+    for _ in range(300):
+        text = rng.choice([prose(rng, 90), prose(rng, 1) * 90, "a" * 300, "".join(rng.choices("é©😀😁", k=400))])
+        # Made-up damage, of about as many edits as are allowed.
+        text, limit = text[: rng.randrange(400)], rng.randint(61, 90)
+        other = rng.choice([mistyped(rng, text, rng.randint(60, 130)), "#" * 40 + text[: -rng.randint(20, 50)]])
+        pairs.append((*rng.sample([text, other], 2), limit))
+    found = edit_distance_within(F.col("a"), F.col("b"), F.col("most")).alias("found")
+    rows = table(spark, "a string, b string, most int", pairs).select(found, F.levenshtein("a", "b"), "most").collect()
+    assert all(found == (distance if distance <= most else None) for found, distance, most in rows)
+    assert {0, 1} <= {distance - most for _, distance, most in rows}
+
+
+@pytest.mark.parametrize("max_common_keys", [0, 2, 100])
+def test_shared_keys_are_the_same_however_many_are_spotted_as_common(spark, max_common_keys):
+    lines = spark.range(3000).selectExpr("id", "id % 3 * 2 AS length_class", "array(-1 - id % 5, id DIV 4) AS keys")
+    with patch.object(line_dedup, "_MAX_COMMON_KEYS", max_common_keys):
+        found = rows_of(line_dedup._shared_keys(lines.where("id != 3")))
+    # Without line 3, the lines of key 0 are in classes that lie apart.
+    expected = [(n, -1 - n % 5) for n in range(3000) if n != 3] + [(n, n // 4) for n in range(4, 3000)]
+    assert sorted(found) == sorted(expected)
+
+
+def test_letters_are_counted_exactly_in_a_very_long_line(spark):
+    strings = table(spark, "place long, text string", [(0, "c" * 70_000 + "d")])
+    assert rows_of(edit_join._sketches(strings), "length", "counts") == [(70_001, [0, 0, 0, 70_000, 1, *[0] * 27])]
+
+
+def test_letter_counts_pass_every_match_but_no_word_that_moved_to_the_other_end(spark):
+    rng = random.Random(15)
+    line = prose(rng, 200)[:400]
+    pairs = [(f"JJJJJJJJ{line}", f"{line}JJJJJJJJ")]
+    for _ in range(1500):
+        # Made-up damage of six edits: at random, in front, and about the middle, where the two ends meet.
+        text, moved = prose(rng, 200)[: rng.randint(315, 330)], rng.randint(0, 6)
+        at = rng.choice([0, rng.randint(150, 170)])
+        pairs += [(text, mistyped(rng, text, 6)), (text, text[:at] + "#" * moved + text[at : len(text) - 6 + moved])]
+    sides = [edit_join._sketches(table(spark, "place long, text string", enumerate(texts))) for texts in zip(*pairs)]
+    one, other = (side.select("place", F.struct("*").alias(name)) for side, name in zip(sides, ("member", "earlier")))
+    assert rows_of(one.join(other, "place").where(~edit_join._has_similar_letters(F.lit(6))), "place") == [(0,)]
+
+
+def test_a_repeated_row_does_not_repeat_its_own_lines(spark):
+    rng = random.Random(16)
+    rows = [(1, f"{prose(rng, 10)}\n{prose(rng, 80)}")] * 2
+    assert rows_of(dedup_lines(table(spark, DOCS, rows)), "doc_id", "text") == rows
+
+
 def test_odd_rows_have_defined_results(spark):
     footer, long_line = "Subscribe to our newsletter today", prose(random.Random(3), 30_000)
     rows = [
