@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latchwork.functions.evaluation import not_null
 from latchwork.functions.identifiers import parse_uuid
 from latchwork.maintenance import conform
 from latchwork.maintenance.retention import VerificationError
-from latchwork.operators.joins import lookup, stack
+from latchwork.operators.joins import flag_members, lookup, stack
 from latchwork.session import run_together
 from latchwork.sources.dumps import load_tables
 from latchwork.sources.scratch import materialize
@@ -27,7 +27,7 @@ from latchwork.sources.tables import (
     USERS,
     Table,
 )
-from latchwork.tracking.requests import reject_unknown
+from latchwork.tracking.requests import UNKNOWN_REFERENCE, reject_unknown
 
 DUPLICATE = "duplicate"
 
@@ -99,12 +99,36 @@ def _normalised(rows: DataFrame) -> DataFrame:
     return rows.withColumn("campaign_id", parse_uuid(F.col("campaign_id"))) if "campaign_id" in rows.columns else rows
 
 
+def _doubtful_users(rows: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
+    """Those users of `rows` who are not in `users` exactly once. The unknown ones have a `user_reason`.
+
+    A repeated user is listed once per copy. That multiplies their rows, so the load fails its verification.
+    """
+    named = rows.select("user_id").distinct().withColumn("reject_reason", F.lit(None).cast("string"))
+    copies = F.count("*").over(Window.partitionBy("user_id"))
+    judged = reject_unknown(named, campaigns, users).withColumn("copies", copies)
+    return judged.where("reject_reason IS NOT NULL OR copies > 1").selectExpr("user_id", "reject_reason AS user_reason")
+
+
+def _reject_orphans(rows: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
+    """`reject_unknown` for a whole table, whose rows would fill the tasks if they were sorted by user.
+
+    The doubtful users are written out first, so Spark knows their size and broadcasts them if they are few.
+    """
+    flagged = lookup(rows, materialize(_doubtful_users(rows, campaigns, users)), ["user_id"])
+    reasons = ["reject_reason", "user_reason"]
+    if "campaign_id" in rows.columns:
+        flagged = flag_members(flagged, campaigns, ["campaign_id"], "has_campaign")
+        reasons.append(F.when(not_null("campaign_id") & ~F.col("has_campaign"), UNKNOWN_REFERENCE))
+    return flagged.withColumn("reject_reason", F.coalesce(*reasons)).select(*rows.columns)
+
+
 def _judge(table: Table, given: DataFrame, *parents: DataFrame) -> DataFrame:
     ids = [table.columns[0], *(name for name in ACCESS if name in table.columns)]
     reason = conform.broken_rule(COLUMN_RULES[table], ids)
     rows = _normalised(given.withColumns({"given": F.struct(*table.columns), "reject_reason": reason}))
     if parents:
-        rows = reject_unknown(rows, *parents)
+        rows = _reject_orphans(rows, *parents)
     if key := UNIQUE_KEYS.get(table):
         own = F.col("given")[table.columns[0]]
         shared = rows.where(_ADMITTED).where(not_null(*key)).groupBy(*key).agg(F.min(own), F.count("*"))
