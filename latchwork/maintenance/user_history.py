export_user_history: keep long histories out of the tasks that page the rest

Symptom: A busy account's history was sorted in one task on top of that task's usual share, and the window and the collecting of pages each copied those wide rows again, so the task ran short of memory first.
Evidence: At ten times sf0.1 the largest task read 600,102 rows, twice the average, and took 369 MB of execution memory, 168 MB of it for the window.
Fix: Cut long histories four times finer and page them in partitions of their own; the other users are paged after one shuffle, in partitions sized by row count.
Effect: at 1 GB of input CPU 716 -> 824 s, shuffle 4.57 -> 2.59 GB, spill 1.95 -> 0.00 GB, read 3.11 -> 3.96 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 1613 -> 109 MB; at 6 GB of input CPU 3097 -> 3308 s, shuffle 27.08 -> 14.79 GB, spill 22.14 -> 0.00 GB, read 18.72 -> 23.86 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 1680 -> 805 MB; with hot keys, at 1 GB of input CPU 664 -> 885 s, shuffle 4.64 -> 2.86 GB, spill 2.09 -> 0.00 GB, read 3.13 -> 3.97 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 1579 -> 143 MB.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from latchwork.functions.evaluation import not_null
 from latchwork.operators.joins import stack
-from latchwork.operators.ordered import ordered_groups, position, running_max
+from latchwork.operators.ordered import OrderedGroups, finer_pieces, ordered_groups, position, running_max
+from latchwork.session import partitions_for
 from latchwork.sources.store import Tables, read_history
 from latchwork.sources.tables import CHECKS, CLICKS, MAPPINGS, SENDS, USERS
 
@@ -42,19 +43,31 @@ def history_pages(source: Tables, page_entries: int = PAGE_ENTRIES) -> DataFrame
         for kind_no, (kind, (table, time)) in enumerate(ENTRY_KINDS.items())
     ]
     # The account sorts first in its own history, which spares a join to tell the users who have one.
-    histories = ordered_groups(stack([accounts, *entries]), ["user_id"], ["is_entry", "time", "kind_no", "row_id"])
+    rows = stack([accounts, *entries])
+    # One task copies a whole history four times: into the window's sort and buffer, and two sorts that collect pages.
+    with finer_pieces(source.spark, times=4):
+        histories = ordered_groups(rows, ["user_id"], ["is_entry", "time", "kind_no", "row_id"])
+    # Two of those sorts hold all of the task's rows at the same time.
+    partitions = partitions_for(rows, copies=2)
+    return stack(_pages(part, page_entries, partitions) for part in histories.apart(partitions))
+
+
+def _pages(histories: OrderedGroups, page_entries: int, partitions: int) -> DataFrame:
     placed = histories.scan(place=position(), has_account=running_max(~F.col("is_entry"))).rows
+    paged = (
+        placed.where("has_account")
+        .withColumn("entry_no", F.col("place") - 1)
+        .withColumn("page", F.expr(f"greatest(entry_no - 1, 0) DIV {page_entries} + 1"))
+    )
+    if histories.is_cut:
+        # A page may span two pieces. Collecting after the shuffle keeps that sort out of the task that holds a piece.
+        paged = paged.repartition(partitions, "user_id", "page")
 
     kind = F.lit(list(ENTRY_KINDS))[F.col("kind_no")].alias("kind")
     entry = F.when(F.col("is_entry"), F.struct("entry_no", kind, "row_id", *ENTRY_KINDS))
-    return (
-        placed.where("has_account")
-        .withColumn("entry_no", F.col("place") - 1)
-        .groupBy("user_id", F.expr(f"greatest(entry_no - 1, 0) DIV {page_entries} + 1").alias("page"))
-        .agg(
-            F.first("account", ignorenulls=True).alias("account"),
-            F.sort_array(F.collect_list(entry)).alias("entries"),
-        )
+    return paged.groupBy("user_id", "page").agg(
+        F.first("account", ignorenulls=True).alias("account"),
+        F.sort_array(F.collect_list(entry)).alias("entries"),
     )
 
 

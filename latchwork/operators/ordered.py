@@ -7,10 +7,11 @@ others need to know. Results never depend on where the cuts fall, and without a
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from latchwork.operators.joins import finest_first
@@ -132,6 +133,17 @@ class OrderedGroups:
         """The same groups with fewer rows. Further scans need no new shuffle."""
         return replace(self, pieces=self.pieces.where(condition))
 
+    def apart(self, partitions: int) -> list["OrderedGroups"]:
+        """The groups that stay whole and, if there are any, the cut ones, each dealt to `partitions` of their own.
+
+        No task then holds a piece on top of its usual share, and whole groups can be aggregated where they are scanned.
+        """
+        whole = self.where(~F.col(_IS_HOT)).rows if self.is_cut else self.rows
+        parts = [replace(self, pieces=whole.repartition(partitions, *self.keys), is_cut=False)]
+        if self.is_cut:
+            parts.append(replace(self, pieces=self.pieces.where(_IS_HOT).repartition(partitions, *self.keys, _PIECE)))
+        return parts
+
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """The same groups with one more column for each of `scans`."""
         # With the flag among the window's keys, the summaries of a later scan need to redo only the hot groups.
@@ -182,6 +194,20 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return OrderedGroups(pieces, keys, order, is_cut=True)
 
 
+@contextmanager
+def finer_pieces(spark: SparkSession, times: int) -> Iterator[None]:
+    """Let `ordered_groups` cut `times` finer inside the block, for a job whose tasks hold that much more per row."""
+    own = spark.conf.get(PIECE_ROWS_SETTING, None)
+    spark.conf.set(PIECE_ROWS_SETTING, str(math.ceil(int(own or DEFAULT_PIECE_ROWS) / times)))
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(PIECE_ROWS_SETTING)
+        else:
+            spark.conf.set(PIECE_ROWS_SETTING, own)
+
+
 def _find_cuts(places: DataFrame) -> list[list[int | None]]:
     """Evenly spaced places inside the hot groups, in order: about `MAX_CUTS` at most."""
     total = places.count()

@@ -111,14 +111,15 @@ def fit_shuffles(spark: SparkSession, *paths: str) -> None:
                 spark.conf.set(key, str(needed))
 
 
-def partitions_for(rows: DataFrame) -> int:
+def partitions_for(rows: DataFrame, copies: int = 1) -> int:
     """How many partitions `rows`, which are counted, need if a task is to hold all of its share. They should be a scan.
 
     Spark sizes splits and merges partitions by compressed bytes, but keeps a number that is given to `repartition`.
+    `copies` says how often a task holds each row at one time.
     """
     spark = rows.sparkSession
     fitted = int(spark.conf.get(_FITTED_PARTITIONS, "1"))
-    return max(rows.count() // ROWS_PER_PARTITION + 1, fitted, spark.sparkContext.defaultParallelism)
+    return max(rows.count() * copies // ROWS_PER_PARTITION + 1, fitted, spark.sparkContext.defaultParallelism)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
